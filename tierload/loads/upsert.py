@@ -1,0 +1,49 @@
+"""Merging a batch by key into a table that is kept by month."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tierload.functions.columns import as_names
+from tierload.loads.basic import prepare
+from tierload.naming import quote
+from tierload.operators.audit_columns import Stamp, period_month, period_type
+from tierload.operators.latest import latest_per_key
+from tierload.operators.skew import join_lookup
+from tierload.storage import Staging
+from tierload.targets.base import Month, Target
+
+
+def upsert_by_key(
+    batch: DataFrame,
+    target: Target,
+    key: str | Sequence[str],
+    order_by: str | Sequence[str] = (),
+    loaded_at: Stamp = None,
+) -> set[Month]:
+    """Let each key's greatest batch row replace all stored rows of that key, in whichever month.
+
+    Unlike a period load, this moves a record whose date was corrected and keeps the records that
+    the batch omits. Undated rows are loaded like any other. Only months that gain or lose rows
+    are rewritten, and those are returned.
+    """
+    key, period_column = as_names(key), target.table.period_column
+    period_type(batch, period_column)
+    winners = prepare(latest_per_key(batch, key, order_by), target, loaded_at)
+    target.create(winners.schema)
+    with Staging(target.spark) as staging:
+        winners = staging.keep(winners)
+        keys = winners.select(*map(quote, key))
+        located = list(map(quote, dict.fromkeys([*key, period_column])))
+        moving = winners.select(*located)
+        if period_column not in key:
+            outgoing = join_lookup(target.read().select(*located), keys, key, "semi")
+            moving = moving.union(outgoing)
+        found = moving.select(period_month(moving, period_column)).distinct().collect()
+        months = {row[0] for row in found}
+        if months:
+            staying = join_lookup(target.read_months(months), keys, key, "anti")
+            target.replace_months(staying.unionByName(winners), months)
+    return months
