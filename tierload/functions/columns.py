@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierload.functions.times import literal
 from tierload.naming import quote
 
 
@@ -32,9 +33,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def one_of(value: Column, choices: Iterable[object]) -> Column:
-    """Like `isin`, but `None` among the choices matches null."""
+    """Like `isin`, but `None` among the choices matches null and times do not shift by zone."""
     choices = list(choices)
-    listed = value.isin([choice for choice in choices if choice is not None])
+    listed = value.isin([literal(choice) for choice in choices if choice is not None])
     return listed | value.isNull() if None in choices else listed
 
 

@@ -49,6 +49,12 @@ def time_literal(value: TimeLike, data_type: DataType = TimestampNTZType()) -> C
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def literal(value: object) -> Column:
+    """Like `F.lit`, except that a datetime without a zone stays without one."""
+    is_zoneless = isinstance(value, datetime) and value.tzinfo is None
+    return time_literal(value) if is_zoneless else F.lit(value)
+
+
 def utc_clock(value: Column, data_type: DataType) -> Column:
     """What a clock in UTC shows at `value`. Dates and zoneless times are returned as they are."""
     if isinstance(data_type, TimestampType):

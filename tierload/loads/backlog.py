@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierload.functions.columns import column, small_frame
+from tierload.functions.columns import column, one_of, small_frame
+from tierload.functions.times import literal
 from tierload.loads.basic import prepare
 from tierload.loads.period import apply_periods, in_groups
 from tierload.loads.quarantine import UNDATED, Quarantine
@@ -62,7 +63,7 @@ def load_backlog(
     layout = prepare(stamped.drop(batch_column), target)
     ledger = _Ledger(target.companion("batches"), batches.schema[batch_column])
     finished, decided = ledger.entries()
-    pending = stamped.where(~column(batch_column).isin(list(finished)))
+    pending = stamped.where(~one_of(column(batch_column), finished))
     periods = find_periods(pending, target.table.period_column, batch_column)
     newest = max((batch for batch, entry in finished.items() if entry.verdict == LOADED), default=None)
     target.create(layout.schema)
@@ -98,8 +99,8 @@ def _carry_out(
     batch = column(ledger.batch_field.name)
     refused = {name: entry.verdict for name, entry in verdicts.items() if entry.verdict != LOADED}
     if refused:
-        reason = F.coalesce(*[F.when(batch == name, verdict) for name, verdict in refused.items()])
-        rows = batches.where(batch.isin(list(refused)))
+        reason = F.coalesce(*[F.when(batch == literal(name), verdict) for name, verdict in refused.items()])
+        rows = batches.where(one_of(batch, refused))
         Quarantine.beside(target).put_rows(rows, reason, batch.cast("string"))
     accepted = {name: periods[name] for name in verdicts if name not in refused}
     apply_periods(batches, target, ledger.batch_field.name, accepted)
@@ -157,7 +158,7 @@ def _count_stretches(
     period_column = target.table.period_column
     stored = target.read_months({month for period in periods.values() for month in period.months})
     batch = column(batch_column)
-    offered = batches.where(batch.isin(list(periods)) & column(period_column).isNotNull())
+    offered = batches.where(one_of(batch, periods) & column(period_column).isNotNull())
     rows = union_by_name([stored.drop(PARTITION_MONTH), offered])
     covered_by = sum(
         F.when(period.replaces(rows, period_column), 1 << position).otherwise(0).cast("bigint")

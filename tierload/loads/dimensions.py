@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tierload.errors import LoadRefused
 from tierload.functions.columns import as_names, column
+from tierload.functions.times import literal
 from tierload.loads.quarantine import Quarantine, load_id, set_aside_undated
 from tierload.naming import quote
 from tierload.operators.audit_columns import period_type
@@ -163,10 +164,10 @@ def scd_type2_from_extracts(
     eve = dates[0] - timedelta(days=1) if dates else None
     if dates and log.exists():
         logged = log.read()
-        if not logged.where(column(date_column) > F.lit(dates[-1])).isEmpty():
+        if not logged.where(column(date_column) > literal(dates[-1])).isEmpty():
             raise LoadRefused(f"{history.table} already has changes after {dates[-1]}")
-        before = latest_per_key(logged.where(column(date_column) <= F.lit(eve)), key, date_column)
-        present = before.where(~F.col(IS_REMOVED)).withColumn(date_column, F.lit(eve))
+        before = latest_per_key(logged.where(column(date_column) <= literal(eve)), key, date_column)
+        present = before.where(~F.col(IS_REMOVED)).withColumn(date_column, literal(eve))
         states = states.unionByName(present.select(*map(quote, columns)))
     changes = diff_extracts(states, key, date_column, attributes, [eve, *dates] if dates else []).select(
         *map(quote, as_names(key)), column(date_column), "new.*", F.isnull("new").alias(IS_REMOVED)

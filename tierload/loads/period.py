@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierload.errors import SchemaMismatch
 from tierload.functions.columns import any_of, column
+from tierload.functions.times import literal
 from tierload.loads.basic import add_new_columns, prepare
 from tierload.loads.quarantine import Quarantine, load_id, set_aside_undated
 from tierload.naming import LOAD_STAMP
@@ -17,6 +19,8 @@ from tierload.operators.periods import Period, find_period, find_periods
 from tierload.operators.unions import union_distinct
 from tierload.targets.base import FileTarget, Target
 
+logger = logging.getLogger(__name__)
+
 # So many batches are applied in one rewrite. The limit keeps the row conditions small.
 BATCHES_PER_REWRITE = 48
 
@@ -112,7 +116,7 @@ def apply_periods(
     """
     period_column = target.table.period_column
     owners = [
-        F.when(period.replaces(stamped, period_column), F.lit(batch))
+        F.when(period.replaces(stamped, period_column), literal(batch))
         for batch, period in reversed(periods.items())
     ]
     survives = column(batch_column) == F.coalesce(*owners) if owners else F.lit(False)
@@ -131,6 +135,7 @@ def _rewrite(target: Target, rows: DataFrame, periods: Sequence[Period], emptied
         stored = target.read_months(months - wholly_replaced)
         parts.append(stored.where(~_replaced(stored, target, periods)))
     target.replace_months(union_distinct(parts), months.union(emptied))
+    logger.info("%s: rewrote %d months, %s to %s", target.table, len(months), min(months), max(months))
 
 
 def _replaced(stored: DataFrame, target: Target, periods: Sequence[Period]) -> Column:

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tierload.functions.columns import column
 from tierload.functions.dates import month_end, month_number, month_start, months_from_to
@@ -60,6 +61,8 @@ def find_period(batch: DataFrame, period_column: str) -> Period:
 
 def find_periods(batches: DataFrame, period_column: str, batch_column: str) -> dict[object, Period]:
     """Measure many batches in one pass; the result is ordered by batch."""
+    if isinstance(batches.schema[batch_column].dataType, TimestampType):
+        raise TypeError(f"{batch_column} names the batch and must not depend on a time zone")
     by_batch = defaultdict(list)
     for span in _month_spans(batches, period_column, batch_column).collect():
         by_batch[span[batch_column]].append(span)

@@ -1,8 +1,9 @@
 """Which payments tend to reach the warehouse over a day late, and so which periods are incomplete.
 
-The model is a tree of late shares: overall, by channel, then by part of the day, then by size of
-the amount. Each share is drawn towards that of its parent, the more so the fewer rows it rests
-on, and a payment gets the finest share that training has seen. Fitting is one aggregation.
+A payment starts from its channel's share of late rows. Each further feature moves that by how far
+the channel's rows with the same value stray from the share. A feature counts only as much as those
+strays exceed what chance would give (a James-Stein factor), so one without signal drops out.
+Fitting is a matter of counts: it has no iterations and gives the same model every time.
 """
 
 from __future__ import annotations
@@ -16,35 +17,38 @@ from tierload.naming import CREATED_AT
 from tierload.operators.skew import join_lookup
 from tierload.payments.schemas import PAID_AT
 
-# A share counts as much as its parent's once it rests on this many rows.
-PRIOR_ROWS = 20
+# A share that rests on few rows is drawn to the one above it, as if by this many more rows.
+PRIOR_ROWS = 2
+# Strays must be this many times their chance level before they count (Akaike's criterion).
+CHANCE_MULTIPLE = 2
 
-HOURS_PER_PART = 4
-# Half-decades of the amount; the last band is open-ended.
-AMOUNT_BANDS = 8
+
+def _features() -> dict[str, Column]:
+    """Each has a handful of values, which bounds what the model keeps for a channel."""
+    return {
+        "weekend": F.weekday(PAID_AT) >= 5,
+        "part_of_day": F.floor(F.hour(PAID_AT) / 6),
+        "amount_digits": F.floor(F.log10(F.abs(F.col("amount").cast("double")) + 1)),
+    }
 
 
 @dataclass(frozen=True)
 class LatenessModel:
-    """`channels` has one row per channel, with its share and a map of its finer shares."""
+    """`channels` has one row per channel, with its share and a map of its features' effects."""
 
     overall_share: float
     channels: DataFrame
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """Add `p_late`, which is never null."""
-        part, cell = _part_of_day(), _cell(_part_of_day(), _amount_band())
-        p_late = F.coalesce(
-            F.try_element_at("_shares", cell),
-            F.try_element_at("_shares", _cell(part, F.lit(_ANY_BAND))),
-            F.col("_channel_share"),
-            F.lit(self.overall_share),
+        """Add `p_late`, which is never null: whatever training has not seen has no effect."""
+        share = F.coalesce("_share", F.lit(self.overall_share))
+        effects = sum(
+            F.coalesce(F.try_element_at("_effects", _cell(name, value)), F.lit(0.0))
+            for name, value in _features().items()
         )
+        p_late = F.least(F.greatest(share + effects, F.lit(0.0)), F.lit(1.0))
         joined = join_lookup(payments, self.channels, "channel")
-        return joined.withColumn("p_late", p_late).drop("_shares", "_channel_share")
-
-
-_ANY_BAND = AMOUNT_BANDS + 1
+        return joined.withColumn("p_late", p_late).drop("_share", "_effects")
 
 
 def label_lateness(payments: DataFrame) -> DataFrame:
@@ -54,42 +58,48 @@ def label_lateness(payments: DataFrame) -> DataFrame:
 
 
 def fit_lateness(labelled: DataFrame) -> LatenessModel:
-    """Learn from labelled payments, using only their channel, time of day and amount."""
-    overall = labelled.agg(F.avg(F.col("is_late").cast("int"))).first()[0] or 0.0
-    cells = labelled.groupBy(
-        "channel", _part_of_day().alias("part"), _amount_band().alias("band")
-    ).agg(F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
-
-    def share(parent: Column, *level: str) -> Column:
-        rows = Window.partitionBy(*level)
-        late, total = F.sum("n_late").over(rows), F.sum("n_rows").over(rows)
-        return (late + parent * PRIOR_ROWS) / (total + PRIOR_ROWS)
-
-    shares = (
-        cells.withColumn("of_channel", share(F.lit(overall), "channel"))
-        .withColumn("of_part", share(F.col("of_channel"), "channel", "part"))
-        .withColumn("of_cell", share(F.col("of_part"), "channel", "part", "band"))
+    """Learn from labelled payments, using only their channel, time of payment and amount."""
+    cells = _count_cells(labelled)
+    n_rows, n_late, share = F.col("n_rows"), F.col("n_late"), F.col("channel_late") / F.col("channel_rows")
+    surplus = n_late - n_rows * share
+    evidence = cells.groupBy("feature").agg(
+        F.sum(F.try_divide(surplus**2, n_rows * share * (1 - share))).alias("chi_square"),
+        F.sum(1 - n_rows / F.col("channel_rows")).alias("freedom"),
+        (F.sum(n_late) / F.sum(n_rows)).alias("overall"),
     )
-    part = F.col("part")
-    entries = F.concat(
-        F.collect_set(F.struct(_cell(part, F.col("band")).alias("cell"), F.col("of_cell").alias("p"))),
-        F.collect_set(F.struct(_cell(part, F.lit(_ANY_BAND)).alias("cell"), F.col("of_part").alias("p"))),
-    )
-    channels = shares.groupBy("channel").agg(
-        F.max("of_channel").alias("_channel_share"), F.map_from_entries(entries).alias("_shares")
+    weights, overall = dict.fromkeys(_features(), 0.0), 0.0
+    for feature, chi_square, freedom, overall in evidence.collect():
+        if chi_square:
+            # Rounded, so that the order in which Spark added up cannot show in the model.
+            weights[feature] = round(max(1 - CHANCE_MULTIPLE * freedom / chi_square, 0.0), 6)
+
+    weight = F.coalesce(*[F.when(F.col("feature") == name, w) for name, w in weights.items()])
+    effect = F.struct("cell", weight * surplus / (n_rows + PRIOR_ROWS))
+    smoothed = (F.col("channel_late") + overall * PRIOR_ROWS) / (F.col("channel_rows") + PRIOR_ROWS)
+    channels = cells.groupBy("channel").agg(
+        F.max(smoothed).alias("_share"), F.map_from_entries(F.collect_list(effect)).alias("_effects")
     )
     return LatenessModel(overall, channels)
 
 
-def _part_of_day() -> Column:
-    return F.floor(F.hour(PAID_AT) / HOURS_PER_PART)
-
-
-def _amount_band() -> Column:
-    """0 for an unknown amount, else from 1 to `AMOUNT_BANDS`."""
-    band = F.floor(F.log10(F.abs(F.col("amount").cast("double")) + 1) * 2) + 1
-    return F.when(F.col("amount").isNull(), 0).otherwise(F.least(band, F.lit(AMOUNT_BANDS)))
+def _cell(feature: str, value: Column) -> Column:
+    return F.concat_ws("=", F.lit(feature), value.cast("string"))
 
 
-def _cell(part: Column, band: Column) -> Column:
-    return part * (_ANY_BAND + 1) + band
+def _count_cells(labelled: DataFrame) -> DataFrame:
+    """Rows and late rows by channel and feature value, beside those of the whole channel."""
+    features = _features()
+    combinations = labelled.groupBy(
+        "channel", *[value.alias(name) for name, value in features.items()]
+    ).agg(F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
+    each_feature = F.array(
+        *[F.struct(F.lit(n).alias("feature"), _cell(n, F.col(n)).alias("cell")) for n in features]
+    )
+    channel = Window.partitionBy("channel", "feature")
+    return (
+        combinations.select("channel", "n_rows", "n_late", F.inline(each_feature))
+        .groupBy("channel", "feature", "cell")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"))
+        .withColumn("channel_rows", F.sum("n_rows").over(channel))
+        .withColumn("channel_late", F.sum("n_late").over(channel))
+    )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tierload.errors import LoadRefused
 from tierload.functions.columns import column
+from tierload.functions.times import literal
 from tierload.loads.basic import load_partitions, load_snapshot, prepare
 from tierload.loads.dimensions import Dimension, scd_type1, scd_type2
 from tierload.loads.period import load_periods
@@ -72,7 +73,7 @@ def stream_period_loads(
 
     def apply(news: DataFrame, _: int) -> None:
         earliest = news.agg(F.min(batch)).first()[0]
-        due = spark.read.schema(schema).parquet(inbox).where(batch >= F.lit(earliest))
+        due = spark.read.schema(schema).parquet(inbox).where(batch >= literal(earliest))
         load_periods(due, target, batch_column, loaded_at, quarantine=Quarantine.beside(target))
 
     return progress.start(watch_files(spark, inbox, schema).select(batch), apply)

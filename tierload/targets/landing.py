@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 from datetime import date, timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierload.functions.columns import column, empty_frame
+from tierload.functions.columns import column, empty_frame, small_frame
 from tierload.functions.dates import today
 from tierload.functions.times import parse_date
 from tierload.naming import Table, quote, sql_text
@@ -61,6 +62,15 @@ class LandingZone:
         rows.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{self.root}/{key}")
         return key
 
+    def land_payload(
+        self, payload: Mapping, table: Table, run_day: date | None = None, day_offset: int = 0
+    ) -> str:
+        """Land one object from memory, such as a service's answer, and return its key."""
+        key = landing_key(table, today(run_day) + timedelta(days=day_offset))
+        text = small_frame(self.spark, [(json.dumps(payload),)], "body string")
+        text.write.mode("overwrite").text(f"{self.root}/{key}")
+        return key
+
     def land_by_day(
         self, rows: DataFrame, table: Table, day_column: str, day_offset: int = 0
     ) -> list[date]:
