@@ -139,7 +139,7 @@ def test_lines_are_read_from_nested_folders_with_their_file(spark, tmp_path):
     (tmp_path / "raw" / "shop").mkdir(parents=True)
     (tmp_path / "raw" / "shop" / "a.json").write_bytes(b"one\rstill one\n\ntwo")
     lines = scan_lines(spark, str(tmp_path)).collect()
-    assert [line.body for line in lines] == ["one\rstill one", "", "two"]
+    assert sorted(line.body for line in lines) == ["", "one\rstill one", "two"]
     assert all(line.source_file.endswith("/raw/shop/a.json") for line in lines)
 
 

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -97,6 +99,14 @@ def test_a_date_column_and_a_single_day(spark, make_target, kind):
     assert values(target.read(), "id") == [29, 31, 99]
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_placeholder_dates_at_the_ends_of_the_calendar_erase_no_other_month(spark, seeded, kind):
+    target, ends = seeded(kind), [(30, datetime.min), (31, datetime.max)]
+    for _ in range(2):
+        load_period(frame(spark, COLUMNS, ends), target)
+    assert bag(target.read(), "id", "ts") == bag([*STORED, *ends])
+
+
 @pytest.mark.parametrize("kind", ["table", "folder"])
 def test_files_of_other_months_stay_as_they_are(spark, seeded, kind):
     target = seeded(kind)

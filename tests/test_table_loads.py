@@ -12,6 +12,7 @@ from tierload import (
     append_rows,
     ensure_table,
     load_partitions,
+    load_period,
     load_snapshot,
     upsert_by_key,
 )
@@ -155,6 +156,21 @@ def test_rows_that_a_retried_task_sent_twice_never_reach_the_sql_table(spark, se
         assert not session.table_exists(sent[0])
 
 
+def test_months_of_an_sql_table_keep_their_edges_in_a_jvm_outside_utc(spark, make_target):
+    zones = spark._jvm.java.util.TimeZone
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        target = make_target("sql", "ts")
+        times = ["2024-01-31 23:00", "2024-02-01 01:00", "2024-02-01 05:00", "2024-02-29 23:00"]
+        append_rows(frame(spark, COLUMNS, enumerate(map(at, times))), target)
+        load_period(frame(spark, COLUMNS, [(9, at(times[2]))]), target)
+        assert values(target.read(), "id") == [0, 1, 3, 9]
+        assert values(target.extract(end=times[1], time_column="ts"), "id") == [0, 1]
+    finally:
+        zones.setDefault(own_zone)
+
+
 def test_a_refresh_that_the_database_rejects_is_rolled_back(spark, seeded):
     target = seeded("sql")
     with target.database.connect(spark) as session:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierload.functions.json_values import json_kind
+from tierload.functions.times import literal
 from tierload.operators.distinct import comparable_columns
 from tierload.sources.lines import json_objects
 from tierload.targets.landing import OBJECT_KEY, parse_landing_key
@@ -24,7 +25,7 @@ def landing_calendar(lines: DataFrame) -> DataFrame:
     """One row per feed and day, from the first to the last day on which any feed landed."""
     landed = _lines_per_key(lines).where(F.col("key").isNotNull()).select("key.*", "n_lines")
     first, last = landed.agg(F.min("landed_dt"), F.max("landed_dt")).first()
-    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    days = F.sequence(literal(first).cast("date"), literal(last).cast("date"))
     expected = landed.select(*FEED).distinct().withColumn("landed_dt", F.explode(days))
     return (
         landed.unionByName(expected.withColumn("n_lines", F.lit(0)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierload.audits.reconciliation import compare_sets
 from tierload.functions.columns import column
+from tierload.functions.times import literal
 from tierload.naming import PARTITION_MONTH, quote
 from tierload.operators.audit_columns import period_month
 from tierload.operators.distinct import count_copies, distinct_rows
@@ -34,8 +35,8 @@ def preview_period_load(stored: DataFrame, batch: DataFrame, period_column: str)
     )
     counts = ["n_stored", "n_removed", "n_collapsed", "n_added"]
     action = (
-        F.when(F.col(PARTITION_MONTH).isin(list(period.months)), "rewritten")
-        .when(F.col(PARTITION_MONTH).isin(period.gap_months), "gap")
+        F.when(F.col("n_added") > 0, "rewritten")
+        .when(F.col(PARTITION_MONTH).between(literal(period.lo), literal(period.hi)), "gap")
         .otherwise("untouched")
     )
     return (

@@ -51,33 +51,38 @@ def is_filled(value: Column) -> Column:
 def typed_value(value: Column, data_type: T.DataType) -> Column:
     """A variant as `data_type`; null if it is null or not written as a value of that type."""
     if isinstance(data_type, T.ArrayType):
-        elements = value.try_cast(ELEMENTS)
-        typed = F.transform(elements, lambda item: typed_value(item, data_type.elementType))
-        return _unless_spoilt(typed, elements, data_type.elementType, data_type.containsNull)
+        elements, item_type = value.try_cast(ELEMENTS), data_type.elementType
+        all_fit = F.forall(elements, lambda item: _fits(item, item_type, data_type.containsNull))
+        return F.when(all_fit, F.transform(elements, lambda item: _fitting(item, item_type)))
     if isinstance(data_type, T.MapType):
-        fields = value.try_cast(FIELDS)
-        typed = F.transform_values(fields, lambda _, item: typed_value(item, data_type.valueType))
-        return _unless_spoilt(
-            typed, F.map_values(fields), data_type.valueType, data_type.valueContainsNull
+        fields, item_type = value.try_cast(FIELDS), data_type.valueType
+        all_fit = F.forall(
+            F.map_values(fields), lambda item: _fits(item, item_type, data_type.valueContainsNull)
         )
+        return F.when(all_fit, F.transform_values(fields, lambda _, item: _fitting(item, item_type)))
     if isinstance(data_type, T.StructType):
         return _typed_struct(value.try_cast(FIELDS), data_type)
     return _typed_scalar(value, data_type)
 
 
 def _fits(value: Column, data_type: T.DataType, nullable: bool) -> Column:
-    fits = typed_value(value, data_type).isNotNull()
+    if isinstance(data_type, T.StringType):
+        fits = F.schema_of_variant(value).eqNullSafe("STRING")
+    else:
+        fits = typed_value(value, data_type).isNotNull()
     return ~is_filled(value) | fits if nullable else fits
 
 
-def _unless_spoilt(typed: Column, items: Column, item_type: T.DataType, nullable: bool) -> Column:
-    return F.when(F.forall(items, lambda item: _fits(item, item_type, nullable)), typed)
+def _fitting(value: Column, data_type: T.DataType) -> Column:
+    """`typed_value` for a value that is known to fit. Text, the usual case, is not checked again."""
+    is_text = isinstance(data_type, T.StringType)
+    return value.cast("string") if is_text else typed_value(value, data_type)
 
 
 def _typed_struct(fields: Column, schema: T.StructType) -> Column:
     members = [(field, F.try_element_at(fields, F.lit(field.name))) for field in schema]
     fits = all_of(_fits(value, field.dataType, field.nullable) for field, value in members)
-    typed = [typed_value(value, field.dataType).alias(field.name) for field, value in members]
+    typed = [_fitting(value, field.dataType).alias(field.name) for field, value in members]
     return F.when(fields.isNotNull() & fits, F.struct(*typed))
 
 

@@ -43,16 +43,17 @@ def time_literal(value: TimeLike, data_type: DataType = TimestampNTZType()) -> C
     """A constant of the given type, so that a comparison with it reaches the scan."""
     moment = as_utc(value)
     if isinstance(data_type, DateType):
-        return F.lit(moment.date().isoformat()).cast("date")
+        return F.expr(f"DATE '{moment.date()}'")
     if isinstance(data_type, TimestampType):
-        return F.lit(moment.isoformat() + "Z").cast("timestamp")
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+        return F.expr(f"TIMESTAMP '{moment}Z'")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def literal(value: object) -> Column:
-    """Like `F.lit`, except that a datetime without a zone stays without one."""
-    is_zoneless = isinstance(value, datetime) and value.tzinfo is None
-    return time_literal(value) if is_zoneless else F.lit(value)
+    """Like `F.lit`, but exact for a datetime without a zone and for a date of any century."""
+    if isinstance(value, datetime):
+        return time_literal(value, TimestampType() if value.tzinfo else TimestampNTZType())
+    return time_literal(value, DateType()) if isinstance(value, date) else F.lit(value)
 
 
 def utc_clock(value: Column, data_type: DataType) -> Column:
@@ -88,9 +89,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """An ISO time with seconds as zoneless UTC, or null. Text without a zone is in UTC."""
-    sign = F.substring(text, -6, 1)
+    clock, sign = text.try_cast("timestamp_ntz"), F.substring(text, -6, 1)
     hours = F.substring(text, -6, 3).try_cast("int")
     minutes = F.concat(sign, F.substring(text, -2, 2)).try_cast("int")
-    offset = F.when(sign.isin("+", "-"), hours * 60 + minutes).otherwise(0)
-    clock = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(TIME_PATTERN), F.timestamp_add("MINUTE", -offset, clock))
+    shifted = F.timestamp_add("MINUTE", -(hours * 60 + minutes), clock)
+    return F.when(text.rlike(TIME_PATTERN), F.when(sign.isin("+", "-"), shifted).otherwise(clock))

@@ -11,8 +11,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tierload.functions.columns import column
-from tierload.functions.dates import month_end, month_number, month_start, months_from_to
+from tierload.functions.columns import column, one_of
+from tierload.functions.dates import (
+    month_end,
+    month_number,
+    month_start,
+    months_from_to,
+    shift_month,
+)
 from tierload.functions.times import time_literal
 from tierload.operators.audit_columns import period_clock, period_month, period_type
 from tierload.operators.time_range import filter_months
@@ -49,8 +55,8 @@ class Period:
             return F.lit(False)
         value, data_type = column(period_column), period_type(rows, period_column)
         inside = value.between(time_literal(self.lo, data_type), time_literal(self.hi, data_type))
-        if self.gap_months:
-            inside &= period_month(rows, period_column).isin(list(self.months))
+        if shift_month(self.months[-1], 1 - len(self.months)) != self.months[0]:
+            inside &= one_of(period_month(rows, period_column), self.months)
         return value.isNotNull() & inside
 
 

@@ -51,6 +51,15 @@ def find_hot_keys(keys: DataFrame, min_rows: int = HOT_KEY_ROWS) -> DataFrame |
     return F.broadcast(small_frame(keys.sparkSession, heaviest, keys.schema)) if heaviest else None
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of few or unsplittable files over the cluster, ahead of costly work per row.
+
+    A scan that already has a task for every second core is left as it is, and not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def time_slice(rows: DataFrame, time_column: str, width: timedelta) -> Column:
     """The number of the fixed stretch of time that a row falls into, rising with time."""
     micros = epoch_micros(column(time_column), rows.schema[time_column].dataType)

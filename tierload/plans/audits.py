@@ -15,7 +15,7 @@ from tierload.naming import LOAD_STAMP, Layer
 from tierload.operators.time_range import filter_time_range
 from tierload.payments import lateness
 from tierload.payments.schemas import LANDED_PAYMENT, PAID_AT, PAYMENT_COLUMNS
-from tierload.plans.sandbox import RUN_TIME, Sandbox, export
+from tierload.plans.sandbox import RUN_TIME, Sandbox, export, landed_lines
 from tierload.sources import parse_json_lines
 
 
@@ -23,7 +23,7 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed line that cannot be loaded, with its reason, for repair at the source."""
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.table(Layer.RAW, "malformed_lines")
-    parsed = parse_json_lines(sandbox.export("landing_lines"), LANDED_PAYMENT)
+    parsed = parse_json_lines(landed_lines(spark, data_dir), LANDED_PAYMENT)
     loads.load_snapshot(parsed.rejects(), table, RUN_TIME)
     return table.read().drop(LOAD_STAMP)
 
@@ -38,12 +38,12 @@ def landing_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each landed file, by the kind of their values."""
-    return landing.field_kinds(export(spark, data_dir, "landing_lines"), LANDED_PAYMENT.names)
+    return landing.field_kinds(landed_lines(spark, data_dir), LANDED_PAYMENT.names)
 
 
 def distinct_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct landed records, whatever the order of their fields and attributes."""
-    parsed = parse_json_lines(export(spark, data_dir, "landing_lines"), LANDED_PAYMENT)
+    parsed = parse_json_lines(landed_lines(spark, data_dir), LANDED_PAYMENT)
     compared = [*PAYMENT_COLUMNS, "attrs", "tags"]
     return landing.group_same_records(parsed.records("line_id"), compared, "line_id").select(
         "first_line_id",
@@ -56,7 +56,7 @@ def distinct_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the landed with the stored payments for each day from 15 April to 31 May 2024."""
-    parsed = parse_json_lines(export(spark, data_dir, "landing_lines"), LANDED_PAYMENT)
+    parsed = parse_json_lines(landed_lines(spark, data_dir), LANDED_PAYMENT)
     sides = parsed.records().select(*PAYMENT_COLUMNS), export(spark, data_dir, "ods_payments")
     return reconciliation.reconcile_by_day(
         *(filter_time_range(side, date(2024, 4, 15), date(2024, 5, 31)) for side in sides)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierload.functions import dates
-from tierload.functions.times import time_literal
+from tierload.functions.times import literal
 from tierload.naming import CREATED_AT
 from tierload.operators import distinct, periods, time_range, unions
 from tierload.operators.extracts import extract_dates
@@ -45,7 +45,7 @@ def retain_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored payments that a load of the restatement carries over, before and after its span."""
     period = periods.find_period(export(spark, data_dir, "payment_batch"), PAID_AT)
     kept = periods.retain_outside_period(export(spark, data_dir, "ods_payments"), period, PAID_AT)
-    is_before = F.col(PAID_AT) < time_literal(period.lo or date.min)
+    is_before = F.col(PAID_AT) < literal(period.lo)
     return kept.withColumn("side", F.when(is_before, "before").otherwise("after"))
 
 
@@ -63,7 +63,7 @@ def union_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the restatement, the legacy charges and every single delivery by column position."""
     deliveries = export(spark, data_dir, "payment_deliveries")
     each_delivery = [
-        deliveries.where(F.col("delivered_dt") == day).drop("delivered_dt")
+        deliveries.where(F.col("delivered_dt") == literal(day)).drop("delivered_dt")
         for day in extract_dates(deliveries, "delivered_dt")
     ]
     others = [export(spark, data_dir, name) for name in ("payment_batch", "legacy_charges")]

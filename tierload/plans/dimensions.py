@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierload import loads
 from tierload.functions.dates import months_from_to, shift_month
-from tierload.functions.times import time_literal
+from tierload.functions.times import literal, time_literal
 from tierload.naming import CREATED_AT, PARTITION_MONTH, Layer
 from tierload.operators.extracts import diff_extracts
 from tierload.operators.time_range import filter_months
@@ -66,7 +66,7 @@ def scd_type2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     history, extracts = sandbox.table(Layer.ODS, "tariff_history", VALID_TO), sandbox.export("tariff_snapshots")
     last = extracts.agg(F.max("snapshot_dt")).first()[0]
-    for batch in extracts, extracts.where(F.col("snapshot_dt") == F.lit(last)):
+    for batch in extracts, extracts.where(F.col("snapshot_dt") == literal(last)):
         loads.scd_type2_from_extracts(batch, history, "merchant_id", "snapshot_dt", TARIFF)
     return history.read().select("merchant_id", VALID_FROM, VALID_TO, *TARIFF)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierload import loads
 from tierload.functions.columns import list_length
+from tierload.functions.times import literal
 from tierload.loads.quarantine import load_id
 from tierload.naming import CREATED_AT, Layer, Table
 from tierload.operators.unions import union_labelled
@@ -27,7 +28,7 @@ def table_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox, landed_as = Sandbox(spark, data_dir), Table(Layer.RAW, "billing", "payments")
     zone, deliveries = sandbox.landing_zone, sandbox.export("payment_deliveries")
     for last_day in zone.land_by_day(deliveries, landed_as, "delivered_dt")[-1:]:
-        last = deliveries.where(F.col("delivered_dt") == last_day).drop("delivered_dt")
+        last = deliveries.where(F.col("delivered_dt") == literal(last_day)).drop("delivered_dt")
         zone.land_json(last, landed_as, last_day)
     return zone.read(landed_as, PAYMENT)
 

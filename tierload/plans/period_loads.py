@@ -14,7 +14,13 @@ from tierload.naming import CREATED_AT, LOAD_STAMP, PARTITION_MONTH, Layer
 from tierload.operators.time_range import filter_time_range
 from tierload.operators.unions import union_many
 from tierload.payments.schemas import LANDED_PAYMENT, PAID_AT, PAYMENT_COLUMNS
-from tierload.plans.sandbox import PREVIOUS_RUN_TIME, RUN_TIME, Sandbox, delivery_stamp
+from tierload.plans.sandbox import (
+    PREVIOUS_RUN_TIME,
+    RUN_TIME,
+    Sandbox,
+    delivery_stamp,
+    landed_lines,
+)
 from tierload.sources import parse_json_lines
 from tierload.storage import Staging
 
@@ -118,7 +124,7 @@ def schema_change_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed payments up to May, then an overlapping batch that also keeps `fee`."""
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.table(Layer.RAW, "payments", CREATED_AT)
-    parsed = parse_json_lines(sandbox.export("landing_lines"), LANDED_PAYMENT)
+    parsed = parse_json_lines(landed_lines(spark, data_dir), LANDED_PAYMENT)
     with Staging(spark) as staging:
         records = staging.keep(parsed.records().select(*PAYMENT_COLUMNS, "fee"))
         narrow = filter_time_range(records, end=date(2024, 5, 31)).select(*PAYMENT_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tierload.loads import copy_rows
 from tierload.naming import Layer, Table
+from tierload.operators.skew import use_all_cores
 from tierload.payments.schemas import MERCHANT_DOCUMENT, PAID_AT
 from tierload.sources import Collection, SqlDatabase, scan_collection
 from tierload.storage import Storage, runs_in_one_process, shared_folder
@@ -34,6 +35,11 @@ def export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(data_dir, name))
 
 
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export of all landed lines, ready for parsing."""
+    return use_all_cores(export(spark, data_dir, "landing_lines"))
+
+
 def merchant_documents(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """The dump of the merchant collection, within optional bounds on the creation time."""
     dump = Collection(export_path(data_dir, "merchant_docs"), source_format="parquet")

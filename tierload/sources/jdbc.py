@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import time
+from datetime import datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -92,15 +92,22 @@ class SqlDatabase:
         return ".".join(dialect.quoteIdentifier(part) for part in parts)
 
     def within(
-        self, spark: SparkSession, time_field: StructField, start: TimeLike | None, end: TimeLike | None
+        self,
+        spark: SparkSession,
+        time_field: StructField,
+        start: TimeLike | None,
+        end: TimeLike | None,
     ) -> str:
         """A condition in the database's dialect for optional, inclusive bounds."""
         name, dialect = self.quote(spark, time_field.name), self._dialect(spark)
         is_date = isinstance(time_field.dataType, DateType)
 
-        def compare(operator: str, moment) -> str:
-            value = spark._jvm.java.time.LocalDateTime.parse(moment.isoformat())
-            return f"{name} {operator} {dialect.compileValue(value.toLocalDate() if is_date else value)}"
+        def compare(operator: str, moment: datetime) -> str:
+            if is_date:
+                value = spark._jvm.java.time.LocalDate.parse(moment.date().isoformat())
+            else:
+                value = self._as_sent(spark, moment)
+            return f"{name} {operator} {dialect.compileValue(value)}"
 
         conditions = []
         if start is not None:
@@ -110,6 +117,20 @@ class SqlDatabase:
             conditions.append(compare("<=", as_utc(end, end_of_day=True)))
         return " AND ".join(conditions) or "1 = 1"
 
+    def shifts_times(self, spark: SparkSession) -> bool:
+        """Whether times pass through the JVM's own zone on their way, and that zone is not UTC.
+
+        Spark shifts the values that it reads and writes, but not those in the filters that it
+        pushes down, so such filters would pick the wrong rows.
+        """
+        probes = datetime(2000, 1, 1), datetime(2000, 7, 1)
+        return any(as_utc(self._as_sent(spark, probe).toString()) != probe for probe in probes)
+
+    def _as_sent(self, spark: SparkSession, moment: datetime):
+        """The JDBC timestamp that Spark would write for `moment`."""
+        clock = spark._jvm.java.time.LocalDateTime.parse(moment.isoformat())
+        return self._dialect(spark).convertTimestampNTZToJavaTimestamp(clock)
+
     def _dialect(self, spark: SparkSession):
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
@@ -131,20 +152,19 @@ def scan_jdbc(
     are cut by the number of rows in them, because ranges of equal width would leave bunched keys
     to a single task. They are open at both ends and one takes the nulls, so every row comes once.
     """
-
-    def read(conditions: list[str]) -> DataFrame:
-        return spark.read.jdbc(database.url, table, predicates=conditions, properties=database.properties)
-
-    rows = read([where])
+    properties = database.properties
+    if database.shifts_times(spark):
+        properties["pushDownPredicate"] = "false"
+    if start is not None or end is not None:
+        time_field = spark.read.jdbc(database.url, table, properties=properties).schema[time_column]
+        if isinstance(time_field.dataType, TIME_TYPES):
+            where = f"({where}) AND {database.within(spark, time_field, start, end)}"
+    parts = [where]
     if split_column:
-        wanted = where
-        if start is not None or end is not None:
-            time_field = rows.schema[time_column]
-            if isinstance(time_field.dataType, TIME_TYPES):
-                wanted = f"({where}) AND {database.within(spark, time_field, start, end)}"
         key = database.quote(spark, split_column)
-        cuts = _balanced_cuts(spark, database, table, key, wanted)
-        rows = read([f"({where}) AND ({part})" for part in _ranges(key, cuts)])
+        cuts = _balanced_cuts(spark, database, table, key, where)
+        parts = [f"({where}) AND ({part})" for part in _ranges(key, cuts)]
+    rows = spark.read.jdbc(database.url, table, predicates=parts, properties=properties)
     return filter_time_range(rows, start, end, time_column=time_column)
 
 

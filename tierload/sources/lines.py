@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tierload.functions.columns import column
 from tierload.functions.csv_fields import split_fields, typed_field, unquote
 from tierload.functions.json_values import enclosed_json, is_filled, sole_object, typed_value
-from tierload.naming import quote
+from tierload.naming import quote, sql_text
+from tierload.operators.skew import use_all_cores
 from tierload.sources.files import scan_files
 from tierload.storage import Staging
 
@@ -53,7 +56,7 @@ def scan_lines(
 ) -> DataFrame:
     """Every line of the files at or below `paths`, as `source_file` and `body`."""
     options = {**AS_LINES, "lineSep": line_separator}
-    return name_lines(scan_files(spark, paths, "text", options=options))
+    return use_all_cores(name_lines(scan_files(spark, paths, "text", options=options)))
 
 
 def name_lines(text: DataFrame) -> DataFrame:
@@ -78,14 +81,8 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> ParsedLines:
     or written as a value of its type, and each non-nullable field is filled. Names are
     case-sensitive, other fields are ignored, and times are converted to UTC.
     """
-    written = {field.name: F.try_element_at("fields", F.lit(field.name)) for field in schema}
     objects = json_objects(lines.where("trim(body) <> ''"))
-    picked = objects.withColumns({f"_raw_{i}": written[f.name] for i, f in enumerate(schema)})
-    raw = [F.col(f"_raw_{index}") for index in range(len(schema))]
-    typed = [typed_value(value, field.dataType) for value, field in zip(raw, schema)]
-    filled = [is_filled(value) for value in raw]
-    unreadable = F.when(F.col("fields").isNull(), NOT_OBJECT)
-    return _judge(picked, lines.columns, schema, typed, filled, unreadable)
+    return _judge(objects, lines.columns, schema, _json_reading(schema))
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType, separator: str = ",") -> ParsedLines:
@@ -94,49 +91,74 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, separator: str = ",")
     Fields may be enclosed in double quotes, with inner quotes doubled. They are not trimmed, and
     an empty one is null. A line that repeats the field names is a header, wherever it stands.
     """
-    body, fields = F.col("body"), F.col("fields")
+    body = F.col("body")
     data = lines.where((F.trim(body) != "") & (body != separator.join(schema.names)))
     split = _computed_once(data, fields=split_fields(body, separator))
-    picked = split.withColumns({f"_raw_{i}": unquote(F.get(fields, i)) for i in range(len(schema))})
-    raw = [F.col(f"_raw_{index}") for index in range(len(schema))]
-    typed = [typed_field(text, field.dataType) for text, field in zip(raw, schema)]
-    filled = [text.isNotNull() for text in raw]
-    is_broken = (F.size(fields) != len(schema)) | (F.array_join(fields, separator) != body)
-    return _judge(picked, lines.columns, schema, typed, filled, F.when(is_broken, BAD_LAYOUT))
+    return _judge(split, lines.columns, schema, _csv_reading(schema, separator))
 
 
-def _judge(
-    lines: DataFrame,
-    line_columns: list[str],
+class _Reading(NamedTuple):
+    """How a format yields the declared fields from a line's `fields`.
+
+    These expressions take a thousand calls into the JVM to build, so they are kept per schema.
+    """
+
+    raw: dict[str, Column]
+    record: Column
+    filled: Column
+    unreadable: Column
+
+
+@lru_cache(maxsize=32)
+def _json_reading(schema: StructType) -> _Reading:
+    raw = [F.try_element_at("fields", F.lit(name)) for name in schema.names]
+    return _reading(schema, raw, typed_value, is_filled, F.when(F.isnull("fields"), NOT_OBJECT))
+
+
+@lru_cache(maxsize=32)
+def _csv_reading(schema: StructType, separator: str) -> _Reading:
+    raw = [unquote(F.get("fields", index)) for index in range(len(schema))]
+    is_broken = (F.size("fields") != len(schema)) | (F.array_join("fields", separator) != F.col("body"))
+    return _reading(schema, raw, typed_field, F.isnotnull, F.when(is_broken, BAD_LAYOUT))
+
+
+def _reading(
     schema: StructType,
-    typed: list[Column],
-    filled: list[Column],
+    raw: list[Column],
+    convert: Callable[[Column, DataType], Column],
+    is_present: Callable[[Column], Column],
     unreadable: Column,
+) -> _Reading:
+    named = {f"_raw_{index}": value for index, value in enumerate(raw)}
+    values = [F.col(name) for name in named]
+    typed = [convert(value, field.dataType).alias(field.name) for value, field in zip(values, schema)]
+    return _Reading(named, F.struct(*typed), F.array(*map(is_present, values)), unreadable)
+
+
+def _judge(
+    lines: DataFrame, line_columns: list[str], schema: StructType, reading: _Reading
 ) -> ParsedLines:
     """Give each line its record, or the first reason for which it has none."""
     read = _computed_once(
-        lines,
-        record=F.struct(*[value.alias(field.name) for value, field in zip(typed, schema)]),
-        _filled=F.array(*filled),
-        _unreadable=unreadable,
+        lines.withColumns(reading.raw),
+        record=reading.record,
+        _filled=reading.filled,
+        _unreadable=reading.unreadable,
     )
-    missing = [f"NOT _filled[{i}]" for i, field in enumerate(schema) if not field.nullable]
-    misfits = [
-        F.when(F.expr(f"_filled[{i}] AND {quote('record', field.name)} IS NULL"), field.name)
-        for i, field in enumerate(schema)
-    ]
-    judged = read.withColumn("_misfit", F.coalesce(*misfits)).withColumn(
-        "reason",
-        F.coalesce(
-            F.col("_unreadable"),
-            F.when(F.expr(" OR ".join(missing) or "false"), NO_KEY),
-            F.when(F.col("_misfit").isNotNull(), BAD_FIELD),
-        ),
+    lacks_key = [f"NOT _filled[{i}]" for i, field in enumerate(schema) if not field.nullable]
+    first_misfit = " ".join(
+        f"WHEN _filled[{i}] AND {quote('record', name)} IS NULL THEN {sql_text(name)}"
+        for i, name in enumerate(schema.names)
     )
-    kept = [quote(name) if name != "body" else "IF(reason IS NULL, NULL, body) AS body" for name in line_columns]
+    reason = f"""CASE
+        WHEN _unreadable IS NOT NULL THEN _unreadable
+        WHEN {" OR ".join(lacks_key) or "false"} THEN '{NO_KEY}'
+        WHEN _misfit IS NOT NULL THEN '{BAD_FIELD}' END"""
+    judged = read.selectExpr("*", f"CASE {first_misfit} END AS _misfit", f"{reason} AS reason")
+    body_if_bad = "IF(reason IS NULL, NULL, body) AS body"
     return ParsedLines(
         judged.selectExpr(
-            *kept,
+            *[body_if_bad if name == "body" else quote(name) for name in line_columns],
             "IF(reason IS NULL, record, NULL) AS record",
             "reason",
             f"IF(reason = '{BAD_FIELD}', _misfit, NULL) AS field_name",
@@ -148,7 +170,9 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are too costly to compute twice.
 
     The optimizer copies a plain column's expression into every filter that uses it. It leaves a
-    generator's output alone, even that of one which yields a single row.
+    generator's output alone, even that of one which only passes a single row on.
     """
-    packed = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(packed)))
+    computed = {f"_once_{name}": value for name, value in columns.items()}
+    members = ", ".join(f"_once_{name} AS {name}" for name in columns)
+    passed_on = rows.withColumns(computed).selectExpr("*", f"inline(array(struct({members})))")
+    return passed_on.drop(*computed)

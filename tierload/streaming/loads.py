@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tierload.errors import LoadRefused
 from tierload.functions.columns import column
 from tierload.functions.times import literal
-from tierload.loads.basic import load_partitions, load_snapshot, prepare
+from tierload.loads.basic import ensure_table, load_partitions, load_snapshot, prepare
 from tierload.loads.dimensions import Dimension, scd_type1, scd_type2
 from tierload.loads.period import load_periods
 from tierload.loads.quarantine import Quarantine
@@ -43,15 +43,18 @@ def stream_json_lines(
     """
     if target.table.partition_by[-1:] != (MICRO_BATCH,):
         raise LoadRefused(f"the last partition column of {target.table} must be {MICRO_BATCH}")
-    quarantine = Quarantine.beside(target)
+    quarantine, parsed = Quarantine.beside(target), parse_json_lines(lines, schema)
+
+    def stored(batch: ParsedLines, number: int) -> DataFrame:
+        records = batch.records().select(*map(quote, columns or schema.names))
+        return records.withColumn(MICRO_BATCH, F.lit(number).cast("bigint"))
 
     def apply(batch: DataFrame, number: int) -> None:
-        parsed = ParsedLines(batch)
-        quarantine.put_lines(parsed.rejects(), _load_name(number))
-        records = parsed.records().select(*map(quote, columns or schema.names))
-        load_partitions(records.withColumn(MICRO_BATCH, F.lit(number).cast("bigint")), target)
+        quarantine.put_lines(ParsedLines(batch).rejects(), _load_name(number))
+        load_partitions(stored(ParsedLines(batch), number), target)
 
-    return progress.start(parse_json_lines(lines, schema).lines, apply)
+    ensure_table(stored(parsed, 0), target)
+    return progress.start(parsed.lines, apply)
 
 
 def stream_period_loads(
