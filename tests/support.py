@@ -21,7 +21,7 @@ from tierload.session import build_session
 def local_session(folder: Path) -> SparkSession:
     """A session that keeps all its files in `folder`."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.shuffle.partitions": "8",

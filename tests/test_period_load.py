@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.period_model import after_period_load
@@ -172,6 +173,24 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, seeded, kind):
     assert bag(target.read(), "id", "ts") == bag(STORED)
 
 
+@pytest.mark.parametrize("kind", ["table", "folder"])
+def test_write_tasks_that_fail_once_lose_and_double_nothing(spark, seeded, monkeypatch, kind):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+
+    target = seeded(kind)
+    write = target._write
+    monkeypatch.setattr(
+        target,
+        "_write",
+        lambda rows, **mode: write(rows.mapInArrow(dies_on_first_attempt, rows.schema), **mode),
+    )
+    load_period(frame(spark, COLUMNS, BATCH), target, NEW)
+    assert stamps(target) == expected()
+
+
 def test_further_partition_columns_are_replaced_with_their_month(spark, make_target):
     target, columns = make_target("table", "ts", ["channel"]), f"{COLUMNS}, channel string"
     stored = [(1, at("2024-01-05"), "web"), (2, at("2024-01-15"), "app"), (3, at("2024-02-01"), "app")]

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, data_files, day, frame, values
+from tests.support import at, bag, data_files, day, final_plan, frame, values
 from tierload import (
     Layer,
     LoadRefused,
@@ -18,11 +18,17 @@ from tierload import (
 )
 from tierload.loads import (
     archive_months,
+    compact_partitions,
     copy_to_archive,
+    erase_by_key,
     extract_increment,
     incremental,
+    mirror_changed_months,
     reload_late_months,
 )
+from tierload.loads.compaction import file_layout
+from tierload.operators import skew
+from tierload.session import session_settings
 from tierload.sources import SqlDatabase
 from tierload.storage import shared_folder
 
@@ -127,8 +133,17 @@ def test_partitions_cannot_be_replaced_where_there_are_none(spark, seeded):
         load_partitions(frame(spark, COLUMNS, STORED), seeded("table", None))
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(spark, monkeypatch, request):
+    """Runs a test with keys that are few enough to broadcast, and as if they were too many."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield request.param
+
+
 @pytest.mark.parametrize("kind", KINDS)
-def test_an_upsert_moves_corrected_records_and_keeps_omitted_ones(spark, seeded, kind):
+def test_an_upsert_moves_corrected_records_and_keeps_omitted_ones(spark, seeded, either_join, kind):
     target = seeded(kind)
     batch = frame(spark, COLUMNS, [(2, None), (2, MARCH), (4, MARCH), (5, None)])
     for _ in range(2):
@@ -141,6 +156,52 @@ def test_an_upsert_moves_corrected_records_and_keeps_omitted_ones(spark, seeded,
         assert day("2024-02-01") not in target.months()
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_erasing_removes_all_rows_of_the_keys_and_rewrites_only_their_months(spark, seeded, kind):
+    target, keys = seeded(kind), frame(spark, "id bigint", [(1,), (1,), (4,), (99,), (None,)])
+    append_rows(frame(spark, COLUMNS, [(None, MARCH)]), target)
+    assert erase_by_key(keys, target) == {day("2024-01-01"), None}
+    assert erase_by_key(keys, target) == set()
+    assert values(target.read(), "id") == [None, 2, 3]
+
+
+def test_stored_rows_are_shuffled_only_if_the_keys_are_many(spark, seeded, either_join, monkeypatch):
+    target, plans = seeded("table"), []
+    monkeypatch.setattr(target, "_write", lambda rows, **_: plans.append(final_plan(rows)))
+    erase_by_key(frame(spark, "id bigint", [(1,), (2,), (3,)]), target)
+    assert ("ShuffleQueryStage" in plans[0]) == (either_join == "shuffle")
+
+
+@pytest.mark.parametrize("kind", ["table", "folder"])
+def test_compaction_merges_scattered_months_and_changes_no_row(spark, seeded, kind):
+    target = seeded(kind)
+    for _ in range(2):
+        append_rows(frame(spark, COLUMNS, [(1, JANUARY), (4, None)]), target, "2024-06-01")
+    rows, march = bag(target.read()), data_files(target.read(), "2024-03")
+    assert compact_partitions(target, small_file_bytes=1) == 0
+    assert [compact_partitions(target) for _ in range(2)] == [2, 0]
+    assert values(file_layout(target), "n_files") == [1, 1, 1, 1]
+    assert (bag(target.read()), data_files(target.read(), "2024-03")) == (rows, march)
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_a_mirror_gets_only_the_months_that_differ(spark, make_target, kind):
+    source, mirror = make_target("table", "ts"), make_target(kind, "ts")
+    columns = f"{COLUMNS}, a string, b string"
+
+    def refresh(rows):
+        load_snapshot(frame(spark, columns, rows), source, "2024-06-01")
+        sent = mirror_changed_months(source, mirror)
+        assert bag(mirror.read(), "id", "ts", "a", "b") == bag(rows)
+        return sent
+
+    rows = [(*row, "x", None) for row in STORED]
+    assert len(refresh(rows)) == 4
+    assert refresh(rows[::-1]) == set()
+    one_copy_fewer_and_a_value_moved = [rows[0], (2, FEBRUARY, None, "x"), rows[3]]
+    assert refresh(one_copy_fewer_and_a_value_moved) == {day("2024-01-01"), day("2024-02-01"), None}
+
+
 def test_rows_that_a_retried_task_sent_twice_never_reach_the_sql_table(spark, seeded, monkeypatch):
     target, sent = seeded("sql"), []
     send = SqlDatabase.writer

@@ -16,14 +16,19 @@ from tierload.targets.landing import OBJECT_KEY, parse_landing_key
 FEED = ["layer_name", "database_name", "table_name"]
 
 
-def stray_keys(lines: DataFrame) -> DataFrame:
-    """The keys that are not `<layer>/<database>/<table>_<day>.json`, with their line counts."""
-    return _lines_per_key(lines).where(F.col("key").isNull()).drop("key")
+def key_inventory(lines: DataFrame) -> DataFrame:
+    """Each `object_key` with its lines, and the feed and day that it names.
+
+    A key that is not `<layer>/<database>/<table>_<day>.json` names none, and `is_stray`.
+    """
+    counted = lines.groupBy(OBJECT_KEY).agg(F.count("*").alias("n_lines"))
+    parsed = counted.withColumn("named", parse_landing_key(F.col(OBJECT_KEY)))
+    return parsed.select(OBJECT_KEY, "named.*", "n_lines", F.isnull("named").alias("is_stray"))
 
 
-def landing_calendar(lines: DataFrame) -> DataFrame:
-    """One row per feed and day, from the first to the last day on which any feed landed."""
-    landed = _lines_per_key(lines).where(F.col("key").isNotNull()).select("key.*", "n_lines")
+def landing_calendar(keys: DataFrame) -> DataFrame:
+    """From a key inventory: each feed's lines on every day from the first landing to the last."""
+    landed = keys.where("NOT is_stray").select(*FEED, "landed_dt", "n_lines")
     first, last = landed.agg(F.min("landed_dt"), F.max("landed_dt")).first()
     days = F.sequence(literal(first).cast("date"), literal(last).cast("date"))
     expected = landed.select(*FEED).distinct().withColumn("landed_dt", F.explode(days))
@@ -57,8 +62,3 @@ def group_same_records(records: DataFrame, compared: Sequence[str], line_id: str
     return records.groupBy(*comparable_columns(records, compared)).agg(
         F.min(line_id).alias(f"first_{line_id}"), F.count("*").alias("n_copies")
     )
-
-
-def _lines_per_key(lines: DataFrame) -> DataFrame:
-    counted = lines.groupBy(OBJECT_KEY).agg(F.count("*").alias("n_lines"))
-    return counted.withColumn("key", parse_landing_key(F.col(OBJECT_KEY)))

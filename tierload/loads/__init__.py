@@ -14,6 +14,8 @@ from tierload.loads.basic import (
     load_partitions,
     load_snapshot,
 )
+from tierload.loads.by_key import erase_by_key, upsert_by_key
+from tierload.loads.compaction import compact_partitions
 from tierload.loads.dimensions import (
     Dimension,
     key_buckets,
@@ -24,10 +26,10 @@ from tierload.loads.dimensions import (
 from tierload.loads.exports import land_yesterday
 from tierload.loads.incremental import extract_increment, reload_late_months
 from tierload.loads.inferred import load_inferred
+from tierload.loads.mirror import mirror_changed_months
 from tierload.loads.period import load_period, load_period_widening, load_periods
 from tierload.loads.quarantine import Quarantine
 from tierload.loads.runner import Strategy, TableLoad, run_loads
-from tierload.loads.upsert import upsert_by_key
 
 __all__ = [
     "Dimension",
@@ -37,9 +39,11 @@ __all__ = [
     "add_new_columns",
     "append_rows",
     "archive_months",
+    "compact_partitions",
     "copy_rows",
     "copy_to_archive",
     "ensure_table",
+    "erase_by_key",
     "extract_increment",
     "key_buckets",
     "land_yesterday",
@@ -50,6 +54,7 @@ __all__ = [
     "load_period_widening",
     "load_periods",
     "load_snapshot",
+    "mirror_changed_months",
     "reload_late_months",
     "run_loads",
     "scd_type1",

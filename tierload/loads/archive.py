@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tierload.functions.dates import shift_month, today
 from tierload.naming import PARTITION_MONTH
 from tierload.targets.base import FileTarget
@@ -34,11 +36,11 @@ def copy_to_archive(
     months = sorted(month for month in table.months() if month and month < first_retained)
     known = set(months) & archive.months() if archive.exists() else set()
 
-    def expired(chosen: set[date]):
+    def expired(chosen: set[date]) -> DataFrame:
         return archive.fit(table.read_months(chosen).drop(PARTITION_MONTH))
 
     rows = expired(set(months) - known)
     if known:
         rows = rows.union(expired(known).exceptAll(archive.read_months(known)))
-    archive.append(rows)
+    archive.append(rows, regroup=bool(known))
     return months

@@ -135,13 +135,15 @@ def scd_type2(
     log.append(dated)
     horizon = period.months[0]
     keys = dated.select(*map(quote, as_names(dimension.key))).distinct()
-    versions = _versions(join_lookup(log.read(), keys, dimension.key, "semi"), dimension)
+    logged = join_lookup(log.read(), keys, dimension.key, "semi", at_most=period.n_rows)
+    versions = _versions(logged, dimension)
     ended = F.col(VALID_TO)
     is_open = ended.isNull() | within(ended, versions.schema[VALID_TO].dataType, horizon, None)
     rows = history.fit(versions.where(is_open))
     history.create(rows.schema)
     months = {month for month in history.months() if month is None or month >= horizon}
-    others = join_lookup(history.read_months(months), keys, dimension.key, "anti")
+    stored = history.read_months(months)
+    others = join_lookup(stored, keys, dimension.key, "anti", at_most=period.n_rows)
     history.replace_partitions(others.union(rows), also_clear=history.partitions_of(months))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -79,28 +80,40 @@ def run_loads(
 
 
 def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
-    target, n_read = load.target, None
+    name, batch = load.target.table.layered_name, None
     try:
         batch = load.extract()
-        n_read = batch.count()
-        n_rejected = _apply(load.strategy, batch, target, loaded_at)
-        n_partitions = len(target.partitions()) if isinstance(target, FileTarget) else 0
-        n_stored = target.read().count()
+        return Outcome(name, LOADED, *_apply(load.strategy, batch, load.target, loaded_at))
     except Exception as error:
-        logger.error("load of %s failed: %s", target.table, error)
-        return Outcome(target.table.layered_name, FAILED, n_read, error=str(error))
-    return Outcome(target.table.layered_name, LOADED, n_read, n_rejected, n_stored, n_partitions)
-
-
-def _apply(strategy: Strategy, batch: DataFrame, target: Target, loaded_at: TimeLike) -> int:
-    """Load the batch and return the number of its rows that were rejected."""
-    if strategy == Strategy.PERIOD:
-        quarantine = Quarantine.beside(target) if isinstance(target, FileTarget) else None
-        return load_period(batch, target, loaded_at, quarantine=quarantine).n_undated
-    plain = {
-        Strategy.SNAPSHOT: load_snapshot,
-        Strategy.PARTITIONS: load_partitions,
-        Strategy.APPEND: append_rows,
-    }
-    plain[Strategy(strategy)](batch, target, loaded_at)
-    return 0
+        logger.error("load of %s failed: %s", load.target.table, error)
+        n_read = None
+        if batch is not None and isinstance(error, LoadRefused):
+            with suppress(Exception):
+                n_read = batch.count()
+        return Outcome(name, FAILED, n_read, error=str(error))
+
+
+def _apply(
+    strategy: Strategy, batch: DataFrame, target: Target, loaded_at: TimeLike
+) -> tuple[int, int, int, int]:
+    """Load the batch; return the rows read, rejected and stored, and the partitions stored.
+
+    The source is counted on its own only where the load does not tell its size anyway.
+    """
+    has_files, n_read, n_rejected = isinstance(target, FileTarget), None, 0
+    match Strategy(strategy):
+        case Strategy.PERIOD:
+            quarantine = Quarantine.beside(target) if has_files else None
+            period = load_period(batch, target, loaded_at, quarantine=quarantine)
+            n_read, n_rejected = period.n_rows, period.n_undated
+        case Strategy.SNAPSHOT:
+            load_snapshot(batch, target, loaded_at)
+        case Strategy.PARTITIONS:
+            n_read = batch.count()
+            load_partitions(batch, target, loaded_at)
+        case Strategy.APPEND:
+            n_read = batch.count()
+            append_rows(batch, target, loaded_at)
+    n_stored = target.read().count()
+    n_partitions = len(target.partitions()) if has_files else 0
+    return n_stored if n_read is None else n_read, n_rejected, n_stored, n_partitions

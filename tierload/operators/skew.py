@@ -14,22 +14,38 @@ from tierload.naming import quote
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 500_000
+
+
+def fits_broadcast(n_keys: int | None) -> bool:
+    """Whether so many keys may be sent to every executor; `None` means that nobody has counted."""
+    return n_keys is not None and n_keys <= MAX_BROADCAST_KEYS
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join `rows`, which may be skewed, to a `lookup` with one row per key. Null matches null.
 
-    Adaptive execution splits an oversized partition of a join only if both sides come straight
-    from a shuffle and no later step counts on the join's partitioning. A plain join to a freshly
-    aggregated lookup meets neither condition, and leaves a hot key in one task for the join and
-    for every grouping after it. A null-safe join is partitioned by expressions of its own, which
-    meets both. Spark still broadcasts a lookup that it measures to be small.
+    `at_most` is a counted bound on the rows of a lookup that holds only keys. If it is small the
+    lookup is broadcast, and `rows` is not shuffled at all.
+
+    Otherwise the join is left to adaptive execution, which splits an oversized partition only if
+    both sides come straight from a shuffle and no later step counts on the join's partitioning.
+    A plain join to a freshly aggregated lookup meets neither condition, and leaves a hot key in
+    one task for the join and every grouping after it. A null-safe join is partitioned by
+    expressions of its own, which meets both.
     """
     aliases = {name: f"_lookup_{index}" for index, name in enumerate(as_names(key))}
     matches = all_of(column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
-    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    lookup = lookup.withColumnsRenamed(aliases)
+    if fits_broadcast(at_most):
+        lookup = F.broadcast(lookup)
+    return rows.join(lookup, matches, how).drop(*aliases.values())
 
 
 def find_hot_keys(keys: DataFrame, min_rows: int = HOT_KEY_ROWS) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tierload.payments.schemas import LANDED_PAYMENT, PAID_AT, PAYMENT_COLUMNS
 from tierload.plans.sandbox import RUN_TIME, Sandbox, export, landed_lines
 from tierload.sources import parse_json_lines
 
+logger = logging.getLogger(__name__)
+
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed line that cannot be loaded, with its reason, for repair at the source."""
@@ -29,11 +32,13 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's lines per day, missing days included. Stray keys go to `raw_stray_keys`."""
+    """Each feed's lines per day, missing days included. Stray keys are logged and stored."""
     sandbox = Sandbox(spark, data_dir)
-    lines = sandbox.export("landing_lines")
-    loads.load_snapshot(landing.stray_keys(lines), sandbox.table(Layer.RAW, "stray_keys"), RUN_TIME)
-    return landing.landing_calendar(lines)
+    keys = sandbox.table(Layer.RAW, "landing_keys")
+    loads.load_snapshot(landing.key_inventory(sandbox.export("landing_lines")), keys, RUN_TIME)
+    if n_stray := keys.read().where("is_stray").count():
+        logger.warning("%d stray keys; see is_stray in %s", n_stray, keys.table)
+    return landing.landing_calendar(keys.read())
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierload import loads
-from tierload.functions.columns import list_length
+from tierload.functions.columns import empty_frame, list_length
 from tierload.functions.times import literal
 from tierload.loads.quarantine import load_id
 from tierload.naming import CREATED_AT, Layer, Table
@@ -16,12 +17,14 @@ from tierload.operators.unions import union_labelled
 from tierload.payments.rates import FX_RATES, land_rate_payloads
 from tierload.payments.schemas import MERCHANT_DOCUMENT, PAYMENT
 from tierload.plans.sandbox import RUN_TIME, Sandbox, merchant_documents
-from tierload.sources import scan_files, write_files
+from tierload.sources import scan_files, scan_json, write_files
 from tierload.sources.lines import NOT_OBJECT
 from tierload.targets.landing import OBJECT_KEY
 
 FILE_FORMATS = ("csv", "orc", "parquet")
 
+_DAILY_COUNTS = "created_dt date, n_rows bigint, n_payments bigint"
+
 
 def table_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery under its own day, then the last one again, which replaces only itself."""
@@ -33,6 +36,22 @@ def table_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.read(landed_as, PAYMENT)
 
 
+def json_inferred_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the deliveries, then extract those created in May 2024 with no declared schema.
+
+    The creation time is then text, and the bounds apply to it all the same. Returns the number of
+    rows and of distinct payments by the day of creation.
+    """
+    sandbox, landed_as = Sandbox(spark, data_dir), Table(Layer.RAW, "billing", "payments")
+    zone = sandbox.landing_zone
+    if not zone.land_by_day(sandbox.export("payment_deliveries"), landed_as, "delivered_dt"):
+        return empty_frame(spark, StructType.fromDDL(_DAILY_COUNTS))
+    extract = scan_json(spark, zone.root, date(2024, 5, 1), date(2024, 5, 31))
+    return extract.groupBy(F.col(CREATED_AT).cast("date").alias("created_dt")).agg(
+        F.count("*").alias("n_rows"), F.count_distinct("payment_id").alias("n_payments")
+    )
+
+
 def yesterday_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly export of 21 January 2024: the payments created on the 20th, under that day."""
     sandbox, landed_as = Sandbox(spark, data_dir), Table(Layer.ODS, "billing", "payments")

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierload import loads
 from tierload.naming import LOAD_STAMP, PARTITION_MONTH, Layer
+from tierload.operators.skew import use_all_cores
 from tierload.payments import marts
 from tierload.payments.rates import parse_quotes
+from tierload.payments.schemas import SETTLEMENT
+from tierload.payments.settlements import daily_settlement_outcomes
 from tierload.plans.sandbox import PREVIOUS_RUN_TIME, RUN_TIME, Sandbox, merchant_documents
-from tierload.sources import scan_table
+from tierload.sources import parse_csv_lines, scan_table
 
 
 def ods_to_mart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,17 @@ def mart_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().drop(LOAD_STAMP, PARTITION_MONTH)
 
 
+def mart_settlement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the bank's settlements by day, currency and whether they match a stored payment."""
+    sandbox = Sandbox(spark, data_dir)
+    mart = sandbox.table(Layer.MART, "settlement_outcomes")
+    lines = use_all_cores(sandbox.export("settlement_lines"))
+    settlements = parse_csv_lines(lines, SETTLEMENT).records()
+    outcomes = daily_settlement_outcomes(settlements, sandbox.export("ods_payments"))
+    loads.load_snapshot(outcomes, mart, RUN_TIME)
+    return mart.read().drop(LOAD_STAMP)
+
+
 def mart_in_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fetched quotes, and total the payments by month in euros."""
     sandbox = Sandbox(spark, data_dir)

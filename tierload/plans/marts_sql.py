@@ -3,6 +3,7 @@
 from tierload.plans.documents_sql import CURRENT_MERCHANTS
 from tierload.plans.shared_sql import (
     RUN_STAMP,
+    SETTLEMENTS,
     STAMPED_BATCH,
     TOTAL_AMOUNT,
     after_period_load,
@@ -48,6 +49,22 @@ FROM (
 )
 """
 
+_LATEST_VERSIONS = latest(
+    "ods_payments", "payment_id", "utc_created_dttm", "utc_upload_dttm", "amount", "currency"
+)
+
+SETTLEMENT_OUTCOMES = f"""
+SELECT settled_dt, s.currency,
+       CASE WHEN p.payment_id IS NULL THEN 'unknown_payment'
+            WHEN upper(trim(s.currency, ' ')) IS DISTINCT FROM upper(trim(p.currency, ' '))
+                THEN 'other_currency'
+            WHEN s.amount IS DISTINCT FROM p.amount THEN 'other_amount'
+            ELSE 'matched' END AS outcome,
+       count(*) AS n_settlements, CAST(sum(s.amount) AS DECIMAL(22, 2)) AS total_amount
+FROM {SETTLEMENTS} s LEFT JOIN {_LATEST_VERSIONS} p USING (payment_id)
+GROUP BY 1, 2, 3
+"""
+
 BASE_CURRENCY_TOTALS = rf"""
 WITH entries AS (
     SELECT payload_id, fetched_dttm, doc ->> 'rate_dt' AS written_dt,

@@ -24,6 +24,7 @@ RUN_TIME = datetime(2024, 7, 1, 3)
 PREVIOUS_RUN_TIME = datetime(2024, 6, 1, 3)
 
 JDBC_URL = "spark.tierload.jdbc.url"
+DERBY_LOG = "derby.stream.error.file"
 
 
 def export_path(data_dir: str, name: str) -> str:
@@ -80,6 +81,8 @@ class Sandbox:
         place = urlparse(self.root)
         if not runs_in_one_process(self.spark) or place.scheme != "file":
             raise RuntimeError(f"set {JDBC_URL} to a database that all executors can reach")
+        system = self.spark._jvm.System
+        system.setProperty(DERBY_LOG, system.getProperty(DERBY_LOG, f"{place.path}-derby.log"))
         return SqlDatabase(f"jdbc:derby:{place.path}/derby;create=true")
 
     def export(self, name: str) -> DataFrame:

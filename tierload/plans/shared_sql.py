@@ -173,3 +173,26 @@ LANDED_FIELD_KINDS = f"""(
     SELECT object_key, unnest(json_keys(doc)) AS field_name, unnest(json_type(doc, '$.*')) AS kind
     FROM {json_objects("landing_lines")}
 )"""
+
+_CSV_FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|)'
+
+# The distinct well-formed settlement lines.
+SETTLEMENTS = rf"""(
+    WITH split AS (
+        SELECT regexp_extract(body, '^{",".join([_CSV_FIELD] * 5)}$', ['a', 'b', 'c', 'd', 'e']) AS f
+        FROM settlement_lines
+    ),
+    texts AS (
+        SELECT list_transform(
+            [f.a, f.b, f.c, f.d, f.e],
+            lambda x: nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
+        ) AS t
+        FROM split
+    )
+    SELECT DISTINCT TRY_CAST(t[1] AS BIGINT) AS payment_id, TRY_CAST(t[2] AS DATE) AS settled_dt,
+           TRY_CAST(t[3] AS DECIMAL(12, 2)) AS amount, t[4] AS currency, t[5] AS remark
+    FROM texts
+    WHERE regexp_full_match(t[1], '-?\d+') AND regexp_full_match(t[2], '\d{{4}}-\d\d-\d\d')
+      AND regexp_full_match(t[3], '-?\d*(\.\d{{0,2}}0*)?')
+      AND payment_id IS NOT NULL AND settled_dt IS NOT NULL AND amount IS NOT NULL
+)"""

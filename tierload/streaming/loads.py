@@ -12,15 +12,15 @@ from pyspark.sql.types import StructType
 from tierload.errors import LoadRefused
 from tierload.functions.columns import column
 from tierload.functions.times import literal
-from tierload.loads.basic import ensure_table, load_partitions, load_snapshot, prepare
+from tierload.loads.basic import append_rows, ensure_table, load_partitions, load_snapshot
 from tierload.loads.dimensions import Dimension, scd_type1, scd_type2
 from tierload.loads.period import load_periods
 from tierload.loads.quarantine import Quarantine
-from tierload.loads.upsert import upsert_by_key
+from tierload.loads.by_key import upsert_by_key
 from tierload.naming import quote
 from tierload.operators.audit_columns import Stamp
 from tierload.operators.periods import find_period
-from tierload.operators.skew import join_lookup
+from tierload.operators.skew import fits_broadcast, join_lookup
 from tierload.sources.lines import ParsedLines, parse_json_lines
 from tierload.streaming.runtime import Progress, watch_files
 from tierload.targets.base import FileTarget, Target
@@ -97,14 +97,27 @@ def stream_distinct_rows(
         first = F.min(column(arrival_column)).alias(f"first_{arrival_column}")
         fresh = batch.groupBy(*map(quote, compared)).agg(first)
         if target.exists():
-            period = find_period(batch, target.table.period_column)
-            seen = target.read_months([*period.months, *[None] * bool(period.n_undated)])
-            fresh = join_lookup(fresh, seen.select(*map(quote, compared)), compared, "anti")
-        target.append(prepare(fresh, target))
+            fresh = join_lookup(fresh, _possibly_seen(batch, target, compared), compared, "anti")
+        append_rows(fresh, target)
 
     return progress.start(rows, apply)
 
 
+def _possibly_seen(batch: DataFrame, target: Target, compared: Sequence[str]) -> DataFrame:
+    """A superset of the stored rows that equal a batch row, small enough to compare exactly."""
+    period_column, names = target.table.period_column, list(map(quote, compared))
+    period = find_period(batch, period_column)
+    stored = target.read_months([*period.months, None] if period.n_undated else period.months)
+    in_span = period.replaces(stored, period_column) | column(period_column).isNull()
+    stored = stored.where(in_span).select(*names)
+    if not fits_broadcast(period.n_rows):
+        return stored
+    digest = F.xxhash64(*names)
+    digests = batch.select(digest.alias("_digest")).distinct()
+    hits = join_lookup(stored.withColumn("_digest", digest), digests, "_digest", "semi", period.n_rows)
+    return hits.drop("_digest")
+
+
 def stream_totals(
     totals: DataFrame, key: Sequence[str], target: Target, progress: Progress
 ) -> StreamingQuery:

@@ -63,8 +63,13 @@ class Target(ABC):
         """Make `rows` the whole contents. They may be derived from the table itself."""
 
     @abstractmethod
-    def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
-        """Make `rows` the whole contents of `months`. They may be derived from the table itself."""
+    def replace_months(
+        self, rows: DataFrame, months: Collection[Month], *, regroup: bool = True
+    ) -> None:
+        """Make `rows` the whole contents of `months`. They may be derived from the table itself.
+
+        Switch `regroup` off for rows that come from monthly files with no shuffle in between.
+        """
 
     def schema(self) -> StructType:
         return self.read().schema
@@ -142,9 +147,9 @@ class FileTarget(Target):
         first = None if start is None else first_day_of_month(as_utc(start))
         return rows.where(within(F.col(PARTITION_MONTH).cast("date"), DateType(), first, end))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         self.create(rows.schema)
-        self._write(self._arrange(rows), overwrite_partitions=False)
+        self._write(self._arrange(rows, regroup), overwrite_partitions=False)
 
     def replace_partitions(
         self, rows: DataFrame, *, also_clear: Iterable[Partition] = (), regroup: bool = True
@@ -168,11 +173,13 @@ class FileTarget(Target):
             [partition for partition, file in old_files.items() if file and storage.exists(file)]
         )
 
-    def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
+    def replace_months(
+        self, rows: DataFrame, months: Collection[Month], *, regroup: bool = True
+    ) -> None:
         self.replace_partitions(
             rows,
             also_clear=self.partitions_of(months) if self.exists() else (),
-            regroup=len(months) > FEW_MONTHS or bool(self.table.partition_by),
+            regroup=regroup and (len(months) > FEW_MONTHS or bool(self.table.partition_by)),
         )
 
     def months(self) -> set[Month]:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from tierload.functions.columns import empty_frame
 from tierload.naming import Table
 from tierload.storage import Staging, Storage
-from tierload.targets.base import FileTarget, Partition, parse_partition
+from tierload.targets.base import FileTarget, Month, Partition, month_of, parse_partition
 
 
 class Folder(FileTarget):
@@ -47,6 +48,15 @@ class Folder(FileTarget):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema()).parquet(self.path)
 
+    def read_months(self, months: Collection[Month]) -> DataFrame:
+        """Only the folders of these months are listed, which a filter alone would not achieve."""
+        partitions = self.partitions().items()
+        folders = [path for partition, path in partitions if month_of(partition) in months]
+        if not folders:
+            return empty_frame(self.spark, self.schema())
+        reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
+        return reader.parquet(*folders)
+
     def add_columns(self, fields: Sequence[StructField]) -> None:
         stored = self.schema().fields
         width = len(stored) - len(self.table.partition_columns)
