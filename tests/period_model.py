@@ -8,12 +8,14 @@ def month_of(time):
 def replaced_rows(stored, batch):
     times = [row[1] for row in batch if row[1] is not None]
     months = {month_of(time) for time in times}
-    return [row for row in stored if month_of(row[1]) in months and min(times) <= row[1] <= max(times)]
+    return [
+        row for row in stored if month_of(row[1]) in months and min(times) <= row[1] <= max(times)
+    ]
 
 
 def after_period_load(stored, batch):
     dated = [row for row in batch if row[1] is not None]
     months = {month_of(row[1]) for row in dated}
     untouched = [row for row in stored if month_of(row[1]) not in months]
-    carried = {row for row in stored if month_of(row[1]) in months} - set(replaced_rows(stored, dated))
+    carried = set(stored) - set(untouched) - set(replaced_rows(stored, dated))
     return [*untouched, *carried, *set(dated)]

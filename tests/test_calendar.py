@@ -19,7 +19,9 @@ def test_month_edges_and_previous_day(spark, any_zone):
         (None, None, None, None),
     ]
     times = frame(spark, "t timestamp_ntz", [row[:1] for row in expected])
-    result = times.select("t", dates.month_start("t"), dates.month_end("t"), dates.previous_day("t"))
+    result = times.select(
+        "t", dates.month_start("t"), dates.month_end("t"), dates.previous_day("t")
+    )
     assert bag(result) == bag(expected)
 
 

@@ -50,7 +50,9 @@ def versions_one_by_one(changes):
             yield key, start, end, tier, number
 
 
-@pytest.mark.parametrize("slice_width", [timedelta(hours=7), timedelta(days=1), timedelta(days=999)])
+@pytest.mark.parametrize(
+    "slice_width", [timedelta(hours=7), timedelta(days=1), timedelta(days=999)]
+)
 def test_versions_do_not_depend_on_the_slices(spark, slice_width):
     changes = made_up_changes(slice_width.days, 300)
     rows = frame(spark, COLUMNS, [*changes, (0, 999, None, "z")])
@@ -71,7 +73,9 @@ def test_history_is_the_same_in_any_order_of_arrival(spark, make_target, kind):
 def test_a_late_change_splits_or_joins_versions_and_spares_older_months(spark, make_target):
     history = make_target("table", "valid_to")
     january, february, march, april = (at(f"2024-0{month}-01") for month in range(1, 5))
-    on_time = [(1, 1, at("2023-01-01"), "z"), (1, 2, january, "a"), (1, 3, march, "a"), (1, 4, april, "b")]
+    on_time = [
+        (1, 1, at("2023-01-01"), "z"), (1, 2, january, "a"), (1, 3, march, "a"), (1, 4, april, "b")
+    ]
     scd_type2(frame(spark, COLUMNS, on_time), history, TIERS)
     settled = data_files(history.read(), "2024-01")
     scd_type2(frame(spark, COLUMNS, [(1, 5, february, "x"), (1, 6, april, "a")]), history, TIERS)
@@ -82,7 +86,9 @@ def test_a_late_change_splits_or_joins_versions_and_spares_older_months(spark, m
     assert april.date() not in history.months()
 
 
-def test_a_history_that_was_half_written_is_repaired_by_the_same_batch(spark, make_target, monkeypatch):
+def test_a_history_that_was_half_written_is_repaired_by_the_same_batch(
+    spark, make_target, monkeypatch
+):
     changes, history = made_up_changes(3), make_target("table", "valid_to")
     scd_type2(frame(spark, COLUMNS, changes[:80]), history, TIERS)
     write = history.replace_partitions
@@ -102,7 +108,9 @@ def test_the_latest_state_wins_whenever_it_arrives(spark, make_target):
     changes, target = made_up_changes(5), make_target("table", partition_by=key_buckets(4))
     for batch in [], changes[100:], changes[:100], changes[100:]:
         scd_type1(frame(spark, COLUMNS, batch), target, TIERS)
-    expected = [(key, *timeline[-1], timeline[0][0]) for key, timeline in timelines(changes).items()]
+    expected = [
+        (key, *timeline[-1], timeline[0][0]) for key, timeline in timelines(changes).items()
+    ]
     assert bag(target.read(), "key", "changed", "tier", "first_changed_dttm") == bag(expected)
 
     before = data_files(target.read())
@@ -140,7 +148,9 @@ EXTRACTS = [
 
 
 def test_successive_extracts_become_a_feed_of_changes(spark):
-    changes = diff_extracts(frame(spark, "key int, taken date, tier string", EXTRACTS), "key", "taken", ["tier"])
+    changes = diff_extracts(
+        frame(spark, "key int, taken date, tier string", EXTRACTS), "key", "taken", ["tier"]
+    )
     assert bag(changes, "taken", "key", "change_kind", "old.tier", "new.tier") == bag(
         [
             (MONTHS[1], 2, "removed", None, None),
@@ -157,7 +167,9 @@ def test_a_key_that_vanishes_is_closed_and_reopened_when_it_returns(spark, make_
     history = make_target("table", "valid_to")
 
     def load(months):
-        rows = frame(spark, "key int, taken date, tier string", [r for r in EXTRACTS if r[1] in months])
+        rows = frame(
+            spark, "key int, taken date, tier string", [r for r in EXTRACTS if r[1] in months]
+        )
         scd_type2_from_extracts(rows, history, "key", "taken", ["tier"])
 
     for months in loads:

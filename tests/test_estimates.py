@@ -27,7 +27,9 @@ def test_distinct_keys_are_within_five_percent(spark, scale):
     for paid, *keys in payments(scale, "paid_dttm, payment_id, merchant_id, account_id"):
         for label in "all", f"{paid:%Y-%m}" if paid else "undated":
             groups[label].append(keys)
-    result = {row[0]: row[1:] for row in audits.approx_partition_profile(spark, exports(scale)).collect()}
+    result = {
+        row[0]: row[1:] for row in audits.approx_partition_profile(spark, exports(scale)).collect()
+    }
     assert result.keys() == groups.keys()
     for label, (n_rows, *estimates) in result.items():
         assert n_rows == len(groups[label])
@@ -69,7 +71,8 @@ def assert_hot_values(reported, counts):
     n_filled = counts.total()
     estimates = {row.key_value: row.approx_rows for row in reported}
     assert {row.n_filled for row in reported} <= {n_filled}
-    assert {value for value, count in counts.items() if count >= 0.005 * n_filled} <= estimates.keys()
+    hot = {value for value, count in counts.items() if count >= 0.005 * n_filled}
+    assert hot <= estimates.keys()
     for value, estimate in estimates.items():
         assert counts[value] >= 0.0025 * n_filled
         assert abs(estimate - counts[value]) <= max(0.001 * n_filled, 1)
@@ -109,11 +112,14 @@ def test_the_forecast_holds_up_against_the_weekday_mean(spark, scale):
 def test_the_forecast_ignores_floods_outages_and_the_future(spark):
     first = day("2024-04-01")
     counts = {first + timedelta(n): 4 if n % 7 == 6 else 10 for n in range(-200, 7)}
-    counts |= {first - timedelta(3): 900, first - timedelta(20): 0, first: 4, first + timedelta(1): 0}
-    rows = frame(spark, "d date", [(None,), *((date,) for date, n in counts.items() for _ in range(n))])
+    counts |= {first + timedelta(n): rows for n, rows in [(-20, 0), (-3, 900), (0, 4), (1, 0)]}
+    rows = frame(
+        spark, "d date", [(None,), *((date,) for date, n in counts.items() for _ in range(n))]
+    )
     model = volume.fit_volume(rows, "d", first)
     assert model == volume.fit_volume(rows.where(F.col("d") < first), "d", first)
-    checked = volume.check_daily_volume(rows, "d", model, first, first + timedelta(6)).orderBy("day")
+    week = volume.check_daily_volume(rows, "d", model, first, first + timedelta(6))
+    checked = week.orderBy("day")
     assert [(round(row.expected_rows, 6), row.is_short) for row in checked.collect()] == [
         *[(10, True)] * 2,
         *[(10, False)] * 4,
@@ -125,7 +131,8 @@ def test_the_forecast_ignores_floods_outages_and_the_future(spark):
 @pytest.mark.parametrize("scale", SCALES)
 def test_the_lateness_model_holds_up_against_the_channel_share_on_later_rows(spark, scale):
     training, scored = defaultdict(list), []
-    for key, channel, paid, created in payments(scale, "payment_id, channel, paid_dttm, utc_created_dttm"):
+    stored = payments(scale, "payment_id, channel, paid_dttm, utc_created_dttm")
+    for key, channel, paid, created in stored:
         if paid and created:
             is_late = created - paid > timedelta(hours=24)
             if paid < at("2024-01-01"):
@@ -146,11 +153,16 @@ def test_the_lateness_model_holds_up_against_the_channel_share_on_later_rows(spa
 
 
 def test_null_and_unseen_inputs_still_get_a_probability(spark):
-    columns = "channel string, amount decimal(12,2), paid_dttm timestamp_ntz, utc_created_dttm timestamp_ntz"
+    times = "paid_dttm timestamp_ntz, utc_created_dttm timestamp_ntz"
+    columns = f"channel string, amount decimal(12,2), {times}"
     paid, late = at("2024-01-01"), at("2024-01-02 00:00:00.000001")
     rows = [(None, None, paid, late)] * 30 + [("web", Decimal(5), paid, at("2024-01-02"))] * 90
     labelled = lateness.label_lateness(frame(spark, columns, [*rows, ("web", None, None, late)]))
-    fresh = frame(spark, columns, [(c, Decimal("-9999999999.99"), None, None) for c in (None, "web", "new")])
-    p_late = dict(lateness.fit_lateness(labelled).score(fresh).select("channel", "p_late").collect())
+    fresh = frame(
+        spark, columns, [(c, Decimal("-9999999999.99"), None, None) for c in (None, "web", "new")]
+    )
+    p_late = dict(
+        lateness.fit_lateness(labelled).score(fresh).select("channel", "p_late").collect()
+    )
     assert 0 < p_late["web"] < p_late["new"] == 0.25 < p_late[None] < 1
     assert bag(lateness.fit_lateness(labelled.limit(0)).score(fresh), "p_late") == bag([(0.0,)] * 3)

@@ -21,7 +21,9 @@ def test_each_fact_gets_the_change_that_was_valid_at_its_time(spark, hot_key_row
 
     def time():
         start = chance.choice([at("1969-12-31 22:00"), at("2024-01-01"), at("2024-03-01")])
-        return None if chance.random() < 0.05 else start + timedelta(minutes=20 * chance.randrange(12))
+        if chance.random() < 0.05:
+            return None
+        return start + timedelta(minutes=20 * chance.randrange(12))
 
     facts = [(chance.choice([key(), key(), 9]), time()) for _ in range(300)]
     changes = [(key(), time(), seq, chance.choice("abc") if seq % 4 else None) for seq in range(60)]
@@ -53,9 +55,7 @@ def test_only_the_heaviest_keys_are_broadcast(spark, monkeypatch):
 
 
 def test_a_hot_key_is_split_although_the_lookup_and_the_next_step_group_by_it(spark):
-    rows = spark.range(0, 60_000, 1, 8).select(
-        F.when(F.col("id") < 30_000, 0).otherwise(F.col("id")).alias("key"), F.md5(F.bin("id")).alias("v")
-    )
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id < 30000, 0, id) key", "md5(bin(id)) v")
     lookup = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     at_scale = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -18,15 +18,24 @@ def key(date):
 def test_a_day_is_replaced_and_no_other(spark, tmp_path, warehouse):
     zone = LandingZone(spark, str(tmp_path / "with space"), warehouse.database)
     assert zone.read(ORDERS, SCHEMA_OF(COLUMNS)).isEmpty()
-    days = [(day("2024-03-01"), 1, None), (day("2024-03-02"), 2, ""), (day("2024-03-03"), 3, "a\nb")]
+    days = [
+        (day("2024-03-01"), 1, None), (day("2024-03-02"), 2, ""), (day("2024-03-03"), 3, "a\nb")
+    ]
     zone.land_by_day(frame(spark, f"sent date, {COLUMNS}", days), ORDERS, "sent", day_offset=-1)
-    zone.land_by_day(frame(spark, f"sent date, {COLUMNS}", [(day("2024-03-01"), 4, "")]), ORDERS, "sent")
+    zone.land_by_day(
+        frame(spark, f"sent date, {COLUMNS}", [(day("2024-03-01"), 4, "")]), ORDERS, "sent"
+    )
     landed = zone.land_json(frame(spark, COLUMNS, [(5, None)] * 2), ORDERS, day("2024-03-01"), -1)
     zone.land_json(frame(spark, COLUMNS, [(6, None)]), Table("raw", "shop", "orders_old"))
 
     assert landed == key("2024-02-29")
     assert bag(zone.read(ORDERS, SCHEMA_OF(COLUMNS))) == bag(
-        [(landed, 5, None), (landed, 5, None), (key("2024-03-01"), 4, ""), (key("2024-03-02"), 3, "a\nb")]
+        [
+            (landed, 5, None),
+            (landed, 5, None),
+            (key("2024-03-01"), 4, ""),
+            (key("2024-03-02"), 3, "a\nb"),
+        ]
     )
     assert zone.keys(ORDERS, day("2024-03-01"), day("2024-03-01")) == [key("2024-03-01")]
     assert [path.name for path in (tmp_path / "with space").iterdir()] == ["raw"]
@@ -37,7 +46,9 @@ def test_the_last_usable_upload_of_a_day_is_landed_unchanged(spark, tmp_path):
     zone, noon = LandingZone(spark, str(tmp_path)), at("2024-03-01 12:00")
     pretty = '{\n  "error": "busy"\n}\n'
     # The cut-off body is made up for the test.
-    uploads = [(1, noon, "{}"), (3, noon, pretty), (2, noon, "{}"), (4, at("2024-03-01 13:00"), '{"a"')]
+    uploads = [
+        (1, noon, "{}"), (3, noon, pretty), (2, noon, "{}"), (4, at("2024-03-01 13:00"), '{"a"')
+    ]
     unusable = zone.land_payloads(
         frame(spark, "id int, fetched timestamp_ntz, text string", uploads),
         ORDERS,
@@ -61,11 +72,14 @@ def test_a_payload_from_memory_replaces_an_object_uploaded_by_other_means(spark,
 
 
 def test_yesterday_is_the_whole_day_before_the_run(spark, make_target, tmp_path, any_zone):
-    source, zone = make_target("table", "utc_created_dttm"), LandingZone(spark, str(tmp_path / "zone"))
+    source = make_target("table", "utc_created_dttm")
+    zone = LandingZone(spark, str(tmp_path / "zone"))
     times = ["2024-02-28 23:59:59.999999", "2024-02-29", "2024-02-29 23:59:59.999999", "2024-03-01"]
     rows = [*enumerate(map(at, times)), (9, None)]
     append_rows(frame(spark, "id int, utc_created_dttm timestamp_ntz", rows), source, "2024-03-01")
     landed = land_yesterday(source, zone, day("2024-03-01"), landed_as=ORDERS)
     schema = source.read().drop("partition_month").schema
-    assert bag(zone.read(ORDERS, schema)) == bag((landed, *row, at("2024-03-01")) for row in rows[1:3])
+    assert bag(zone.read(ORDERS, schema)) == bag(
+        (landed, *row, at("2024-03-01")) for row in rows[1:3]
+    )
     assert landed == key("2024-02-29")

@@ -113,7 +113,9 @@ def test_files_of_other_months_stay_as_they_are(spark, seeded, kind):
     target = seeded(kind)
     before = data_files(target.read())
     load_period(frame(spark, COLUMNS, BATCH), target, NEW)
-    rewritten = {file.split("partition_month=")[1][:10] for file in before - data_files(target.read())}
+    rewritten = {
+        file.split("partition_month=")[1][:10] for file in before - data_files(target.read())
+    }
     assert rewritten == {"2024-01-01", "2024-03-01"}
 
 
@@ -144,7 +146,8 @@ def test_undated_rows_are_refused_or_quarantined(spark, seeded):
     for _ in range(2):
         load_period(batch, target, NEW, quarantine=quarantine)
     assert stamps(target) == expected()
-    assert bag(quarantine.target.read(), "body", "reason") == bag([('{"id":22,"ts":null}', "undated")])
+    set_aside = quarantine.target.read()
+    assert bag(set_aside, "body", "reason") == bag([('{"id":22,"ts":null}', "undated")])
 
 
 @pytest.mark.parametrize("period_column", [None, "missing", "id"])
@@ -193,7 +196,9 @@ def test_write_tasks_that_fail_once_lose_and_double_nothing(spark, seeded, monke
 
 def test_further_partition_columns_are_replaced_with_their_month(spark, make_target):
     target, columns = make_target("table", "ts", ["channel"]), f"{COLUMNS}, channel string"
-    stored = [(1, at("2024-01-05"), "web"), (2, at("2024-01-15"), "app"), (3, at("2024-02-01"), "app")]
+    stored = [
+        (1, at("2024-01-05"), "web"), (2, at("2024-01-15"), "app"), (3, at("2024-02-01"), "app")
+    ]
     append_rows(frame(spark, columns, stored), target)
     load_period(frame(spark, columns, [(4, at("2024-01-15"), "web")]), target)
     assert values(target.read(), "id") == [1, 3, 4]
@@ -201,7 +206,7 @@ def test_further_partition_columns_are_replaced_with_their_month(spark, make_tar
 
 def create_elsewhere(spark, target, ending):
     spark.sql(
-        f"CREATE TABLE {target.identifier} (id bigint, ts timestamp_ntz, utc_upload_dttm timestamp, "
+        f"CREATE TABLE {target.identifier} ({COLUMNS}, utc_upload_dttm timestamp, "
         f"partition_month string) USING parquet {ending}"
     )
     append_rows(frame(spark, COLUMNS, STORED), target, OLD)
@@ -239,7 +244,9 @@ def test_a_new_column_is_added_without_rewriting_old_months(spark, seeded, kind)
     assert "fee" not in target.schema().names
 
     load_period_widening(wider, target, NEW)
-    assert bag(target.read(), "id", "fee") == bag([*((key, None) for key in KEPT_IDS), (20, 5), (21, 5)])
+    assert bag(target.read(), "id", "fee") == bag(
+        [*((key, None) for key in KEPT_IDS), (20, 5), (21, 5)]
+    )
     assert data_files(target.read(), "2023-12") == old_files
 
 
@@ -264,5 +271,7 @@ def test_many_batches_at_once_equal_one_after_another(spark, seeded, monkeypatch
         stamp = NEW.replace(day=number + 1)
         model = after_period_load(model, [(*row, stamp) for row in batch])
         rows += [(stamp, *row) for row in batch]
-    load_periods(frame(spark, f"sent timestamp_ntz, {COLUMNS}", rows), target, "sent", F.col("sent"))
+    load_periods(
+        frame(spark, f"sent timestamp_ntz, {COLUMNS}", rows), target, "sent", F.col("sent")
+    )
     assert bag(target.read().drop("partition_month")) == bag(model)

@@ -1,7 +1,8 @@
-"""Every plan with an exact result, against the SQL that states it."""
+"""Every plan with an exact result, against the SQL that states it, on data with odd rows."""
 
 import pytest
 
+from tests.awkward_exports import write_awkward_exports
 from tests.support import assert_matches_sql, exports
 from tierload.plans import (
     audits,
@@ -91,7 +92,13 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("exports")
+    write_awkward_exports(exports("sf0.01"), folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, plan):
-    data_dir = exports("sf0.01")
+def test_plan_matches_its_sql(spark, data_dir, plan):
     assert_matches_sql(plan(spark, data_dir), data_dir, EXPECTED[plan])

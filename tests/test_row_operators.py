@@ -66,20 +66,31 @@ def test_the_latest_row_wins_whole_and_ties_are_settled(spark):
     rows = frame(
         spark,
         "note string, id int, version int",
-        [("old", 1, 1), (None, 1, 2), ("z", 1, None), ("\uff5e", 2, 1), ("\U0001f9fe", 2, 1), ("n", None, 0)],
+        [
+            ("old", 1, 1),
+            (None, 1, 2),
+            ("z", 1, None),
+            ("\uff5e", 2, 1),
+            ("\U0001f9fe", 2, 1),
+            ("n", None, 0),
+        ],
     )
     latest = latest_per_key(rows.repartition(3), "id", "version", F.count("*").alias("n"))
     assert bag(latest) == bag([(None, 1, 2, 3), ("\U0001f9fe", 2, 1, 2), ("n", None, 0, 1)])
 
 
 def test_the_latest_row_may_hold_a_map(spark):
-    rows = frame(spark, "id int, v int, m map<string,int>", [(1, 1, [("a", 1)]), (1, 2, [("b", 2)])])
+    rows = frame(
+        spark, "id int, v int, m map<string,int>", [(1, 1, [("a", 1)]), (1, 2, [("b", 2)])]
+    )
     assert latest_per_key(rows, "id", "v").first().m == {"b": 2}
 
 
 def test_conform_matches_names_and_widens(spark, any_zone):
     stored = StructType.fromDDL("a bigint, b decimal(12,2), t timestamp_ntz, l array<bigint>")
-    batch = frame(spark, "l array<int>, T timestamp, b int, a int", [([1], at("2024-01-01 00:00Z"), 2, 3)])
+    batch = frame(
+        spark, "l array<int>, T timestamp, b int, a int", [([1], at("2024-01-01 00:00Z"), 2, 3)]
+    )
     assert conform(batch, stored).schema.simpleString() == stored.simpleString()
     assert tuple(conform(batch, stored).first()) == (3, Decimal(2), at("2024-01-01"), [1])
 

@@ -98,7 +98,8 @@ KEY_LAYOUTS = {
 @pytest.mark.parametrize("layout", KEY_LAYOUTS)
 def test_an_sql_table_is_read_in_even_parts_and_every_row_once(spark, sql_database, layout):
     keys = KEY_LAYOUTS[layout]
-    sql_database.writer(frame(spark, "id bigint", [(key,) for key in keys]), layout + "_keys").save()
+    stored = frame(spark, "id bigint", [(key,) for key in keys])
+    sql_database.writer(stored, layout + "_keys").save()
     rows = scan_jdbc(spark, sql_database, layout + "_keys", split_column="id")
     assert bag(rows) == bag((key,) for key in keys)
     sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
@@ -110,7 +111,9 @@ def test_sql_parts_are_balanced_within_the_time_bounds(spark, sql_database):
     rows = [(key, at("2024-02-01" if key >= 900 else "2024-01-01")) for key in range(1000)]
     sql_database.writer(frame(spark, "id bigint, t timestamp_ntz", rows), "timed").save()
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        found = scan_jdbc(spark, sql_database, "timed", "2024-02-01", time_column="t", split_column="id")
+        found = scan_jdbc(
+            spark, sql_database, "timed", "2024-02-01", time_column="t", split_column="id"
+        )
         assert values(found, "id") == list(range(900, 1000))
         assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) <= 38
 

@@ -100,7 +100,8 @@ def test_a_dropped_month_of_an_external_table_does_not_come_back(spark, make_tar
     target = make_target("table", "ts")
     spark.sql(
         f"CREATE TABLE {target.identifier} ({COLUMNS}, utc_upload_dttm timestamp_ntz, "
-        f"partition_month date) USING parquet PARTITIONED BY (partition_month) LOCATION '{tmp_path}/t'"
+        f"partition_month date) USING parquet PARTITIONED BY (partition_month) "
+        f"LOCATION '{tmp_path}/t'"
     )
     spark.sql(
         f"ALTER TABLE {target.identifier} ADD PARTITION (partition_month = '2024-03-01') "
@@ -165,7 +166,9 @@ def test_erasing_removes_all_rows_of_the_keys_and_rewrites_only_their_months(spa
     assert values(target.read(), "id") == [None, 2, 3]
 
 
-def test_stored_rows_are_shuffled_only_if_the_keys_are_many(spark, seeded, either_join, monkeypatch):
+def test_stored_rows_are_shuffled_only_if_the_keys_are_many(
+    spark, seeded, either_join, monkeypatch
+):
     target, plans = seeded("table"), []
     monkeypatch.setattr(target, "_write", lambda rows, **_: plans.append(final_plan(rows)))
     erase_by_key(frame(spark, "id bigint", [(1,), (2,), (3,)]), target)
@@ -273,7 +276,8 @@ def test_late_rows_reload_their_whole_month_and_no_other(spark, make_target):
     late = [(3, at("2024-01-01"), MARCH), (4, at("2024-01-31"), MARCH), (5, None, MARCH)]
     append_rows(frame(spark, columns, on_time), target)
     february = data_files(target.read(), "2024-02")
-    assert reload_late_months(frame(spark, columns, on_time + late), target, MARCH) == (day("2024-01-01"),)
+    source = frame(spark, columns, on_time + late)
+    assert reload_late_months(source, target, MARCH) == (day("2024-01-01"),)
     assert values(target.read(), "id") == [1, 2, 3, 4]
     assert data_files(target.read(), "2024-02") == february
 

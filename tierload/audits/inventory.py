@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tierload.functions.columns import column
+from tierload.functions.columns import column, empty_frame
 from tierload.functions.dates import month_end
 from tierload.naming import LOAD_STAMP, PARTITION_MONTH
 from tierload.operators.audit_columns import period_clock, period_month
 from tierload.operators.distinct import count_copies
 from tierload.sources.inference import column_kind, source_name
 
+_Test = Callable[[Column], Column]
+
 
 def month_inventory(stored: DataFrame, period_column: str, key: str) -> DataFrame:
     """Each month's size, repeats, keys, span, days without rows, and loads."""
@@ -34,8 +36,11 @@ def month_inventory(stored: DataFrame, period_column: str, key: str) -> DataFram
 
 def inferred_columns(stored: DataFrame) -> DataFrame:
     """Each column of an inferred table under its JSON name, with its kind and its filled rows."""
-    fields = [field for field in stored.schema if field.name != LOAD_STAMP]
-    entries = [(source_name(f), column_kind(f.dataType), column(f.name).isNotNull()) for f in fields]
+    entries = [
+        (source_name(field), column_kind(field.dataType), column(field.name).isNotNull())
+        for field in stored.schema
+        if field.name != LOAD_STAMP
+    ]
     return _count_filled(stored, entries, "column_name", "column_kind")
 
 
@@ -52,7 +57,7 @@ def nested_columns(stored: DataFrame) -> DataFrame:
     return _count_filled(stored, entries, "column_path", "data_type")
 
 
-def _paths(path: str, data_type: DataType) -> Iterator[tuple]:
+def _paths(path: str, data_type: DataType) -> Iterator[tuple[str, str, _Test]]:
     """The path, type and test for being filled of a value and of everything within it."""
     is_nested = isinstance(data_type, (StructType, ArrayType))
     yield path, data_type.typeName() if is_nested else data_type.simpleString(), F.isnotnull
@@ -65,11 +70,11 @@ def _paths(path: str, data_type: DataType) -> Iterator[tuple]:
                 yield inner, kind, _in_member(field.name, test)
 
 
-def _in_any_element(test):
+def _in_any_element(test: _Test) -> _Test:
     return lambda values: F.exists(values, lambda element: test(element))
 
 
-def _in_member(name: str, test):
+def _in_member(name: str, test: _Test) -> _Test:
     return lambda struct: test(struct[name])
 
 
@@ -77,6 +82,8 @@ def _count_filled(
     stored: DataFrame, entries: list[tuple[str, str, Column]], name_column: str, type_column: str
 ) -> DataFrame:
     """One pass over the table for all the entries, turned into one row for each."""
+    schema = StructType.fromDDL(f"{name_column} string, {type_column} string, n_filled bigint")
+    if not entries:
+        return empty_frame(stored.sparkSession, schema)
     counts = [F.struct(F.lit(name), F.lit(kind), F.count_if(test)) for name, kind, test in entries]
-    row_type = f"array<struct<{name_column}:string,{type_column}:string,n_filled:bigint>>"
-    return stored.groupBy().agg(F.array(*counts).cast(row_type).alias("c"), F.count("*")).select(F.inline("c"))
+    return stored.agg(F.array(*counts).alias("all")).select(F.inline("all").alias(*schema.names))

@@ -46,9 +46,10 @@ def field_kinds(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     Every line that is one JSON object counts, loadable or not. `is_listed` marks the `declared`
     fields, so that new and retyped ones stand out before a load meets them.
     """
-    fields = json_objects(lines).select(OBJECT_KEY, F.explode("fields").alias("field_name", "value"))
     return (
-        fields.groupBy(OBJECT_KEY, "field_name", json_kind(F.col("value")).alias("json_kind"))
+        json_objects(lines)
+        .select(OBJECT_KEY, F.explode("fields").alias("field_name", "value"))
+        .groupBy(OBJECT_KEY, "field_name", json_kind(F.col("value")).alias("json_kind"))
         .agg(F.count("*").alias("n_lines"))
         .withColumn("is_listed", F.col("field_name").isin(list(declared)))
     )

@@ -63,7 +63,12 @@ def changed_keys(
     old = stored.where(period.replaces(stored, period_column)).select(*map(quote, batch.columns))
     new = batch.where(column(period_column).isNotNull())
     is_old, is_new = F.col("in_left"), F.col("in_right")
-    kind = F.expr("CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'dropped' ELSE 'changed' END")
+    kind = (
+        F.when(F.col("n_old") == 0, "added")
+        .when(F.col("n_new") == 0, "dropped")
+        .otherwise("changed")
+        .alias("change_kind")
+    )
     return (
         compare_sets(old, new)
         .groupBy(column(key))
@@ -75,11 +80,13 @@ def changed_keys(
             F.bool_or(is_old != is_new).alias("differs"),
         )
         .where("differs")
-        .select(column(key), kind.alias("change_kind"), "n_old", "n_new", "old_amount", "new_amount")
+        .select(column(key), kind, "n_old", "n_new", "old_amount", "new_amount")
     )
 
 
-def find_stale_copies(stored: DataFrame, batch: DataFrame, period_column: str, key: str) -> DataFrame:
+def find_stale_copies(
+    stored: DataFrame, batch: DataFrame, period_column: str, key: str
+) -> DataFrame:
     """The stored rows that would outlive the load although the batch has their key.
 
     They are left behind when a record's date is corrected into the span from outside it. The

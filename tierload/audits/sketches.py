@@ -17,8 +17,8 @@ from tierload.operators.audit_columns import period_clock, period_month
 HLL_BITS = 15
 # A quantile is off by at most one in so many ranks.
 QUANTILE_ACCURACY = 10_000
-# A frequent-items sketch with k counters is off by at most 3.5 / k of the rows. Ten times as many
-# counters as values could reach the threshold leaves ample room.
+# A frequent-items sketch with k counters is off by at most 3.5 / k of the rows. With 50 counters
+# for each value that could reach the threshold, that is 7% of the threshold.
 COUNTERS_PER_HOT_VALUE = 50
 
 
@@ -83,7 +83,7 @@ def hot_values(stored: DataFrame, columns: Sequence[str], share: float = 0.005)
         F.expr(f"approx_top_k(key_value, {most_possible}, {counters})").alias("top"),
     )
     return (
-        sketched.select("column_name", "n_filled", F.inline("top").alias("key_value", "approx_rows"))
+        sketched.select("*", F.inline("top").alias("key_value", "approx_rows"))
         .where(F.col("approx_rows") >= F.col("n_filled") * share * 0.75)
         .select("column_name", "key_value", "n_filled", "approx_rows")
     )

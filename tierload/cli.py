@@ -1,16 +1,17 @@
-"""Entry points for a scheduler: `python -m tierload <job> ...`, or the same under `spark-submit`."""
+"""Entry points for a scheduler: `python -m tierload <job> ...`."""
 
 from __future__ import annotations
 
 import argparse
 import importlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tierload.config import describe_loads, read_config
+from tierload.functions.times import as_utc
 from tierload.loads import land_yesterday, run_loads
 from tierload.loads.runner import FAILED
 from tierload.naming import CREATED_AT, Layer, Table
@@ -26,7 +27,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("tierload").setLevel(logging.INFO)
-    spark = spark or build_session(f"tierload {options.job}", hive=options.hive)
+    # A plan's tables are throwaway and stay out of the metastore.
+    hive = options.hive and options.job != "plan"
+    spark = spark or build_session(f"tierload {options.job}", hive=hive)
     return options.run(spark, options) or 0
 
 
@@ -55,25 +58,42 @@ def _land_yesterday(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
-    module, _, function = options.name.rpartition(".")
-    plan = getattr(importlib.import_module(f"tierload.plans.{module}"), function)
-    plan(spark, options.data_dir).show(SHOWN_ROWS)
+    options.plan(spark, options.data_dir).show(SHOWN_ROWS)
+
+
+def date_or_time(text: str) -> str:
+    """Checked before any load starts, but kept as text: a date as the end covers its whole day."""
+    as_utc(text)
+    return text
+
+
+def plan_name(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = text.rpartition(".")
+    try:
+        return getattr(importlib.import_module(f"tierload.plans.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise ValueError(text) from error
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierload", description="Load a layered warehouse.")
-    parser.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
+    parser.add_argument(
+        "--no-hive",
+        dest="hive",
+        action="store_false",
+        help="do without the Hive metastore; catalog tables are then forgotten when the job ends",
+    )
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def job(name: str, run, purpose: str) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run)
         return command
 
     run = job("run", _run, "Run the table loads of a TOML file and report each.")
     run.add_argument("config")
-    run.add_argument("--start", help="first date or time to extract, inclusive")
-    run.add_argument("--end", help="last date or time to extract, inclusive")
+    run.add_argument("--start", type=date_or_time, help="first date or time to extract, inclusive")
+    run.add_argument("--end", type=date_or_time, help="last date or time to extract, inclusive")
     run.add_argument("--parallel", type=int, default=4, help="loads to run at once")
 
     flow = job("layered-flow", _layered_flow, "Carry landed payments through raw, ods and mart.")
@@ -84,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--database", required=True)
         command.add_argument("--location", help="where to put the database if it is new")
     for command in run, flow, intraday:
-        command.add_argument("--run-time", help="ISO time in UTC; by default now")
+        command.add_argument("--run-time", type=date_or_time, help="ISO time in UTC; by default now")
 
     nightly = job("land-yesterday", _land_yesterday, "Export the rows created yesterday as JSON.")
     nightly.add_argument("--layer", required=True, choices=[layer.value for layer in Layer])
@@ -95,6 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--run-day", type=date.fromisoformat, help="by default today in UTC")
 
     plan = job("plan", _plan, "Run a ready-made plan on a folder of exports, in a sandbox.")
-    plan.add_argument("name", help="module and function, such as period_loads.load_period")
+    plan.add_argument("plan", type=plan_name, help="such as period_loads.load_period")
     plan.add_argument("data_dir")
     return parser

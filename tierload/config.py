@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Callable, Mapping
+from dataclasses import fields
 from functools import partial
 from string import Template
 from typing import Any
@@ -68,7 +69,8 @@ def _source(
     if kind == "sql":
         return partial(scan_jdbc, spark, databases[settings.pop("connection")], **settings)
     if kind == "collection":
-        address = {key: settings.pop(key) for key in ("uri", "source_format", "options") if key in settings}
+        own = [field.name for field in fields(Collection) if field.name in settings]
+        address = {name: settings.pop(name) for name in own}
         return partial(scan_collection, spark, Collection(**address), **settings)
     raise ValueError(f"unknown kind of source: {kind!r}")
 

@@ -59,7 +59,8 @@ def typed_value(value: Column, data_type: T.DataType) -> Column:
         all_fit = F.forall(
             F.map_values(fields), lambda item: _fits(item, item_type, data_type.valueContainsNull)
         )
-        return F.when(all_fit, F.transform_values(fields, lambda _, item: _fitting(item, item_type)))
+        typed = F.transform_values(fields, lambda _, item: _fitting(item, item_type))
+        return F.when(all_fit, typed)
     if isinstance(data_type, T.StructType):
         return _typed_struct(value.try_cast(FIELDS), data_type)
     return _typed_scalar(value, data_type)
@@ -74,7 +75,7 @@ def _fits(value: Column, data_type: T.DataType, nullable: bool) -> Column:
 
 
 def _fitting(value: Column, data_type: T.DataType) -> Column:
-    """`typed_value` for a value that is known to fit. Text, the usual case, is not checked again."""
+    """`typed_value` for a value known to fit. Text, the usual case, is not checked again."""
     is_text = isinstance(data_type, T.StringType)
     return value.cast("string") if is_text else typed_value(value, data_type)
 

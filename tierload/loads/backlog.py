@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
 from tierload.functions.columns import column, one_of, small_frame
 from tierload.functions.times import literal
 from tierload.loads.basic import prepare
+from tierload.loads.batch_sizes import BatchSizes
 from tierload.loads.period import apply_periods, in_groups
 from tierload.loads.quarantine import UNDATED, Quarantine
-from tierload.naming import PARTITION_MONTH
-from tierload.operators.audit_columns import Stamp, period_month, stamp_load_time
-from tierload.operators.distinct import count_copies
+from tierload.operators.audit_columns import Stamp, stamp_load_time
 from tierload.operators.periods import Period, find_periods
-from tierload.operators.unions import union_by_name
 from tierload.targets.base import FileTarget
 
 LOADED = "loaded"
 TOO_SMALL = "too_small"
 OUT_OF_ORDER = "out_of_order"
 
-_LEDGER_COLUMNS = "verdict string, n_batch bigint, n_replaced bigint, n_table bigint, is_finished boolean"
+_LEDGER_COLUMNS = (
+    "verdict string, n_batch bigint, n_replaced bigint, n_table bigint, is_finished boolean"
+)
 
 
 class Verdict(NamedTuple):
@@ -60,31 +59,47 @@ def load_backlog(
     and with `min_percent` also `n_batch`, `n_replaced` and the table's size afterwards, `n_table`.
     """
     stamped = stamp_load_time(batches, loaded_at)
-    layout = prepare(stamped.drop(batch_column), target)
+    layout = prepare(stamped.drop(batch_column), target).schema
     ledger = _Ledger(target.companion("batches"), batches.schema[batch_column])
     finished, decided = ledger.entries()
     pending = stamped.where(~one_of(column(batch_column), finished))
     periods = find_periods(pending, target.table.period_column, batch_column)
-    newest = max((batch for batch, entry in finished.items() if entry.verdict == LOADED), default=None)
-    target.create(layout.schema)
+    target.create(layout)
 
     for group in in_groups(periods):
-        # Verdicts that a stopped run reached still hold: the table may have changed since.
+        # The verdicts of a stopped run still hold: it may have changed the table they rest on.
         resumed = {batch: decided[batch] for batch in group if batch in decided}
         _carry_out(pending, target, ledger, group, resumed)
         fresh = {batch: period for batch, period in group.items() if batch not in decided}
-        verdicts = {batch: Verdict(_precheck(batch, period, newest)) for batch, period in fresh.items()}
+        verdicts = {batch: _check(batch, period, decided) for batch, period in fresh.items()}
         if min_percent is not None and fresh:
-            verdicts = _weigh(pending, target, batch_column, fresh, verdicts, min_percent)
+            sizes = BatchSizes(pending, target, batch_column, fresh)
+            verdicts = _check_sizes(verdicts, sizes, min_percent)
             ledger.record(verdicts, is_finished=False)
         _carry_out(pending, target, ledger, fresh, verdicts)
     return ledger.finished_batches()
 
 
-def _precheck(batch: object, period: Period, newest_loaded: object | None) -> str:
+def _check(batch: object, period: Period, decided: Mapping[object, Verdict]) -> Verdict:
     if period.n_undated:
-        return UNDATED
-    return OUT_OF_ORDER if newest_loaded is not None and batch < newest_loaded else LOADED
+        return Verdict(UNDATED)
+    if any(other > batch and entry.verdict == LOADED for other, entry in decided.items()):
+        return Verdict(OUT_OF_ORDER)
+    return Verdict(LOADED)
+
+
+def _check_sizes(
+    verdicts: Mapping[object, Verdict], sizes: BatchSizes, min_percent: int
+) -> dict[object, Verdict]:
+    checked = {}
+    for batch, (verdict, *_) in verdicts.items():
+        n_batch, n_replaced = sizes.n_batch(batch), sizes.n_replaced(batch)
+        if verdict == LOADED and n_batch * 100 < n_replaced * min_percent:
+            verdict = TOO_SMALL
+        if verdict == LOADED:
+            sizes.accept(batch)
+        checked[batch] = Verdict(verdict, n_batch, n_replaced, sizes.n_table)
+    return checked
 
 
 def _carry_out(
@@ -99,101 +114,33 @@ def _carry_out(
     batch = column(ledger.batch_field.name)
     refused = {name: entry.verdict for name, entry in verdicts.items() if entry.verdict != LOADED}
     if refused:
-        reason = F.coalesce(*[F.when(batch == literal(name), verdict) for name, verdict in refused.items()])
+        reasons = [F.when(batch == literal(name), verdict) for name, verdict in refused.items()]
         rows = batches.where(one_of(batch, refused))
-        Quarantine.beside(target).put_rows(rows, reason, batch.cast("string"))
+        Quarantine.beside(target).put_rows(rows, F.coalesce(*reasons), batch.cast("string"))
     accepted = {name: periods[name] for name in verdicts if name not in refused}
     apply_periods(batches, target, ledger.batch_field.name, accepted)
     ledger.record(verdicts, is_finished=True)
 
 
-@dataclass(frozen=True)
-class _Stretch:
-    """Rows of one origin and month that lie within the spans of the same batches."""
-
-    month: date
-    covered_by: int
-    n_rows: int
-    n_distinct: int
-
-
-def _weigh(
-    batches: DataFrame,
-    target: FileTarget,
-    batch_column: str,
-    periods: Mapping[object, Period],
-    verdicts: Mapping[object, Verdict],
-    min_percent: int,
-) -> dict[object, Verdict]:
-    """Judge each batch against the table as the batches before it will leave it.
-
-    A load keeps or removes a stretch whole, so the counts of all stretches, taken in one pass,
-    give every later size of the table exactly. Nothing has to be written in between.
-    """
-    stretches = _count_stretches(batches, target, batch_column, periods)
-    live, n_table = stretches.get(None, []), target.read().count()
-    weighed = {}
-    for position, (batch, period) in enumerate(periods.items()):
-        own, bit = stretches.get(batch, []), 1 << position
-        n_batch = sum(stretch.n_distinct for stretch in own)
-        n_replaced = sum(stretch.n_rows for stretch in live if stretch.covered_by & bit)
-        verdict = verdicts[batch].verdict
-        if verdict == LOADED and n_batch * 100 < n_replaced * min_percent:
-            verdict = TOO_SMALL
-        if verdict == LOADED:
-            n_table -= sum(stretch.n_rows for stretch in live)
-            live = [
-                replace(stretch, n_rows=stretch.n_distinct) if stretch.month in period.months else stretch
-                for stretch in [*(s for s in live if not s.covered_by & bit), *own]
-            ]
-            n_table += sum(stretch.n_rows for stretch in live)
-        weighed[batch] = Verdict(verdict, n_batch, n_replaced, n_table)
-    return weighed
-
-
-def _count_stretches(
-    batches: DataFrame, target: FileTarget, batch_column: str, periods: Mapping[object, Period]
-) -> dict[object, list[_Stretch]]:
-    """The stretches of each batch, and under `None` those of the stored months that they touch."""
-    period_column = target.table.period_column
-    stored = target.read_months({month for period in periods.values() for month in period.months})
-    batch = column(batch_column)
-    offered = batches.where(one_of(batch, periods) & column(period_column).isNotNull())
-    rows = union_by_name([stored.drop(PARTITION_MONTH), offered])
-    covered_by = sum(
-        F.when(period.replaces(rows, period_column), 1 << position).otherwise(0).cast("bigint")
-        for position, period in enumerate(periods.values())
-    )
-    counts = (
-        count_copies(rows, "_copies")
-        .groupBy(batch, period_month(rows, period_column), covered_by)
-        .agg(F.sum("_copies"), F.count("*"))
-        .collect()
-    )
-    stretches: dict[object, list[_Stretch]] = {}
-    for origin, *counted in counts:
-        stretches.setdefault(origin, []).append(_Stretch(*counted))
-    return stretches
-
-
 @dataclass(frozen=True)
 class _Ledger:
     """An append-only table of verdicts: first as decided, where that matters, then as finished."""
 
     target: FileTarget
-    batch_field: T.StructField
+    batch_field: StructField
 
     @property
-    def schema(self) -> T.StructType:
-        return T.StructType([self.batch_field, *T.StructType.fromDDL(_LEDGER_COLUMNS)])
+    def schema(self) -> StructType:
+        return StructType([self.batch_field, *StructType.fromDDL(_LEDGER_COLUMNS)])
 
-    def entries(self) -> tuple[dict[object, Verdict], dict[object, Verdict]]:
-        """The verdicts of the finished batches, and those of all batches ever decided."""
+    def entries(self) -> tuple[set[object], dict[object, Verdict]]:
+        """The finished batches, and the verdicts of all batches ever decided. One row a batch."""
         rows = self.target.read().collect() if self.target.exists() else []
-        finished = {row[0]: Verdict(*row[1:-1]) for row in rows if row.is_finished}
+        finished = {row[0] for row in rows if row.is_finished}
         return finished, {row[0]: Verdict(*row[1:-1]) for row in rows}
 
     def record(self, verdicts: Mapping[object, Verdict], *, is_finished: bool) -> None:
+        """As one file, so that the verdicts appear together or not at all."""
         rows = [(batch, *verdict, is_finished) for batch, verdict in verdicts.items()]
         self.target.append(small_frame(self.target.spark, rows, self.schema).coalesce(1))
 

@@ -17,7 +17,7 @@ def prepare(batch: DataFrame, target: Target, loaded_at: Stamp = None) -> DataFr
 
 
 def ensure_table(batch: DataFrame, target: Target) -> None:
-    """Create the target empty, with the columns that `batch` would be stored in, if it is absent."""
+    """If the target is absent, create it empty in the columns that `batch` would be stored in."""
     if not target.exists():
         target.create(prepare(batch, target).schema)
 

@@ -19,9 +19,12 @@ PARTITIONS_PER_REWRITE = 64
 def file_layout(target: FileTarget) -> DataFrame:
     """Each partition with its `n_files` and `n_bytes`. No column of the table is decoded."""
     partition = list(map(quote, target.table.partition_columns))
-    files = target.read().select(*partition, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(*partition).agg(
-        F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes")
+    return (
+        target.read()
+        .select(*partition, "_metadata.file_path", "_metadata.file_size")
+        .distinct()
+        .groupBy(*partition)
+        .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tierload.errors import LoadRefused
 from tierload.functions.columns import as_names, column
 from tierload.functions.times import literal
-from tierload.loads.quarantine import Quarantine, load_id, set_aside_undated
+from tierload.loads.quarantine import Quarantine, set_aside_undated
 from tierload.naming import quote
 from tierload.operators.audit_columns import period_type
 from tierload.operators.extracts import diff_extracts, extract_dates
@@ -89,7 +89,7 @@ def scd_type1(
     )
     sizes = dict(changes.groupBy(F.when(is_dated, bucket)).count().collect())
     n_undated = sizes.pop(None, 0)
-    set_aside_undated(changes, dimension.changed_at, n_undated, quarantine, load or load_id(None))
+    set_aside_undated(changes, dimension.changed_at, n_undated, quarantine, load)
 
     target.create(arriving.schema)
     candidates = target.read().where(F.col(bucket_column).isin(list(sizes))).union(arriving)
@@ -127,7 +127,7 @@ def scd_type2(
     log = change_log(history)
     dated = log.fit(dimension.dated(changes))
     period = find_period(changes, dimension.changed_at)
-    set_aside_undated(changes, dimension.changed_at, period.n_undated, quarantine, load or load_id(None))
+    set_aside_undated(changes, dimension.changed_at, period.n_undated, quarantine, load)
     if not period.months:
         history.create(history.fit(_versions(dated, dimension)).schema)
         return
@@ -157,23 +157,25 @@ def scd_type2_from_extracts(
     """Keep a type 2 history from full extracts; a key that vanishes has its version closed.
 
     Any number of extracts are loaded in one pass. They must reach at least to the last change in
-    the history, since an extract says what is absent only against the one before it.
+    the history, since an extract says what is absent only against the one before it. An extract
+    may be loaded again, but not with other contents.
     """
     dimension = Dimension(key, date_column, (), attributes, removed_flag=IS_REMOVED)
-    columns = [*as_names(key), date_column, *attributes]
-    states, log = extracts.select(*map(quote, columns)), change_log(history)
-    dates = extract_dates(extracts, date_column)
-    eve = dates[0] - timedelta(days=1) if dates else None
-    if dates and log.exists():
-        logged = log.read()
-        if not logged.where(column(date_column) > literal(dates[-1])).isEmpty():
-            raise LoadRefused(f"{history.table} already has changes after {dates[-1]}")
-        before = latest_per_key(logged.where(column(date_column) <= literal(eve)), key, date_column)
-        present = before.where(~F.col(IS_REMOVED)).withColumn(date_column, literal(eve))
-        states = states.unionByName(present.select(*map(quote, columns)))
-    changes = diff_extracts(states, key, date_column, attributes, [eve, *dates] if dates else []).select(
-        *map(quote, as_names(key)), column(date_column), "new.*", F.isnull("new").alias(IS_REMOVED)
-    )
+    keys, day = list(map(quote, as_names(key))), column(date_column)
+    states = extracts.select(*keys, day, *map(quote, attributes))
+    dates, log = extract_dates(extracts, date_column), change_log(history)
+    if dates:
+        # What was known before the first extract takes part as one more extract, on its eve.
+        eve = dates[0] - timedelta(days=1)
+        if log.exists():
+            if not log.read().where(day > literal(dates[-1])).isEmpty():
+                raise LoadRefused(f"{history.table} already has changes after {dates[-1]}")
+            known = latest_per_key(log.read().where(day < literal(dates[0])), key, date_column)
+            present = known.where(~F.col(IS_REMOVED)).drop(IS_REMOVED)
+            states = states.unionByName(present.withColumn(date_column, literal(eve)))
+        dates = [eve, *dates]
+    differences = diff_extracts(states, key, date_column, attributes, dates)
+    changes = differences.select(*keys, day, "new.*", F.isnull("new").alias(IS_REMOVED))
     with Staging(history.spark) as staging:
         scd_type2(staging.keep(changes), history, dimension)
 

@@ -52,7 +52,8 @@ def extract_increment(
     period_column, log = target.table.period_column, run_log(target)
     mark = log.read().agg(F.max("mark_after")).first()[0] if log.exists() else None
     dated = source.where(column(period_column).isNotNull())
-    period = load_period(filter_time_range(dated, mark, time_column=period_column), target, run_time)
+    batch = filter_time_range(dated, start=mark, time_column=period_column)
+    period = load_period(batch, target, run_time)
     new_mark = mark if period.hi is None else as_utc(period.hi)
     increment = Increment(run_time, mark, new_mark, period.n_rows, target.read().count())
     log.append(small_frame(target.spark, [increment], _RUN_COLUMNS))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,7 +125,9 @@ def apply_periods(
     _rewrite(target, rows, list(periods.values()), [])
 
 
-def _rewrite(target: Target, rows: DataFrame, periods: Sequence[Period], emptied: Sequence) -> None:
+def _rewrite(
+    target: Target, rows: DataFrame, periods: Sequence[Period], emptied: Sequence[date]
+) -> None:
     months = {month for period in periods for month in period.months}
     if not months:
         target.create(rows.schema)
@@ -135,7 +138,7 @@ def _rewrite(target: Target, rows: DataFrame, periods: Sequence[Period], emptied
         stored = target.read_months(months - wholly_replaced)
         parts.append(stored.where(~_replaced(stored, target, periods)))
     target.replace_months(union_distinct(parts), months.union(emptied))
-    logger.info("%s: rewrote %d months, %s to %s", target.table, len(months), min(months), max(months))
+    logger.info("%s: rewrote the months %s", target.table, ", ".join(map(str, sorted(months))))
 
 
 def _replaced(stored: DataFrame, target: Target, periods: Sequence[Period]) -> Column:

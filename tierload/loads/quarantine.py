@@ -64,11 +64,16 @@ class Quarantine:
 
 
 def set_aside_undated(
-    rows: DataFrame, time_column: str, count: int, quarantine: Quarantine | None, load: str | Column
+    rows: DataFrame,
+    time_column: str,
+    count: int,
+    quarantine: Quarantine | None,
+    load: str | Column | None,
 ) -> None:
     """Quarantine the `count` rows that lack their time, or refuse the batch if that cannot be."""
     if count == 0:
         return
     if quarantine is None:
         raise UndatedRows(f"{count} rows have no {time_column}, and no quarantine was given")
-    quarantine.put_rows(rows.where(column(time_column).isNull()), UNDATED, load)
+    undated = rows.where(column(time_column).isNull())
+    quarantine.put_rows(undated, UNDATED, load_id(None) if load is None else load)

@@ -56,9 +56,9 @@ def as_of_join(
     if hot is None:
         matched = _carry_forward(timed, states, ["_key"])
     else:
-        calm = _carry_forward(*(side.join(hot, "_key", "anti") for side in (timed, states)), ["_key"])
-        busy = _in_slices(*(side.join(hot, "_key", "semi") for side in (timed, states)), slice_width)
-        matched = calm.unionByName(busy)
+        calm = [side.join(hot, "_key", "anti") for side in (timed, states)]
+        busy = [side.join(hot, "_key", "semi") for side in (timed, states)]
+        matched = _carry_forward(*calm, ["_key"]).unionByName(_in_slices(*busy, slice_width))
     return matched.unionByName(facts.where(~can_match), allowMissingColumns=True).select(
         *map(quote, facts.columns), "_state.*", F.col("_state").isNotNull().alias(found_column)
     )

@@ -25,6 +25,8 @@ def resolve_chains(links: DataFrame, node: str, parent: str, staging: Staging) -
     Paths are extended by whole paths (pointer jumping), so the number of passes is logarithmic
     in the longest chain. Each pass is staged, and extends only the paths that are still open.
     """
+    # A path runs from `start` over `depth` links to `top`, whose parent is `next`. `least` is its
+    # least node and `least_ahead` that of the piece joined on last. A path is `closed` at a root.
     paths = staging.keep(
         links.select(
             column(node).alias("start"),
@@ -81,6 +83,6 @@ def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _measure(paths: DataFrame) -> tuple[int, int, int]:
-    lowered = F.col("least") < F.col("least_before")
-    open_paths = paths.where("NOT closed")
-    return tuple(open_paths.agg(F.count("*"), F.count_distinct("next"), F.count_if(lowered)).first())
+    """Of the open paths: how many there are, their distinct ends, and those whose least fell."""
+    measures = "count(*)", "count(DISTINCT next)", "count_if(least < least_before)"
+    return tuple(paths.where("NOT closed").selectExpr(*measures).first())

@@ -94,10 +94,10 @@ def number_versions(
     # Each slice's offset sorts ahead of its versions, having no time.
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(VALID_FROM))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    number = F.coalesce(F.first("_offset").over(so_far), F.lit(0)) + F.count(VALID_FROM).over(so_far)
+    offset = F.coalesce(F.first("_offset").over(so_far), F.lit(0))
     return (
         sliced.unionByName(offsets, allowMissingColumns=True)
-        .withColumn("version_no", number)
+        .withColumn("version_no", offset + F.count(VALID_FROM).over(so_far))
         .where(F.col(VALID_FROM).isNotNull())
         .drop("_slice", "_offset")
     )

@@ -57,6 +57,7 @@ def rows_by_survivor(payments: DataFrame, survivors: DataFrame) -> DataFrame:
     per_account = payments.groupBy("account_id").agg(F.count("*").alias("n_rows"))
     return (
         survivors.join(per_account, "account_id", "left")
+        .fillna(0, "n_rows")
         .groupBy("survivor_id")
-        .agg(F.count("*").alias("n_accounts"), F.sum(F.coalesce("n_rows", F.lit(0))).alias("n_rows"))
+        .agg(F.count("*").alias("n_accounts"), F.sum("n_rows").alias("n_rows"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,9 @@ from tierload.sources import ParsedLines, parse_csv_lines, parse_json_lines, sca
 from tierload.storage import Staging
 from tierload.targets import CatalogTable, FileTarget, Warehouse
 
+# Of a payment's records, the greatest in these columns is its latest.
+VERSION_ORDER = [CREATED_AT, PAID_AT, "amount", "currency"]
+
 
 @contextmanager
 def screened(parsed: ParsedLines, target: FileTarget, run_time: TimeLike) -> Iterator[DataFrame]:
@@ -31,7 +34,9 @@ def screened(parsed: ParsedLines, target: FileTarget, run_time: TimeLike) -> Ite
         yield parsed.records()
 
 
-def landed_payments(target: FileTarget, landing: str, run_time: TimeLike):
+def landed_payments(
+    target: FileTarget, landing: str, run_time: TimeLike
+) -> AbstractContextManager[DataFrame]:
     """The well-formed payment records in the files below `landing`, for a `with` block."""
     lines = scan_lines(target.spark, landing)
     return screened(parse_json_lines(lines, LANDED_PAYMENT), target, run_time)
@@ -45,7 +50,9 @@ def refresh_raw_payments(warehouse: Warehouse, landing: str, run_time: TimeLike)
     return raw
 
 
-def layered_flow(warehouse: Warehouse, landing: str, run_time: TimeLike | None = None) -> CatalogTable:
+def layered_flow(
+    warehouse: Warehouse, landing: str, run_time: TimeLike | None = None
+) -> CatalogTable:
     """Carry the landed payments through `raw_payments` and `ods_payments` to `mart_payments`.
 
     The ods layer has each payment's latest record; a payment whose latest record is undated is
@@ -55,13 +62,10 @@ def layered_flow(warehouse: Warehouse, landing: str, run_time: TimeLike | None =
     run_time = utc_now() if run_time is None else run_time
     raw = refresh_raw_payments(warehouse, landing, run_time)
     ods = warehouse.table(Layer.ODS, "payments", PAID_AT)
-    latest = latest_per_key(
-        raw.read().select(*PAYMENT_COLUMNS), "payment_id", [CREATED_AT, PAID_AT, "amount", "currency"]
-    )
+    records, quarantine = raw.read().select(*PAYMENT_COLUMNS), Quarantine.beside(ods)
     with Staging(warehouse.spark) as staging:
-        load_period(
-            staging.keep(latest), ods, run_time, quarantine=Quarantine.beside(ods), clear_gap_months=True
-        )
+        latest = staging.keep(latest_per_key(records, "payment_id", VERSION_ORDER))
+        load_period(latest, ods, run_time, quarantine=quarantine, clear_gap_months=True)
     mart = warehouse.table(Layer.MART, "payments")
     load_snapshot(monthly_currency_totals(ods.read()), mart, run_time)
     return mart
@@ -81,7 +85,7 @@ def load_created_range(
 
 
 def load_today(target: FileTarget, landing: str, run_time: TimeLike | None = None) -> Period:
-    """Refresh the records created from midnight UTC up to the run time; run it as often as needed."""
+    """Refresh the records created from midnight UTC up to the run time, as often as needed."""
     run_time = utc_now() if run_time is None else as_utc(run_time)
     return load_created_range(target, landing, today(run_time), run_time, run_time)
 

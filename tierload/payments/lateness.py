@@ -60,7 +60,8 @@ def label_lateness(payments: DataFrame) -> DataFrame:
 def fit_lateness(labelled: DataFrame) -> LatenessModel:
     """Learn from labelled payments, using only their channel, time of payment and amount."""
     cells = _count_cells(labelled)
-    n_rows, n_late, share = F.col("n_rows"), F.col("n_late"), F.col("channel_late") / F.col("channel_rows")
+    n_rows, n_late = F.col("n_rows"), F.col("n_late")
+    share = F.col("channel_late") / F.col("channel_rows")
     surplus = n_late - n_rows * share
     evidence = cells.groupBy("feature").agg(
         F.sum(F.try_divide(surplus**2, n_rows * share * (1 - share))).alias("chi_square"),
@@ -77,7 +78,8 @@ def fit_lateness(labelled: DataFrame) -> LatenessModel:
     effect = F.struct("cell", weight * surplus / (n_rows + PRIOR_ROWS))
     smoothed = (F.col("channel_late") + overall * PRIOR_ROWS) / (F.col("channel_rows") + PRIOR_ROWS)
     channels = cells.groupBy("channel").agg(
-        F.max(smoothed).alias("_share"), F.map_from_entries(F.collect_list(effect)).alias("_effects")
+        F.max(smoothed).alias("_share"),
+        F.map_from_entries(F.collect_list(effect)).alias("_effects"),
     )
     return LatenessModel(overall, channels)
 

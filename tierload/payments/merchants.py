@@ -17,14 +17,13 @@ from tierload.targets import Target
 
 def current_merchants(documents: DataFrame, *values: Column | str) -> DataFrame:
     """`values` from each merchant's latest document; some merchants are registered twice."""
-    described = documents.where(F.col("merchant_id").isNotNull()).select(
-        "merchant_id", CREATED_AT, "doc_oid", *values
-    )
-    return latest_per_key(described, "merchant_id", [CREATED_AT, "doc_oid"]).drop(CREATED_AT, "doc_oid")
+    order = [CREATED_AT, "doc_oid"]
+    described = documents.dropna(subset="merchant_id").select("merchant_id", *order, *values)
+    return latest_per_key(described, "merchant_id", order).drop(*order)
 
 
 def terminals(documents: DataFrame) -> DataFrame:
-    """One row per element of each document's `terminals`, numbered from 1; nulls keep their place."""
+    """One row per element of each document's `terminals`, numbered from 1, nulls included."""
     elements = documents.select(
         "doc_oid", "merchant_id", "address.city", F.posexplode("terminals").alias("at", "terminal")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType
 
@@ -30,9 +30,9 @@ def land_rate_payloads(payloads: DataFrame, zone: LandingZone) -> DataFrame:
 
 
 def parse_quotes(payloads: DataFrame) -> DataFrame:
-    """One row per numeric entry under `rates`, in euros per unit, of the answers with a real date."""
+    """One row per numeric entry under `rates` (euros per unit) of each answer with a real date."""
 
-    def field(name: str):
+    def field(name: str) -> Column:
         return F.try_element_at("fields", F.lit(name))
 
     entries = json_objects(payloads).select(

@@ -62,7 +62,7 @@ def distinct_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the landed with the stored payments for each day from 15 April to 31 May 2024."""
     parsed = parse_json_lines(landed_lines(spark, data_dir), LANDED_PAYMENT)
-    sides = parsed.records().select(*PAYMENT_COLUMNS), export(spark, data_dir, "ods_payments")
+    sides = parsed.records().select(*PAYMENT_COLUMNS), _stored(spark, data_dir)
     return reconciliation.reconcile_by_day(
         *(filter_time_range(side, date(2024, 4, 15), date(2024, 5, 31)) for side in sides)
     )
@@ -81,12 +81,13 @@ def period_load_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old copies that the restatement would leave behind of payments that it redates."""
-    return restatements.find_stale_copies(*_stored_and_batch(spark, data_dir), PAID_AT, "payment_id")
+    stored, batch = _stored_and_batch(spark, data_dir)
+    return restatements.find_stale_copies(stored, batch, PAID_AT, "payment_id")
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored month's size, freshness, repeats and missing days."""
-    months = inventory.month_inventory(export(spark, data_dir, "ods_payments"), PAID_AT, "payment_id")
+    months = inventory.month_inventory(_stored(spark, data_dir), PAID_AT, "payment_id")
     return months.withColumnRenamed("n_keys", "n_payments")
 
 
@@ -97,22 +98,22 @@ def approx_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "approx_merchants": "merchant_id",
         "approx_accounts": "account_id",
     }
-    return sketches.distinct_keys_by_month(export(spark, data_dir, "ods_payments"), PAID_AT, estimates)
+    return sketches.distinct_keys_by_month(_stored(spark, data_dir), PAID_AT, estimates)
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each channel's rows arrive, and so how far back period loads must reach."""
-    return sketches.arrival_lag(export(spark, data_dir, "ods_payments"), "channel", PAID_AT)
+    return sketches.arrival_lag(_stored(spark, data_dir), "channel", PAID_AT)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants and accounts that hold half a percent of the payments or more."""
-    return sketches.hot_values(export(spark, data_dir, "ods_payments"), ["merchant_id", "account_id"])
+    return sketches.hot_values(_stored(spark, data_dir), ["merchant_id", "account_id"])
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast six weeks of daily rows from the days before April 2024, and flag the short days."""
-    payments, first = export(spark, data_dir, "ods_payments"), date(2024, 4, 1)
+    payments, first = _stored(spark, data_dir), date(2024, 4, 1)
     model = volume.fit_volume(payments, PAID_AT, before=first)
     checked = volume.check_daily_volume(payments, PAID_AT, model, first, date(2024, 5, 12))
     return checked.withColumnRenamed("day", "paid_dt")
@@ -120,11 +121,15 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the payments before 2024 which ones come late, and score all later ones."""
-    labelled = lateness.label_lateness(export(spark, data_dir, "ods_payments"))
+    labelled = lateness.label_lateness(_stored(spark, data_dir))
     is_earlier = F.col(PAID_AT) < time_literal("2024-01-01")
     scored = lateness.fit_lateness(labelled.where(is_earlier)).score(labelled.where(~is_earlier))
     return scored.select("payment_id", PAID_AT, "is_late", "p_late")
 
 
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export(spark, data_dir, "ods_payments")
+
+
 def _stored_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return export(spark, data_dir, "ods_payments"), export(spark, data_dir, "payment_batch")
+    return _stored(spark, data_dir), export(spark, data_dir, "payment_batch")

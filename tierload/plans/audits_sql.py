@@ -12,7 +12,8 @@ from tierload.plans.shared_sql import (
 _REPLACED = replaced_by("payment_batch")
 
 MALFORMED_LINES = f"""
-SELECT line_id, object_key, body, reason, CASE WHEN reason = 'bad_field' THEN misfit END AS field_name
+SELECT line_id, object_key, body, reason,
+       CASE WHEN reason = 'bad_field' THEN misfit END AS field_name
 FROM {JUDGED_LINES} WHERE reason IS NOT NULL
 """
 
@@ -96,7 +97,8 @@ FROM (
                 ELSE 'untouched' END AS month_action,
            CAST(coalesce(n_stored, 0) AS BIGINT) AS n_stored,
            CAST(coalesce(n_removed, 0) AS BIGINT) AS n_removed,
-           CAST(CASE WHEN n_added > 0 THEN coalesce(n_surplus, 0) ELSE 0 END AS BIGINT) AS n_collapsed,
+           CAST(CASE WHEN n_added > 0 THEN coalesce(n_surplus, 0) ELSE 0 END AS BIGINT)
+               AS n_collapsed,
            coalesce(n_added, 0) AS n_added
     FROM stored FULL JOIN batch USING (partition_month)
 )
@@ -109,7 +111,8 @@ SELECT payment_id,
        CASE WHEN n_old IS NULL THEN 'added' WHEN n_new IS NULL THEN 'dropped' ELSE 'changed' END
            AS change_kind,
        coalesce(n_old, 0) AS n_old, coalesce(n_new, 0) AS n_new,
-       CAST(old_amount AS DECIMAL(22, 2)) AS old_amount, CAST(new_amount AS DECIMAL(22, 2)) AS new_amount
+       CAST(old_amount AS DECIMAL(22, 2)) AS old_amount,
+       CAST(new_amount AS DECIMAL(22, 2)) AS new_amount
 FROM (SELECT payment_id, count(*) AS n_old, sum(amount) AS old_amount FROM old GROUP BY 1)
 FULL JOIN (SELECT payment_id, count(*) AS n_new, sum(amount) AS new_amount FROM new GROUP BY 1)
     USING (payment_id)

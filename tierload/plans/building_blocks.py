@@ -42,7 +42,7 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retain_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored payments that a load of the restatement carries over, before and after its span."""
+    """The stored payments before and after its span that a load of the restatement keeps."""
     period = periods.find_period(export(spark, data_dir, "payment_batch"), PAID_AT)
     kept = periods.retain_outside_period(export(spark, data_dir, "ods_payments"), period, PAID_AT)
     is_before = F.col(PAID_AT) < literal(period.lo)
@@ -51,7 +51,8 @@ def retain_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's span, its months, and the gaps that would make loading it unsafe."""
-    return periods.period_bounds(export(spark, data_dir, "payment_deliveries"), PAID_AT, "delivered_dt")
+    deliveries = export(spark, data_dir, "payment_deliveries")
+    return periods.period_bounds(deliveries, PAID_AT, "delivered_dt")
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +74,14 @@ def union_many(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack three tables whose columns differ, noting where each row came from."""
     names = ["ods_payments", "payment_batch", "payment_deliveries"]
-    return unions.union_labelled({name: export(spark, data_dir, name) for name in names}, "source_table")
+    tables = {name: export(spark, data_dir, name) for name in names}
+    return unions.union_labelled(tables, "source_table")
 
 
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set union of the stored payments, without their stamps, and the restatement."""
-    names = ["ods_payments", "payment_batch"]
-    return unions.union_distinct(export(spark, data_dir, name).select(*PAYMENT_COLUMNS) for name in names)
+    stored = export(spark, data_dir, "ods_payments").select(*PAYMENT_COLUMNS)
+    return unions.union_distinct([stored, export(spark, data_dir, "payment_batch")])
 
 
 def month_start_and_end(spark: SparkSession, data_dir: str) -> DataFrame:

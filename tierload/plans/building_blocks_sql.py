@@ -48,7 +48,9 @@ UNION ALL BY NAME SELECT 'payment_batch' AS source_table, * FROM payment_batch
 UNION ALL BY NAME SELECT 'payment_deliveries' AS source_table, * FROM payment_deliveries
 """
 
-STORED_OR_RESTATED_PAYMENTS = f"SELECT {PAYMENT} FROM ods_payments UNION SELECT * FROM payment_batch"
+STORED_OR_RESTATED_PAYMENTS = f"""
+SELECT {PAYMENT} FROM ods_payments UNION SELECT * FROM payment_batch
+"""
 
 PAYMENT_CALENDAR = f"""
 SELECT payment_id, paid_dttm, {month("paid_dttm")} AS month_start, last_day(paid_dttm) AS month_end,

@@ -8,4 +8,6 @@ SELECT CAST(paid_dttm AS DATE) AS paid_dt, merchant_id, count(*) AS n_rows,
 FROM ods_payments GROUP BY 1, 2
 """
 
-RESTATED_PAYMENTS_WITHOUT_MONTH = f"SELECT * FROM {after_period_load('ods_payments', STAMPED_BATCH)}"
+RESTATED_PAYMENTS_WITHOUT_MONTH = f"""
+SELECT * FROM {after_period_load("ods_payments", STAMPED_BATCH)}
+"""

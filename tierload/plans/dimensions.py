@@ -50,11 +50,8 @@ def scd_type2(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd_type2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the accounts' tier quarter by quarter as changes arrived, late ones among them."""
     sandbox = Sandbox(spark, data_dir)
-    history, changes = sandbox.table(Layer.ODS, "tier_history", VALID_TO), sandbox.export("account_changes")
-    quarter = F.trunc(CREATED_AT, "quarter")
-    quarters = sorted(row[0] for row in changes.select(quarter).distinct().collect())
-    batches = [filter_months(changes, CREATED_AT, months_from_to(q, shift_month(q, 2))) for q in quarters]
-    for batch in batches or [changes]:
+    history = sandbox.table(Layer.ODS, "tier_history", VALID_TO)
+    for batch in _by_quarter_of_arrival(sandbox.export("account_changes")):
         loads.scd_type2(batch, history, account_dimension("tier"), loads.Quarantine.beside(history))
     return number_versions(history.read(), "account_id").select(
         "account_id", F.col("version_no").cast("int"), "tier", VALID_FROM, VALID_TO
@@ -64,7 +61,8 @@ def scd_type2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd_type2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the tariffs from all monthly extracts; loading the last again changes nothing."""
     sandbox = Sandbox(spark, data_dir)
-    history, extracts = sandbox.table(Layer.ODS, "tariff_history", VALID_TO), sandbox.export("tariff_snapshots")
+    history = sandbox.table(Layer.ODS, "tariff_history", VALID_TO)
+    extracts = sandbox.export("tariff_snapshots")
     last = extracts.agg(F.max("snapshot_dt")).first()[0]
     for batch in extracts, extracts.where(F.col("snapshot_dt") == literal(last)):
         loads.scd_type2_from_extracts(batch, history, "merchant_id", "snapshot_dt", TARIFF)
@@ -74,9 +72,9 @@ def scd_type2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants that each monthly tariff extract added, removed or changed."""
     extracts = export(spark, data_dir, "tariff_snapshots")
-    sides = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in TARIFF for side in ("old", "new")]
+    sides = [f"{side}.{name} AS {side}_{name}" for name in TARIFF for side in ("old", "new")]
     changes = diff_extracts(extracts, "merchant_id", "snapshot_dt", TARIFF)
-    return changes.select("snapshot_dt", "merchant_id", "change_kind", *sides)
+    return changes.selectExpr("snapshot_dt", "merchant_id", "change_kind", *sides)
 
 
 def dimension_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +88,8 @@ def dimension_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_with_account_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored payment with the tier and city that its account had when it was paid."""
-    payments = export(spark, data_dir, "ods_payments").select("payment_id", "account_id", PAID_AT, "amount")
+    stored = export(spark, data_dir, "ods_payments")
+    payments = stored.select("payment_id", "account_id", PAID_AT, "amount")
     changes = export(spark, data_dir, "account_changes")
     return accounts.with_account_version(payments, changes, "tier", "city")
 
@@ -103,6 +102,13 @@ def account_merge_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.rows_by_survivor(sandbox.export("ods_payments"), survivors.read())
 
 
+def _by_quarter_of_arrival(changes: DataFrame) -> list[DataFrame]:
+    """One batch for each quarter with changes, in order; a single empty one if there are none."""
+    starts = changes.select(F.trunc(CREATED_AT, "quarter")).distinct().collect()
+    quarters = [months_from_to(start, shift_month(start, 2)) for (start,) in sorted(starts)]
+    return [filter_months(changes, CREATED_AT, months) for months in quarters] or [changes]
+
+
 def _split_at_2024(changes: DataFrame, time_column: str) -> list[DataFrame]:
     time, new_year = F.col(time_column), time_literal("2024-01-01")
     return [changes.where(time < new_year), changes.where((time >= new_year) | time.isNull())]

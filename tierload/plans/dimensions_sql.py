@@ -54,8 +54,8 @@ FROM {_TARIFF_GRID} WHERE was_present IS NOT NULL AND {_DIFFERS}
 
 _CHANGES_BY_MONTH_END = """(
     SELECT * FROM account_changes JOIN (
-        SELECT last_day(unnest(generate_series(DATE '2023-01-01', DATE '2024-06-01', INTERVAL 1 MONTH)))
-            AS month_end
+        SELECT last_day(first_day) AS month_end
+        FROM generate_series(DATE '2023-01-01', DATE '2024-06-01', INTERVAL 1 MONTH) m(first_day)
     ) ON CAST(changed_dttm AS DATE) <= month_end
 )"""
 
@@ -88,7 +88,9 @@ ends AS (
     SELECT node FROM reached WHERE node = account_id
     UNION SELECT node FROM reached WHERE node NOT IN (SELECT account_id FROM pointers)
 ),
-survivors AS (SELECT account_id, min(node) AS survivor_id FROM reached JOIN ends USING (node) GROUP BY 1)
+survivors AS (
+    SELECT account_id, min(node) AS survivor_id FROM reached JOIN ends USING (node) GROUP BY 1
+)
 SELECT survivor_id, count(DISTINCT account_id) AS n_accounts, count(payment_id) AS n_rows
 FROM survivors LEFT JOIN ods_payments USING (account_id) GROUP BY 1
 """

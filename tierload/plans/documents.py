@@ -17,7 +17,8 @@ def collection_to_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole collection nested, then refresh it with the documents up to 20 May."""
     raw = Sandbox(spark, data_dir).table(Layer.RAW, "merchants")
     loads.load_snapshot(merchant_documents(spark, data_dir), raw, PREVIOUS_RUN_TIME)
-    loads.load_snapshot(merchant_documents(spark, data_dir, end=datetime(2024, 5, 20)), raw, RUN_TIME)
+    extract = merchant_documents(spark, data_dir, end=datetime(2024, 5, 20))
+    loads.load_snapshot(extract, raw, RUN_TIME)
     return raw.read().select(
         "doc_oid",
         "merchant_id",

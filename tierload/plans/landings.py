@@ -27,7 +27,7 @@ _DAILY_COUNTS = "created_dt date, n_rows bigint, n_payments bigint"
 
 
 def table_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every delivery under its own day, then the last one again, which replaces only itself."""
+    """Land every delivery under its own day, then the last again, which replaces only itself."""
     sandbox, landed_as = Sandbox(spark, data_dir), Table(Layer.RAW, "billing", "payments")
     zone, deliveries = sandbox.landing_zone, sandbox.export("payment_deliveries")
     for last_day in zone.land_by_day(deliveries, landed_as, "delivered_dt")[-1:]:

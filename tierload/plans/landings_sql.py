@@ -19,8 +19,8 @@ WHERE CAST(utc_created_dttm AS DATE) = DATE '2024-01-20'
 """
 
 LANDED_MERCHANTS = """
-SELECT 'raw/crm/merchants_2024-07-01.json' AS object_key, doc_oid, contact IS NOT NULL AS has_contact,
-       address.geo.lon AS lon, CAST(len(tags) AS INT) AS n_tags,
+SELECT 'raw/crm/merchants_2024-07-01.json' AS object_key, doc_oid,
+       contact IS NOT NULL AS has_contact, address.geo.lon AS lon, CAST(len(tags) AS INT) AS n_tags,
        list_max(list_transform(terminals, lambda t: t.installed_dttm)) AS last_installed_dttm,
        about, utc_created_dttm
 FROM merchant_docs

@@ -30,7 +30,8 @@ def ods_to_mart_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart, then carry a restatement into just the months that it rewrote."""
     sandbox = Sandbox(spark, data_dir)
     ods, mart = sandbox.stored_payments(), sandbox.table(Layer.MART, "daily_payments", "paid_dt")
-    loads.load_snapshot(marts.daily_currency_totals(ods.read()), mart, PREVIOUS_RUN_TIME.replace(hour=4))
+    first_build = PREVIOUS_RUN_TIME.replace(hour=4)
+    loads.load_snapshot(marts.daily_currency_totals(ods.read()), mart, first_build)
     marts.restate_daily_mart(sandbox.export("payment_batch"), ods, mart, RUN_TIME)
     return mart.read()
 

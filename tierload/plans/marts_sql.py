@@ -32,8 +32,8 @@ FROM (
 """
 
 CITY_TOTALS = f"""
-SELECT {month("paid_dttm")} AS paid_month, m.doc_oid IS NOT NULL AS is_known, m.address.city AS city,
-       currency, count(*) AS n_rows, {TOTAL_AMOUNT}
+SELECT {month("paid_dttm")} AS paid_month, m.doc_oid IS NOT NULL AS is_known,
+       m.address.city AS city, currency, count(*) AS n_rows, {TOTAL_AMOUNT}
 FROM ods_payments LEFT JOIN {CURRENT_MERCHANTS} m USING (merchant_id)
 GROUP BY 1, 2, 3, 4
 """
@@ -80,11 +80,13 @@ quotes AS (
 ),
 converted AS (
     SELECT p.paid_dttm, p.amount * CASE WHEN p.code = 'EUR' THEN 1 ELSE q.euros END AS eur
-    FROM (SELECT *, upper(trim(currency, ' ')) AS code FROM ods_payments WHERE paid_dttm IS NOT NULL) p
+    FROM (
+        SELECT *, upper(trim(currency, ' ')) AS code FROM ods_payments WHERE paid_dttm IS NOT NULL
+    ) p
     ASOF LEFT JOIN {latest("quotes", "code, rate_dt", "fetched_dttm", "payload_id")} q
         ON p.code = q.code AND CAST(p.paid_dttm AS DATE) >= q.rate_dt
 )
-SELECT {month("paid_dttm")} AS paid_month, count(*) AS n_rows, count(*) - count(eur) AS n_unconverted,
-       coalesce(fsum(eur), 0) AS total_eur
+SELECT {month("paid_dttm")} AS paid_month, count(*) AS n_rows,
+       count(*) - count(eur) AS n_unconverted, coalesce(fsum(eur), 0) AS total_eur
 FROM converted GROUP BY 1
 """

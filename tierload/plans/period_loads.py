@@ -97,11 +97,13 @@ def period_load_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payments created before 20 May, then reload the months that later ones fall into."""
     sandbox, cutoff = Sandbox(spark, data_dir), datetime(2024, 5, 20)
-    source = sandbox.export("ods_payments").select(*PAYMENT_COLUMNS).dropna(subset=[PAID_AT, CREATED_AT])
-    table, is_new = sandbox.table(Layer.ODS, "payments", PAID_AT), F.col(CREATED_AT) >= time_literal(cutoff)
+    table = sandbox.table(Layer.ODS, "payments", PAID_AT)
+    source = sandbox.export("ods_payments").drop(LOAD_STAMP).dropna(subset=[PAID_AT, CREATED_AT])
+    is_new = F.col(CREATED_AT) >= time_literal(cutoff)
     loads.load_period(source.where(~is_new), table, cutoff.replace(hour=3))
     loads.reload_late_months(source, table, cutoff, RUN_TIME)
-    return table.read().groupBy(PARTITION_MONTH).agg(
+    months = table.read().groupBy(PARTITION_MONTH)
+    return months.agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_new).alias("n_new"),
         F.sum("amount").alias("total_amount"),
@@ -112,7 +114,8 @@ def late_rows_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the payments each quarter, as they then stood, from a saved mark; return the log."""
     sandbox = Sandbox(spark, data_dir)
-    payments, table = sandbox.export("ods_payments"), sandbox.table(Layer.RAW, "payments", CREATED_AT)
+    payments = sandbox.export("ods_payments")
+    table = sandbox.table(Layer.RAW, "payments", CREATED_AT)
     for run_time in QUARTERLY_RUNS:
         visible = filter_time_range(payments, end=run_time, time_column=LOAD_STAMP)
         loads.extract_increment(visible.select(*PAYMENT_COLUMNS), table, run_time)

@@ -102,7 +102,8 @@ states(step, paid_dttm, copies, n_replaced, verdict) AS (
             FROM states s JOIN batches b ON b.step = s.step + 1
         ),
         judged AS (
-            SELECT step, CAST(sum(CASE WHEN replaced THEN copies ELSE 0 END) AS BIGINT) AS n_replaced,
+            SELECT step,
+                   CAST(sum(CASE WHEN replaced THEN copies ELSE 0 END) AS BIGINT) AS n_replaced,
                    CASE WHEN undated THEN 'undated'
                         WHEN n_batch * 5 < n_replaced * 4 THEN 'too_small'
                         ELSE 'loaded' END AS verdict

@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierload.functions.times import TimeLike
 from tierload.loads import copy_rows
 from tierload.naming import Layer, Table
 from tierload.operators.skew import use_all_cores
@@ -41,7 +42,9 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(export(spark, data_dir, "landing_lines"))
 
 
-def merchant_documents(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def merchant_documents(
+    spark: SparkSession, data_dir: str, start: TimeLike | None = None, end: TimeLike | None = None
+) -> DataFrame:
     """The dump of the merchant collection, within optional bounds on the creation time."""
     dump = Collection(export_path(data_dir, "merchant_docs"), source_format="parquet")
     return scan_collection(spark, dump, start, end, schema=MERCHANT_DOCUMENT)
@@ -98,7 +101,8 @@ class Sandbox:
         return self.warehouse.table(layer, name, period_column, partition_by)
 
     def folder(self, layer: Layer, name: str, period_column: str | None = None) -> Folder:
-        return Folder(self.spark, Table(layer, "billing", name, period_column), f"{self.root}/files")
+        table = Table(layer, "billing", name, period_column)
+        return Folder(self.spark, table, f"{self.root}/files")
 
     def stored_payments(
         self, period_column: str = PAID_AT, partition_by: Sequence[str] = ()

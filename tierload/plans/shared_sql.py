@@ -28,7 +28,8 @@ def with_month(rows: str, column: str = "paid_dttm") -> str:
 def latest(rows: str, key: str, *order: str) -> str:
     """Each key's greatest row, nulls least."""
     ranking = ", ".join(f"{name} DESC NULLS LAST" for name in order)
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {ranking}) = 1)"
+    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {ranking})"
+    return f"(SELECT * FROM {rows} QUALIFY {rank} = 1)"
 
 
 def replaced_by(batch: str, column: str = "paid_dttm") -> str:
@@ -107,7 +108,8 @@ def _text(name: str) -> str:
 
 
 def _integer(name: str) -> str:
-    return f"CASE WHEN {_kind(name)} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({_text(name)} AS BIGINT) END"
+    value = f"TRY_CAST({_text(name)} AS BIGINT)"
+    return f"CASE WHEN {_kind(name)} IN ('BIGINT', 'UBIGINT') THEN {value} END"
 
 
 def _money(name: str) -> str:
@@ -121,7 +123,8 @@ def _string(name: str) -> str:
 
 
 def _time(name: str) -> str:
-    form = r"(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):(\d\d))?"
+    form = r"(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)"
+    form += r"(?:Z|([+-])(\d\d):(\d\d))?"
     clock, sign, hours, minutes = (
         f"regexp_extract({_text(name)}, '^{form}$', {group})" for group in range(1, 5)
     )
@@ -174,12 +177,12 @@ LANDED_FIELD_KINDS = f"""(
     FROM {json_objects("landing_lines")}
 )"""
 
-_CSV_FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|)'
+_CSV_LINE = ",".join(['("(?:[^"]|"")*"|[^,"][^,]*|)'] * 5)
 
 # The distinct well-formed settlement lines.
 SETTLEMENTS = rf"""(
     WITH split AS (
-        SELECT regexp_extract(body, '^{",".join([_CSV_FIELD] * 5)}$', ['a', 'b', 'c', 'd', 'e']) AS f
+        SELECT regexp_extract(body, '^{_CSV_LINE}$', ['a', 'b', 'c', 'd', 'e']) AS f
         FROM settlement_lines
     ),
     texts AS (

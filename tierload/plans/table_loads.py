@@ -21,11 +21,12 @@ RETAINED_MONTHS = 12
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill a plain and a monthly table; ensuring them for other columns changes nothing."""
+    """Create and fill a plain and a monthly table, which ensuring them again does not change."""
     sandbox = Sandbox(spark, data_dir)
     batch, other = sandbox.export("payment_batch"), sandbox.export("legacy_charges")
     contents = []
-    for table in sandbox.table(Layer.RAW, "payments"), sandbox.table(Layer.ODS, "payments", PAID_AT):
+    for layer, period_column in (Layer.RAW, None), (Layer.ODS, PAID_AT):
+        table = sandbox.table(layer, "payments", period_column)
         loads.ensure_table(batch, table)
         loads.append_rows(batch, table, RUN_TIME)
         loads.ensure_table(other, table)
@@ -34,8 +35,11 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_columns": F.lit(len(table.schema())),
         }
         contents.append(table.read().withColumns(described))
-    counted = union_by_name(contents).groupBy("table_name", PARTITION_MONTH, "n_columns").count()
-    return counted.select("table_name", PARTITION_MONTH, F.col("count").alias("n_rows"), "n_columns")
+    return (
+        union_by_name(contents)
+        .groupBy("table_name", PARTITION_MONTH)
+        .agg(F.count("*").alias("n_rows"), F.max("n_columns").alias("n_columns"))
+    )
 
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,8 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a monthly folder with all legacy charges, then refresh it with those since July 2023."""
     sandbox = Sandbox(spark, data_dir)
-    charges, folder = sandbox.export("legacy_charges"), sandbox.folder(Layer.RAW, "charges", "charged_dttm")
+    charges = sandbox.export("legacy_charges")
+    folder = sandbox.folder(Layer.RAW, "charges", "charged_dttm")
     loads.load_snapshot(charges, folder, PREVIOUS_RUN_TIME)
     loads.load_snapshot(filter_time_range(charges, start="2023-07-01"), folder, RUN_TIME)
     return folder.read()
@@ -111,9 +116,10 @@ def mirror_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the months past retention to a folder, after an attempt that only got as far as copying."""
+    """Move the months past retention to a folder, after an attempt that stopped at the copy."""
     sandbox = Sandbox(spark, data_dir)
-    table, archive = sandbox.stored_payments(), sandbox.folder(Layer.ODS, "payments_archive", PAID_AT)
+    table = sandbox.stored_payments()
+    archive = sandbox.folder(Layer.ODS, "payments_archive", PAID_AT)
     loads.copy_to_archive(table, archive, RETAINED_MONTHS, RUN_TIME.date())
     loads.archive_months(table, archive, RETAINED_MONTHS, RUN_TIME.date())
     return (

@@ -35,7 +35,9 @@ _LATEST_STORED = latest(
 LATEST_PAYMENT_VERSIONS = with_month(f"(SELECT {PAYMENT}, {RUN_STAMP} FROM {_LATEST_STORED})")
 
 PAYMENTS_AFTER_PARTITION_LOAD = f"""
-WITH stored AS (SELECT * REPLACE (nullif(channel, '') AS channel) FROM ({with_month("ods_payments")})),
+WITH stored AS (
+    SELECT * REPLACE (nullif(channel, '') AS channel) FROM ({with_month("ods_payments")})
+),
 batch AS (SELECT * REPLACE (nullif(channel, '') AS channel) FROM ({with_month(STAMPED_BATCH)}))
 SELECT * FROM stored s
 WHERE NOT EXISTS (
@@ -71,7 +73,8 @@ PAYMENTS_WITH_BOTH_BATCHES = with_month(
 
 MIRRORED_MONTHS = f"""
 SELECT {month("paid_dttm")} AS partition_month, count(*) AS n_rows, {TOTAL_AMOUNT},
-       coalesce(partition_month IN (SELECT {month("paid_dttm")} FROM payment_batch), false) AS was_sent
+       coalesce(partition_month IN (SELECT {month("paid_dttm")} FROM payment_batch), false)
+           AS was_sent
 FROM {after_period_load("ods_payments", STAMPED_BATCH)} GROUP BY 1
 """
 

@@ -19,4 +19,5 @@ def scan_table(
     time_column: str = CREATED_AT,
 ) -> DataFrame:
     """Any catalog table by its stored name, such as `ods_payments`."""
-    return filter_time_range(spark.table(quote(database, name)), start, end, time_column=time_column)
+    rows = spark.table(quote(database, name))
+    return filter_time_range(rows, start, end, time_column=time_column)

@@ -43,7 +43,6 @@ def scan_collection(
         )
     else:
         reader = spark.read if schema is None else spark.read.schema(schema)
-        documents = reader.load(
-            format=collection.source_format, **{address_option: collection.uri, **collection.options}
-        )
+        options = {address_option: collection.uri, **collection.options}
+        documents = reader.load(format=collection.source_format, **options)
     return filter_time_range(documents, start, end, time_column=time_column)

@@ -59,7 +59,8 @@ def scan_files(
     An unreadable row fails the job; to set such rows aside instead, see `scan_lines`. `options`
     go to Spark's reader and override the defaults.
     """
-    reader = spark.read.format(file_format).options(**{**_read_options(file_format), **(options or {})})
+    options = {**_read_options(file_format), **(options or {})}
+    reader = spark.read.format(file_format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     # By default Spark lists each folder in a task of its own, which takes longer than the listing.

@@ -50,7 +50,8 @@ def infer_json_schema(objects: DataFrame) -> T.StructType:
         raise LoadRefused(f"the lines have more than {MAX_COLUMNS} field names; declare a schema")
 
     taken, fields = {LOAD_STAMP}, []
-    for name, merged, is_whole, is_number in sorted(profile, key=lambda row: (not row.key.islower(), row.key)):
+    lower_case_first = sorted(profile, key=lambda row: (not row.key.islower(), row.key))
+    for name, merged, is_whole, is_number in lower_case_first:
         if is_number and merged not in ("BIGINT", "VOID"):
             data_type = T.DecimalType(38, 0) if is_whole else T.DoubleType()
         else:

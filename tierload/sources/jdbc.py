@@ -179,21 +179,21 @@ def _balanced_cuts(
 ) -> list[int]:
     """The keys at which each part after the first begins, from counts made by the database."""
     source = f"FROM {table} WHERE ({where}) AND {key} IS NOT NULL"
+    summary = "SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n_rows FROM"
 
     def cells(statement: str) -> list[_Cell]:
         answer = database.query(spark, statement).collect()
         return [_Cell(*map(int, row)) for row in answer if row[2]]
 
-    summary = "SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n_rows FROM"
-    found = cells(f"{summary} (SELECT {key} AS k {source}) keys_read")
+    def closer_look(cell: _Cell) -> str:
+        width = (cell.hi - cell.lo) // CELLS_PER_LOOK + 1
+        keys = f"SELECT {key} AS k, FLOOR({key} / {width}) AS cell {source}"
+        return f"{summary} ({keys} AND {key} BETWEEN {cell.lo} AND {cell.hi}) seen GROUP BY cell"
+
+    found = cells(f"{summary} (SELECT {key} AS k {source}) seen")
     share = sum(cell.n_rows for cell in found) / database.connections
     while crowded := [cell for cell in found if cell.n_rows > share / 2 and cell.lo < cell.hi]:
-        looks = (
-            f"{summary} (SELECT {key} AS k, FLOOR({key} / {(hi - lo) // CELLS_PER_LOOK + 1}) AS cell "
-            f"{source} AND {key} BETWEEN {lo} AND {hi}) keys_read GROUP BY cell"
-            for lo, hi, _ in crowded
-        )
-        finer = cells(" UNION ALL ".join(looks))
+        finer = cells(" UNION ALL ".join(map(closer_look, crowded)))
         if set(finer) == set(crowded):
             break
         found = [cell for cell in found if cell not in crowded] + finer

@@ -118,7 +118,8 @@ def _json_reading(schema: StructType) -> _Reading:
 @lru_cache(maxsize=32)
 def _csv_reading(schema: StructType, separator: str) -> _Reading:
     raw = [unquote(F.get("fields", index)) for index in range(len(schema))]
-    is_broken = (F.size("fields") != len(schema)) | (F.array_join("fields", separator) != F.col("body"))
+    rejoined = F.array_join("fields", separator)
+    is_broken = (F.size("fields") != len(schema)) | (rejoined != F.col("body"))
     return _reading(schema, raw, typed_field, F.isnotnull, F.when(is_broken, BAD_LAYOUT))
 
 
@@ -131,7 +132,7 @@ def _reading(
 ) -> _Reading:
     named = {f"_raw_{index}": value for index, value in enumerate(raw)}
     values = [F.col(name) for name in named]
-    typed = [convert(value, field.dataType).alias(field.name) for value, field in zip(values, schema)]
+    typed = [convert(value, f.dataType).alias(f.name) for value, f in zip(values, schema)]
     return _Reading(named, F.struct(*typed), F.array(*map(is_present, values)), unreadable)
 
 

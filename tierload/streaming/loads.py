@@ -13,10 +13,10 @@ from tierload.errors import LoadRefused
 from tierload.functions.columns import column
 from tierload.functions.times import literal
 from tierload.loads.basic import append_rows, ensure_table, load_partitions, load_snapshot
+from tierload.loads.by_key import upsert_by_key
 from tierload.loads.dimensions import Dimension, scd_type1, scd_type2
 from tierload.loads.period import load_periods
 from tierload.loads.quarantine import Quarantine
-from tierload.loads.by_key import upsert_by_key
 from tierload.naming import quote
 from tierload.operators.audit_columns import Stamp
 from tierload.operators.periods import find_period
@@ -114,8 +114,8 @@ def _possibly_seen(batch: DataFrame, target: Target, compared: Sequence[str]) ->
         return stored
     digest = F.xxhash64(*names)
     digests = batch.select(digest.alias("_digest")).distinct()
-    hits = join_lookup(stored.withColumn("_digest", digest), digests, "_digest", "semi", period.n_rows)
-    return hits.drop("_digest")
+    stored = stored.withColumn("_digest", digest)
+    return join_lookup(stored, digests, "_digest", "semi", at_most=period.n_rows).drop("_digest")
 
 
 def stream_totals(

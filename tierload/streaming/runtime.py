@@ -23,7 +23,8 @@ def watch_files(
 
 def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of text files as they appear anywhere below `folder`, as `scan_lines` has them."""
-    return name_lines(spark.readStream.options(**AS_LINES, **_pace(max_files)).format("text").load(folder))
+    reader = spark.readStream.format("text").options(**AS_LINES, **_pace(max_files))
+    return name_lines(reader.load(folder))
 
 
 @dataclass(frozen=True)

@@ -128,7 +128,8 @@ class FileTarget(Target):
             raise LoadRefused(f"the batch lacks the partition columns {missing} of {self.table}")
         if self.exists():
             return conform(rows, self.schema())
-        layout = [name for name in rows.columns if name not in partition_columns] + partition_columns
+        layout = [name for name in rows.columns if name not in partition_columns]
+        layout += partition_columns
         return rows if layout == rows.columns else rows.select(*map(quote, layout))
 
     def read_months(self, months: Collection[Month]) -> DataFrame:

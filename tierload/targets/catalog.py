@@ -44,7 +44,7 @@ class CatalogTable(FileTarget):
         self.spark.sql(statement)
 
     def read(self) -> DataFrame:
-        # A cached listing would hide rows that another job has added, and a rewrite would lose them.
+        # A cached listing would hide rows that another job added, and a rewrite would lose them.
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
@@ -82,7 +82,7 @@ class CatalogTable(FileTarget):
         if not clauses:
             return
         if self._describe()["type"] != "MANAGED":
-            # An external table keeps a dropped partition's files, which a later append would revive.
+            # An external table keeps a dropped partition's files, which an append would revive.
             width = len(self.schema()) - len(self.table.partition_columns)
             nothing = f"SELECT {', '.join(['NULL'] * width)} WHERE false"
             for clause in clauses:

@@ -74,7 +74,7 @@ class LandingZone:
     def land_by_day(
         self, rows: DataFrame, table: Table, day_column: str, day_offset: int = 0
     ) -> list[date]:
-        """Land many days in one pass, and return them. `day_column` dates each row and is left out."""
+        """Land many days in one pass and return them. `day_column` is not landed itself."""
         record = F.struct(*[quote(name) for name in rows.columns if name != day_column])
         lines = rows.select(
             F.to_json(record, JSON_OPTIONS).alias("body"),
@@ -125,7 +125,9 @@ class LandingZone:
         """The landed rows with their `object_key`. Keys outside the days are not opened."""
         return self._scan(table, first, last, "json", schema, {})
 
-    def read_payloads(self, table: Table, first: date = date.min, last: date = date.max) -> DataFrame:
+    def read_payloads(
+        self, table: Table, first: date = date.min, last: date = date.max
+    ) -> DataFrame:
         """Each landed payload as `object_key` and `body`."""
         schema = StructType.fromDDL("value string")
         files = self._scan(table, first, last, "text", schema, {"wholetext": "true"})
