@@ -62,6 +62,9 @@ def test_text_times_become_utc(spark, any_zone):
         ("2024-03-10T02:30:00.5Z", at("2024-03-10 02:30:00.5")),
         ("2024-01-01T05:29:59.999999+05:30", at("2023-12-31 23:59:59.999999")),
         ("2024-01-01T00:00:00-00:45", at("2024-01-01 00:45")),
+        ("2024-01-02T00:00:00+23:59", at("2024-01-01 00:01")),
+        ("2024-01-02T00:00:00+01:60", None),
+        ("2024-01-01T23:59:60Z", None),
         ("2024-02-30T10:00:00Z", None),
         ("2024-01-01T24:00:00", None),
         ("2024-01-01T10:00:00.1234567", None),

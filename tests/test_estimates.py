@@ -48,6 +48,8 @@ def test_repeats_and_order_do_not_move_a_distinct_estimate(spark):
     )
     assert once == twice
     assert {estimate for _, estimate in once} == {0}
+    nothing = sketches.distinct_keys_by_month(rows.limit(0), "d", {"a": "id"})
+    assert bag(nothing) == bag([("all", 0, 0)])
 
 
 @pytest.mark.parametrize("scale", SCALES)

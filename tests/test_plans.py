@@ -33,8 +33,6 @@ EXPECTED = {
     table_loads.load_partitions: table_loads_sql.PAYMENTS_AFTER_PARTITION_LOAD,
     table_loads.upsert_by_key: table_loads_sql.PAYMENTS_AFTER_UPSERT,
     table_loads.erase_by_key: table_loads_sql.PAYMENTS_OF_UNMERGED_ACCOUNTS,
-    table_loads.compact_partitions: table_loads_sql.PAYMENTS_WITH_BOTH_BATCHES,
-    table_loads.mirror_changed_months: table_loads_sql.MIRRORED_MONTHS,
     table_loads.archive_old_months: table_loads_sql.MONTHS_BY_PLACE,
     table_loads.multi_table_run: table_loads_sql.LOAD_OUTCOMES,
     period_loads.load_period: period_loads_sql.RESTATED_PAYMENTS,
@@ -49,7 +47,6 @@ EXPECTED = {
     databases.jdbc_snapshot: databases_sql.MERCHANT_DAYS,
     databases.jdbc_period: databases_sql.RESTATED_PAYMENTS_WITHOUT_MONTH,
     landings.table_to_landing: landings_sql.LANDED_DELIVERIES,
-    landings.json_inferred_extract: landings_sql.DELIVERED_ROWS_BY_CREATION_DAY,
     landings.yesterday_to_landing: landings_sql.LANDED_YESTERDAY,
     landings.collection_to_landing: landings_sql.LANDED_MERCHANTS,
     landings.payloads_to_landing: landings_sql.LANDED_PAYLOADS,

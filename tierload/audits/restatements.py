@@ -98,5 +98,5 @@ def find_stale_copies(
     survivors = stored.where(~period.replaces(stored, period_column)).select(
         column(key), time.alias(f"stale_{period_column}")
     )
-    stale = count_copies(join_lookup(survivors, latest, key, "inner"))
+    stale = count_copies(join_lookup(survivors, latest, key, "inner", at_most=period.n_rows))
     return stale.select(*map(quote, [*survivors.columns, "n_copies", latest.columns[1]]))

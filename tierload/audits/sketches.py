@@ -12,6 +12,7 @@ from tierload.functions.columns import column
 from tierload.functions.times import micros_between
 from tierload.naming import CREATED_AT, quote
 from tierload.operators.audit_columns import period_clock, period_month
+from tierload.operators.unions import union_by_name
 
 # 2**15 registers give a standard error of 0.6%, and small counts come out almost exactly.
 HLL_BITS = 15
@@ -36,7 +37,9 @@ def distinct_keys_by_month(
     )
     label = F.coalesce(F.substring(F.col("month").cast("string"), 1, 7), F.lit("undated"))
     labelled = sketches.withColumn("month_label", F.explode(F.array(label, F.lit("all"))))
-    merged = labelled.groupBy("month_label").agg(
+    always_all = stored.sparkSession.sql("SELECT 'all' AS month_label, 0L AS n_rows")
+    groups = union_by_name([labelled, always_all]).groupBy("month_label")
+    merged = groups.agg(
         F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in estimates]
     )
     # A sketch united with itself estimates from its registers alone, not from the order of rows.

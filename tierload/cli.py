@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--database", required=True)
         command.add_argument("--location", help="where to put the database if it is new")
     for command in run, flow, intraday:
-        command.add_argument("--run-time", type=date_or_time, help="ISO time in UTC; by default now")
+        command.add_argument("--run-time", type=date_or_time, help="in UTC; by default now")
 
     nightly = job("land-yesterday", _land_yesterday, "Export the rows created yesterday as JSON.")
     nightly.add_argument("--layer", required=True, choices=[layer.value for layer in Layer])

@@ -18,8 +18,9 @@ TimeLike = datetime | date | str
 TIME_TYPES = (DateType, TimestampNTZType, TimestampType)
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 DATE_PATTERN = rf"\A{_DATE}\z"
-TIME_PATTERN = rf"\A{_DATE}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?\z"
+TIME_PATTERN = rf"\A{_DATE}[T ]{_HOUR_MINUTE}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_HOUR_MINUTE})?\z"
 
 
 def as_utc(value: TimeLike, *, end_of_day: bool = False) -> datetime:
@@ -89,8 +90,10 @@ def parse_date(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """An ISO time with seconds as zoneless UTC, or null. Text without a zone is in UTC."""
-    clock, sign = text.try_cast("timestamp_ntz"), F.substring(text, -6, 1)
+    sign = F.substring(text, -6, 1)
     hours = F.substring(text, -6, 3).try_cast("int")
     minutes = F.concat(sign, F.substring(text, -2, 2)).try_cast("int")
-    shifted = F.timestamp_add("MINUTE", -(hours * 60 + minutes), clock)
-    return F.when(text.rlike(TIME_PATTERN), F.when(sign.isin("+", "-"), shifted).otherwise(clock))
+    local = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
+    shifted = F.timestamp_add("MINUTE", -(hours * 60 + minutes), local)
+    in_utc = F.when(sign.isin("+", "-"), shifted).otherwise(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIME_PATTERN), in_utc)

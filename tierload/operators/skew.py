@@ -31,8 +31,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows`, which may be skewed, to a `lookup` with one row per key. Null matches null.
 
-    `at_most` is a counted bound on the rows of a lookup that holds only keys. If it is small the
-    lookup is broadcast, and `rows` is not shuffled at all.
+    `at_most` is a counted bound on the rows of a narrow lookup. If it is small the lookup is
+    broadcast, and `rows` is not shuffled at all.
 
     Otherwise the join is left to adaptive execution, which splits an oversized partition only if
     both sides come straight from a shuffle and no later step counts on the join's partitioning.

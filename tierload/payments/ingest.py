@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from tierload.functions.dates import today, utc_now
 from tierload.functions.times import TimeLike, as_utc
-from tierload.loads import Quarantine, load_period, load_snapshot
+from tierload.loads import Quarantine, erase_by_key, load_period, load_snapshot
 from tierload.loads.quarantine import load_id
 from tierload.naming import CREATED_AT, Layer
 from tierload.operators.latest import latest_per_key
 from tierload.operators.periods import Period
+from tierload.operators.skew import join_lookup
 from tierload.operators.time_range import filter_time_range
 from tierload.payments.marts import monthly_currency_totals
 from tierload.payments.schemas import LANDED_PAYMENT, PAID_AT, PAYMENT_COLUMNS, SETTLEMENT
@@ -56,21 +57,31 @@ def layered_flow(
     """Carry the landed payments through `raw_payments` and `ods_payments` to `mart_payments`.
 
     The ods layer has each payment's latest record; a payment whose latest record is undated is
-    quarantined. Each layer is rebuilt from the stored one before it, so a run that stopped between
-    layers is simply repeated.
+    quarantined. Each layer is built from the stored one before it, so a run that stopped between
+    layers is simply repeated. `landing` must hold all records of the span that it covers.
     """
     run_time = utc_now() if run_time is None else run_time
     raw = refresh_raw_payments(warehouse, landing, run_time)
     ods = warehouse.table(Layer.ODS, "payments", PAID_AT)
-    records, quarantine = raw.read().select(*PAYMENT_COLUMNS), Quarantine.beside(ods)
-    with Staging(warehouse.spark) as staging:
-        latest = staging.keep(latest_per_key(records, "payment_id", VERSION_ORDER))
-        load_period(latest, ods, run_time, quarantine=quarantine, clear_gap_months=True)
+    _load_latest(raw.read().select(*PAYMENT_COLUMNS), ods, run_time)
     mart = warehouse.table(Layer.MART, "payments")
     load_snapshot(monthly_currency_totals(ods.read()), mart, run_time)
     return mart
 
 
+def _load_latest(records: DataFrame, ods: FileTarget, run_time: TimeLike) -> None:
+    """Period-load each payment's latest record, and erase the copies that redating left behind."""
+    had_rows = ods.exists()
+    with Staging(ods.spark) as staging:
+        latest = staging.keep(latest_per_key(records, "payment_id", VERSION_ORDER))
+        period = load_period(latest, ods, run_time, quarantine=Quarantine.beside(ods))
+        if had_rows:
+            stored = ods.read().select("payment_id", PAID_AT)
+            survivors = stored.where(~period.replaces(stored, PAID_AT))
+            keys = latest.select("payment_id")
+            erase_by_key(join_lookup(survivors, keys, "payment_id", "semi", period.n_rows), ods)
+
+
 def load_created_range(
     target: FileTarget,
     landing: str,

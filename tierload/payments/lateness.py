@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tierload.naming import CREATED_AT
@@ -38,6 +38,7 @@ class LatenessModel:
 
     overall_share: float
     channels: DataFrame
+    n_effects: int
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add `p_late`, which is never null: whatever training has not seen has no effect."""
@@ -47,7 +48,7 @@ class LatenessModel:
             for name, value in _features().items()
         )
         p_late = F.least(F.greatest(share + effects, F.lit(0.0)), F.lit(1.0))
-        joined = join_lookup(payments, self.channels, "channel")
+        joined = join_lookup(payments, self.channels, "channel", at_most=self.n_effects)
         return joined.withColumn("p_late", p_late).drop("_share", "_effects")
 
 
@@ -67,21 +68,27 @@ def fit_lateness(labelled: DataFrame) -> LatenessModel:
         F.sum(F.try_divide(surplus**2, n_rows * share * (1 - share))).alias("chi_square"),
         F.sum(1 - n_rows / F.col("channel_rows")).alias("freedom"),
         (F.sum(n_late) / F.sum(n_rows)).alias("overall"),
+        F.count("*").alias("n_cells"),
     )
-    weights, overall = dict.fromkeys(_features(), 0.0), 0.0
-    for feature, chi_square, freedom, overall in evidence.collect():
-        if chi_square:
-            # Rounded, so that the order in which Spark added up cannot show in the model.
-            weights[feature] = round(max(1 - CHANCE_MULTIPLE * freedom / chi_square, 0.0), 6)
+    found = evidence.collect()
+    overall = found[0].overall if found else 0.0
+    weights = [F.when(F.col("feature") == row.feature, _weight(row)) for row in found]
 
-    weight = F.coalesce(*[F.when(F.col("feature") == name, w) for name, w in weights.items()])
+    weight = F.coalesce(*weights, F.lit(0.0))
     effect = F.struct("cell", weight * surplus / (n_rows + PRIOR_ROWS))
     smoothed = (F.col("channel_late") + overall * PRIOR_ROWS) / (F.col("channel_rows") + PRIOR_ROWS)
     channels = cells.groupBy("channel").agg(
         F.max(smoothed).alias("_share"),
         F.map_from_entries(F.collect_list(effect)).alias("_effects"),
     )
-    return LatenessModel(overall, channels)
+    return LatenessModel(overall, channels, sum(row.n_cells for row in found))
+
+
+def _weight(evidence: Row) -> float:
+    """Cut to six digits, so that the order in which Spark added up cannot show in the model."""
+    if not evidence.chi_square:
+        return 0.0
+    return round(max(1 - CHANCE_MULTIPLE * evidence.freedom / evidence.chi_square, 0.0), 6)
 
 
 def _cell(feature: str, value: Column) -> Column:

@@ -7,12 +7,6 @@ SELECT 'raw/billing/payments_' || delivered_dt || '.json' AS object_key, {PAYMEN
 FROM payment_deliveries
 """
 
-DELIVERED_ROWS_BY_CREATION_DAY = """
-SELECT CAST(utc_created_dttm AS DATE) AS created_dt, count(*) AS n_rows,
-       count(DISTINCT payment_id) AS n_payments
-FROM payment_deliveries WHERE created_dt BETWEEN DATE '2024-05-01' AND DATE '2024-05-31' GROUP BY 1
-"""
-
 LANDED_YESTERDAY = """
 SELECT 'ods/billing/payments_2024-01-20.json' AS object_key, * FROM ods_payments
 WHERE CAST(utc_created_dttm AS DATE) = DATE '2024-01-20'

@@ -1,4 +1,4 @@
-"""Creating, refreshing, merging and archiving tables."""
+"""Creating, refreshing, merging, erasing and archiving."""
 
 from __future__ import annotations
 
@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierload import loads
-from tierload.functions.columns import one_of
 from tierload.naming import CREATED_AT, LOAD_STAMP, PARTITION_MONTH, Layer
 from tierload.operators.latest import latest_per_key
 from tierload.operators.time_range import filter_time_range
 from tierload.operators.unions import union_by_name, union_labelled
 from tierload.payments.schemas import PAID_AT, PAYMENT_COLUMNS
-from tierload.plans.period_loads import by_month
 from tierload.plans.sandbox import PREVIOUS_RUN_TIME, RUN_TIME, Sandbox
 
 RETAINED_MONTHS = 12
@@ -93,28 +91,6 @@ def erase_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append two batches to the stored payments, then merge the files of the months they hit."""
-    sandbox = Sandbox(spark, data_dir)
-    table = sandbox.stored_payments()
-    for name in "payment_batch", "payment_deliveries":
-        loads.append_rows(sandbox.export(name).select(*PAYMENT_COLUMNS), table, RUN_TIME)
-    loads.compact_partitions(table)
-    return table.read()
-
-
-def mirror_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the stored payments to a folder, restate them, and send only what changed."""
-    sandbox = Sandbox(spark, data_dir)
-    table, mirror = sandbox.stored_payments(), sandbox.folder(Layer.ODS, "payments", PAID_AT)
-    loads.mirror_changed_months(table, mirror)
-    quarantine = loads.Quarantine.beside(table)
-    loads.load_period(sandbox.export("payment_batch"), table, RUN_TIME, quarantine=quarantine)
-    sent = loads.mirror_changed_months(table, mirror)
-    was_sent = F.coalesce(one_of(F.col(PARTITION_MONTH), sent), F.lit(False))
-    return by_month(mirror.read()).withColumn("was_sent", was_sent)
-
-
 def archive_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the months past retention to a folder, after an attempt that stopped at the copy."""
     sandbox = Sandbox(spark, data_dir)

@@ -5,7 +5,6 @@ from tierload.plans.shared_sql import (
     RUN_STAMP,
     STAMPED_BATCH,
     TOTAL_AMOUNT,
-    after_period_load,
     latest,
     month,
     with_month,
@@ -63,21 +62,6 @@ WHERE NOT EXISTS (
 )
 """
 
-PAYMENTS_WITH_BOTH_BATCHES = with_month(
-    f"""(
-    SELECT * FROM ods_payments
-    UNION ALL SELECT * FROM {STAMPED_BATCH}
-    UNION ALL SELECT {PAYMENT}, {RUN_STAMP} FROM payment_deliveries
-)"""
-)
-
-MIRRORED_MONTHS = f"""
-SELECT {month("paid_dttm")} AS partition_month, count(*) AS n_rows, {TOTAL_AMOUNT},
-       coalesce(partition_month IN (SELECT {month("paid_dttm")} FROM payment_batch), false)
-           AS was_sent
-FROM {after_period_load("ods_payments", STAMPED_BATCH)} GROUP BY 1
-"""
-
 MONTHS_BY_PLACE = f"""
 SELECT CASE WHEN paid_dttm < TIMESTAMP '2023-07-01' THEN 'archive' ELSE 'table' END AS place,
        {month("paid_dttm")} AS partition_month, count(*) AS n_rows, {TOTAL_AMOUNT}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTING_LOCKS: dict[str, threading.RLock] = {}
 
 
 def build_session(
@@ -32,17 +32,15 @@ def build_session(
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block, then put back what the caller had.
 
-    Blocks in different threads take turns, so that none undoes a setting that another relies on.
+    Blocks in different threads that share a setting take turns, so that none undoes another's.
     """
-    with _SETTINGS_LOCK if settings else nullcontext():
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    with ExitStack() as undo:
+        for key, value in sorted(settings.items()):
+            undo.enter_context(_SETTING_LOCKS.setdefault(key, threading.RLock()))
+            before = spark.conf.get(key, None)
+            if before is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, before)
+            spark.conf.set(key, str(value))
+        yield

@@ -61,12 +61,12 @@ def scan_files(
     """
     options = {**_read_options(file_format), **(options or {})}
     reader = spark.read.format(file_format).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    # By default Spark lists each folder in a task of its own, which takes longer than the listing.
-    tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
-    with session_settings(spark, {LISTING_TASKS: spark.conf.get(LISTING_TASKS, str(tasks))}):
-        rows = reader.load(paths if isinstance(paths, str) else list(paths))
+    paths = paths if isinstance(paths, str) else list(paths)
+    if schema is None:
+        rows = reader.load(paths)
+    else:
+        with session_settings(spark, _listing_settings(spark)):
+            rows = reader.schema(schema).load(paths)
     return filter_time_range(rows, start, end, time_column=time_column)
 
 
@@ -87,6 +87,12 @@ def scan_json(
     )
 
 
+def _listing_settings(spark: SparkSession) -> dict[str, str]:
+    """By default Spark lists each folder in a task of its own, at more cost than the listing."""
+    tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    return {LISTING_TASKS: spark.conf.get(LISTING_TASKS, str(tasks))}
+
+
 def _read_options(file_format: str) -> dict[str, str]:
     if file_format == "csv":
         # Spark reads an unquoted empty field as null whatever the marker for null is. A marker

@@ -29,7 +29,7 @@ def infer_json_schema(objects: DataFrame) -> T.StructType:
     fields that are always null become strings.
 
     Catalogs ignore case, so of names that differ only in case all but one get a numbered suffix.
-    Each column has the field's own name as its comment.
+    Such a column has the field's own name as its comment.
     """
     value = F.col("value")
     written_as = F.schema_of_variant(value)
@@ -56,7 +56,9 @@ def infer_json_schema(objects: DataFrame) -> T.StructType:
             data_type = T.DecimalType(38, 0) if is_whole else T.DoubleType()
         else:
             data_type = _storable(_parse_variant_type(merged))
-        fields.append(T.StructField(_unused(name, taken), data_type, metadata={"comment": name}))
+        stored_as = _unused(name, taken)
+        metadata = {} if stored_as == name else {"comment": name}
+        fields.append(T.StructField(stored_as, data_type, metadata=metadata))
     return T.StructType(sorted(fields, key=source_name))
 
 

@@ -56,7 +56,8 @@ def scan_lines(
 ) -> DataFrame:
     """Every line of the files at or below `paths`, as `source_file` and `body`."""
     options = {**AS_LINES, "lineSep": line_separator}
-    return use_all_cores(name_lines(scan_files(spark, paths, "text", options=options)))
+    text = scan_files(spark, paths, "text", "value string", options=options)
+    return use_all_cores(name_lines(text))
 
 
 def name_lines(text: DataFrame) -> DataFrame:
