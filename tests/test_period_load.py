@@ -1,4 +1,5 @@
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import given
@@ -16,8 +17,10 @@ from tierload import (
     UndatedRows,
     append_rows,
     load_period,
+    load_snapshot,
 )
 from tierload.loads import load_period_widening, load_periods, period
+from tierload.operators.audit_columns import stamp_load_time
 from tierload.operators.periods import find_period, period_bounds
 
 KINDS = ["table", "folder", "sql"]
@@ -158,6 +161,27 @@ def test_the_period_column_must_be_a_time(spark, make_target, period_column):
     assert not target.exists()
 
 
+@pytest.mark.parametrize("kind", ["table", "folder"])
+def test_a_table_cannot_be_loaded_by_another_column_than_it_is_kept_by(spark, seeded, kind):
+    target = seeded(kind)
+    load_snapshot(target.read().drop("partition_month"), target, OLD)
+    mistaken = target.with_table(replace(target.table, period_column="utc_upload_dttm"))
+    with pytest.raises(InvalidPeriodColumn, match="month of ts"):
+        load_period(stamp_load_time(frame(spark, COLUMNS, BATCH)), mistaken)
+    with pytest.raises(InvalidPeriodColumn):
+        mistaken.extract("2024-06-01", time_column="utc_upload_dttm")
+
+
+@pytest.mark.parametrize("kind", ["table", "folder"])
+def test_files_are_sorted_by_time_so_that_range_scans_can_skip(spark, make_target, kind):
+    target = make_target(kind, "ts")
+    times = [at("2024-01-01") + timedelta(hours=hour * 37 % 1400) for hour in range(1400)]
+    load_period(frame(spark, COLUMNS, enumerate(times)), target)
+    for file in data_files(target.read()):
+        stored = [row.ts for row in spark.read.parquet(file).collect()]
+        assert stored == sorted(stored)
+
+
 def test_a_source_that_grows_between_reads_overwrites_no_other_month(spark, seeded, monkeypatch):
     target, measured = seeded(), find_period(frame(spark, COLUMNS, BATCH), "ts")
     monkeypatch.setattr(period, "find_period", lambda *_: measured)

@@ -45,7 +45,7 @@ def load_period(
 
     Undated rows go to `quarantine`; without one the batch is refused. An empty batch changes
     nothing. At most two stored months are read, however long the span and however large the
-    table. The batch is read twice, first only for its times, so stage one that is costly to make.
+    table. The batch is read once for its times and again for its rows, so stage a costly one.
     """
     period_column = target.table.period_column
     period_type(batch, period_column)

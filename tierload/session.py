@@ -12,9 +12,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+MIN_LISTING_TASKS = 16
+
 _SETTING_LOCKS: dict[str, threading.RLock] = {}
 
 
@@ -28,6 +32,15 @@ def build_session(
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List folders in one task per core, unless the session says otherwise.
+
+    By default Spark starts a task for each folder, which costs more than listing it.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    return {LISTING_TASKS: spark.conf.get(LISTING_TASKS, str(tasks))}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block, then put back what the caller had.

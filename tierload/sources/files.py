@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tierload.functions.times import TimeLike
 from tierload.naming import CREATED_AT
 from tierload.operators.time_range import filter_time_range
-from tierload.session import session_settings
+from tierload.session import listing_settings, session_settings
 
 _WRITTEN_TIMES = {
     "timeZone": "UTC",
@@ -33,9 +33,6 @@ _STRICT = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 JSON_OPTIONS = {**_WRITTEN_TIMES, "ignoreNullFields": "false"}
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-MIN_LISTING_TASKS = 16
-
 
 def write_files(rows: DataFrame, path: str, file_format: str, mode: str = "errorifexists") -> None:
     """Export `rows` in a form that `scan_files` reads back without loss."""
@@ -65,7 +62,7 @@ def scan_files(
     if schema is None:
         rows = reader.load(paths)
     else:
-        with session_settings(spark, _listing_settings(spark)):
+        with session_settings(spark, listing_settings(spark)):
             rows = reader.schema(schema).load(paths)
     return filter_time_range(rows, start, end, time_column=time_column)
 
@@ -87,12 +84,6 @@ def scan_json(
     )
 
 
-def _listing_settings(spark: SparkSession) -> dict[str, str]:
-    """By default Spark lists each folder in a task of its own, at more cost than the listing."""
-    tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
-    return {LISTING_TASKS: spark.conf.get(LISTING_TASKS, str(tasks))}
-
-
 def _read_options(file_format: str) -> dict[str, str]:
     if file_format == "csv":
         # Spark reads an unquoted empty field as null whatever the marker for null is. A marker

@@ -22,7 +22,10 @@ CELLS_PER_LOOK = 256
 
 
 class SqlSession:
-    """One connection for statements that move no rows. Whatever is not committed is undone."""
+    """One connection, for statements whose rows stay in the database.
+
+    Whatever is not committed is undone.
+    """
 
     def __init__(self, connection, options, jvm) -> None:
         self._connection = connection
@@ -34,6 +37,11 @@ class SqlSession:
         """Run a statement and return the number of rows that it changed."""
         return self._connection.createStatement().executeLargeUpdate(statement)
 
+    def count_rows(self, table: str) -> int:
+        answer = self._connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+        answer.next()
+        return answer.getLong(1)
+
     def commit(self) -> None:
         self._connection.commit()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierload.session import session_settings
+from tierload.session import listing_settings, session_settings
 from tierload.sources.lines import AS_LINES, name_lines
 from tierload.storage import Staging
 
@@ -24,7 +24,8 @@ def watch_files(
 def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of text files as they appear anywhere below `folder`, as `scan_lines` has them."""
     reader = spark.readStream.format("text").options(**AS_LINES, **_pace(max_files))
-    return name_lines(reader.load(folder))
+    with session_settings(spark, listing_settings(spark)):
+        return name_lines(reader.load(folder))
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,11 @@ class Progress:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_staged)
-        sizing = {"spark.sql.shuffle.partitions": self.state_partitions}
-        with session_settings(spark, sizing if self.state_partitions else {}):
+        settings = listing_settings(spark)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream keeps the settings that it was started with.
+        with session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tierload.errors import LoadRefused
+from tierload.errors import InvalidPeriodColumn, LoadRefused
 from tierload.functions.columns import one_of
 from tierload.functions.dates import first_day_of_month
 from tierload.functions.times import TimeLike, as_utc
@@ -28,6 +28,7 @@ Month = date | None
 Partition = tuple[str | None, ...]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MONTH_OF = "month of "
 
 # Up to this many months are written by every task as they come, which saves a shuffle. More are
 # regrouped first, so that the number of files follows the data and not tasks times months.
@@ -127,12 +128,15 @@ class FileTarget(Target):
         if missing := [name for name in partition_columns if name not in rows.columns]:
             raise LoadRefused(f"the batch lacks the partition columns {missing} of {self.table}")
         if self.exists():
-            return conform(rows, self.schema())
+            stored = self.schema()
+            self._check_period(stored)
+            return conform(rows, stored)
         layout = [name for name in rows.columns if name not in partition_columns]
         layout += partition_columns
         return rows if layout == rows.columns else rows.select(*map(quote, layout))
 
     def read_months(self, months: Collection[Month]) -> DataFrame:
+        self._check_period(self.schema())
         return self.read().where(one_of(F.col(PARTITION_MONTH).cast("date"), months))
 
     def extract(
@@ -145,6 +149,7 @@ class FileTarget(Target):
         rows = super().extract(start, end, time_column)
         if time_column != self.table.period_column:
             return rows
+        self._check_period(self.schema())
         first = None if start is None else first_day_of_month(as_utc(start))
         return rows.where(within(F.col(PARTITION_MONTH).cast("date"), DateType(), first, end))
 
@@ -190,6 +195,27 @@ class FileTarget(Target):
     def partitions_of(self, months: Collection[Month]) -> list[Partition]:
         return [partition for partition in self.partitions() if month_of(partition) in months]
 
+    def _annotated(self, schema: StructType) -> StructType:
+        """The schema to store: nullable, and with a note of whose month `partition_month` is."""
+        fields = [
+            StructField(field.name, field.dataType, metadata={"comment": self._month_note})
+            if self.table.period_column and field.name == PARTITION_MONTH
+            else field
+            for field in schema
+        ]
+        return StructType(fields).toNullable()
+
+    def _check_period(self, stored: StructType) -> None:
+        """Loading by another column than the table is kept by would replace the wrong rows."""
+        if self.table.period_column and PARTITION_MONTH in stored.names:
+            note = stored[PARTITION_MONTH].metadata.get("comment", "")
+            if note.startswith(MONTH_OF) and note != self._month_note:
+                raise InvalidPeriodColumn(f"{self.table} is partitioned by the {note}")
+
+    @property
+    def _month_note(self) -> str:
+        return f"{MONTH_OF}{self.table.period_column}"
+
     def _any_file(self, storage: Storage, partition: Partition, folder: str) -> str | None:
         return storage.any_data_file(folder)
 

@@ -35,7 +35,7 @@ class CatalogTable(FileTarget):
         if self.exists():
             return
         statement = (
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toNullable().toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({self._annotated(schema).toDDL()}) "
             "USING parquet"
         )
         if self.table.partition_columns:

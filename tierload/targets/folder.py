@@ -50,12 +50,12 @@ class Folder(FileTarget):
 
     def read_months(self, months: Collection[Month]) -> DataFrame:
         """Only the folders of these months are listed, which a filter alone would not achieve."""
-        partitions = self.partitions().items()
+        schema, partitions = self.schema(), self.partitions().items()
+        self._check_period(schema)
         folders = [path for partition, path in partitions if month_of(partition) in months]
         if not folders:
-            return empty_frame(self.spark, self.schema())
-        reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
-        return reader.parquet(*folders)
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         stored = self.schema().fields
@@ -95,4 +95,4 @@ class Folder(FileTarget):
         writer.partitionBy(*self.table.partition_columns).parquet(self.path)
 
     def _note_schema(self, schema: StructType) -> None:
-        self._storage.write_text(self._schema_file, schema.toNullable().json())
+        self._storage.write_text(self._schema_file, self._annotated(schema).json())
