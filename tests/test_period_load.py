@@ -151,6 +151,7 @@ def test_undated_rows_are_refused_or_quarantined(spark, seeded):
     assert stamps(target) == expected()
     set_aside = quarantine.target.read()
     assert bag(set_aside, "body", "reason") == bag([('{"id":22,"ts":null}', "undated")])
+    assert bag(quarantine.rows(batch.schema), "id", "ts") == bag([(22, None)])
 
 
 @pytest.mark.parametrize("period_column", [None, "missing", "id"])

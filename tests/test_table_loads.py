@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bag, data_files, day, final_plan, frame, values
 from tierload import (
+    JdbcTable,
     Layer,
     LoadRefused,
     SchemaMismatch,
@@ -14,6 +16,7 @@ from tierload import (
     load_partitions,
     load_period,
     load_snapshot,
+    scan_jdbc,
     upsert_by_key,
 )
 from tierload.loads import (
@@ -90,10 +93,21 @@ def test_a_full_refresh_may_come_from_the_table_itself_or_be_empty(seeded, kind,
 
 
 def test_staged_results_are_removed_after_the_load(spark, seeded):
-    target = seeded("folder", None)
+    target, before = seeded("folder", None), set(Path(shared_folder(spark)).glob("_staging-*"))
     load_snapshot(target.read(), target)
     assert target.read().count() == len(STORED)
-    assert not list(Path(shared_folder(spark)).glob("_staging-*"))
+    assert set(Path(shared_folder(spark)).glob("_staging-*")) == before
+
+
+def test_a_failed_refresh_from_the_table_itself_keeps_the_only_copy(spark, seeded, monkeypatch):
+    target = seeded("folder", None)
+    save = target._save
+    fails = "raise_error('full') IS NULL"
+    monkeypatch.setattr(target, "_save", lambda rows, *modes: save(rows.where(fails), *modes))
+    with pytest.raises(Exception, match="full") as failure:
+        load_snapshot(target.read(), target)
+    kept = failure.value.__notes__[0].split()[-1]
+    assert bag(spark.read.parquet(f"{kept}/0"), "id", "ts") == bag(STORED)
 
 
 def test_a_dropped_month_of_an_external_table_does_not_come_back(spark, make_target, tmp_path):
@@ -245,6 +259,20 @@ def test_a_refresh_that_the_database_rejects_is_rolled_back(spark, seeded):
     assert bag(target.read(), "id", "ts") == bag(STORED)
 
 
+def test_without_transactions_a_failed_swap_keeps_its_rows_in_the_database(spark, seeded):
+    stored = seeded("sql")
+    target = JdbcTable(spark, stored.table, replace(stored.database, transactions=False))
+    load_period(frame(spark, COLUMNS, [(9, MARCH)]), target)
+    assert values(target.read(), "id") == [1, 1, 2, 4, 9]
+
+    with target.database.connect(spark) as session:
+        session.execute(f'ALTER TABLE {target.identifier} ADD CHECK ("id" < 100)')
+    with pytest.raises(Exception, match="constraint") as failure:
+        load_period(frame(spark, COLUMNS, [(100, at("2024-03-20"))]), target)
+    kept = failure.value.__notes__[0].split()[-1]
+    assert values(scan_jdbc(spark, target.database, kept), "id") == [9, 100]
+
+
 def test_archiving_survives_a_stop_and_takes_in_late_rows(spark, seeded, make_target):
     table, archive = seeded("table"), make_target("folder", "ts")
     retention = 1, day("2024-04-15")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -16,6 +16,7 @@ from tierload.loads import land_yesterday, run_loads
 from tierload.loads.runner import FAILED
 from tierload.naming import CREATED_AT, Layer, Table
 from tierload.payments.ingest import layered_flow, load_today
+from tierload.plans import all_plans
 from tierload.session import build_session
 from tierload.targets import CatalogTable, LandingZone, Warehouse
 
@@ -27,6 +28,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("tierload").setLevel(logging.INFO)
+    if options.job == "plans":
+        return _list_plans()
     # A plan's tables are throwaway and stay out of the metastore.
     hive = options.hive and options.job != "plan"
     spark = spark or build_session(f"tierload {options.job}", hive=hive)
@@ -61,6 +64,12 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     options.plan(spark, options.data_dir).show(SHOWN_ROWS)
 
 
+def _list_plans() -> int:
+    for name, plan in all_plans().items():
+        print(f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}")
+    return 0
+
+
 def date_or_time(text: str) -> str:
     """Checked before any load starts, but kept as text: a date as the end covers its whole day."""
     as_utc(text)
@@ -68,11 +77,9 @@ def date_or_time(text: str) -> str:
 
 
 def plan_name(text: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = text.rpartition(".")
-    try:
-        return getattr(importlib.import_module(f"tierload.plans.{module}"), function)
-    except (ImportError, AttributeError) as error:
-        raise ValueError(text) from error
+    if text not in all_plans():
+        raise ValueError(text)
+    return all_plans()[text]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--landing", required=True, help="root of the landing zone")
     nightly.add_argument("--run-day", type=date.fromisoformat, help="by default today in UTC")
 
+    jobs.add_parser("plans", help="List the ready-made plans.")
     plan = job("plan", _plan, "Run a ready-made plan on a folder of exports, in a sandbox.")
     plan.add_argument("plan", type=plan_name, help="such as period_loads.load_period")
     plan.add_argument("data_dir")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierload.functions.times import TimeLike
-from tierload.loads.basic import load_snapshot
+from tierload.loads.basic import add_new_columns, load_snapshot
 from tierload.loads.quarantine import Quarantine, load_id
 from tierload.sources.inference import infer_json_schema, read_inferred
 from tierload.sources.lines import NOT_OBJECT, json_objects
@@ -17,8 +17,9 @@ from tierload.targets.base import FileTarget
 def load_inferred(lines: DataFrame, target: FileTarget, loaded_at: TimeLike | None = None) -> None:
     """Fully refresh the target with one row per JSON object in `lines`, as `scan_lines` gives them.
 
-    A new table gets its columns from all the objects. Lines that are neither blank nor an object
-    go to the target's quarantine.
+    A new table gets its columns from all the objects. An existing one gains the new fields and
+    keeps, as nulls, those that have gone; a field that no longer fits its column is refused.
+    Lines that are neither blank nor an object go to the target's quarantine.
     """
     objects = json_objects(lines.where(F.trim("body") != ""))
     is_object = F.col("fields").isNotNull()
@@ -28,4 +29,7 @@ def load_inferred(lines: DataFrame, target: FileTarget, loaded_at: TimeLike | No
             {"reason": F.lit(NOT_OBJECT), "field_name": F.lit(None).cast("string")}
         )
         Quarantine.beside(target).put_lines(rejects, load_id(loaded_at))
-        load_snapshot(read_inferred(parsed, infer_json_schema(parsed)), target, loaded_at)
+        stored = target.schema() if target.exists() else None
+        batch = read_inferred(parsed, infer_json_schema(parsed, stored))
+        add_new_columns(batch, target)
+        load_snapshot(batch, target, loaded_at)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierload.errors import UndatedRows
 from tierload.functions.columns import column
@@ -59,6 +60,16 @@ class Quarantine:
             )
         )
 
+    def lines(self) -> DataFrame:
+        """The kept lines with their file and load, to be parsed again once they are mended."""
+        return self.target.read().where("kind = 'line'").select("source_file", "body", "load_id")
+
+    def rows(self, schema: StructType) -> DataFrame:
+        """The kept rows in the columns of `schema`, followed by their `reason` and `load_id`."""
+        row = F.from_json("body", schema.toNullable(), JSON_OPTIONS).alias("row")
+        kept = self.target.read().where("kind = 'row'").select(row, "reason", "load_id")
+        return kept.select("row.*", "reason", "load_id")
+
     def _put(self, entries: DataFrame) -> None:
         self.target.replace_partitions(self.target.fit(entries))
 

@@ -5,3 +5,26 @@ does so in a sandbox of its own and returns what it reads back, so it shows a jo
 on real data without touching a live table. Beside each module, `<module>_sql.py` states the
 expected results independently, in DuckDB's SQL over the same exports.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan under its name, such as `period_loads.load_period`."""
+    plans = {}
+    for found in pkgutil.iter_modules(__path__):
+        if found.name == "sandbox" or found.name.endswith("_sql"):
+            continue
+        module = importlib.import_module(f"{__name__}.{found.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                plans[f"{found.name}.{name}"] = function
+    return plans

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ MAX_COLUMNS = 5_000
 _OPEN_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 
-def infer_json_schema(objects: DataFrame) -> T.StructType:
+def infer_json_schema(objects: DataFrame, stored: T.StructType | None = None) -> T.StructType:
     """One column per field name in the `fields` of `objects`, as `json_objects` gives them.
 
     A field is an integer if all its values are written without fraction or exponent, and a double
@@ -30,7 +30,25 @@ def infer_json_schema(objects: DataFrame) -> T.StructType:
 
     Catalogs ignore case, so of names that differ only in case all but one get a numbered suffix.
     Such a column has the field's own name as its comment.
+
+    The columns of a `stored` schema that was inferred earlier keep their names, and their types
+    wherever the values found now are sure to fit them.
     """
+    known = {source_name(field): field for field in stored or () if field.name != LOAD_STAMP}
+    taken = {LOAD_STAMP, *(field.name.lower() for field in known.values())}
+    fields = dict(known)
+    for name, data_type in _field_types(objects).items():
+        if name not in known:
+            stored_as = _unused(name, taken)
+            metadata = {} if stored_as == name else {"comment": name}
+            fields[name] = T.StructField(stored_as, data_type or T.StringType(), metadata=metadata)
+        elif data_type is not None and not _takes(known[name].dataType, data_type):
+            fields[name] = T.StructField(known[name].name, data_type, metadata=known[name].metadata)
+    return T.StructType([fields[name] for name in sorted(fields)])
+
+
+def _field_types(objects: DataFrame) -> dict[str, T.DataType | None]:
+    """Each field's type, or `None` if it is always null; names in lower case come first."""
     value = F.col("value")
     written_as = F.schema_of_variant(value)
     # The variant type drops the ".0" of a whole number, which then looks like a huge integer.
@@ -49,17 +67,28 @@ def infer_json_schema(objects: DataFrame) -> T.StructType:
     if len(profile) > MAX_COLUMNS:
         raise LoadRefused(f"the lines have more than {MAX_COLUMNS} field names; declare a schema")
 
-    taken, fields = {LOAD_STAMP}, []
-    lower_case_first = sorted(profile, key=lambda row: (not row.key.islower(), row.key))
-    for name, merged, is_whole, is_number in lower_case_first:
-        if is_number and merged not in ("BIGINT", "VOID"):
-            data_type = T.DecimalType(38, 0) if is_whole else T.DoubleType()
-        else:
-            data_type = _storable(_parse_variant_type(merged))
-        stored_as = _unused(name, taken)
-        metadata = {} if stored_as == name else {"comment": name}
-        fields.append(T.StructField(stored_as, data_type, metadata=metadata))
-    return T.StructType(sorted(fields, key=source_name))
+    def type_of(field: Row) -> T.DataType | None:
+        if field.merged == "VOID":
+            return None
+        if field.is_number and field.merged != "BIGINT":
+            return T.DecimalType(38, 0) if field.is_whole else T.DoubleType()
+        return _storable(_parse_variant_type(field.merged))
+
+    in_order = sorted(profile, key=lambda field: (not field.key.islower(), field.key))
+    return {field.key: type_of(field) for field in in_order}
+
+
+def _takes(stored: T.DataType, found: T.DataType) -> bool:
+    """Whether JSON values of the type `found` can be read into a column of the type `stored`."""
+    if isinstance(stored, T.StructType) and isinstance(found, T.StructType):
+        return all(
+            field.name in stored.names and _takes(stored[field.name].dataType, field.dataType)
+            for field in found
+        )
+    if isinstance(stored, T.ArrayType) and isinstance(found, T.ArrayType):
+        return _takes(stored.elementType, found.elementType)
+    is_number = isinstance(stored, T.DoubleType) and isinstance(found, T.LongType)
+    return stored == found or is_number or isinstance(stored, T.StringType)
 
 
 def source_name(field: T.StructField) -> str:

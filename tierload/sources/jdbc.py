@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, time
 from typing import NamedTuple
@@ -43,7 +43,12 @@ class SqlSession:
         return answer.getLong(1)
 
     def commit(self) -> None:
-        self._connection.commit()
+        if not self._connection.getAutoCommit():
+            self._connection.commit()
+
+    def rollback(self) -> None:
+        if not self._connection.getAutoCommit():
+            self._connection.rollback()
 
     def table_exists(self, table: str) -> bool:
         options = self._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
@@ -52,7 +57,7 @@ class SqlSession:
         )
         if not found:
             # In some databases the failed probe blocks the transaction.
-            self._connection.rollback()
+            self.rollback()
         return found
 
 
@@ -60,12 +65,14 @@ class SqlSession:
 class SqlDatabase:
     """A JDBC address. `options` go to Spark's JDBC source, such as `user` and `password`.
 
-    No read or write opens more than `connections` connections at once.
+    No read or write opens more than `connections` connections at once. Switch `transactions` off
+    for a database that has none, such as ClickHouse.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    transactions: bool = True
 
     @property
     def properties(self) -> dict[str, str]:
@@ -87,12 +94,14 @@ class SqlDatabase:
             jvm.PythonUtils.toScalaMap({**options, "dbtable": "unused"})
         )
         connection = self._dialect(spark).createConnectionFactory(settings).apply(-1)
-        try:
-            connection.setAutoCommit(False)
-            yield SqlSession(connection, options, jvm)
-        finally:
-            connection.rollback()
-            connection.close()
+        with closing(connection):
+            if self.transactions:
+                connection.setAutoCommit(False)
+            session = SqlSession(connection, options, jvm)
+            try:
+                yield session
+            finally:
+                session.rollback()
 
     def quote(self, spark: SparkSession, *parts: str) -> str:
         """An identifier in the database's own dialect."""

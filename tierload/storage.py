@@ -101,6 +101,7 @@ class Staging:
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self._spark = spark
         self._numbers = itertools.count()
+        self._holds_sole_copy = False
         self.folder = f"{parent or shared_folder(spark)}/_staging-{uuid.uuid4().hex}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -108,9 +109,18 @@ class Staging:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_sole_copy(self, rows: DataFrame) -> DataFrame:
+        """Stage rows whose source is about to be overwritten. They stay if the job then fails."""
+        staged = self.keep(rows)
+        self._holds_sole_copy = True
+        return staged
+
     def __enter__(self) -> Staging:
         return self
 
-    def __exit__(self, *exception: object) -> None:
+    def __exit__(self, _: object, error: BaseException | None, __: object) -> None:
+        if error is not None and self._holds_sole_copy:
+            error.add_note(f"the rows that were being written are kept below {self.folder}")
+            return
         file_system, location = Storage(self._spark).locate(self.folder)
         file_system.delete(location, True)

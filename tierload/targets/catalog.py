@@ -68,7 +68,7 @@ class CatalogTable(FileTarget):
             if not (error.getCondition() or "").startswith("UNSUPPORTED_OVERWRITE"):
                 raise
             with Staging(self.spark) as staging:
-                staging.keep(rows).write.insertInto(self.identifier, overwrite=True)
+                staging.keep_sole_copy(rows).write.insertInto(self.identifier, overwrite=True)
 
     def partitions(self) -> dict[Partition, str]:
         if not self.table.partition_columns:

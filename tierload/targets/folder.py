@@ -66,7 +66,7 @@ class Folder(FileTarget):
         """Spark empties the folder before it writes, so rows that come from it are staged first."""
         with Staging(self.spark) as staging:
             if self._storage.feeds(self.path, rows):
-                rows = staging.keep(rows)
+                rows = staging.keep_sole_copy(rows)
             self._save(self._arrange(rows), "overwrite", "static")
         self._note_schema(rows.schema)
 
