@@ -1,5 +1,7 @@
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given
@@ -219,6 +221,30 @@ def test_write_tasks_that_fail_once_lose_and_double_nothing(spark, seeded, monke
     assert stamps(target) == expected()
 
 
+@pytest.mark.parametrize("kind", ["table", "folder"])
+def test_safeguarded_rows_outlive_a_death_in_the_middle_of_the_commit(
+    spark, seeded, monkeypatch, kind
+):
+    target, batch = seeded(kind), frame(spark, COLUMNS, BATCH)
+    write = target._write
+
+    def write_january_and_lose_march(rows, **mode):
+        write(rows.where("partition_month = '2024-01-01'"), **mode)
+        shutil.rmtree(urlparse(target.partitions()["2024-03-01",]).path)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(target, "_write", write_january_and_lose_march)
+        load_period(batch, target, at("2024-06-30"), safeguard=True)
+    assert 9 not in values(target.read(), "id")
+
+    load_period(batch, target, NEW, safeguard=True)
+    assert stamps(target) == expected()
+    load_period(frame(spark, COLUMNS, [(19, at("2024-03-31 18:00"))]), target)
+    load_period(batch, target, NEW)
+    assert 9 not in values(target.read(), "id")
+
+
 def test_further_partition_columns_are_replaced_with_their_month(spark, make_target):
     target, columns = make_target("table", "ts", ["channel"]), f"{COLUMNS}, channel string"
     stored = [

@@ -49,13 +49,13 @@ def describe_loads(
     for entry in config["loads"]:
         entry = {**config.get("defaults", {}), **entry}
         source, storage = dict(entry.pop("source")), dict(entry.pop("target", {}))
-        strategy = Strategy(entry.pop("strategy"))
+        strategy, options = Strategy(entry.pop("strategy")), entry.pop("options", {})
         if "time_column" in source:
             if strategy == Strategy.SNAPSHOT and start is not None:
                 raise ValueError(f"a start bound would cut the full refresh of {entry['name']}")
             source.update(start=start, end=end)
         target = _target(spark, Table(**entry), databases, **storage)
-        loads.append(TableLoad(_source(spark, databases, **source), target, strategy))
+        loads.append(TableLoad(_source(spark, databases, **source), target, strategy, options))
     return loads
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierload.errors import SchemaMismatch
 from tierload.functions.columns import any_of, column
 from tierload.functions.times import literal
 from tierload.loads.basic import add_new_columns, prepare
+from tierload.loads.carry_over import CarryOver
 from tierload.loads.quarantine import Quarantine, load_id, set_aside_undated
 from tierload.naming import LOAD_STAMP
 from tierload.operators.audit_columns import Stamp, period_type, stamp_load_time
@@ -33,6 +35,7 @@ def load_period(
     *,
     quarantine: Quarantine | None = None,
     clear_gap_months: bool = False,
+    safeguard: bool = False,
 ) -> Period:
     """Replace the stored rows from the batch's least to its greatest time, ends included.
 
@@ -46,6 +49,9 @@ def load_period(
     Undated rows go to `quarantine`; without one the batch is refused. An empty batch changes
     nothing. At most two stored months are read, however long the span and however large the
     table. The batch is read once for its times and again for its rows, so stage a costly one.
+
+    `safeguard` writes the kept rows of a file target a second time, so that they outlive even the
+    death of the application in the middle of Spark's commit; the next period load restores them.
     """
     period_column = target.table.period_column
     period_type(batch, period_column)
@@ -55,7 +61,8 @@ def load_period(
     # Should a live source grow between the two reads, its newer rows wait for the next load
     # instead of overwriting a month whose stored rows were not carried over.
     measured = rows.where(period.replaces(rows, period_column))
-    _rewrite(target, measured, [period], period.gap_months if clear_gap_months else [])
+    emptied = period.gap_months if clear_gap_months else []
+    _rewrite(target, measured, [period], emptied, safeguard=safeguard)
     return period
 
 
@@ -122,24 +129,27 @@ def apply_periods(
     ]
     survives = column(batch_column) == F.coalesce(*owners) if owners else F.lit(False)
     rows = prepare(stamped.where(survives).drop(batch_column), target, F.col(LOAD_STAMP))
-    _rewrite(target, rows, list(periods.values()), [])
+    _rewrite(target, rows, list(periods.values()))
 
 
 def _rewrite(
-    target: Target, rows: DataFrame, periods: Sequence[Period], emptied: Sequence[date]
+    target: Target,
+    rows: DataFrame,
+    periods: Sequence[Period],
+    emptied: Sequence[date] = (),
+    *,
+    safeguard: bool = False,
 ) -> None:
     months = {month for period in periods for month in period.months}
+    target.create(rows.schema)
+    carry_over = CarryOver(target) if isinstance(target, FileTarget) else None
+    if carry_over:
+        carry_over.restore()
     if not months:
-        target.create(rows.schema)
         return
-    parts = [rows]
-    if target.exists():
-        wholly_replaced = {month for period in periods for month in period.months[1:-1]}
-        stored = target.read_months(months - wholly_replaced)
-        parts.append(stored.where(~_replaced(stored, target, periods)))
-    target.replace_months(union_distinct(parts), months.union(emptied))
+    wholly_replaced = {month for period in periods for month in period.months[1:-1]}
+    stored = target.read_months(months - wholly_replaced)
+    kept = stored.where(~any_of(p.replaces(stored, target.table.period_column) for p in periods))
+    with carry_over.holding(kept) if carry_over and safeguard else nullcontext():
+        target.replace_months(union_distinct([rows, kept]), months.union(emptied))
     logger.info("%s: rewrote the months %s", target.table, ", ".join(map(str, sorted(months))))
-
-
-def _replaced(stored: DataFrame, target: Target, periods: Sequence[Period]) -> Column:
-    return any_of(period.replaces(stored, target.table.period_column) for period in periods)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
 from typing import NamedTuple
 
@@ -36,11 +36,15 @@ class Strategy(str, Enum):
 
 @dataclass(frozen=True)
 class TableLoad:
-    """One source and how it is loaded. `extract` is called only when the load starts."""
+    """One source and how it is loaded. `extract` is called only when the load starts.
+
+    `options` go to the load, such as `safeguard` or `clear_gap_months` for a period load.
+    """
 
     extract: Callable[[], DataFrame]
     target: Target
     strategy: Strategy
+    options: Mapping[str, object] = field(default_factory=dict)
 
 
 class Outcome(NamedTuple):
@@ -83,7 +87,7 @@ def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
     name, batch = load.target.table.layered_name, None
     try:
         batch = load.extract()
-        return Outcome(name, LOADED, *_apply(load.strategy, batch, load.target, loaded_at))
+        return Outcome(name, LOADED, *_apply(load, batch, loaded_at))
     except Exception as error:
         logger.error("load of %s failed: %s", load.target.table, error)
         n_read = None
@@ -93,27 +97,26 @@ def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
         return Outcome(name, FAILED, n_read, error=str(error))
 
 
-def _apply(
-    strategy: Strategy, batch: DataFrame, target: Target, loaded_at: TimeLike
-) -> tuple[int, int, int, int]:
+def _apply(load: TableLoad, batch: DataFrame, loaded_at: TimeLike) -> tuple[int, int, int, int]:
     """Load the batch; return the rows read, rejected and stored, and the partitions stored.
 
     The source is counted on its own only where the load does not tell its size anyway.
     """
+    target, options = load.target, load.options
     has_files, n_read, n_rejected = isinstance(target, FileTarget), None, 0
-    match Strategy(strategy):
+    match Strategy(load.strategy):
         case Strategy.PERIOD:
             quarantine = Quarantine.beside(target) if has_files else None
-            period = load_period(batch, target, loaded_at, quarantine=quarantine)
+            period = load_period(batch, target, loaded_at, quarantine=quarantine, **options)
             n_read, n_rejected = period.n_rows, period.n_undated
         case Strategy.SNAPSHOT:
-            load_snapshot(batch, target, loaded_at)
+            load_snapshot(batch, target, loaded_at, **options)
         case Strategy.PARTITIONS:
             n_read = batch.count()
-            load_partitions(batch, target, loaded_at)
+            load_partitions(batch, target, loaded_at, **options)
         case Strategy.APPEND:
             n_read = batch.count()
-            append_rows(batch, target, loaded_at)
+            append_rows(batch, target, loaded_at, **options)
     n_stored = target.read().count()
     n_partitions = len(target.partitions()) if has_files else 0
     return n_stored if n_read is None else n_read, n_rejected, n_stored, n_partitions
