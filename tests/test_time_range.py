@@ -37,6 +37,20 @@ def test_a_date_stands_for_its_midnight(spark):
     assert values(filter_time_range(rows, end="2024-01-10 12:00", time_column="d"), "id") == [1]
 
 
+def test_text_may_be_any_time_that_spark_reads(spark, any_zone):
+    noon = [
+        "2024-01-10 12:00",
+        "2024-01-10T12:00:00.000000999",
+        "2024-01-10T12:00:00Z",
+        "2024-01-10T13:00:00+0100",
+        "2024-01-10 07:00:00.0 -05:00",
+        "2024-01-10 21:00:00 Asia/Tokyo",
+    ]
+    rows = frame(spark, "utc_created_dttm string", zip([*noon, "2024-01-10", None]))
+    kept = filter_time_range(rows, "2024-01-10 12:00", "2024-01-10 12:00")
+    assert values(kept, "utc_created_dttm") == sorted(noon)
+
+
 def test_unreadable_text_fails_unless_it_may_be_skipped(spark):
     rows = frame(spark, "id int, utc_created_dttm string", [(1, "2024-01-10"), (2, "junk")])
     assert values(filter_time_range(rows, "2024-01-01", skip_unreadable=True), "id") == [1]

@@ -132,10 +132,13 @@ def scd_type2(
         history.create(history.fit(_versions(dated, dimension)).schema)
         return
 
+    is_first_batch = not log.exists()
     log.append(dated)
     horizon = period.months[0]
     keys = dated.select(*map(quote, as_names(dimension.key))).distinct()
-    logged = join_lookup(log.read(), keys, dimension.key, "semi", at_most=period.n_rows)
+    logged = log.read()
+    if not is_first_batch:
+        logged = join_lookup(logged, keys, dimension.key, "semi", at_most=period.n_rows)
     versions = _versions(logged, dimension)
     ended = F.col(VALID_TO)
     is_open = ended.isNull() | within(ended, versions.schema[VALID_TO].dataType, horizon, None)

@@ -7,18 +7,11 @@ from datetime import date, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
 from tierload.functions.columns import all_of, any_of, column
 from tierload.functions.dates import last_day_of_month, shift_month
-from tierload.functions.times import (
-    TIME_TYPES,
-    TimeLike,
-    as_utc,
-    parse_date,
-    parse_time,
-    time_literal,
-)
+from tierload.functions.times import TIME_TYPES, TimeLike, as_utc, time_literal, utc_clock
 from tierload.naming import CREATED_AT
 
 
@@ -84,7 +77,10 @@ def filter_months(rows: DataFrame, time_column: str, months: Collection[date | N
 
 
 def _read_time(text: Column, skip_unreadable: bool) -> Column:
-    parsed = F.coalesce(parse_time(text), parse_date(text).cast("timestamp_ntz"))
+    """Any time that Spark can cast, in UTC. Its cast to a zoneless time would drop the offset."""
+    has_zone = text.rlike(r":\d+(\.\d*)?\s*[^\d\s:.]")
+    zoned = utc_clock(text.try_cast("timestamp"), TimestampType())
+    parsed = F.when(has_zone, zoned).otherwise(text.try_cast("timestamp_ntz"))
     if skip_unreadable:
         return parsed
     complaint = F.raise_error(F.concat(F.lit("not a date or time: "), text))
