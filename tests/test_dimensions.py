@@ -62,7 +62,7 @@ def test_versions_do_not_depend_on_the_slices(spark, slice_width):
 
 
 @pytest.mark.parametrize("kind", ["table", "folder"])
-def test_history_is_the_same_in_any_order_of_arrival(spark, make_target, kind):
+def test_history_is_the_same_in_any_order_of_arrival(spark, make_target, either_join, kind):
     changes, history = made_up_changes(7), make_target(kind, "valid_to")
     for batch in changes[:30], [], changes[90:], changes[20:100], changes[:30]:
         scd_type2(frame(spark, COLUMNS, batch), history, TIERS)

@@ -30,8 +30,6 @@ from tierload.loads import (
     reload_late_months,
 )
 from tierload.loads.compaction import file_layout
-from tierload.operators import skew
-from tierload.session import session_settings
 from tierload.sources import SqlDatabase
 from tierload.storage import shared_folder
 
@@ -148,15 +146,6 @@ def test_partitions_cannot_be_replaced_where_there_are_none(spark, seeded):
         load_partitions(frame(spark, COLUMNS, STORED), seeded("table", None))
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(spark, monkeypatch, request):
-    """Runs a test with keys that are few enough to broadcast, and as if they were too many."""
-    if request.param == "shuffle":
-        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        yield request.param
-
-
 @pytest.mark.parametrize("kind", KINDS)
 def test_an_upsert_moves_corrected_records_and_keeps_omitted_ones(spark, seeded, either_join, kind):
     target = seeded(kind)

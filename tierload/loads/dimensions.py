@@ -23,7 +23,7 @@ from tierload.operators.audit_columns import period_type
 from tierload.operators.extracts import diff_extracts, extract_dates
 from tierload.operators.latest import latest_per_key
 from tierload.operators.periods import find_period
-from tierload.operators.skew import join_lookup
+from tierload.operators.skew import fits_broadcast, join_lookup
 from tierload.operators.time_range import within
 from tierload.operators.versions import VALID_TO, build_versions
 from tierload.storage import Staging
@@ -92,9 +92,9 @@ def scd_type1(
     set_aside_undated(changes, dimension.changed_at, n_undated, quarantine, load)
 
     target.create(arriving.schema)
-    candidates = target.read().where(F.col(bucket_column).isin(list(sizes))).union(arriving)
+    stored = target.read().where(F.col(bucket_column).isin(list(sizes)))
     merged = latest_per_key(
-        candidates,
+        stored.union(arriving),
         dimension.key,
         [dimension.changed_at, *as_names(dimension.tiebreak)],
         F.min(FIRST_CHANGED).alias("_first"),
@@ -147,7 +147,13 @@ def scd_type2(
     months = {month for month in history.months() if month is None or month >= horizon}
     stored = history.read_months(months)
     others = join_lookup(stored, keys, dimension.key, "anti", at_most=period.n_rows)
-    history.replace_partitions(others.union(rows), also_clear=history.partitions_of(months))
+    # After a broadcast join the other keys' versions still lie by month, and need no shuffle.
+    in_place = fits_broadcast(period.n_rows)
+    history.replace_partitions(
+        others.union(history.regrouped(rows) if in_place else rows),
+        also_clear=history.partitions_of(months),
+        regroup=not in_place,
+    )
 
 
 def scd_type2_from_extracts(

@@ -188,6 +188,13 @@ class FileTarget(Target):
             regroup=regroup and (len(months) > FEW_MONTHS or bool(self.table.partition_by)),
         )
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows of each partition together, so that they make few files.
+
+        A rebalance, unlike a repartition, splits a large partition over many tasks.
+        """
+        return rows.hint("rebalance", *map(quote, self.table.partition_columns))
+
     def months(self) -> set[Month]:
         """The months that have a partition."""
         return {month_of(partition) for partition in self.partitions()}
@@ -220,17 +227,11 @@ class FileTarget(Target):
         return storage.any_data_file(folder)
 
     def _arrange(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
-        """Gather each partition into few files, sorted by time so that range scans can skip.
-
-        A rebalance, unlike a repartition, splits a large partition over many tasks.
-        """
-        partition_columns = list(map(quote, self.table.partition_columns))
-        if not partition_columns:
+        """Rows as they are written: sorted by time in each partition, so range scans can skip."""
+        if not self.table.partition_columns:
             return rows
-        if regroup:
-            rows = rows.hint("rebalance", *partition_columns)
-        period = [quote(self.table.period_column)] if self.table.period_column else []
-        return rows.sortWithinPartitions(*partition_columns, *period)
+        order = [*self.table.partition_columns, *filter(None, [self.table.period_column])]
+        return (self.regrouped(rows) if regroup else rows).sortWithinPartitions(*map(quote, order))
 
 
 def parse_partition(relative_path: str) -> Partition:
