@@ -20,6 +20,7 @@ from tierload.loads.quarantine import Quarantine
 from tierload.naming import quote
 from tierload.operators.audit_columns import Stamp
 from tierload.operators.periods import find_period
+from tierload.operators.schemas import conform
 from tierload.operators.skew import fits_broadcast, join_lookup
 from tierload.sources.lines import ParsedLines, parse_json_lines
 from tierload.streaming.runtime import Progress, watch_files
@@ -38,22 +39,21 @@ def stream_json_lines(
     """Append the well-formed records among arriving lines, and quarantine the malformed ones.
 
     The target's last partition column is `micro_batch`, so that a replayed batch replaces what its
-    first attempt wrote. The target therefore belongs with its checkpoint. `columns` narrows what
-    is stored to some of the declared fields.
+    first attempt wrote. `columns` narrows what is stored to some of the declared fields.
     """
     if target.table.partition_by[-1:] != (MICRO_BATCH,):
         raise LoadRefused(f"the last partition column of {target.table} must be {MICRO_BATCH}")
     quarantine, parsed = Quarantine.beside(target), parse_json_lines(lines, schema)
 
-    def stored(batch: ParsedLines, number: int) -> DataFrame:
+    def stored(batch: ParsedLines, name: str) -> DataFrame:
         records = batch.records().select(*map(quote, columns or schema.names))
-        return records.withColumn(MICRO_BATCH, F.lit(number).cast("bigint"))
+        return records.withColumn(MICRO_BATCH, F.lit(name))
 
-    def apply(batch: DataFrame, number: int) -> None:
-        quarantine.put_lines(ParsedLines(batch).rejects(), _load_name(number))
-        load_partitions(stored(ParsedLines(batch), number), target)
+    def apply(batch: DataFrame, name: str) -> None:
+        quarantine.put_lines(ParsedLines(batch).rejects(), name)
+        load_partitions(stored(ParsedLines(batch), name), target)
 
-    ensure_table(stored(parsed, 0), target)
+    ensure_table(stored(parsed, ""), target)
     return progress.start(parsed.lines, apply)
 
 
@@ -74,7 +74,7 @@ def stream_period_loads(
     """
     batch = column(batch_column)
 
-    def apply(news: DataFrame, _: int) -> None:
+    def apply(news: DataFrame, _: str) -> None:
         earliest = news.agg(F.min(batch)).first()[0]
         due = spark.read.schema(schema).parquet(inbox).where(batch >= literal(earliest))
         load_periods(due, target, batch_column, loaded_at, quarantine=Quarantine.beside(target))
@@ -93,7 +93,7 @@ def stream_distinct_rows(
     """
     compared = [name for name in rows.columns if name != arrival_column]
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, _: str) -> None:
         first = F.min(column(arrival_column)).alias(f"first_{arrival_column}")
         fresh = batch.groupBy(*map(quote, compared)).agg(first)
         if target.exists():
@@ -113,7 +113,8 @@ def _possibly_seen(batch: DataFrame, target: Target, compared: Sequence[str]) ->
     if not fits_broadcast(period.n_rows):
         return stored
     digest = F.xxhash64(*names)
-    digests = batch.select(digest.alias("_digest")).distinct()
+    as_stored = conform(batch.select(*names), stored.schema)
+    digests = as_stored.select(digest.alias("_digest")).distinct()
     stored = stored.withColumn("_digest", digest)
     return join_lookup(stored, digests, "_digest", "semi", at_most=period.n_rows).drop("_digest")
 
@@ -137,8 +138,8 @@ def stream_scd_type1(
 ) -> StreamingQuery:
     """Keep a dimension at each key's latest state; undated changes are quarantined."""
 
-    def apply(batch: DataFrame, number: int) -> None:
-        scd_type1(batch, target, dimension, Quarantine.beside(target), _load_name(number))
+    def apply(batch: DataFrame, name: str) -> None:
+        scd_type1(batch, target, dimension, Quarantine.beside(target), name)
 
     return progress.start(changes, apply)
 
@@ -148,11 +149,7 @@ def stream_scd_type2(
 ) -> StreamingQuery:
     """Keep a dimension's versions current; undated changes are quarantined."""
 
-    def apply(batch: DataFrame, number: int) -> None:
-        scd_type2(batch, history, dimension, Quarantine.beside(history), _load_name(number))
+    def apply(batch: DataFrame, name: str) -> None:
+        scd_type2(batch, history, dimension, Quarantine.beside(history), name)
 
     return progress.start(changes, apply)
-
-
-def _load_name(number: int) -> str:
-    return f"{MICRO_BATCH}_{number}"

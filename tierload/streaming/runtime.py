@@ -41,9 +41,9 @@ class Progress:
     state_partitions: int | None = None
 
     def start(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self, rows: DataFrame, apply: Callable[[DataFrame, str], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call `apply` with each micro-batch and its number, which a replay has again.
+        """Call `apply` with each micro-batch and its name, which only a replay of it has again.
 
         The micro-batch is staged first. A load reads its batch more than once, which would repeat
         the stream's own work, and it should run in the caller's session with adaptive execution.
@@ -51,8 +51,10 @@ class Progress:
         spark = rows.sparkSession
 
         def apply_staged(batch: DataFrame, number: int) -> None:
+            # Numbers start over with a new checkpoint; the stream's id does not repeat.
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with Staging(spark) as staging:
-                apply(staging.keep(batch), number)
+                apply(staging.keep(batch), f"{stream_id[:8]}_{number:08d}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_staged)
