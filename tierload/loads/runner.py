@@ -89,9 +89,9 @@ def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
         batch = load.extract()
         return Outcome(name, LOADED, *_apply(load, batch, loaded_at))
     except Exception as error:
-        logger.error("load of %s failed: %s", load.target.table, error)
-        n_read = None
-        if batch is not None and isinstance(error, LoadRefused):
+        was_refused, n_read = isinstance(error, LoadRefused), None
+        logger.error("load of %s failed: %s", load.target.table, error, exc_info=not was_refused)
+        if was_refused and batch is not None:
             with suppress(Exception):
                 n_read = batch.count()
         return Outcome(name, FAILED, n_read, error=str(error))
