@@ -49,7 +49,7 @@ def make_target(spark, warehouse, sql_database, tmp_path):
         if kind == "folder":
             return Folder(spark, table, str(tmp_path / "files"))
         if kind == "sql":
-            return JdbcTable(spark, table, sql_database, split_column="id")
+            return JdbcTable(spark, table, sql_database, split_by="id")
         return warehouse.table(table.layer, name, period_column, partition_by)
 
     return make

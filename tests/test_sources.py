@@ -1,3 +1,4 @@
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -100,19 +101,30 @@ def test_an_sql_table_is_read_in_even_parts_and_every_row_once(spark, sql_databa
     keys = KEY_LAYOUTS[layout]
     stored = frame(spark, "id bigint", [(key,) for key in keys])
     sql_database.writer(stored, layout + "_keys").save()
-    rows = scan_jdbc(spark, sql_database, layout + "_keys", split_column="id")
+    rows = scan_jdbc(spark, sql_database, layout + "_keys", split_by="id")
     assert bag(rows) == bag((key,) for key in keys)
     sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) == sql_database.connections
     assert max(sizes) <= 1.5 * len(keys) / sql_database.connections
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_value_is_divided_by_the_next_column(spark, sql_database, hot):
+    rows = [(hot if n % 5 < 3 else None if n == 3 else n, n if n else None) for n in range(1000)]
+    name, database = f"hot_{hot}", replace(sql_database, connections=8)
+    database.writer(frame(spark, "id bigint, other bigint", rows), name).save()
+    found = scan_jdbc(spark, database, name, split_by=["id", "other"])
+    assert bag(found) == bag(rows)
+    assert found.rdd.getNumPartitions() <= database.connections
+    assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) <= 190
+
+
 def test_sql_parts_are_balanced_within_the_time_bounds(spark, sql_database):
     rows = [(key, at("2024-02-01" if key >= 900 else "2024-01-01")) for key in range(1000)]
     sql_database.writer(frame(spark, "id bigint, t timestamp_ntz", rows), "timed").save()
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         found = scan_jdbc(
-            spark, sql_database, "timed", "2024-02-01", time_column="t", split_column="id"
+            spark, sql_database, "timed", "2024-02-01", time_column="t", split_by="id"
         )
         assert values(found, "id") == list(range(900, 1000))
         assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) <= 38
@@ -121,4 +133,4 @@ def test_sql_parts_are_balanced_within_the_time_bounds(spark, sql_database):
 def test_one_key_or_no_key_needs_no_split(spark, sql_database):
     for name, keys in {"one_key": [(7,)] * 50, "no_key": []}.items():
         sql_database.writer(frame(spark, "id bigint", keys), name).save()
-        assert bag(scan_jdbc(spark, sql_database, name, split_column="id")) == bag(keys)
+        assert bag(scan_jdbc(spark, sql_database, name, split_by="id")) == bag(keys)

@@ -1,25 +1,23 @@
-"""Reading an external SQL database in parts of about equal size."""
+"""Reaching an external SQL database, and reading its tables in parallel."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, time
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, StructField
 
+from tierload.functions.columns import as_names
 from tierload.functions.times import TIME_TYPES, TimeLike, as_utc
 from tierload.naming import CREATED_AT
 from tierload.operators.time_range import filter_time_range
+from tierload.sources.jdbc_parts import balanced_parts
 
 TRANSFER_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
-# Each look at a crowded range of keys divides it into this many cells.
-CELLS_PER_LOOK = 256
-
 
 class SqlSession:
     """One connection, for statements whose rows stay in the database.
@@ -160,14 +158,14 @@ def scan_jdbc(
     end: TimeLike | None = None,
     *,
     time_column: str = CREATED_AT,
-    split_column: str | None = None,
+    split_by: str | Sequence[str] = (),
     where: str = "1 = 1",
 ) -> DataFrame:
     """A table of an SQL database, with the bounds and `where` applied by the database.
 
-    With an integer `split_column` the table is read over several connections at once. The ranges
-    are cut by the number of rows in them, because ranges of equal width would leave bunched keys
-    to a single task. They are open at both ends and one takes the nulls, so every row comes once.
+    With integer columns in `split_by`, the table is read over several connections at once, in
+    ranges of the first that hold about as many rows each. A value that holds the rows of several
+    such ranges is divided by the next column.
     """
     properties = database.properties
     if database.shifts_times(spark):
@@ -176,55 +174,13 @@ def scan_jdbc(
         time_field = spark.read.jdbc(database.url, table, properties=properties).schema[time_column]
         if isinstance(time_field.dataType, TIME_TYPES):
             where = f"({where}) AND {database.within(spark, time_field, start, end)}"
-    parts = [where]
-    if split_column:
-        key = database.quote(spark, split_column)
-        cuts = _balanced_cuts(spark, database, table, key, where)
-        parts = [f"({where}) AND ({part})" for part in _ranges(key, cuts)]
+    keys = [database.quote(spark, name) for name in as_names(split_by)]
+    parts = balanced_parts(
+        lambda statement: database.query(spark, statement).collect(),
+        table,
+        keys,
+        where,
+        database.connections,
+    )
     rows = spark.read.jdbc(database.url, table, predicates=parts, properties=properties)
     return filter_time_range(rows, start, end, time_column=time_column)
-
-
-class _Cell(NamedTuple):
-    lo: int
-    hi: int
-    n_rows: int
-
-
-def _balanced_cuts(
-    spark: SparkSession, database: SqlDatabase, table: str, key: str, where: str
-) -> list[int]:
-    """The keys at which each part after the first begins, from counts made by the database."""
-    source = f"FROM {table} WHERE ({where}) AND {key} IS NOT NULL"
-    summary = "SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n_rows FROM"
-
-    def cells(statement: str) -> list[_Cell]:
-        answer = database.query(spark, statement).collect()
-        return [_Cell(*map(int, row)) for row in answer if row[2]]
-
-    def closer_look(cell: _Cell) -> str:
-        width = (cell.hi - cell.lo) // CELLS_PER_LOOK + 1
-        keys = f"SELECT {key} AS k, FLOOR({key} / {width}) AS cell {source}"
-        return f"{summary} ({keys} AND {key} BETWEEN {cell.lo} AND {cell.hi}) seen GROUP BY cell"
-
-    found = cells(f"{summary} (SELECT {key} AS k {source}) seen")
-    share = sum(cell.n_rows for cell in found) / database.connections
-    while crowded := [cell for cell in found if cell.n_rows > share / 2 and cell.lo < cell.hi]:
-        finer = cells(" UNION ALL ".join(map(closer_look, crowded)))
-        if set(finer) == set(crowded):
-            break
-        found = [cell for cell in found if cell not in crowded] + finer
-
-    cuts, rows_before = [], 0
-    for cell in sorted(found):
-        if rows_before >= share * (len(cuts) + 1):
-            cuts.append(cell.lo)
-        rows_before += cell.n_rows
-    return cuts
-
-
-def _ranges(key: str, cuts: list[int]) -> list[str]:
-    if not cuts:
-        return ["1 = 1"]
-    inner = [f"{key} >= {lo} AND {key} < {hi}" for lo, hi in zip(cuts, cuts[1:])]
-    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
