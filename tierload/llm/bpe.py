@@ -10,6 +10,7 @@ once for all words that share it.
 from __future__ import annotations
 
 import math
+import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
@@ -20,7 +21,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tierload.llm.pieces import as_list, from_raw_bytes, list_column, raw_bytes, running_total
+from tierload.llm.pieces import (
+    as_list,
+    from_raw_bytes,
+    list_column,
+    raw_bytes,
+    running_total,
+    trimmed,
+)
 from tierload.llm.runtime import add_columns, lossy_texts
 from tierload.llm.tokenizer_files import cut_byte_level, parse_byte_level, read_file
 
@@ -31,12 +39,13 @@ WORD = regex.compile(
 )
 
 # Up to the end of the Latin letters, all versions of Unicode agree on what is a letter.
-BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
+BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
+PLAIN_PIECE = re.compile(r" [A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+([,.])?")
 
 # The bytes that a vocabulary file writes as themselves. The others follow from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 500_000
 MAX_CACHED_BYTES = 64
 ID_BYTES = 4
 
@@ -220,8 +229,7 @@ class Codec:
         return lossy_texts(from_raw_bytes(data, offsets[bounds]))
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._cache) > CACHE_ENTRIES:
-            self._cache.clear()
+        self._cache = trimmed(self._cache, CACHE_ENTRIES)
         known = list(map(self._cache.get, pieces))
         unknown = {piece: self._words(piece) for piece, ids in zip(pieces, known) if ids is None}
         words = {word for parts in unknown.values() for word in parts}
@@ -233,12 +241,13 @@ class Codec:
         self._cache.update(item for item in fresh.items() if len(item[0]) <= MAX_CACHED_BYTES)
         return [ids or fresh[piece] for piece, ids in zip(pieces, known)]
 
-    def _words(self, piece: bytes) -> list[bytes]:
-        """The pre-tokens and special tokens of a piece."""
-        if piece[1:].isalpha() and piece.startswith(b" "):
-            return [piece]
+    def _words(self, piece: bytes) -> tuple[bytes, ...]:
+        """The pre-tokens and special tokens of a piece, which mostly is a space and letters."""
+        text = piece.decode()
+        if plain := PLAIN_PIECE.fullmatch(text):
+            return (piece[:-1], piece[-1:]) if plain[1] else (piece,)
         words = []
-        for place, part in enumerate(self._special_pattern.split(piece.decode())):
+        for place, part in enumerate(self._special_pattern.split(text)):
             if place % 2:
                 words.append(part)
             elif BEYOND_LATIN.search(part):
@@ -246,7 +255,7 @@ class Codec:
                 words += [part[start:end] for _, (start, end) in spans]
             else:
                 words += WORD.findall(part)
-        return [word.encode() for word in words]
+        return tuple(map(str.encode, words))
 
     @cached_property
     def _merges(self) -> Merges:
@@ -264,9 +273,9 @@ class Codec:
         return {name.encode(): array("i", [id_]).tobytes() for name, id_ in self._special.items()}
 
     @cached_property
-    def _special_pattern(self) -> regex.Pattern:
+    def _special_pattern(self) -> re.Pattern:
         names = sorted(self._special, key=len, reverse=True)
-        return regex.compile(f"({'|'.join(map(regex.escape, names)) or '(?!)'})")
+        return re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
 
     @cached_property
     def _library_splitter(self):

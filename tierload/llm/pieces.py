@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -61,6 +62,13 @@ def as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def trimmed(cache: dict, max_entries: int) -> dict:
+    """An overfull cache cut to its oldest entries: what is frequent was met early."""
+    if len(cache) <= max_entries:
+        return cache
+    return dict(itertools.islice(cache.items(), 2 * max_entries // 3))
+
+
 def hash_values(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each text, the same in every process."""
     content = as_list(values.cast(pa.large_binary()))

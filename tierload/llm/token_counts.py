@@ -26,6 +26,7 @@ from tierload.llm.pieces import (
     hash_values,
     raw_bytes,
     running_total,
+    trimmed,
 )
 from tierload.llm.runtime import add_columns, clean_texts
 from tierload.llm.tokenizer_files import cut_byte_level, parse_byte_level, read_file
@@ -171,8 +172,7 @@ class TokenCounter:
         return np.diff(running_total(lengths[pieces.codes])[pieces.bounds])
 
     def _through_cache(self, pieces: list[bytes]) -> list[int]:
-        if len(self.cache) > CACHE_ENTRIES:
-            self.cache.clear()
+        self.cache = trimmed(self.cache, CACHE_ENTRIES)
         known = list(map(self.cache.get, pieces))
         unknown = [piece for piece, length in zip(pieces, known) if length is None]
         fresh = dict(zip(unknown, self.model.lengths(unknown)))

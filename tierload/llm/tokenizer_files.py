@@ -47,7 +47,8 @@ def parse_byte_level(content: bytes) -> dict:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or token["single_word"]
+            or " " in token["content"] or token["content"].rstrip(",.").isalpha()
             for token in settings["added_tokens"]
         )
     )
