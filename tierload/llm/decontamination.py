@@ -53,15 +53,18 @@ class Overlap:
 
     Matching windows of `window` words must cover `min_words` of the item's words, or the share
     `min_share` of a shorter item. An item shorter than a window must occur whole, and one of fewer
-    than `shortest_item` words identifies nothing. `min_consistency` is the share of a passage's
-    slots that must agree with the rest.
+    than `shortest_item` words identifies nothing.
+
+    A slot conflicts if it gives an item's value a second replacement, or two names the same one.
+    Unrelated quantities are sometimes equal by chance, so a passage may have one conflict, and one
+    more for every `slots_per_conflict` slots.
     """
 
     window: int = 8
     min_words: int = 13
     min_share: float = 0.7
     shortest_item: int = 4
-    min_consistency: float = 0.8
+    slots_per_conflict: int = 20
 
 
 def find_benchmark_items(
@@ -221,7 +224,7 @@ def _judge(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     slots = F.col("slots")
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     conflicts = surplus(slots, "original") + surplus(names, "value")
-    is_consistent = F.size(slots) - conflicts >= overlap.min_consistency * F.size(slots)
+    is_consistent = conflicts <= 1 + F.size(slots) / overlap.slots_per_conflict
     is_retold = F.exists(slots, lambda slot: slot["original"] != slot["value"])
     covered = (
         passages.join(items, "item")
