@@ -130,6 +130,13 @@ def test_the_forecast_ignores_floods_outages_and_the_future(spark):
     assert volume.fit_volume(rows, "d", day("2020-01-01")).expected_rows(first) == 0
 
 
+def test_the_forecast_counts_every_earlier_day(spark, monkeypatch):
+    monkeypatch.setattr(volume, "_fit", lambda counts, _: counts)
+    days = [day("2001-01-01"), day("2024-03-31")]
+    rows = frame(spark, "d date", [(date,) for date in days])
+    assert volume.fit_volume(rows, "d", day("2024-04-01")) == dict.fromkeys(days, 1)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_the_lateness_model_holds_up_against_the_channel_share_on_later_rows(spark, scale):
     training, scored = defaultdict(list), []

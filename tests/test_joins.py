@@ -47,11 +47,10 @@ def test_each_fact_gets_the_change_that_was_valid_at_its_time(spark, hot_key_row
     assert bag(joined) == bag((*fact, *valid_at(*fact)) for fact in facts)
 
 
-def test_only_the_heaviest_keys_are_broadcast(spark, monkeypatch):
-    keys = frame(spark, "key int", [(key,) for key in range(10) for _ in range(key)])
-    assert skew.find_hot_keys(keys, min_rows=9) is None
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    assert bag(skew.find_hot_keys(keys, min_rows=3)) == bag([(9,), (8,)])
+def test_every_hot_key_is_found_however_many_there_are(spark, either_join):
+    keys = spark.range(36_100).selectExpr("IF(id < 36000, id % 12000, id) AS key")
+    assert skew.find_hot_keys(keys, min_rows=3) is None
+    assert skew.find_hot_keys(keys, min_rows=2).count() == 12_000
 
 
 def test_a_hot_key_is_split_although_the_lookup_and_the_next_step_group_by_it(spark):

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
-from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,12 @@ from tierload.functions.columns import small_frame
 from tierload.operators.audit_columns import period_clock
 from tierload.operators.time_range import filter_time_range
 
-HISTORY_WEEKS = 24
-MIN_WEEKS_FOR_TREND = 16
+# A week counts half as much as one that is so many weeks younger.
+LEVEL_HALF_LIFE = 8
+SHAPE_HALF_LIFE = 26
+
+# Growth is measured over so many weeks, and from a history of that length it is half believed.
+TREND_WEEKS = 12
 SHORT_DAY_SHARE = 0.5
 
 
@@ -23,7 +27,7 @@ SHORT_DAY_SHARE = 0.5
 class VolumeModel:
     """A weekly total that follows a straight line, divided among the weekdays by fixed shares.
 
-    Everything is taken from medians, so an outage or a flood of repeats does not bend the fit.
+    Everything is taken from weighted medians, so an outage or a flood does not bend the fit.
     """
 
     origin: date
@@ -37,7 +41,9 @@ class VolumeModel:
         return max(weekly, 0.0) * self.weekday_shares[days % 7]
 
 
-def daily_counts(stored: DataFrame, period_column: str, first: date, last: date) -> DataFrame:
+def daily_counts(
+    stored: DataFrame, period_column: str, first: date | None, last: date
+) -> DataFrame:
     """The rows of each `day` from `first` to `last` that has any."""
     rows = filter_time_range(stored, first, last, time_column=period_column)
     day = period_clock(rows, period_column).cast("date").alias("day")
@@ -45,9 +51,9 @@ def daily_counts(stored: DataFrame, period_column: str, first: date, last: date)
 
 
 def fit_volume(stored: DataFrame, period_column: str, before: date) -> VolumeModel:
-    """Learn from the weeks that end on the eve of `before`. Later rows are not read."""
-    start, end = before - timedelta(weeks=HISTORY_WEEKS), before - timedelta(days=1)
-    return _fit(dict(daily_counts(stored, period_column, start, end).collect()), before)
+    """Learn from all days before `before`, recent ones most. Later rows are not read."""
+    counts = daily_counts(stored, period_column, None, before - timedelta(days=1))
+    return _fit(dict(counts.collect()), before)
 
 
 def check_daily_volume(
@@ -73,15 +79,28 @@ def _fit(counts: Mapping[date, int], origin: date) -> VolumeModel:
     if not counts:
         return VolumeModel(origin, 0.0, 0.0, (0.0,) * 7)
     n_weeks = max((origin - min(counts)).days + 1, 7) // 7
+    by_offset = {(day - origin).days: count for day, count in counts.items()}
     weeks = {
-        week: [counts.get(origin + timedelta(weeks=week, days=day), 0) for day in range(7)]
-        for week in range(-n_weeks, 0)
+        week: [by_offset.get(7 * week + day, 0) for day in range(7)] for week in range(-n_weeks, 0)
     }
     totals = {week: sum(days) for week, days in weeks.items()}
-    growth, half = 0.0, n_weeks // 2
-    if n_weeks >= MIN_WEEKS_FOR_TREND:
-        growth = median((totals[week] - totals[week - half]) / half for week in range(-half, 0))
-    recent = list(totals)[-max(half, min(n_weeks, 8)) :]
-    level = median(totals[week] - growth * week for week in recent)
-    typical = [median(days[day] for days in weeks.values()) for day in range(7)]
-    return VolumeModel(origin, level, growth, tuple(rows / (sum(typical) or 1) for rows in typical))
+    lag = min(TREND_WEEKS, n_weeks // 2)
+    compared = range(lag - n_weeks, 0) if lag else ()
+    slopes = {week: (totals[week] - totals[week - lag]) / lag for week in compared}
+    trust = n_weeks**2 / (n_weeks**2 + TREND_WEEKS**2)
+    growth = trust * _recent_median(slopes, SHAPE_HALF_LIFE)
+    levels = {week: total - growth * week for week, total in totals.items()}
+    typical = [
+        _recent_median({week: days[day] for week, days in weeks.items()}, SHAPE_HALF_LIFE)
+        for day in range(7)
+    ]
+    shares = tuple(rows / (sum(typical) or 1) for rows in typical)
+    return VolumeModel(origin, _recent_median(levels, LEVEL_HALF_LIFE), growth, shares)
+
+
+def _recent_median(by_week: Mapping[int, float], half_life: float) -> float:
+    """The median of values by their week, counted back from -1, with older weeks weighing less."""
+    ordered = sorted(by_week, key=by_week.get)
+    weights = list(itertools.accumulate(2 ** (week / half_life) for week in ordered))
+    middle = (week for week, weight in zip(ordered, weights) if weight >= weights[-1] / 2)
+    return next(map(by_week.get, middle), 0.0)

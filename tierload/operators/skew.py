@@ -8,12 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierload.functions.columns import all_of, as_names, column, small_frame
+from tierload.functions.columns import all_of, as_names, column
 from tierload.functions.times import epoch_micros
 from tierload.naming import quote
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -49,22 +48,17 @@ def join_lookup(
 
 
 def find_hot_keys(keys: DataFrame, min_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """The heaviest of the keys that occur more than `min_rows` times, or `None` if none does.
+    """All keys that occur more than `min_rows` times, or `None` if none does.
 
-    The result has at most `MAX_HOT_KEYS` rows and is marked for broadcast. A key beyond that
-    limit holds less than one `MAX_HOT_KEYS`th of the rows.
+    The result is marked for broadcast if it is small enough.
     """
     names = list(map(quote, keys.columns))
-    heaviest = (
-        keys.groupBy(*names)
-        .agg(F.count("*").alias("_n_rows"))
-        .where(F.col("_n_rows") > min_rows)
-        .orderBy(F.desc("_n_rows"))
-        .limit(MAX_HOT_KEYS)
-        .select(*names)
-        .collect()
-    )
-    return F.broadcast(small_frame(keys.sparkSession, heaviest, keys.schema)) if heaviest else None
+    counted = keys.groupBy(*names).agg(F.count("*").alias("_n_rows"))
+    hot = counted.where(F.col("_n_rows") > min_rows).select(*names)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return None
+    return F.broadcast(hot) if fits_broadcast(n_hot) else hot
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
