@@ -102,3 +102,10 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)
     return got == wanted
+
+
+def partitions_opened(rows: DataFrame) -> int:
+    """How many partitions the frame's one file scan lists."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()

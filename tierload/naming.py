@@ -10,6 +10,9 @@ CREATED_AT = "utc_created_dttm"
 LOAD_STAMP = "utc_upload_dttm"
 PARTITION_MONTH = "partition_month"
 
+# Begins the comment of a stored month column, which goes on to name the period column.
+MONTH_OF = "month of "
+
 
 class Layer(str, Enum):
     """The stages of the warehouse: data as received, cleaned records, and totals."""

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
-from tierload.functions.columns import all_of, any_of, column
-from tierload.functions.dates import last_day_of_month, shift_month
+from tierload.functions.columns import all_of, any_of, column, one_of
+from tierload.functions.dates import first_day_of_month, last_day_of_month, shift_month
 from tierload.functions.times import TIME_TYPES, TimeLike, as_utc, time_literal, utc_clock
-from tierload.naming import CREATED_AT
+from tierload.naming import CREATED_AT, MONTH_OF, PARTITION_MONTH
 
 
 def within(
@@ -56,6 +56,19 @@ def filter_time_range(
     return rows.where(within(value, data_type, start, end))
 
 
+def is_kept_by_month_of(rows: DataFrame, time_column: str) -> bool:
+    """Whether `rows` come from a table that is partitioned by the month of `time_column`."""
+    if PARTITION_MONTH not in rows.columns:
+        return False
+    return rows.schema[PARTITION_MONTH].metadata.get("comment") == MONTH_OF + time_column
+
+
+def months_between(start: TimeLike | None, end: TimeLike | None) -> Column:
+    """Whether a row's partition can hold a time between the bounds. Spark cannot derive this."""
+    first = None if start is None else first_day_of_month(as_utc(start))
+    return within(F.col(PARTITION_MONTH).cast("date"), DateType(), first, end)
+
+
 def month_ranges(months: Iterable[date | None]) -> list[tuple[date, date]]:
     """The first and last day of each run of consecutive months."""
     ranges: list[tuple[date, date]] = []
@@ -69,8 +82,11 @@ def month_ranges(months: Iterable[date | None]) -> list[tuple[date, date]]:
 def filter_months(rows: DataFrame, time_column: str, months: Collection[date | None]) -> DataFrame:
     """Keep whole calendar months, stated as time ranges so that any source can skip the rest.
 
-    `None` among the months stands for the undated rows.
+    `None` among the months stands for the undated rows. Of a table that is kept by these months,
+    only their partitions are opened; so drop its month column if you change the times.
     """
+    if is_kept_by_month_of(rows, time_column):
+        rows = rows.where(one_of(F.col(PARTITION_MONTH).cast("date"), months))
     value, data_type = column(time_column), rows.schema[time_column].dataType
     conditions = [within(value, data_type, *days) for days in month_ranges(months)]
     return rows.where(any_of([*conditions, value.isNull()] if None in months else conditions))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierload.functions.times import TimeLike
 from tierload.naming import CREATED_AT, quote
-from tierload.operators.time_range import filter_time_range
+from tierload.operators.time_range import filter_time_range, is_kept_by_month_of, months_between
 
 
 def scan_table(
@@ -18,6 +18,11 @@ def scan_table(
     *,
     time_column: str = CREATED_AT,
 ) -> DataFrame:
-    """Any catalog table by its stored name, such as `ods_payments`."""
+    """Any catalog table by its stored name, such as `ods_payments`.
+
+    Bounds on the column that the table is kept by open only the months between them.
+    """
     rows = spark.table(quote(database, name))
+    if is_kept_by_month_of(rows, time_column):
+        rows = rows.where(months_between(start, end))
     return filter_time_range(rows, start, end, time_column=time_column)
