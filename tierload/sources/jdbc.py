@@ -40,6 +40,11 @@ class SqlSession:
         answer.next()
         return answer.getLong(1)
 
+    def is_empty(self, table: str) -> bool:
+        with closing(self._connection.createStatement()) as statement:
+            statement.setMaxRows(1)
+            return not statement.executeQuery(f"SELECT 1 FROM {table}").next()
+
     def commit(self) -> None:
         if not self._connection.getAutoCommit():
             self._connection.commit()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
-from urllib.parse import quote, unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,12 +48,6 @@ class Storage:
         file_system, location = self.locate(path)
         return file_system.makeQualified(location).toString()
 
-    def feeds(self, folder: str, rows: DataFrame) -> bool:
-        """Whether `rows` are read, in part, from files below `folder`."""
-        inside = urlparse(quote(self.qualify(folder), safe=":/")).path + "/"
-        paths = (urlparse(file).path for file in rows.inputFiles())
-        return any(unquote(path).startswith(unquote(inside)) for path in paths)
-
     def read_text(self, path: str) -> str:
         file_system, location = self.locate(path)
         stream = file_system.open(location)

@@ -4,10 +4,11 @@ from tierload.targets.base import FileTarget, Target
 from tierload.targets.catalog import CatalogTable, Warehouse
 from tierload.targets.folder import Folder
 from tierload.targets.jdbc import JdbcTable
-from tierload.targets.landing import LandingZone
+from tierload.targets.landing import DatedKey, LandingZone
 
 __all__ = [
     "CatalogTable",
+    "DatedKey",
     "FileTarget",
     "Folder",
     "JdbcTable",

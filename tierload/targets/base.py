@@ -10,16 +10,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tierload.errors import InvalidPeriodColumn, LoadRefused
 from tierload.functions.columns import one_of
-from tierload.functions.dates import first_day_of_month
 from tierload.functions.times import TimeLike, as_utc
-from tierload.naming import CREATED_AT, PARTITION_MONTH, Table, quote
+from tierload.naming import CREATED_AT, MONTH_OF, PARTITION_MONTH, Table, quote
 from tierload.operators.audit_columns import add_partition_month
 from tierload.operators.schemas import conform
-from tierload.operators.time_range import filter_time_range, within
+from tierload.operators.time_range import filter_time_range, months_between
 from tierload.storage import Storage
 
 # The first day of a month, or None for the undated rows.
@@ -28,7 +27,6 @@ Month = date | None
 Partition = tuple[str | None, ...]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-MONTH_OF = "month of "
 
 # Up to this many months are written by every task as they come, which saves a shuffle. More are
 # regrouped first, so that the number of files follows the data and not tasks times months.
@@ -61,7 +59,10 @@ class Target(ABC):
 
     @abstractmethod
     def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the whole contents. They may be derived from the table itself."""
+        """Make `rows` the whole contents. They may be derived from the table itself.
+
+        The old rows stay until all the new ones have been computed and written somewhere.
+        """
 
     @abstractmethod
     def replace_months(
@@ -96,6 +97,10 @@ class FileTarget(Target):
     stay in place, so a task that is lost can run again, even one that reads the table itself.
     """
 
+    @abstractmethod
+    def location(self) -> str:
+        """The table's own folder."""
+
     @abstractmethod
     def partitions(self) -> dict[Partition, str]:
         """Every partition with its folder."""
@@ -121,6 +126,14 @@ class FileTarget(Target):
             replace(self.table, name=name, period_column=None, partition_by=tuple(partition_by))
         )
 
+    def note(self, name: str) -> str | None:
+        """A short text that a load left in the partitioned table's folder for the next one."""
+        storage, path = Storage(self.spark), f"{self.location()}/_{name}"
+        return storage.read_text(path) if storage.exists(path) else None
+
+    def leave_note(self, name: str, text: str) -> None:
+        Storage(self.spark).write_text(f"{self.location()}/_{name}", text)
+
     def fit(self, rows: DataFrame) -> DataFrame:
         if self.table.period_column:
             rows = add_partition_month(rows, self.table.period_column)
@@ -150,8 +163,7 @@ class FileTarget(Target):
         if time_column != self.table.period_column:
             return rows
         self._check_period(self.schema())
-        first = None if start is None else first_day_of_month(as_utc(start))
-        return rows.where(within(F.col(PARTITION_MONTH).cast("date"), DateType(), first, end))
+        return rows.where(months_between(start, end))
 
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         self.create(rows.schema)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -59,21 +58,22 @@ class CatalogTable(FileTarget):
         if self.table.partition_columns:
             self.replace_partitions(rows, also_clear=self.partitions() if self.exists() else ())
             return
-        self.create(rows.schema)
+        if not self.exists():
+            self.create(rows.schema)
+            rows.write.insertInto(self.identifier)
+            return
         self._describe()
-        try:
-            rows.write.insertInto(self.identifier, overwrite=True)
-        except AnalysisException as error:
-            # Spark refuses, before touching anything, to overwrite a table that the rows come from.
-            if not (error.getCondition() or "").startswith("UNSUPPORTED_OVERWRITE"):
-                raise
-            with Staging(self.spark) as staging:
-                staging.keep_sole_copy(rows).write.insertInto(self.identifier, overwrite=True)
+        # Spark empties the table before it computes a single row.
+        with Staging(self.spark) as staging:
+            staging.keep_sole_copy(rows).write.insertInto(self.identifier, overwrite=True)
+
+    def location(self) -> str:
+        return self._describe()["location"]
 
     def partitions(self) -> dict[Partition, str]:
         if not self.table.partition_columns:
             return {}
-        location = self._describe()["location"]
+        location = self.location()
         names = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
         return {parse_partition(name): f"{location}/{name}" for name in names}
 

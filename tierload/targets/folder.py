@@ -6,10 +6,13 @@ import json
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
+from tierload.errors import SchemaMismatch
 from tierload.functions.columns import empty_frame
 from tierload.naming import Table
+from tierload.operators.schemas import conform
 from tierload.storage import Staging, Storage
 from tierload.targets.base import FileTarget, Month, Partition, month_of, parse_partition
 
@@ -63,29 +66,47 @@ class Folder(FileTarget):
         self._note_schema(StructType([*stored[:width], *fields, *stored[width:]]))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Spark empties the folder before it writes, so rows that come from it are staged first."""
+        """Spark empties the folder before it computes a row, so new rows are staged first."""
         with Staging(self.spark) as staging:
-            if self._storage.feeds(self.path, rows):
+            if self.exists():
                 rows = staging.keep_sole_copy(rows)
             self._save(self._arrange(rows), "overwrite", "static")
         self._note_schema(rows.schema)
 
+    def location(self) -> str:
+        return self.path
+
     def partitions(self) -> dict[Partition, str]:
         depth = len(self.table.partition_columns)
         if depth == 0:
             return {}
-        folders = self._storage.glob(self.path + "/*=*" * depth)
+        pattern, storage = self.path + "/*=*" * depth, self._storage
+        # Only a folder that was overwritten on its own has a marker of its own.
+        marked = (path.rsplit("/", 1)[0] for path in storage.glob(f"{pattern}/_SUCCESS"))
+        emptied = {path for path in marked if not storage.any_data_file(path)}
+        folders = [path for path in storage.glob(pattern) if path not in emptied]
         return {parse_partition("/".join(path.split("/")[-depth:])): path for path in folders}
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
-        """Empty the partitions by overwriting each with no rows; their folders remain."""
+        """Empty the partitions by overwriting each with no files; their folders remain."""
         partitions = set(partitions)
         if not partitions:
             return
-        nothing = self.read().drop(*self.table.partition_columns).limit(0)
+        nothing = self.spark.range(0).withColumn("part", F.col("id")).write.partitionBy("part")
         for partition, path in self.partitions().items():
             if partition in partitions:
-                nothing.write.mode("overwrite").parquet(path)
+                nothing.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+    def widen_column(self, name: str, data_type: DataType) -> None:
+        """Give a number column room for more digits. No file is rewritten: Spark widens on read."""
+        stored = self.schema()
+        if name not in stored.names:
+            raise SchemaMismatch(f"{self.table} has no column {name}")
+        wider = StructType([StructField(name, data_type) if f.name == name else f for f in stored])
+        conform(empty_frame(self.spark, stored), wider)
+        if not isinstance(data_type, NumericType):
+            raise SchemaMismatch(f"{name} cannot be read as {data_type.simpleString()} in place")
+        self._note_schema(wider)
 
     def _write(self, rows: DataFrame, *, overwrite_partitions: bool) -> None:
         self._save(rows, "overwrite" if overwrite_partitions else "append", "dynamic")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -180,6 +181,15 @@ class LandingZone:
                 self.spark.sql(f"DROP TABLE {name}")
 
 
+@dataclass(frozen=True)
+class DatedKey:
+    """Where a configured load lands a dataset: the key of its run day plus `day_offset`."""
+
+    zone: LandingZone
+    table: Table
+    day_offset: int = 0
+
+
 def _days_in(lines: DataFrame) -> list[date]:
     days = [row.day for row in lines.select("day").distinct().collect()]
     if None in days:
