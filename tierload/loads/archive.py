@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tierload.functions.dates import shift_month, today
+from tierload.loads.carry_over import settle
 from tierload.naming import PARTITION_MONTH
 from tierload.targets.base import FileTarget
 
@@ -32,6 +33,8 @@ def copy_to_archive(
     A month that the archive already has gets only the rows that it lacks. That covers a repeated
     run, and also late rows for a month that was archived long ago, which must not replace it.
     """
+    settle(table)
+    settle(archive)
     first_retained = shift_month(today(run_day), -retained_months)
     months = sorted(month for month in table.months() if month and month < first_retained)
     known = set(months) & archive.months() if archive.exists() else set()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierload.loads.carry_over import settle
 from tierload.naming import LOAD_STAMP
 from tierload.operators.audit_columns import Stamp, stamp_load_time
 from tierload.operators.schemas import new_fields
@@ -12,7 +13,11 @@ from tierload.targets.base import FileTarget, Target
 
 
 def prepare(batch: DataFrame, target: Target, loaded_at: Stamp = None) -> DataFrame:
-    """The batch as it would be stored: stamped, with its month, in the target's column order."""
+    """The batch as it would be stored: stamped, with its month, in the target's column order.
+
+    The target is readied too, by settling what a dead load left behind.
+    """
+    settle(target)
     return target.fit(stamp_load_time(batch, loaded_at))
 
 

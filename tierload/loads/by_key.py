@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tierload.functions.columns import as_names
 from tierload.loads.basic import prepare
+from tierload.loads.carry_over import settle
 from tierload.naming import quote
 from tierload.operators.audit_columns import Stamp, period_month, period_type
 from tierload.operators.latest import latest_per_key
@@ -55,6 +56,7 @@ def erase_by_key(keys: DataFrame, target: Target) -> set[Month]:
     with Staging(target.spark) as staging:
         keys = staging.keep(keys.dropna().distinct())
         n_keys = keys.count()
+        settle(target)
         months = _months_holding(target, keys, n_keys)
         _rewrite(target, months, keys, n_keys, None)
     return months

@@ -18,11 +18,20 @@ from tierload.functions.columns import empty_frame
 from tierload.operators.distinct import distinct_rows
 from tierload.operators.schemas import new_fields
 from tierload.operators.unions import union_by_name
-from tierload.targets.base import FileTarget
+from tierload.targets.base import FileTarget, Target
 
 logger = logging.getLogger(__name__)
 
 
+def settle(target: Target) -> None:
+    """Put back the rows that a dead period load was holding. Every load begins with this.
+
+    Were they left for later, they would bring back what the loads in between have removed.
+    """
+    if isinstance(target, FileTarget) and target.table.period_column:
+        CarryOver(target).restore()
+
+
 class CarryOver:
     """The table `<name>_carry_over`, which is empty unless a load is under way or has died."""
 

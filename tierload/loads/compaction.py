@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierload.functions.columns import all_of, any_of, column
 from tierload.functions.times import literal
+from tierload.loads.carry_over import settle
 from tierload.naming import quote
 from tierload.targets.base import FileTarget
 
@@ -34,6 +35,7 @@ def compact_partitions(target: FileTarget, small_file_bytes: int = SMALL_FILE_BY
     Rows, repeats and stamps stay as they are. The new files are as large as Spark's
     `spark.sql.adaptive.advisoryPartitionSizeInBytes` allows, and sorted by the period column.
     """
+    settle(target)
     names = target.table.partition_columns
     is_scattered = (F.col("n_files") > 1) & (F.col("n_bytes") < F.col("n_files") * small_file_bytes)
     scattered = file_layout(target).where(is_scattered).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierload.loads.carry_over import settle
 from tierload.naming import PARTITION_MONTH, quote
 from tierload.operators.audit_columns import period_month
 from tierload.sources.files import JSON_OPTIONS
@@ -39,6 +40,7 @@ def mirror_changed_months(source: Target, mirror: Target) -> set[Month]:
     def fingerprints(rows: DataFrame) -> set[tuple]:
         return set(map(tuple, month_fingerprints(rows, period_column).collect()))
 
+    settle(mirror)
     wanted = fitted(source.read())
     mirror.create(wanted.schema)
     months = {month for month, *_ in fingerprints(wanted) ^ fingerprints(mirror.read())}

@@ -15,9 +15,10 @@ from tierload.functions.columns import any_of, column
 from tierload.functions.times import literal
 from tierload.loads.basic import add_new_columns, prepare
 from tierload.loads.carry_over import CarryOver
-from tierload.loads.quarantine import Quarantine, load_id, set_aside_undated
+from tierload.loads.quarantine import ROW, Quarantine, load_id, set_aside_undated
 from tierload.naming import LOAD_STAMP
 from tierload.operators.audit_columns import Stamp, period_type, stamp_load_time
+from tierload.operators.distinct import distinct_rows
 from tierload.operators.periods import Period, find_period, find_periods
 from tierload.operators.unions import union_distinct
 from tierload.targets.base import FileTarget, Target
@@ -36,6 +37,8 @@ def load_period(
     quarantine: Quarantine | None = None,
     clear_gap_months: bool = False,
     safeguard: bool = False,
+    batch_name: str | None = None,
+    is_distinct: bool = False,
 ) -> Period:
     """Replace the stored rows from the batch's least to its greatest time, ends included.
 
@@ -46,23 +49,28 @@ def load_period(
     A month inside the span in which the batch has no rows stays as it is, so that one stray date
     cannot erase years. `clear_gap_months` empties such months, after the others are written.
 
-    Undated rows go to `quarantine`; without one the batch is refused. An empty batch changes
-    nothing. At most two stored months are read, however long the span and however large the
-    table. The batch is read once for its times and again for its rows, so stage a costly one.
+    Undated rows go to `quarantine`; without one the batch is refused. There they replace those of
+    an earlier load with the same stamp and `batch_name`, which by default is the span.
+
+    An empty batch changes nothing. At most two stored months are read, however long the span and
+    however large the table. The batch is read once for its times and again for its rows, so stage a
+    costly one. `is_distinct` promises that it has no equal rows, and saves their shuffle.
 
     `safeguard` writes the kept rows of a file target a second time, so that they outlive even the
-    death of the application in the middle of Spark's commit; the next period load restores them.
+    death of the application in the middle of Spark's commit; the next load restores them.
     """
     period_column = target.table.period_column
     period_type(batch, period_column)
     rows = prepare(batch, target, loaded_at)
     period = find_period(rows, period_column)
-    set_aside_undated(batch, period_column, period.n_undated, quarantine, load_id(loaded_at))
+    name = batch_name or period.months and (period.lo, period.hi)
+    load = load_id(loaded_at, name) if name else None
+    set_aside_undated(batch, period_column, period.n_undated, quarantine, load)
     # Should a live source grow between the two reads, its newer rows wait for the next load
     # instead of overwriting a month whose stored rows were not carried over.
     measured = rows.where(period.replaces(rows, period_column))
     emptied = period.gap_months if clear_gap_months else []
-    _rewrite(target, measured, [period], emptied, safeguard=safeguard)
+    _rewrite(target, measured, [period], emptied, safeguard=safeguard, is_distinct=is_distinct)
     return period
 
 
@@ -99,6 +107,8 @@ def load_periods(
     n_undated = sum(period.n_undated for period in periods.values())
     batch_name = column(batch_column).cast("string")
     set_aside_undated(batches, period_column, n_undated, quarantine, batch_name)
+    if quarantine:
+        quarantine.clear(ROW, (str(name) for name, found in periods.items() if not found.n_undated))
     stamped = stamp_load_time(batches, loaded_at)
     for group in in_groups(periods):
         apply_periods(stamped, target, batch_column, group)
@@ -139,17 +149,18 @@ def _rewrite(
     emptied: Sequence[date] = (),
     *,
     safeguard: bool = False,
+    is_distinct: bool = False,
 ) -> None:
     months = {month for period in periods for month in period.months}
     target.create(rows.schema)
-    carry_over = CarryOver(target) if isinstance(target, FileTarget) else None
-    if carry_over:
-        carry_over.restore()
     if not months:
         return
     wholly_replaced = {month for period in periods for month in period.months[1:-1]}
     stored = target.read_months(months - wholly_replaced)
     kept = stored.where(~any_of(p.replaces(stored, target.table.period_column) for p in periods))
-    with carry_over.holding(kept) if carry_over and safeguard else nullcontext():
-        target.replace_months(union_distinct([rows, kept]), months.union(emptied))
+    # A kept row lies outside the spans, so it equals no row of the batch.
+    merged = rows.unionByName(distinct_rows(kept)) if is_distinct else union_distinct([rows, kept])
+    is_guarded = safeguard and isinstance(target, FileTarget)
+    with CarryOver(target).holding(kept) if is_guarded else nullcontext():
+        target.replace_months(merged, months.union(emptied))
     logger.info("%s: rewrote the months %s", target.table, ", ".join(map(str, sorted(months))))

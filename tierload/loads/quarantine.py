@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,18 +20,35 @@ from tierload.targets.base import FileTarget
 
 UNDATED = "undated"
 
+LINE, ROW = "line", "row"
+LINE_ID = "line_id"
+
 PARTITION_COLUMNS = ("kind", "load_id")
 
 
-def load_id(loaded_at: TimeLike | Column | None) -> str:
-    """Names a load after its stamp, or after the present time if it has no single one."""
+def load_id(loaded_at: TimeLike | Column | None, batch: object = None) -> str:
+    """Names a load after its stamp, or the present time if it has no single one, and its `batch`.
+
+    `batch` is whatever tells the batches under one stamp apart, and is the same for a rerun.
+    """
     has_stamp = loaded_at is not None and not isinstance(loaded_at, Column)
-    return (as_utc(loaded_at) if has_stamp else utc_now()).strftime("%Y%m%dT%H%M%S%f")
+    stamp = (as_utc(loaded_at) if has_stamp else utc_now()).strftime("%Y%m%dT%H%M%S%f")
+    return stamp if batch is None else f"{stamp}_{short_digest(batch)}"
+
+
+def short_digest(value: object) -> str:
+    return hashlib.sha256(str(value).encode()).hexdigest()[:16]
+
+
+def content_id(rows: DataFrame) -> str:
+    """A name that depends on the rows alone, not on their order."""
+    digest = F.xxhash64(F.to_json(F.struct(*map(quote, rows.columns)), JSON_OPTIONS))
+    return short_digest(tuple(rows.agg(F.count("*"), F.sum(digest.cast("decimal(20,0)"))).first()))
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """A table of `source_file`, `body`, `reason` and `field_name`, partitioned by kind and load.
+    """A table of `source_file`, `line_id`, `body`, `reason` and `field_name`, by kind and load.
 
     A rejected line is kept as it came and a rejected row as JSON, so that one table serves any
     source through any change of its columns. A load that is run again replaces its own entries.
@@ -43,31 +62,49 @@ class Quarantine:
         return cls(target.companion("quarantine", PARTITION_COLUMNS))
 
     def put_lines(self, rejects: DataFrame, load: str) -> None:
-        """Keep lines that have a `source_file`, `body`, `reason` and `field_name`."""
-        entries = rejects.select("source_file", "body", "reason", "field_name")
-        self._put(entries.withColumns({"kind": F.lit("line"), "load_id": F.lit(load)}))
+        """Keep lines that have a `body`, `reason` and `field_name`, and perhaps a file or id."""
+        origin = [
+            (F.col(name) if name in rejects.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in (("source_file", "string"), (LINE_ID, "bigint"))
+        ]
+        entries = rejects.select(*origin, "body", "reason", "field_name")
+        entries = entries.withColumns({"kind": F.lit(LINE), "load_id": F.lit(load)})
+        if entries.isEmpty():
+            self.target.create(entries.schema)
+            self.clear(LINE, [load])
+        else:
+            self._put(entries)
 
     def put_rows(self, rows: DataFrame, reason: str | Column, load: str | Column) -> None:
         no_text = F.lit(None).cast("string")
         self._put(
             rows.select(
                 no_text.alias("source_file"),
+                F.lit(None).cast("bigint").alias(LINE_ID),
                 F.to_json(F.struct(*map(quote, rows.columns)), JSON_OPTIONS).alias("body"),
                 F.lit(reason).alias("reason"),
                 no_text.alias("field_name"),
-                F.lit("row").alias("kind"),
+                F.lit(ROW).alias("kind"),
                 F.lit(load).alias("load_id"),
             )
         )
 
+    def clear(self, kind: str, loads: Iterable[str]) -> None:
+        """Let go of what these loads set aside, as when they were run again with nothing wrong."""
+        if self.target.exists():
+            self.target.drop_partitions([(kind, load) for load in loads])
+
+    def entries(self, kind: str) -> DataFrame:
+        return self.target.read().where(F.col("kind") == kind)
+
     def lines(self) -> DataFrame:
         """The kept lines with their file and load, to be parsed again once they are mended."""
-        return self.target.read().where("kind = 'line'").select("source_file", "body", "load_id")
+        return self.entries(LINE).select("source_file", LINE_ID, "body", "load_id")
 
     def rows(self, schema: StructType) -> DataFrame:
         """The kept rows in the columns of `schema`, followed by their `reason` and `load_id`."""
         row = F.from_json("body", schema.toNullable(), JSON_OPTIONS).alias("row")
-        kept = self.target.read().where("kind = 'row'").select(row, "reason", "load_id")
+        kept = self.entries(ROW).select(row, "reason", "load_id")
         return kept.select("row.*", "reason", "load_id")
 
     def _put(self, entries: DataFrame) -> None:
@@ -81,10 +118,15 @@ def set_aside_undated(
     quarantine: Quarantine | None,
     load: str | Column | None,
 ) -> None:
-    """Quarantine the `count` rows that lack their time, or refuse the batch if that cannot be."""
+    """Quarantine the `count` rows that lack their time, or refuse the batch if that cannot be.
+
+    They replace the entries of `load`. Without that name they are named after their content.
+    """
     if count == 0:
+        if quarantine is not None and isinstance(load, str):
+            quarantine.clear(ROW, [load])
         return
     if quarantine is None:
         raise UndatedRows(f"{count} rows have no {time_column}, and no quarantine was given")
     undated = rows.where(column(time_column).isNull())
-    quarantine.put_rows(undated, UNDATED, load_id(None) if load is None else load)
+    quarantine.put_rows(undated, UNDATED, content_id(undated) if load is None else load)
