@@ -148,3 +148,17 @@ def test_a_filter_on_the_records_does_not_repeat_the_parse(spark, tmp_path):
     records = parse_json_lines(scan_lines(spark, str(tmp_path)), LANDED_PAYMENT).records()
     plan = records.where("amount > 0")._jdf.queryExecution().optimizedPlan().toJSON()
     assert plan.count('"parseJson"') == 1
+
+
+def test_a_repeated_name_has_its_last_value_even_in_a_plain_session(spark):
+    bodies = [
+        '{"payment_id": 1, "x": 1, "x": 2}',
+        '{"payment_id": "x", "extra": {"k": 1, "k": 1}, "payment_id": 2}',
+        '{"payment_id": 3, "amount": 0e-400, "note": "1e-400"}',
+        '{"payment_id": 4, "amount": 1e-400}',
+        '{"payment_id": 5, "payment_id": null}',
+    ]
+    lines = frame(spark.newSession(), "body string", [(body,) for body in bodies])
+    parsed = parse_json_lines(lines, LANDED_PAYMENT)
+    assert bag(parsed.records(), "payment_id", "note") == bag([(1, None), (2, None), (3, "1e-400")])
+    assert bag(parsed.rejects(), "reason") == bag([("bad_field",), ("no_key",)])

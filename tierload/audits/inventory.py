@@ -37,7 +37,7 @@ def month_inventory(stored: DataFrame, period_column: str, key: str) -> DataFram
 def inferred_columns(stored: DataFrame) -> DataFrame:
     """Each column of an inferred table under its JSON name, with its kind and its filled rows."""
     entries = [
-        (source_name(field), column_kind(field.dataType), column(field.name).isNotNull())
+        (source_name(field), column_kind(field), column(field.name).isNotNull())
         for field in stored.schema
         if field.name != LOAD_STAMP
     ]

@@ -17,6 +17,23 @@ from tierload.functions.times import convert_time, parse_date, parse_time
 FIELDS = "map<string,variant>"
 ELEMENTS = "array<variant>"
 
+# A number that is not zero, but so small that a double takes it for zero; and the least double.
+_TINY_EXPONENT = r"[eE]-0*(?:32[4-9]|3[3-9]\d|[4-9]\d\d|[1-9]\d{3,})"
+_VANISHING = rf"-?(?:[1-9]\d*+(?:\.\d++)?|0\.0*+[1-9]\d*+){_TINY_EXPONENT}"
+_LEAST_DOUBLE = "4.9e-324"
+
+
+def respell_numbers(text: Column, hint: Column, number: str, replacement: str) -> Column:
+    """JSON text with each whole `number`, a pattern, replaced; `$2` stands for the number.
+
+    A variant forgets how an extreme number was written, so such a number is respelled before it is
+    parsed. Strings stay as they are. Only texts for which `hint` holds are searched.
+    """
+    whole = rf"{number}(?![-+.\deE])"
+    passed = rf'"(?:[^"\\]++|\\.)*+"|(?!{whole})[-+.\deE]++|[^-+.\deE"]++'
+    respelled = F.regexp_replace(text, rf"\G((?:{passed})*+)({whole})", f"$1{replacement}")
+    return F.when(hint, respelled).otherwise(text)
+
 
 def enclosed_json(text: Column) -> Column:
     """The variants of the list `[text, seal]`, or null if that is not JSON.
@@ -24,7 +41,10 @@ def enclosed_json(text: Column) -> Column:
     The parser stops silently after the first value. Putting the text into a list that ends in
     the text's own hash makes it read to the end; `sole_object` checks that it got there.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    has_exponent = text.contains("e-") | text.contains("E-")
+    faithful = respell_numbers(text, has_exponent, _VANISHING, _LEAST_DOUBLE)
+    seal = F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit("["), faithful, F.lit(","), seal, F.lit("]"))
     return F.try_parse_json(enclosed).cast(ELEMENTS)
 
 

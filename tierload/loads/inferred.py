@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierload.functions.times import TimeLike
 from tierload.loads.basic import add_new_columns, load_snapshot
 from tierload.loads.quarantine import Quarantine, load_id
-from tierload.sources.inference import infer_json_schema, read_inferred
-from tierload.sources.lines import NOT_OBJECT, json_objects
+from tierload.sources.inference import infer_json_schema, objects_to_infer, read_inferred
+from tierload.sources.lines import NOT_OBJECT
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget
 
 
-def load_inferred(lines: DataFrame, target: FileTarget, loaded_at: TimeLike | None = None) -> None:
+def load_inferred(
+    lines: DataFrame,
+    target: FileTarget,
+    loaded_at: TimeLike | None = None,
+    *,
+    maps: Collection[str] = (),
+) -> None:
     """Fully refresh the target with one row per JSON object in `lines`, as `scan_lines` gives them.
 
     A new table gets its columns from all the objects. An existing one gains the new fields and
     keeps, as nulls, those that have gone; a field that no longer fits its column is refused.
-    Lines that are neither blank nor an object go to the target's quarantine.
+    Lines that are neither blank nor an object go to the target's quarantine. `maps` names the
+    objects whose names are data, as for `infer_json_schema`.
     """
-    objects = json_objects(lines.where(F.trim("body") != ""))
+    objects = objects_to_infer(lines.where(F.trim("body") != ""))
     is_object = F.col("fields").isNotNull()
     with Staging(target.spark) as staging:
         parsed = staging.keep(objects.withColumn("body", F.when(~is_object, F.col("body"))))
@@ -30,6 +39,6 @@ def load_inferred(lines: DataFrame, target: FileTarget, loaded_at: TimeLike | No
         )
         Quarantine.beside(target).put_lines(rejects, load_id(loaded_at))
         stored = target.schema() if target.exists() else None
-        batch = read_inferred(parsed, infer_json_schema(parsed, stored))
+        batch = read_inferred(parsed, infer_json_schema(parsed, stored, maps))
         add_new_columns(batch, target)
         load_snapshot(batch, target, loaded_at)

@@ -1,4 +1,4 @@
-"""Loading the merchants' document collection."""
+"""Loading the document collections of merchants and of profiles."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tierload import loads
+from tierload.audits.inventory import nested_columns
 from tierload.functions.columns import list_length
+from tierload.loads.quarantine import LINE_ID
 from tierload.naming import CREATED_AT, LOAD_STAMP, PARTITION_MONTH, Layer
+from tierload.operators.skew import use_all_cores
 from tierload.payments import merchants
 from tierload.plans.sandbox import PREVIOUS_RUN_TIME, RUN_TIME, Sandbox, merchant_documents
 
@@ -63,3 +66,12 @@ def merchant_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     ods = Sandbox(spark, data_dir).table(Layer.ODS, "merchant_hierarchy")
     merchants.refresh_hierarchy(merchant_documents(spark, data_dir), ods, RUN_TIME)
     return ods.read().drop(LOAD_STAMP)
+
+
+def profiles_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the profiles, which have no schema at all, and report every nested column derived."""
+    sandbox = Sandbox(spark, data_dir)
+    raw = sandbox.table(Layer.RAW, "profiles")
+    profiles = sandbox.export("profile_docs").withColumnRenamed("profile_id", LINE_ID)
+    loads.load_inferred(use_all_cores(profiles), raw, RUN_TIME)
+    return nested_columns(raw.read().drop(LOAD_STAMP))

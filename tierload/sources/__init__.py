@@ -7,17 +7,25 @@ by default `utc_created_dttm`, and applies them in a form that the source can us
 from tierload.sources.catalog import scan_table
 from tierload.sources.collection import Collection, scan_collection
 from tierload.sources.files import scan_files, scan_json, write_files
-from tierload.sources.inference import infer_json_schema, read_inferred
+from tierload.sources.inference import infer_json_schema, objects_to_infer, read_inferred
 from tierload.sources.jdbc import SqlDatabase, scan_jdbc
-from tierload.sources.lines import ParsedLines, parse_csv_lines, parse_json_lines, scan_lines
+from tierload.sources.lines import (
+    LineSource,
+    ParsedLines,
+    parse_csv_lines,
+    parse_json_lines,
+    scan_lines,
+)
 from tierload.sources.object_store import Bucket
 
 __all__ = [
     "Bucket",
     "Collection",
+    "LineSource",
     "ParsedLines",
     "SqlDatabase",
     "infer_json_schema",
+    "objects_to_infer",
     "parse_csv_lines",
     "parse_json_lines",
     "read_inferred",

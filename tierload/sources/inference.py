@@ -1,81 +1,152 @@
 """Deriving a table's columns from JSON that comes with no schema.
 
-Every line takes part, so a single line is enough to add or widen a column. The schema is an
-aggregate over the fields, and only one row per field name leaves the executors.
+Every line takes part, so a single line is enough to add or widen a column. The kinds of values are
+aggregated by their path, one level of nesting after the other, and only one row per path leaves the
+executors: no more than the table's own schema.
 """
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierload.errors import LoadRefused
-from tierload.functions.json_values import is_filled
+from tierload.functions.json_values import ELEMENTS, FIELDS, is_filled, json_kind, respell_numbers
 from tierload.naming import LOAD_STAMP
+from tierload.sources.lines import json_objects
 
-MAX_COLUMNS = 5_000
+# The steps of a path: ".name" into a field, and these into a list's elements and a map's values.
+ELEMENT, MAP_VALUE = "[]", "{}"
+Path = tuple[str, ...]
+
+# Begins the comment of a column that holds, as text, integers beyond any of Spark's number types.
+DIGITS_OF = "digits of "
 
 _OPEN_OBJECT = T.MapType(T.StringType(), T.StringType())
+_WHOLE = {"integer", "huge", "overlong"}
+_HUGE_FRACTION = r"-?[1-9]\d{18,}+\.\d++"
+_OVERLONG = r"-?[1-9]\d{38,}+"
+_OVERLONG_STAND_IN = "9" * 38
+
 
+def objects_to_infer(lines: DataFrame) -> DataFrame:
+    """`json_objects`, with extreme numbers kept exact and their kind kept as it was written.
 
-def infer_json_schema(objects: DataFrame, stored: T.StructType | None = None) -> T.StructType:
-    """One column per field name in the `fields` of `objects`, as `json_objects` gives them.
+    An integer of over 38 digits is text in `fields`. For such a line `stand_ins` has the fields
+    again, with a number in its place.
+    """
+    body = F.col("body")
+    spelled = respell_numbers(body, body.rlike(r"\d{19}"), _HUGE_FRACTION, "$2e0")
+    is_long = body.rlike(r"\d{39}")
+    texts = {
+        "_exact": respell_numbers(spelled, is_long, _OVERLONG, '"$2"'),
+        "_marked": F.when(is_long, respell_numbers(spelled, is_long, _OVERLONG, _OVERLONG_STAND_IN)),
+    }
+    marked = json_objects(lines.withColumns(texts), "_marked")
+    return json_objects(marked.withColumnRenamed("fields", "stand_ins"), "_exact").drop(*texts)
+
+
+def infer_json_schema(
+    objects: DataFrame, stored: T.StructType | None = None, maps: Collection[str] = ()
+) -> T.StructType:
+    """One column per field name in `objects`, as `objects_to_infer` gives them.
 
     A field is an integer if all its values are written without fraction or exponent, and a double
     if they are other numbers. Booleans, objects and lists keep their kind. Text, mixed kinds and
     fields that are always null become strings.
 
+    `maps` names the objects whose names are data, such as `attrs` or `items[].labels`. They become
+    maps rather than structs with a field for every name.
+
     Catalogs ignore case, so of names that differ only in case all but one get a numbered suffix.
-    Such a column has the field's own name as its comment.
+    Such a column has the field's own name as its comment. A nested object with such names becomes
+    a map of texts.
 
     The columns of a `stored` schema that was inferred earlier keep their names, and their types
     wherever the values found now are sure to fit them.
     """
+    kinds = _kinds_by_path(objects, maps)
+    steps = defaultdict(list)
+    for path in sorted(kinds):
+        steps[path[:-1]].append(path[-1])
+
     known = {source_name(field): field for field in stored or () if field.name != LOAD_STAMP}
     taken = {LOAD_STAMP, *(field.name.lower() for field in known.values())}
     fields = dict(known)
-    for name, data_type in _field_types(objects).items():
+    for step in sorted(steps[()], key=lambda step: not step.islower()):
+        name, found, data_type = step[1:], kinds[step,], _type_at((step,), kinds, steps)
         if name not in known:
             stored_as = _unused(name, taken)
-            metadata = {} if stored_as == name else {"comment": name}
-            fields[name] = T.StructField(stored_as, data_type or T.StringType(), metadata=metadata)
-        elif data_type is not None and not _takes(known[name].dataType, data_type):
+            comment = DIGITS_OF + name if "overlong" in found and found <= _WHOLE else name
+            metadata = {} if comment == stored_as else {"comment": comment}
+            fields[name] = T.StructField(stored_as, data_type, metadata=metadata)
+        elif found and not _takes(known[name].dataType, data_type):
             fields[name] = T.StructField(known[name].name, data_type, metadata=known[name].metadata)
     return T.StructType([fields[name] for name in sorted(fields)])
 
 
-def _field_types(objects: DataFrame) -> dict[str, T.DataType | None]:
-    """Each field's type, or `None` if it is always null; names in lower case come first."""
+def _kinds_by_path(objects: DataFrame, maps: Collection[str]) -> dict[Path, set[str]]:
+    """The kinds, other than null, that occur at each path."""
     value = F.col("value")
     written_as = F.schema_of_variant(value)
-    # The variant type drops the ".0" of a whole number, which then looks like a huge integer.
+    # A variant drops the ".0" of a whole number, but beyond 64 bits such numbers were respelled.
     is_huge = written_as.endswith(",0)") & value.try_cast("bigint").isNull()
-    profile = (
-        objects.select(F.explode("fields"))
-        .groupBy("key")
-        .agg(
-            F.schema_of_variant_agg(value).alias("merged"),
-            F.bool_and(written_as.isin("BIGINT", "VOID") | is_huge).alias("is_whole"),
-            F.bool_and(written_as.rlike(r"\A(BIGINT|DECIMAL|DOUBLE|VOID)")).alias("is_number"),
-        )
-        .limit(MAX_COLUMNS + 1)
-        .collect()
+    is_overlong = value.cast("string") == _OVERLONG_STAND_IN
+    kind = (
+        F.when(written_as == "BIGINT", "integer")
+        .when(is_huge, F.when(is_overlong, "overlong").otherwise("huge"))
+        .otherwise(json_kind(value))
     )
-    if len(profile) > MAX_COLUMNS:
-        raise LoadRefused(f"the lines have more than {MAX_COLUMNS} field names; declare a schema")
-
-    def type_of(field: Row) -> T.DataType | None:
-        if field.merged == "VOID":
-            return None
-        if field.is_number and field.merged != "BIGINT":
-            return T.DecimalType(38, 0) if field.is_whole else T.DoubleType()
-        return _storable(_parse_variant_type(field.merged))
-
-    in_order = sorted(profile, key=lambda field: (not field.key.islower(), field.key))
-    return {field.key: type_of(field) for field in in_order}
+    is_map = F.array_join("path", "").isin([f".{name}" for name in maps])
+
+    def members(fields: Column) -> Column:
+        def member(entry: Column) -> Column:
+            step = F.when(is_map, MAP_VALUE).otherwise(F.concat(F.lit("."), entry["key"]))
+            return F.struct(step.alias("step"), entry["value"].alias("value"))
+
+        return F.transform(F.map_entries(fields), member)
+
+    def element(item: Column) -> Column:
+        return F.struct(F.lit(ELEMENT).alias("step"), item.alias("value"))
+
+    level = objects.withColumn("path", F.array().cast("array<string>"))
+    inner = members(F.coalesce("stand_ins", "fields"))
+    kinds, has_inner = defaultdict(set), True
+    while has_inner:
+        level = level.select("path", F.inline(inner))
+        level = level.select(F.array_append("path", F.col("step")).alias("path"), "value")
+        found = level.where(value.isNotNull()).select("path", kind).distinct().collect()
+        for path, name in found:
+            kinds[tuple(path)] |= {name} - {"null"}
+        has_inner = any(kinds[tuple(path)] in ({"object"}, {"array"}) for path, _ in found)
+        elements = F.transform(value.try_cast(ELEMENTS), element)
+        inner = F.coalesce(members(value.try_cast(FIELDS)), elements)
+    return kinds
+
+
+def _type_at(path: Path, kinds: dict[Path, set[str]], steps: dict[Path, list[str]]) -> T.DataType:
+    found, inner = kinds.get(path, set()), steps.get(path, [])
+    if found == {"array"}:
+        return T.ArrayType(_type_at((*path, ELEMENT), kinds, steps))
+    if found == {"object"}:
+        if inner == [MAP_VALUE]:
+            return T.MapType(T.StringType(), _type_at((*path, MAP_VALUE), kinds, steps))
+        if not inner or len({step.lower() for step in inner}) < len(inner):
+            return _OPEN_OBJECT
+        members = [(step[1:], _type_at((*path, step), kinds, steps)) for step in inner]
+        return T.StructType([T.StructField(*member) for member in members])
+    if found == {"boolean"}:
+        return T.BooleanType()
+    if found == {"integer"}:
+        return T.LongType()
+    if "number" in found and found <= {"number", *_WHOLE}:
+        return T.DoubleType()
+    if "huge" in found and found <= {"integer", "huge"}:
+        return T.DecimalType(38, 0)
+    return T.StringType()
 
 
 def _takes(stored: T.DataType, found: T.DataType) -> bool:
@@ -87,13 +158,22 @@ def _takes(stored: T.DataType, found: T.DataType) -> bool:
         )
     if isinstance(stored, T.ArrayType) and isinstance(found, T.ArrayType):
         return _takes(stored.elementType, found.elementType)
+    if isinstance(stored, T.MapType) and isinstance(found, T.MapType):
+        return _takes(stored.valueType, found.valueType)
     is_number = isinstance(stored, T.DoubleType) and isinstance(found, T.LongType)
     return stored == found or is_number or isinstance(stored, T.StringType)
 
 
 def source_name(field: T.StructField) -> str:
     """The JSON name that an inferred column was derived from."""
-    return field.metadata.get("comment", field.name)
+    comment = field.metadata.get("comment", field.name)
+    return comment.removeprefix(DIGITS_OF) if _holds_digits(field) else comment
+
+
+def _holds_digits(field: T.StructField) -> bool:
+    """A comment that only repeats the column's name, less its suffix, is no such mark."""
+    comment = field.metadata.get("comment", "")
+    return comment.startswith(DIGITS_OF) and not field.name.startswith(comment)
 
 
 def read_inferred(objects: DataFrame, schema: T.StructType) -> DataFrame:
@@ -101,9 +181,10 @@ def read_inferred(objects: DataFrame, schema: T.StructType) -> DataFrame:
     return objects.where(F.col("fields").isNotNull()).select(*map(_read_field, schema))
 
 
-def column_kind(data_type: T.DataType) -> str:
+def column_kind(field: T.StructField) -> str:
     """'integer', 'number', 'boolean', 'struct', 'array' or 'string'."""
-    if isinstance(data_type, (T.LongType, T.DecimalType)):
+    data_type = field.dataType
+    if isinstance(data_type, (T.LongType, T.DecimalType)) or _holds_digits(field):
         return "integer"
     kinds = {"double": "number", "map": "struct"}
     return kinds.get(data_type.typeName(), data_type.typeName())
@@ -115,28 +196,6 @@ def _read_field(field: T.StructField) -> Column:
     return typed.alias(field.name, metadata=field.metadata)
 
 
-def _parse_variant_type(text: str) -> T.DataType:
-    """Spark describes a variant in DDL, except that it calls structs objects."""
-    ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", text)
-    return T.DataType.fromDDL(ddl)
-
-
-def _storable(data_type: T.DataType) -> T.DataType:
-    """The nearest type that Parquet and the catalog accept, with room for later values."""
-    if isinstance(data_type, (T.NullType, T.VariantType)):
-        return T.StringType()
-    if isinstance(data_type, T.DecimalType):
-        is_huge_integer = data_type.scale == 0 and data_type.precision > 20
-        return T.DecimalType(38, 0) if is_huge_integer else T.DoubleType()
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_storable(data_type.elementType))
-    if isinstance(data_type, T.StructType):
-        if not data_type.names or len({name.lower() for name in data_type.names}) < len(data_type):
-            return _OPEN_OBJECT
-        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in data_type])
-    return data_type
-
-
 def _unused(name: str, taken: set[str]) -> str:
     candidate, number = name or "unnamed", 1
     while candidate.lower() in taken:

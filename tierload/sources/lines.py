@@ -14,8 +14,10 @@ from pyspark.sql.types import DataType, StructType
 from tierload.functions.columns import column
 from tierload.functions.csv_fields import split_fields, typed_field, unquote
 from tierload.functions.json_values import enclosed_json, is_filled, sole_object, typed_value
-from tierload.naming import quote, sql_text
+from tierload.functions.times import TimeLike
+from tierload.naming import CREATED_AT, quote, sql_text
 from tierload.operators.skew import use_all_cores
+from tierload.operators.time_range import within
 from tierload.sources.files import scan_files
 from tierload.storage import Staging
 
@@ -25,6 +27,8 @@ BAD_LAYOUT = "bad_layout"
 NO_KEY = "no_key"
 BAD_FIELD = "bad_field"
 
+LAST_VALUE_WINS = "spark.sql.variant.allowDuplicateKeys"
+
 AS_LINES = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -46,11 +50,39 @@ class ParsedLines:
         """One row per malformed line."""
         return self.lines.where("reason IS NOT NULL").drop("record")
 
+    def narrowed(self, columns: Sequence[str]) -> ParsedLines:
+        """The same verdicts, with only some fields in the records."""
+        record = F.struct(*(F.col("record")[name].alias(name) for name in columns))
+        return ParsedLines(self.lines.withColumn("record", F.when(F.isnull("reason"), record)))
+
     def staged(self, staging: Staging) -> ParsedLines:
         """The same lines parsed once, for a job that goes through them several times."""
         return ParsedLines(staging.keep(self.lines))
 
 
+@dataclass(frozen=True)
+class LineSource:
+    """JSON or CSV files that are judged line by line, and which of their records are wanted."""
+
+    spark: SparkSession
+    paths: str | Sequence[str]
+    schema: StructType
+    file_format: str = "json"
+    columns: Sequence[str] | None = None
+    start: TimeLike | None = None
+    end: TimeLike | None = None
+    time_column: str = CREATED_AT
+
+    def parse(self) -> ParsedLines:
+        """All malformed lines, and the well-formed ones within the bounds."""
+        parse = {"json": parse_json_lines, "csv": parse_csv_lines}[self.file_format]
+        lines = parse(scan_lines(self.spark, self.paths), self.schema).lines
+        if self.start is not None or self.end is not None:
+            time, kind = F.col("record")[self.time_column], self.schema[self.time_column].dataType
+            lines = lines.where(F.isnotnull("reason") | within(time, kind, self.start, self.end))
+        return ParsedLines(lines).narrowed(self.columns or self.schema.names)
+
+
 def scan_lines(
     spark: SparkSession, paths: str | Sequence[str], line_separator: str = "\n"
 ) -> DataFrame:
@@ -68,8 +100,10 @@ def name_lines(text: DataFrame) -> DataFrame:
 def json_objects(lines: DataFrame, body_column: str = "body") -> DataFrame:
     """Add `fields`, a map from names to variants, or null where the text is not one JSON object.
 
-    An object that gives a name twice is ambiguous and counts as none.
+    If an object gives a name twice, its last value counts. Spark reads that rule from the session
+    only when the frame runs, so it is switched on there for good.
     """
+    lines.sparkSession.conf.set(LAST_VALUE_WINS, "true")
     body = column(body_column)
     parsed = lines.withColumn("_enclosed", enclosed_json(body))
     return _computed_once(parsed, fields=sole_object(F.col("_enclosed"), body)).drop("_enclosed")
