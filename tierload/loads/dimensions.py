@@ -8,24 +8,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierload.errors import LoadRefused
 from tierload.functions.columns import as_names, column
-from tierload.functions.times import literal
+from tierload.functions.times import literal, time_literal
 from tierload.loads.quarantine import Quarantine, set_aside_undated
-from tierload.naming import quote
+from tierload.naming import PARTITION_MONTH, quote
 from tierload.operators.audit_columns import period_type
 from tierload.operators.extracts import diff_extracts, extract_dates
 from tierload.operators.latest import latest_per_key
 from tierload.operators.periods import find_period
 from tierload.operators.skew import fits_broadcast, join_lookup
 from tierload.operators.time_range import within
-from tierload.operators.versions import VALID_TO, build_versions
+from tierload.operators.versions import VALID_FROM, VALID_TO, build_versions
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget
 
@@ -33,6 +33,9 @@ FIRST_CHANGED = "first_changed_dttm"
 IS_CURRENT = "is_current"
 IS_REMOVED = "is_removed"
 
+# A note beside the change log tells whether the history has taken in all of it.
+PROGRESS, UNDER_WAY, DONE = "progress", "under way", "done"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -77,8 +80,8 @@ def scd_type1(
     """Keep one row per key: its latest change, whole, and the time of its first.
 
     The target is partitioned by `key_buckets`. A key never leaves its bucket, so each bucket can
-    be replaced on its own, and buckets without a change are not read. `load` names the batch in
-    the quarantine.
+    be replaced on its own, and buckets without a change are not read. Only the batch's keys are
+    shuffled, unless they are too many to broadcast. `load` names the batch in the quarantine.
     """
     bucket_column, bucket = _bucket(target, dimension)
     is_dated = column(dimension.changed_at).isNotNull()
@@ -93,18 +96,26 @@ def scd_type1(
 
     target.create(arriving.schema)
     stored = target.read().where(F.col(bucket_column).isin(list(sizes)))
+    keys, n_changes = arriving.select(*map(quote, as_names(dimension.key))), sum(sizes.values())
+    touched, others = (
+        join_lookup(stored, keys.distinct(), dimension.key, how, at_most=n_changes)
+        for how in ("semi", "anti")
+    )
     merged = latest_per_key(
-        stored.union(arriving),
+        touched.union(arriving),
         dimension.key,
         [dimension.changed_at, *as_names(dimension.tiebreak)],
         F.min(FIRST_CHANGED).alias("_first"),
     )
-    target.replace_partitions(merged.withColumn(FIRST_CHANGED, F.col("_first")).drop("_first"))
+    merged = merged.withColumn(FIRST_CHANGED, F.col("_first")).drop("_first")
+    _write_beside(others, merged, target, n_changes)
 
 
-def change_log(history: FileTarget) -> FileTarget:
-    """The table `<name>_changes`, from which a type 2 history is derived."""
-    return history.companion("changes")
+def change_log(history: FileTarget, dimension: Dimension) -> FileTarget:
+    """The table `<name>_changes`, kept by month of change, from which a history is derived."""
+    name = f"{history.table.name}_changes"
+    table = replace(history.table, name=name, period_column=dimension.changed_at, partition_by=())
+    return history.with_table(table)
 
 
 def scd_type2(
@@ -116,44 +127,49 @@ def scd_type2(
 ) -> None:
     """Keep one row per version, valid from `valid_from` up to but excluding `valid_to`.
 
-    Every change is kept in a log, because one that altered nothing when it came opens a version
-    once a late change precedes it. The versions of the batch's keys are derived anew from the log.
+    Every change is kept in a log, once, because one that altered nothing when it came opens a
+    version as soon as a late change precedes it. The versions of the batch's keys are derived anew
+    from the month of its earliest change on, starting from the version that was valid then.
 
-    The history's period column is `valid_to`. Versions that ended before the month of the batch's
-    earliest change cannot be affected, and their months are neither read nor rewritten.
+    The history's period column is `valid_to`. Earlier months of the history and of the log cannot
+    matter, and are neither read nor rewritten.
     """
     if history.table.period_column != VALID_TO:
         raise LoadRefused(f"the period column of {history.table} must be {VALID_TO}")
-    log = change_log(history)
+    log = change_log(history, dimension)
     dated = log.fit(dimension.dated(changes))
     period = find_period(changes, dimension.changed_at)
     set_aside_undated(changes, dimension.changed_at, period.n_undated, quarantine, load)
+    history.create(history.fit(_versions(dated, dimension)).schema)
+    _finish_stopped_load(history, dimension)
     if not period.months:
-        history.create(history.fit(_versions(dated, dimension)).schema)
         return
 
-    is_first_batch = not log.exists()
-    log.append(dated)
-    horizon = period.months[0]
     keys = dated.select(*map(quote, as_names(dimension.key))).distinct()
-    logged = log.read()
-    if not is_first_batch:
-        logged = join_lookup(logged, keys, dimension.key, "semi", at_most=period.n_rows)
-    versions = _versions(logged, dimension)
-    ended = F.col(VALID_TO)
-    is_open = ended.isNull() | within(ended, versions.schema[VALID_TO].dataType, horizon, None)
-    rows = history.fit(versions.where(is_open))
-    history.create(rows.schema)
-    months = {month for month in history.months() if month is None or month >= horizon}
+
+    def of_batch_keys(rows: DataFrame, how: str = "semi") -> DataFrame:
+        return join_lookup(rows, keys, dimension.key, how, at_most=period.n_rows)
+
+    news = dated.distinct()
+    if log.exists():
+        news = join_lookup(news, of_batch_keys(log.read_months(period.months)), news.columns, "anti")
+    log.create(dated.schema)
+    log.leave_note(PROGRESS, UNDER_WAY)
+    log.append(news)
+
+    horizon = period.months[0]
+    months = _months_from(history, horizon)
     stored = history.read_months(months)
-    others = join_lookup(stored, keys, dimension.key, "anti", at_most=period.n_rows)
-    # After a broadcast join the other keys' versions still lie by month, and need no shuffle.
-    in_place = fits_broadcast(period.n_rows)
-    history.replace_partitions(
-        others.union(history.regrouped(rows) if in_place else rows),
-        also_clear=history.partitions_of(months),
-        regroup=not in_place,
-    )
+    opening = _valid_just_before(of_batch_keys(stored), horizon)
+    opening = opening.withColumnRenamed(VALID_FROM, dimension.changed_at)
+    if dimension.removed_flag:
+        opening = opening.withColumn(dimension.removed_flag, F.lit(False))
+    logged = of_batch_keys(log.read_months(_months_from(log, horizon)))
+    timeline = logged.unionByName(opening, allowMissingColumns=True)
+    rows = history.fit(_versions(timeline, dimension))
+    cleared = history.partitions_of(months)
+    _write_beside(of_batch_keys(stored, "anti"), rows, history, period.n_rows, cleared)
+    log.leave_note(PROGRESS, DONE)
 
 
 def scd_type2_from_extracts(
@@ -167,26 +183,65 @@ def scd_type2_from_extracts(
 
     Any number of extracts are loaded in one pass. They must reach at least to the last change in
     the history, since an extract says what is absent only against the one before it. An extract
-    may be loaded again, but not with other contents.
+    may be loaded again; if its contents would take back a logged change, it is refused.
     """
     dimension = Dimension(key, date_column, (), attributes, removed_flag=IS_REMOVED)
     keys, day = list(map(quote, as_names(key))), column(date_column)
     states = extracts.select(*keys, day, *map(quote, attributes))
-    dates, log = extract_dates(extracts, date_column), change_log(history)
+    dates, log = extract_dates(extracts, date_column), change_log(history, dimension)
+    has_past = bool(dates) and log.exists()
+    if has_past:
+        _finish_stopped_load(history, dimension)
     if dates:
         # What was known before the first extract takes part as one more extract, on its eve.
         eve = dates[0] - timedelta(days=1)
-        if log.exists():
-            if not log.read().where(day > literal(dates[-1])).isEmpty():
-                raise LoadRefused(f"{history.table} already has changes after {dates[-1]}")
-            known = latest_per_key(log.read().where(day < literal(dates[0])), key, date_column)
-            present = known.where(~F.col(IS_REMOVED)).drop(IS_REMOVED)
-            states = states.unionByName(present.withColumn(date_column, literal(eve)))
+        if has_past:
+            stored = history.read_months(_months_from(history, dates[0].replace(day=1)))
+            known = _valid_just_before(stored, dates[0]).drop(VALID_FROM)
+            states = states.unionByName(known.withColumn(date_column, literal(eve)))
         dates = [eve, *dates]
     differences = diff_extracts(states, key, date_column, attributes, dates)
     changes = differences.select(*keys, day, "new.*", F.isnull("new").alias(IS_REMOVED))
     with Staging(history.spark) as staging:
-        scd_type2(staging.keep(changes), history, dimension)
+        changes = staging.keep(changes)
+        if has_past:
+            logged = log.read_months(_months_from(log, eve.replace(day=1)))
+            logged = logged.where(day > literal(eve)).select(*map(quote, changes.columns))
+            if not logged.subtract(changes).isEmpty():
+                raise LoadRefused(f"{history.table} has changes that these extracts contradict")
+        scd_type2(changes, history, dimension)
+
+
+def _finish_stopped_load(history: FileTarget, dimension: Dimension) -> None:
+    """A half-written history is no starting point, so it is derived anew from the whole log."""
+    log = change_log(history, dimension)
+    if log.exists() and log.note(PROGRESS) != DONE:
+        history.replace_all(history.fit(_versions(log.read(), dimension)))
+        log.leave_note(PROGRESS, DONE)
+
+
+def _months_from(target: FileTarget, first: date) -> set[date | None]:
+    return {month for month in target.months() if month is None or month >= first}
+
+
+def _valid_just_before(versions: DataFrame, moment: date) -> DataFrame:
+    """Each key's version that began before `moment` and did not end before it, without its end."""
+    kind, ended = versions.schema[VALID_TO].dataType, F.col(VALID_TO)
+    has_begun = F.col(VALID_FROM) < time_literal(moment, kind)
+    valid = versions.where(has_begun & (ended.isNull() | within(ended, kind, moment, None)))
+    return valid.drop(VALID_TO, IS_CURRENT, PARTITION_MONTH)
+
+
+def _write_beside(
+    others: DataFrame, rows: DataFrame, target: FileTarget, n_keys: int, cleared: Sequence = ()
+) -> None:
+    """After a broadcast join the other keys' rows still lie by partition, and need no shuffle."""
+    in_place = fits_broadcast(n_keys)
+    target.replace_partitions(
+        others.union(target.regrouped(rows) if in_place else rows),
+        also_clear=cleared,
+        regroup=not in_place,
+    )
 
 
 def _versions(changes: DataFrame, dimension: Dimension) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierload.errors import LoadRefused
-from tierload.functions.columns import column
+from tierload.functions.columns import all_of, any_of, column
 from tierload.functions.times import literal
-from tierload.loads.basic import append_rows, ensure_table, load_partitions, load_snapshot
+from tierload.loads.basic import append_rows, ensure_table, load_snapshot, prepare
 from tierload.loads.by_key import upsert_by_key
 from tierload.loads.dimensions import Dimension, scd_type1, scd_type2
 from tierload.loads.period import load_periods
@@ -38,11 +38,11 @@ def stream_json_lines(
 ) -> StreamingQuery:
     """Append the well-formed records among arriving lines, and quarantine the malformed ones.
 
-    The target's last partition column is `micro_batch`, so that a replayed batch replaces what its
-    first attempt wrote. `columns` narrows what is stored to some of the declared fields.
+    The target is partitioned, usually by month, and each row notes its `micro_batch`. `columns`
+    narrows what is stored to some of the declared fields.
     """
-    if target.table.partition_by[-1:] != (MICRO_BATCH,):
-        raise LoadRefused(f"the last partition column of {target.table} must be {MICRO_BATCH}")
+    if not target.table.partition_columns:
+        raise LoadRefused(f"{target.table} must be partitioned, so that a replay can repair it")
     quarantine, parsed = Quarantine.beside(target), parse_json_lines(lines, schema)
 
     def stored(batch: ParsedLines, name: str) -> DataFrame:
@@ -51,12 +51,32 @@ def stream_json_lines(
 
     def apply(batch: DataFrame, name: str) -> None:
         quarantine.put_lines(ParsedLines(batch).rejects(), name)
-        load_partitions(stored(ParsedLines(batch), name), target)
+        _append_once(prepare(stored(ParsedLines(batch), name), target), target, name)
 
     ensure_table(stored(parsed, ""), target)
     return progress.start(parsed.lines, apply)
 
 
+def _append_once(rows: DataFrame, target: FileTarget, name: str) -> None:
+    """Append the micro-batch `name`, whose rows bear that name.
+
+    Only the last micro-batch can come again, and a note tells when it has. Its partitions are then
+    rewritten without whatever the first attempt left in them.
+    """
+    target.create(rows.schema)
+    if target.note(MICRO_BATCH) != name:
+        target.leave_note(MICRO_BATCH, name)
+        target.append(rows)
+        return
+    names = target.table.partition_columns
+    is_touched = any_of(
+        all_of(column(key).eqNullSafe(literal(partition[key])) for key in names)
+        for partition in rows.select(*map(quote, names)).distinct().collect()
+    )
+    earlier = target.read().where(is_touched & ~F.col(MICRO_BATCH).eqNullSafe(name))
+    target.replace_partitions(earlier.union(rows))
+
+
 def stream_period_loads(
     spark: SparkSession,
     inbox: str,
@@ -68,18 +88,19 @@ def stream_period_loads(
 ) -> StreamingQuery:
     """Period-load the batches that arrive as Parquet files in `inbox`, quarantining undated rows.
 
-    Files only tell which batches have news. Those batches, and all later ones, are then read
-    whole from the inbox, so the result is that of loading in order even if a batch's files come
-    apart or after a later batch. An inbox partitioned by `batch_column` makes that read cheap.
+    Arriving rows are kept in `<name>_arrivals`, partitioned by batch. The batches with news, and
+    all later ones, are read whole from there, so the result is that of loading in order even if a
+    batch's files come apart or after a later batch. Earlier batches are not opened.
     """
-    batch = column(batch_column)
+    batch, arrivals = column(batch_column), target.companion("arrivals", [batch_column])
 
-    def apply(news: DataFrame, _: str) -> None:
+    def apply(news: DataFrame, name: str) -> None:
+        _append_once(arrivals.fit(news.withColumn(MICRO_BATCH, F.lit(name))), arrivals, name)
         earliest = news.agg(F.min(batch)).first()[0]
-        due = spark.read.schema(schema).parquet(inbox).where(batch >= literal(earliest))
+        due = arrivals.read().where(batch >= literal(earliest)).select(*map(quote, schema.names))
         load_periods(due, target, batch_column, loaded_at, quarantine=Quarantine.beside(target))
 
-    return progress.start(watch_files(spark, inbox, schema).select(batch), apply)
+    return progress.start(watch_files(spark, inbox, schema), apply)
 
 
 def stream_distinct_rows(
