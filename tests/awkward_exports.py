@@ -73,6 +73,7 @@ _ADDED = {
     ],
     "orders": ["SELECT * REPLACE (-1 AS o_orderkey, NULL AS o_orderdate) FROM t LIMIT 1"],
     "events": ["SELECT * FROM t WHERE event_id % 53 = 0"],
+    "landing_repairs": [],
     "lineitem": [],
     "customer": [],
     "nation": [],

@@ -9,6 +9,8 @@ from tierload.plans import (
     audits_sql,
     building_blocks,
     building_blocks_sql,
+    corrections,
+    corrections_sql,
     databases,
     databases_sql,
     dimensions,
@@ -44,6 +46,8 @@ EXPECTED = {
     period_loads.late_rows_reload: period_loads_sql.MONTHS_AFTER_LATE_ROWS,
     period_loads.incremental_extract: period_loads_sql.INCREMENT_RUNS,
     period_loads.schema_change_load: period_loads_sql.PAYMENTS_WIDENED_BY_FEE,
+    corrections.quarantine_replay: corrections_sql.LINES_AFTER_REPLAYS,
+    corrections.withdraw_load: corrections_sql.TOTALS_AROUND_WITHDRAWAL,
     databases.jdbc_snapshot: databases_sql.MERCHANT_DAYS,
     databases.jdbc_period: databases_sql.RESTATED_PAYMENTS_WITHOUT_MONTH,
     landings.table_to_landing: landings_sql.LANDED_DELIVERIES,
@@ -99,3 +103,10 @@ def data_dir(tmp_path_factory):
 @pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_sql(spark, data_dir, plan):
     assert_matches_sql(plan(spark, data_dir), data_dir, EXPECTED[plan])
+
+
+def test_merchants_are_keyed_in_the_order_of_their_runs(spark, data_dir):
+    keyed = dimensions.dimension_surrogate_keys(spark, data_dir)
+    assert_matches_sql(keyed.drop("merchant_key"), data_dir, dimensions_sql.KEYED_MERCHANTS)
+    keys, runs = zip(*sorted(keyed.select("merchant_key", "keyed_dt").collect()))
+    assert keys[0] > 0 and len(set(keys)) == len(keys) and list(runs) == sorted(runs)

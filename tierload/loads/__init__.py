@@ -26,14 +26,20 @@ from tierload.loads.dimensions import (
 from tierload.loads.exports import land_yesterday
 from tierload.loads.incremental import extract_increment, reload_late_months
 from tierload.loads.inferred import load_inferred
+from tierload.loads.journal import Journal
 from tierload.loads.mirror import mirror_changed_months
 from tierload.loads.period import load_period, load_period_widening, load_periods
 from tierload.loads.quarantine import Quarantine
+from tierload.loads.replay import mend_lines, replay_lines
 from tierload.loads.runner import Strategy, TableLoad, run_loads
+from tierload.loads.screening import screened_extract
+from tierload.loads.surrogate_keys import Star
 
 __all__ = [
     "Dimension",
+    "Journal",
     "Quarantine",
+    "Star",
     "Strategy",
     "TableLoad",
     "add_new_columns",
@@ -54,11 +60,14 @@ __all__ = [
     "load_period_widening",
     "load_periods",
     "load_snapshot",
+    "mend_lines",
     "mirror_changed_months",
     "reload_late_months",
+    "replay_lines",
     "run_loads",
     "scd_type1",
     "scd_type2",
     "scd_type2_from_extracts",
+    "screened_extract",
     "upsert_by_key",
 ]

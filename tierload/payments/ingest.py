@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tierload.functions.dates import today, utc_now
 from tierload.functions.times import TimeLike, as_utc
-from tierload.loads import Quarantine, erase_by_key, load_period, load_snapshot
+from tierload.loads import Quarantine, erase_by_key, load_period, load_snapshot, screened_extract
 from tierload.loads.quarantine import load_id
 from tierload.naming import CREATED_AT, Layer
 from tierload.operators.latest import latest_per_key
 from tierload.operators.periods import Period
 from tierload.operators.skew import join_lookup
-from tierload.operators.time_range import filter_time_range
 from tierload.payments.marts import monthly_currency_totals
 from tierload.payments.schemas import LANDED_PAYMENT, PAID_AT, PAYMENT_COLUMNS, SETTLEMENT
 from tierload.sources import ParsedLines, parse_csv_lines, parse_json_lines, scan_lines
@@ -27,27 +26,25 @@ VERSION_ORDER = [CREATED_AT, PAID_AT, "amount", "currency"]
 
 
 @contextmanager
-def screened(parsed: ParsedLines, target: FileTarget, run_time: TimeLike) -> Iterator[DataFrame]:
+def screened(parsed: ParsedLines, target: FileTarget, load: str) -> Iterator[DataFrame]:
     """Parse the lines once, put the malformed ones into the target's quarantine, yield the rest."""
     with Staging(target.spark) as staging:
         parsed = parsed.staged(staging)
-        Quarantine.beside(target).put_lines(parsed.rejects(), load_id(run_time))
+        Quarantine.beside(target).put_lines(parsed.rejects(), load)
         yield parsed.records()
 
 
-def landed_payments(
-    target: FileTarget, landing: str, run_time: TimeLike
-) -> AbstractContextManager[DataFrame]:
-    """The well-formed payment records in the files below `landing`, for a `with` block."""
-    lines = scan_lines(target.spark, landing)
-    return screened(parse_json_lines(lines, LANDED_PAYMENT), target, run_time)
+def parse_payments(lines: DataFrame) -> ParsedLines:
+    """The lines judged by all declared fields, with records of just the ten that are stored."""
+    return parse_json_lines(lines, LANDED_PAYMENT).narrowed(PAYMENT_COLUMNS)
 
 
 def refresh_raw_payments(warehouse: Warehouse, landing: str, run_time: TimeLike) -> CatalogTable:
     """Fully refresh `raw_payments` with every well-formed landed record, repeats included."""
     raw = warehouse.table(Layer.RAW, "payments")
-    with landed_payments(raw, landing, run_time) as records:
-        load_snapshot(records.select(*PAYMENT_COLUMNS), raw, run_time)
+    parsed = parse_payments(scan_lines(warehouse.spark, landing))
+    with screened(parsed, raw, load_id(run_time, landing)) as records:
+        load_snapshot(records, raw, run_time)
     return raw
 
 
@@ -74,7 +71,10 @@ def _load_latest(records: DataFrame, ods: FileTarget, run_time: TimeLike) -> Non
     had_rows = ods.exists()
     with Staging(ods.spark) as staging:
         latest = staging.keep(latest_per_key(records, "payment_id", VERSION_ORDER))
-        period = load_period(latest, ods, run_time, quarantine=Quarantine.beside(ods))
+        quarantine = Quarantine.beside(ods)
+        period = load_period(
+            latest, ods, run_time, quarantine=quarantine, batch_name="latest", is_distinct=True
+        )
         if had_rows:
             stored = ods.read().select("payment_id", PAID_AT)
             survivors = stored.where(~period.replaces(stored, PAID_AT))
@@ -89,9 +89,11 @@ def load_created_range(
     end: TimeLike | None,
     run_time: TimeLike,
 ) -> Period:
-    """Period-load the landed payments that were created from `start` to `end`, inclusive."""
-    with landed_payments(target, landing, run_time) as records:
-        batch = filter_time_range(records, start, end).select(*PAYMENT_COLUMNS)
+    """Period-load the landed payments that were created from `start` to `end`, inclusive.
+
+    Only the files that are new, or known to hold such payments, are opened.
+    """
+    with screened_extract(target, landing, parse_payments, start, end) as batch:
         return load_period(batch, target, run_time, quarantine=Quarantine.beside(target))
 
 
@@ -105,6 +107,6 @@ def load_settlements(warehouse: Warehouse, landing: str, run_time: TimeLike) ->
     """Period-load the bank's CSV files into `raw_settlements`, by the day of settlement."""
     raw = warehouse.table(Layer.RAW, "settlements", "settled_dt")
     parsed = parse_csv_lines(scan_lines(warehouse.spark, landing), SETTLEMENT)
-    with screened(parsed, raw, run_time) as records:
+    with screened(parsed, raw, load_id(run_time, landing)) as records:
         load_period(records, raw, run_time)
     return raw

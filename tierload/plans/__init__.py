@@ -25,6 +25,6 @@ def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         module = importlib.import_module(f"{__name__}.{found.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 plans[f"{found.name}.{name}"] = function
     return plans

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tierload import loads
 from tierload.functions.dates import months_from_to, shift_month
 from tierload.functions.times import literal, time_literal
+from tierload.loads.surrogate_keys import FIRST_DESCRIBED, KEYED_ON, RUN_DAY
 from tierload.naming import CREATED_AT, PARTITION_MONTH, Layer
-from tierload.operators.extracts import diff_extracts
+from tierload.operators.extracts import diff_extracts, extract_dates
 from tierload.operators.time_range import filter_months
 from tierload.operators.versions import (
     VALID_FROM,
@@ -69,6 +70,27 @@ def scd_type2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().select("merchant_id", VALID_FROM, VALID_TO, *TARIFF)
 
 
+def dimension_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key the merchants extract by extract, load the payments under their keys, and count them."""
+    sandbox = Sandbox(spark, data_dir)
+    extracts, payments = sandbox.export("tariff_snapshots"), sandbox.export("ods_payments")
+    members = sandbox.table(Layer.ODS, "merchants")
+    facts = sandbox.table(Layer.ODS, "keyed_payments", partition_by=[RUN_DAY])
+    star = loads.Star(members, facts, "merchant_id", "merchant_key", TARIFF)
+    # Without any extract, a run that takes nothing still creates the tables.
+    for day in extract_dates(extracts, "snapshot_dt") or [date.min]:
+        star.run(day, extracts.where(F.col("snapshot_dt") == literal(day)), payments)
+    counts = facts.read().groupBy("merchant_key").count()
+    return members.read().join(counts, "merchant_key", "left").select(
+        "merchant_id",
+        "merchant_key",
+        KEYED_ON,
+        FIRST_DESCRIBED,
+        *TARIFF,
+        F.coalesce("count", F.lit(0)).alias("n_facts"),
+    )
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants that each monthly tariff extract added, removed or changed."""
     extracts = export(spark, data_dir, "tariff_snapshots")

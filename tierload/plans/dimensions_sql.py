@@ -94,3 +94,19 @@ survivors AS (
 SELECT survivor_id, count(DISTINCT account_id) AS n_accounts, count(payment_id) AS n_rows
 FROM survivors LEFT JOIN ods_payments USING (account_id) GROUP BY 1
 """
+
+# The keys themselves are free, so they are left out.
+KEYED_MERCHANTS = f"""
+WITH runs AS (SELECT DISTINCT snapshot_dt FROM tariff_snapshots),
+facts AS (
+    SELECT merchant_id, min(snapshot_dt) AS first_run, count(*) AS n_facts
+    FROM ods_payments ASOF JOIN runs ON CAST(utc_upload_dttm AS DATE) <= snapshot_dt
+    WHERE merchant_id IS NOT NULL GROUP BY 1
+),
+described AS (SELECT merchant_id, min(snapshot_dt) AS described_dt FROM tariff_snapshots GROUP BY 1)
+SELECT merchant_id, least(first_run, described_dt) AS keyed_dt, described_dt, plan_code, fee_rate,
+       coalesce(n_facts, 0) AS n_facts
+FROM described
+JOIN {latest("tariff_snapshots", "merchant_id", "snapshot_dt")} USING (merchant_id)
+FULL JOIN facts USING (merchant_id)
+"""

@@ -91,11 +91,26 @@ def versions(*tracked: str) -> str:
 
 
 def json_objects(table: str) -> str:
-    """The table with `doc`: its body if that is one JSON object, else null."""
+    """The table with `doc`: its body if that is one JSON object, else null.
+
+    DuckDB reads the first value of a repeated name, so such an object is rebuilt from the last.
+    """
+    last_values = """'{' || array_to_string(list_transform(
+        list_filter(range(1, len(names) + 1), lambda i: NOT list_contains(names[i + 1:], names[i])),
+        lambda i: to_json(names[i]) || ':' || members[i]), ',') || '}'"""
     return f"""(
-        SELECT *, CASE WHEN json_valid(body) AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
-                       THEN body END AS doc
-        FROM {table}
+        SELECT * EXCLUDE (written, names, members),
+               CASE WHEN len(names) > len(list_distinct(names)) THEN {last_values}
+                    ELSE written END AS doc
+        FROM (
+            SELECT *, json_keys(written) AS names, json_extract(written, '$.*') AS members
+            FROM (
+                SELECT *, CASE WHEN json_valid(body)
+                                AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+                               THEN body END AS written
+                FROM {table}
+            )
+        )
     )"""
 
 
@@ -112,8 +127,8 @@ def _integer(name: str) -> str:
     return f"CASE WHEN {_kind(name)} IN ('BIGINT', 'UBIGINT') THEN {value} END"
 
 
-def _money(name: str) -> str:
-    value = f"TRY_CAST({_text(name)} AS DECIMAL(12, 2))"
+def _money(name: str, digits: int = 12) -> str:
+    value = f"TRY_CAST({_text(name)} AS DECIMAL({digits}, 2))"
     return f"""CASE WHEN {_kind(name)} IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                      AND {value} = TRY_CAST({_text(name)} AS DECIMAL(38, 20)) THEN {value} END"""
 
@@ -150,23 +165,28 @@ _LANDED_FIELDS = {
     "tags": _strings("tags", "ARRAY", "$.tags[*]", "json_extract_string(doc, '$.tags[*]')"),
 }
 
-_READ_FIELDS = ", ".join(f"{value} AS {name}" for name, value in _LANDED_FIELDS.items())
-
 _FIRST_MISFIT = " ".join(
     f"WHEN {_kind(name)} <> 'NULL' AND {name} IS NULL THEN '{name}'" for name in _LANDED_FIELDS
 )
 
-# Every landed line that is not blank, with its fields and the reason why it is malformed, if it is.
-JUDGED_LINES = f"""(
-    SELECT *, CASE WHEN doc IS NULL THEN 'not_object'
-                   WHEN coalesce({_kind("payment_id")}, 'NULL') = 'NULL' THEN 'no_key'
-                   WHEN misfit IS NOT NULL THEN 'bad_field' END AS reason
-    FROM (
-        SELECT *, CASE {_FIRST_MISFIT} END AS misfit
-        FROM (SELECT *, {_READ_FIELDS} FROM {json_objects("landing_lines")})
-    )
-    WHERE trim(body, ' ') <> ''
-)"""
+
+def judged_lines(table: str, amount_digits: int = 12) -> str:
+    """Every line that is not blank, with its fields and why it is malformed, if it is."""
+    fields = _LANDED_FIELDS | {"amount": _money("amount", amount_digits)}
+    read = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    return f"""(
+        SELECT *, CASE WHEN doc IS NULL THEN 'not_object'
+                       WHEN coalesce({_kind("payment_id")}, 'NULL') = 'NULL' THEN 'no_key'
+                       WHEN misfit IS NOT NULL THEN 'bad_field' END AS reason
+        FROM (
+            SELECT *, CASE {_FIRST_MISFIT} END AS misfit
+            FROM (SELECT *, {read} FROM {json_objects(table)})
+        )
+        WHERE trim(body, ' ') <> ''
+    )"""
+
+
+JUDGED_LINES = judged_lines("landing_lines")
 
 # The start of a statement in which `landed` holds the well-formed records.
 WITH_LANDED = f"WITH landed AS MATERIALIZED (SELECT * FROM {JUDGED_LINES} WHERE reason IS NULL)"
