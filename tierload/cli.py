@@ -10,9 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierload.config import describe_loads, read_config
+from tierload.config import connect_buckets, read_config, run_config
 from tierload.functions.times import as_utc
-from tierload.loads import land_yesterday, run_loads
+from tierload.loads import land_yesterday
 from tierload.loads.runner import FAILED
 from tierload.naming import CREATED_AT, Layer, Table
 from tierload.payments.ingest import layered_flow, load_today
@@ -33,13 +33,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     # A plan's tables are throwaway and stay out of the metastore.
     hive = options.hive and options.job != "plan"
     spark = spark or build_session(f"tierload {options.job}", hive=hive)
+    if getattr(options, "buckets", None):
+        connect_buckets(spark, read_config(options.buckets))
     return options.run(spark, options) or 0
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    loads = describe_loads(spark, read_config(options.config), options.start, options.end)
-    report = run_loads(spark, loads, options.run_time, options.parallel)
-    report.show(len(loads), truncate=False)
+    config = read_config(options.config)
+    report = run_config(
+        spark, config, options.start, options.end, options.run_time, options.parallel
+    )
+    report.show(len(config["loads"]), truncate=False)
     return 0 if report.where(report.outcome == FAILED).isEmpty() else 1
 
 
@@ -101,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("config")
     run.add_argument("--start", type=date_or_time, help="first date or time to extract, inclusive")
     run.add_argument("--end", type=date_or_time, help="last date or time to extract, inclusive")
-    run.add_argument("--parallel", type=int, default=4, help="loads to run at once")
+    run.add_argument("--parallel", type=int, help="loads to run at once; by default as configured")
 
     flow = job("layered-flow", _layered_flow, "Carry landed payments through raw, ods and mart.")
     intraday = job("load-today", _load_today, "Refresh the landed payments created so far today.")
@@ -120,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--period-column", help="the table's period column, if it has one")
     nightly.add_argument("--landing", required=True, help="root of the landing zone")
     nightly.add_argument("--run-day", type=date.fromisoformat, help="by default today in UTC")
+    for command in flow, intraday, nightly:
+        command.add_argument("--buckets", help="a TOML file whose [buckets] give access to stores")
 
     jobs.add_parser("plans", help="List the ready-made plans.")
     plan = job("plan", _plan, "Run a ready-made plan on a folder of exports, in a sandbox.")

@@ -1,4 +1,4 @@
-"""Reading a list of table loads from a TOML file. `examples/loads.toml` shows every setting."""
+"""Reading a list of table loads from a TOML file. The files in `examples` show every setting."""
 
 from __future__ import annotations
 
@@ -11,57 +11,97 @@ from string import Template
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from tierload.functions.times import TimeLike
-from tierload.loads import Strategy, TableLoad
+from tierload.loads import Quarantine, Strategy, TableLoad, run_loads
 from tierload.naming import Table
 from tierload.sources import (
     Bucket,
     Collection,
+    LineSource,
     SqlDatabase,
     scan_collection,
     scan_files,
     scan_jdbc,
     scan_table,
 )
-from tierload.targets import Folder, JdbcTable, Target, Warehouse
+from tierload.targets import DatedKey, Folder, JdbcTable, LandingZone, Target, Warehouse
 
 Settings = Mapping[str, Any]
 
+DEFAULT_PARALLEL = 4
 
-def read_config(path: str) -> Settings:
+
+def read_config(path: str, variables: Mapping[str, str] = os.environ) -> Settings:
     """The file's settings with each `${NAME}` taken from the environment, as secrets should be."""
     with open(path, "rb") as file:
-        return _expand(tomllib.load(file))
+        return _expand(tomllib.load(file), variables)
 
 
-def describe_loads(
+def run_config(
     spark: SparkSession,
     config: Settings,
     start: TimeLike | None = None,
     end: TimeLike | None = None,
-) -> list[TableLoad]:
-    """The configured loads. `start` and `end` bound each source that names a `time_column`."""
+    run_time: TimeLike | None = None,
+    parallel: int | None = None,
+) -> DataFrame:
+    """Run the configured loads, in their order if `parallel` is 1, and report each."""
+    loads = describe_loads(spark, config, start, end)
+    return run_loads(spark, loads, run_time, parallel or config.get("parallel", DEFAULT_PARALLEL))
+
+
+def connect_buckets(spark: SparkSession, config: Settings) -> None:
     for name, access in config.get("buckets", {}).items():
         Bucket(name, **access).connect(spark)
+
+
+def describe_loads(
+    spark: SparkSession,
+    config: Settings,
+    start: TimeLike | None = None,
+    end: TimeLike | None = None,
+) -> list[TableLoad]:
+    """The configured loads. `start` and `end` bound each source that names a `time_column`.
+
+    They take the place of bounds that the source has itself.
+    """
+    connect_buckets(spark, config)
     databases = {name: SqlDatabase(**access) for name, access in config.get("sql", {}).items()}
+    bounds = {name: bound for name, bound in (("start", start), ("end", end)) if bound is not None}
     loads = []
     for entry in config["loads"]:
         entry = {**config.get("defaults", {}), **entry}
         source, storage = dict(entry.pop("source")), dict(entry.pop("target", {}))
         strategy, options = Strategy(entry.pop("strategy")), entry.pop("options", {})
+        aside = entry.pop("quarantine", None)
         if "time_column" in source:
             if strategy == Strategy.SNAPSHOT and start is not None:
                 raise ValueError(f"a start bound would cut the full refresh of {entry['name']}")
-            source.update(start=start, end=end)
-        target = _target(spark, Table(**entry), databases, **storage)
-        loads.append(TableLoad(_source(spark, databases, **source), target, strategy, options))
+            source.update(bounds)
+        table = Table(**entry)
+        target = _target(spark, table, databases, **storage)
+        quarantine = None if aside is None else _quarantine(spark, table, aside)
+        extract = _source(spark, databases, **source)
+        loads.append(TableLoad(extract, target, strategy, options, quarantine))
     return loads
 
 
+def _quarantine(spark: SparkSession, table: Table, storage: Settings) -> Quarantine:
+    if storage.get("kind", "table") not in ("table", "folder"):
+        raise ValueError(f"the quarantine of {table} must be a table or a folder")
+    return Quarantine.beside(_target(spark, table, {}, **storage))
+
+
 def _source(
     spark: SparkSession, databases: Mapping[str, SqlDatabase], kind: str, **settings: Any
-) -> Callable[[], DataFrame]:
+) -> Callable[[], DataFrame] | LineSource:
+    if kind == "lines":
+        schema = StructType.fromDDL(settings.pop("schema"))
+        if not settings.pop("null_elements", True):
+            schema = _without_null_elements(schema)
+        return LineSource(spark, schema=schema, **settings)
     if kind == "files":
         return partial(scan_files, spark, **settings)
     if kind == "table":
@@ -81,7 +121,9 @@ def _target(
     databases: Mapping[str, SqlDatabase],
     kind: str = "table",
     **settings: Any,
-) -> Target:
+) -> Target | DatedKey:
+    if kind == "landing":
+        return DatedKey(LandingZone(spark, settings.pop("root")), table, **settings)
     if kind == "table":
         warehouse = Warehouse(spark, table.database, **settings)
         return warehouse.table(table.layer, table.name, table.period_column, table.partition_by)
@@ -92,9 +134,21 @@ def _target(
     raise ValueError(f"unknown kind of target: {kind!r}")
 
 
-def _expand(value: Any) -> Any:
+def _without_null_elements(kind: DataType) -> DataType:
+    """The type with lists and maps that admit no null, which DDL has no way to say."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_without_null_elements(kind.elementType), False)
+    if isinstance(kind, MapType):
+        return MapType(kind.keyType, _without_null_elements(kind.valueType), False)
+    if isinstance(kind, StructType):
+        members = ((f.name, _without_null_elements(f.dataType), f.nullable) for f in kind)
+        return StructType([StructField(*member) for member in members])
+    return kind
+
+
+def _expand(value: Any, variables: Mapping[str, str]) -> Any:
     if isinstance(value, dict):
-        return {key: _expand(item) for key, item in value.items()}
+        return {key: _expand(item, variables) for key, item in value.items()}
     if isinstance(value, list):
-        return [_expand(item) for item in value]
-    return Template(value).substitute(os.environ) if isinstance(value, str) else value
+        return [_expand(item, variables) for item in value]
+    return Template(value).substitute(variables) if isinstance(value, str) else value

@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tierload.errors import LoadRefused
 from tierload.functions.columns import small_frame
 from tierload.functions.dates import utc_now
-from tierload.functions.times import TimeLike
+from tierload.functions.times import TimeLike, as_utc
 from tierload.loads.basic import append_rows, load_partitions, load_snapshot
 from tierload.loads.period import load_period
-from tierload.loads.quarantine import Quarantine
+from tierload.loads.quarantine import Quarantine, load_id
+from tierload.naming import PARTITION_MONTH
+from tierload.sources.lines import LineSource
+from tierload.storage import Staging
 from tierload.targets.base import FileTarget, Target
+from tierload.targets.landing import DatedKey
 
 logger = logging.getLogger(__name__)
 
@@ -32,19 +36,30 @@ class Strategy(str, Enum):
     PERIOD = "period"
     PARTITIONS = "partitions"
     APPEND = "append"
+    LANDING = "landing"
 
 
 @dataclass(frozen=True)
 class TableLoad:
-    """One source and how it is loaded. `extract` is called only when the load starts.
+    """One source and how it is loaded. A function as `extract` is called when the load starts.
 
-    `options` go to the load, such as `safeguard` or `clear_gap_months` for a period load.
+    `options` go to the load, such as `safeguard` or `clear_gap_months` for a period load. Malformed
+    lines and undated rows go to `quarantine`, which for a file target lies beside it by default.
     """
 
-    extract: Callable[[], DataFrame]
-    target: Target
+    extract: Callable[[], DataFrame] | LineSource
+    target: Target | DatedKey
     strategy: Strategy
     options: Mapping[str, object] = field(default_factory=dict)
+    quarantine: Quarantine | None = None
+
+    def __post_init__(self) -> None:
+        if isinstance(self.target, DatedKey) != (self.strategy == Strategy.LANDING):
+            raise ValueError(f"{self.target.table}: a landing takes the strategy 'landing' alone")
+        if self.quarantine is None and isinstance(self.target, FileTarget):
+            object.__setattr__(self, "quarantine", Quarantine.beside(self.target))
+        if self.quarantine is None and isinstance(self.extract, LineSource):
+            raise ValueError(f"{self.target.table} needs a quarantine for malformed lines")
 
 
 class Outcome(NamedTuple):
@@ -86,6 +101,8 @@ def run_loads(
 def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
     name, batch = load.target.table.layered_name, None
     try:
+        if isinstance(load.extract, LineSource):
+            return Outcome(name, LOADED, *_apply_lines(load, load.extract, loaded_at))
         batch = load.extract()
         return Outcome(name, LOADED, *_apply(load, batch, loaded_at))
     except Exception as error:
@@ -97,6 +114,18 @@ def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
         return Outcome(name, FAILED, n_read, error=str(error))
 
 
+def _apply_lines(
+    load: TableLoad, source: LineSource, loaded_at: TimeLike
+) -> tuple[int, int, int, int]:
+    """As `_apply`, with the lines parsed once and the malformed ones set aside first."""
+    with Staging(source.spark) as staging:
+        parsed = source.parse().staged(staging)
+        load.quarantine.put_lines(parsed.rejects(), load_id(loaded_at, source.paths))
+        n_malformed = parsed.rejects().count()
+        n_read, n_rejected, *stored = _apply(load, parsed.records(), loaded_at)
+    return n_read + n_malformed, n_rejected + n_malformed, *stored
+
+
 def _apply(load: TableLoad, batch: DataFrame, loaded_at: TimeLike) -> tuple[int, int, int, int]:
     """Load the batch; return the rows read, rejected and stored, and the partitions stored.
 
@@ -105,9 +134,13 @@ def _apply(load: TableLoad, batch: DataFrame, loaded_at: TimeLike) -> tuple[int,
     target, options = load.target, load.options
     has_files, n_read, n_rejected = isinstance(target, FileTarget), None, 0
     match Strategy(load.strategy):
+        case Strategy.LANDING:
+            rows, run_day = batch.drop(PARTITION_MONTH), as_utc(loaded_at).date()
+            key = target.zone.land_json(rows, target.table, run_day, target.day_offset)
+            n_landed = batch.sparkSession.read.text(f"{target.zone.root}/{key}").count()
+            return n_landed, 0, n_landed, 0
         case Strategy.PERIOD:
-            quarantine = Quarantine.beside(target) if has_files else None
-            period = load_period(batch, target, loaded_at, quarantine=quarantine, **options)
+            period = load_period(batch, target, loaded_at, quarantine=load.quarantine, **options)
             n_read, n_rejected = period.n_rows, period.n_undated
         case Strategy.SNAPSHOT:
             load_snapshot(batch, target, loaded_at, **options)
