@@ -61,7 +61,7 @@ def load_backlog(
     stamped = stamp_load_time(batches, loaded_at)
     layout = prepare(stamped.drop(batch_column), target).schema
     ledger = _Ledger(target.companion("batches"), batches.schema[batch_column])
-    finished, decided = ledger.entries()
+    finished, decided = ledger.entries(batches.agg(F.min(column(batch_column))).first()[0])
     pending = stamped.where(~one_of(column(batch_column), finished))
     periods = find_periods(pending, target.table.period_column, batch_column)
     target.create(layout)
@@ -133,9 +133,10 @@ class _Ledger:
     def schema(self) -> StructType:
         return StructType([self.batch_field, *StructType.fromDDL(_LEDGER_COLUMNS)])
 
-    def entries(self) -> tuple[set[object], dict[object, Verdict]]:
-        """The finished batches, and the verdicts of all batches ever decided. One row a batch."""
-        rows = self.target.read().collect() if self.target.exists() else []
+    def entries(self, first: object) -> tuple[set[object], dict[object, Verdict]]:
+        """The finished batches and all verdicts from `first` on; earlier ones cannot matter."""
+        is_relevant = column(self.batch_field.name) >= literal(first)
+        rows = self.target.read().where(is_relevant).collect() if self.target.exists() else []
         finished = {row[0] for row in rows if row.is_finished}
         return finished, {row[0]: Verdict(*row[1:-1]) for row in rows}
 

@@ -152,7 +152,8 @@ def scd_type2(
 
     news = dated.distinct()
     if log.exists():
-        news = join_lookup(news, of_batch_keys(log.read_months(period.months)), news.columns, "anti")
+        known = of_batch_keys(log.read_months(period.months))
+        news = join_lookup(news, known, news.columns, "anti")
     log.create(dated.schema)
     log.leave_note(PROGRESS, UNDER_WAY)
     log.append(news)

@@ -94,7 +94,7 @@ class Journal:
         return due
 
     def _replayed(self, periods: Mapping[object, Period], months: Collection[date]) -> DataFrame:
-        """What these loads, in order, make of the months. Repeats collapse where any of them wrote."""
+        """What these loads, in order, make of the months. Repeats collapse where one wrote."""
         periods = {name: span for name, span in periods.items() if set(span.months) & set(months)}
         time, batch = self.target.table.period_column, column(self.batch_column)
         base, rows = self._base.read_months(months), self._rows.read_months(months)
@@ -117,8 +117,8 @@ class Journal:
         months = defaultdict(set)
         for row in rows:
             months[row[0], row.lo, row.hi].add(row.month)
-        periods = {name: Period(lo, hi, tuple(sorted(own))) for (name, lo, hi), own in months.items()}
-        return periods, {row[0] for row in rows if row.is_withdrawn}
+        spans = {name: Period(*ends, tuple(sorted(own))) for (name, *ends), own in months.items()}
+        return spans, {row[0] for row in rows if row.is_withdrawn}
 
     def _note(self, periods: Mapping[object, Period], is_withdrawn: bool) -> None:
         """As one file, so that the rows appear together or not at all."""

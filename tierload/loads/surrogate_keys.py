@@ -95,5 +95,6 @@ class Star:
         turn = F.row_number().over(Window.partitionBy(sequence).orderBy(natural)).cast("bigint")
         fresh = last_key + 1 + (turn - 1) * SEQUENCES + sequence
         numbered = merged.where(key.isNull()).withColumn(self.surrogate_key, fresh)
-        self.dimension.replace_all(self.dimension.fit(merged.where(key.isNotNull()).union(numbered)))
+        members = merged.where(key.isNotNull()).union(numbered)
+        self.dimension.replace_all(self.dimension.fit(members))
         return self.dimension.read().count()

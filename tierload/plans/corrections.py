@@ -40,8 +40,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     wider = StructType([WIDE_AMOUNT if f.name == WIDE_AMOUNT.name else f for f in LANDED_PAYMENT])
     loads.replay_lines(quarantine, wider, raw, PAYMENT_COLUMNS, days[2])
 
-    stamps = zip(days, ["loaded", "repaired", "widened"])
-    outcome = F.coalesce(*(F.when(F.col(LOAD_STAMP) == time_literal(at), name) for at, name in stamps))
+    stamps = zip(map(time_literal, days), ["loaded", "repaired", "widened"])
+    outcome = F.coalesce(*(F.when(F.col(LOAD_STAMP) == stamp, name) for stamp, name in stamps))
     stored = raw.read().select(LINE_ID, outcome.alias("outcome"), *PAYMENT_COLUMNS, LOAD_STAMP)
     left = quarantine.lines().select(LINE_ID, F.lit("quarantined").alias("outcome"), "body")
     return stored.unionByName(left, allowMissingColumns=True)

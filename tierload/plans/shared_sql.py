@@ -128,9 +128,12 @@ def _integer(name: str) -> str:
 
 
 def _money(name: str, digits: int = 12) -> str:
-    value = f"TRY_CAST({_text(name)} AS DECIMAL({digits}, 2))"
-    return f"""CASE WHEN {_kind(name)} IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                     AND {value} = TRY_CAST({_text(name)} AS DECIMAL(38, 20)) THEN {value} END"""
+    """DuckDB reads a JSON fraction as a double, so its digits are taken from the line itself."""
+    written = rf"""regexp_extract_all(body, '"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)[-1]"""
+    value = f"TRY_CAST({written} AS DECIMAL({digits}, 2))"
+    vanishes = f"{value} = 0 AND regexp_matches({written}, '^[-0.]*[1-9]')"
+    return f"""CASE WHEN {_kind(name)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND NOT ({vanishes})
+                     AND {value} = TRY_CAST({written} AS DECIMAL(38, 20)) THEN {value} END"""
 
 
 def _string(name: str) -> str:

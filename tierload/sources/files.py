@@ -54,7 +54,8 @@ def scan_files(
     """Files in any of Spark's formats. Giving a schema saves the pass that would infer one.
 
     An unreadable row fails the job; to set such rows aside instead, see `scan_lines`. `options`
-    go to Spark's reader and override the defaults.
+    go to Spark's reader and override the defaults. A CSV field may hold line breaks, so each CSV
+    file is one task; for a huge file without any, set `multiLine` to false.
     """
     options = {**_read_options(file_format), **(options or {})}
     reader = spark.read.format(file_format).options(**options)

@@ -41,10 +41,10 @@ def objects_to_infer(lines: DataFrame) -> DataFrame:
     body = F.col("body")
     spelled = respell_numbers(body, body.rlike(r"\d{19}"), _HUGE_FRACTION, "$2e0")
     is_long = body.rlike(r"\d{39}")
-    texts = {
-        "_exact": respell_numbers(spelled, is_long, _OVERLONG, '"$2"'),
-        "_marked": F.when(is_long, respell_numbers(spelled, is_long, _OVERLONG, _OVERLONG_STAND_IN)),
-    }
+    exact, stand_in = (
+        respell_numbers(spelled, is_long, _OVERLONG, new) for new in ('"$2"', _OVERLONG_STAND_IN)
+    )
+    texts = {"_exact": exact, "_marked": F.when(is_long, stand_in)}
     marked = json_objects(lines.withColumns(texts), "_marked")
     return json_objects(marked.withColumnRenamed("fields", "stand_ins"), "_exact").drop(*texts)
 
