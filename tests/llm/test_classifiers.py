@@ -27,7 +27,8 @@ def language_model(spark):
         for seed in range(150)
     ]
     odd = [(900, None, "aa"), (901, "no label", None), (None, "no id", "zz"), (902, "1 2", "bb")]
-    return language.train_language_model(frame(spark, f"{DOCS}, lang string", rows + odd + rows[:5]))
+    labelled = frame(spark, f"{DOCS}, lang string", rows + odd + rows[:5])
+    return language.train_language_model(labelled)
 
 
 def test_unseen_texts_get_their_language(spark, language_model):
@@ -53,6 +54,15 @@ def test_the_whole_of_a_long_text_counts(language_model):
     assert scores[1] == pytest.approx(language_model.predict(pa.array([short]))[1][0])
 
 
+def test_more_languages_than_dimensions_are_told_apart(spark):
+    alphabets = {f"l{n}": [chr(0x4E00 + 9 * n + letter) for letter in range(9)] for n in range(12)}
+    names = [*alphabets] * 20
+    rows = [(n, prose(n, 10, alphabets[name]), name) for n, name in enumerate(names)]
+    model = language.train_language_model(frame(spark, f"{DOCS}, lang string", rows), dimensions=8)
+    unseen = pa.array([prose(-1, 10, alphabet) for alphabet in alphabets.values()])
+    assert model.embeddings.shape[1] == 8 and model.predict(unseen)[0].to_pylist() == [*alphabets]
+
+
 def test_models_can_be_made_from_nothing(spark):
     nothing = frame(spark, f"{DOCS}, lang string, toxic int", [])
     given = docs(spark, ["words"])

@@ -43,6 +43,11 @@ def test_references_are_decoded_once_and_white_space_collapses():
     assert text_of(page) == "café &lt; bold! 1 < 2 link"
 
 
+def test_a_wrapper_is_not_mistaken_for_the_furniture_that_it_makes_room_for():
+    page = f"<div class='page has-sidebar'><p>{FIRST}<div class='sidebar'>{NOISE}</div></div>"
+    assert text_of(page) == FIRST
+
+
 def test_an_article_of_one_word_outweighs_longer_furniture():
     assert text_of(f"<div>{NOISE}</div><article><h1>Hi</h1></article>") == "Hi"
 

@@ -12,6 +12,10 @@ ITEM = prose(1, 30)
 CLEAN = [None, "", prose(2, 80), "plain " * 100_000]
 
 
+def length(text):
+    return None if text is None else len(text)
+
+
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
@@ -23,7 +27,7 @@ def data_dir(spark, tmp_path_factory):
         *(f"{prose(n, 20)}{' blockhead' * (n % 2)}" for n in range(7, 207)),
     ]
     clashing = {name: F.lit("own") for name in ("score", "id", "kept", "masked", "n_tokens")}
-    rows = [(n, text, None, None, None if text is None else len(text)) for n, text in enumerate(texts)]
+    rows = [(n, text, None, None, length(text)) for n, text in enumerate(texts)]
     tables = {
         "documents": frame(spark, DOCUMENTS, rows + rows[2:3]).withColumns(clashing),
         "labels": frame(spark, "doc_id long, toxic int", [(n, n % 2) for n in range(7, 150)]),
@@ -38,10 +42,11 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir)
     assert bag(result, "doc_id") == bag((n,) for n in [0, 1, 2, 3, 6, *range(8, 207, 2)])
     texts = [*CLEAN, "my password = [SECRET] is here"]
-    expected = [(text, None if text is None else len(text), bool(text)) for text in texts]
+    expected = [(text, length(text), bool(text)) for text in texts]
     first = result.where("doc_id < 7").select("text", "n_chars", F.col("n_tokens") > 0)
     assert bag(first) == bag(expected)
-    assert set(bag(result, "score", "id", "kept", "masked", "round_trip")) == {("own",) * 4 + (True,)}
+    assert set(bag(result, "score", "id", "kept", "masked")) == {("own",) * 4}
+    assert result.where("NOT round_trip").isEmpty()
 
 
 def test_an_empty_table_passes_every_stage_with_its_columns(spark, data_dir):

@@ -74,7 +74,8 @@ def test_contaminated_documents_are_those_that_hold_an_item(spark):
     items = [plain(text) for (text,) in rows("SELECT text FROM benchmark")]
     texts = [(id_, plain(text)) for id_, text in rows("SELECT doc_id, text FROM documents")]
     expected = [(id_, any(item in text for item in items)) for id_, text in texts]
-    assert bag(queries.benchmark_contamination(spark, DATA), "doc_id", "contaminated") == bag(expected)
+    flagged = queries.benchmark_contamination(spark, DATA)
+    assert bag(flagged, "doc_id", "contaminated") == bag(expected)
 
 
 def test_held_out_languages_are_right(spark):

@@ -48,7 +48,8 @@ def test_pages_come_back_whole_and_large_copies_as_revisits(spark, tmp_path):
 
     def expected(page_id, html):
         content, revisits = (html or "").encode(), page_id in (1, 2)
-        digest, stored = (hashlib.sha1(it).hexdigest() for it in (content, content * (not revisits)))
+        digest = hashlib.sha1(content).hexdigest()
+        stored = hashlib.sha1().hexdigest() if revisits else digest
         kind, original = ("revisit", 3) if revisits else ("response", None)
         return page_id, kind, original, len(content), digest, stored, True
 
@@ -60,6 +61,7 @@ def test_pages_come_back_whole_and_large_copies_as_revisits(spark, tmp_path):
 
 def test_records_are_joined_across_files_whichever_way_they_point(spark, tmp_path):
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
+    both = "nothing", "two"
     (tmp_path / "a.warc").write_bytes(
         record("warcinfo", "info")
         + record("response", "one", chunked, "WARC-Concurrent-To:\r\n <ask>")
@@ -72,12 +74,12 @@ def test_records_are_joined_across_files_whichever_way_they_point(spark, tmp_pat
             + record("metadata", "note", b"via: link\r\n", "WARC-Concurrent-To: <ask>")
             + record("revisit", "two", b"", "WARC-Refers-To: <one>")
             + record("request", "z", b"GET /z", "WARC-Concurrent-To: <two>")
-            + record("request", "y", b"GET /y", "WARC-Concurrent-To: <x>", "WARC-Concurrent-To: <two>")
+            + record("request", "y", b"GET /y", *(f"WARC-Concurrent-To: <{n}>" for n in both))
         )
     )
     columns = "capture_id", "request.first_line", "metadata.headers.via", "payload_bytes"
     assert bag(captures(spark, tmp_path), *columns) == bag(
-        [("<one>", "GET /one", "link", 3), ("<two>", "GET /y", None, 3), ("<lost>", None, None, None)]
+        [("<one>", "GET /one", "link", 3), ("<two>", "GET /y", None, 3), ("<lost>", *[None] * 3)]
     )
 
 

@@ -151,8 +151,8 @@ def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
         return F.when(words[-1].isNotNull(), F.xxhash64(F.lit(source == "words"), *words))
 
     keys = [key(source, width) for width in widths for source in ("words", "template")]
-    last = F.size("words") - min(widths)
-    places = rows.withColumn("place", F.explode_outer(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))))
+    last = F.greatest(F.size("words") - min(widths), F.lit(0))
+    places = rows.withColumn("place", F.explode_outer(F.sequence(F.lit(0), last)))
     return places.select("*", F.posexplode_outer(F.array(*keys)).alias("variant", "key"))
 
 

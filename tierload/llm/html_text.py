@@ -32,6 +32,7 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+LAYOUT_SWITCH = re.compile(r"\b(?:has|with|without|no)[-_]\S*", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # HTML elements by their part in a page's layout.
@@ -215,7 +216,7 @@ def _role(name: str, attributes: str) -> tuple[bool, bool]:
         return False, False
     if name == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody":
         return False, True
-    naming = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    naming = LAYOUT_SWITCH.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_named = any(word.lower() in FURNITURE_WORDS for word in NAME_PART.findall(naming))
     return name in FURNITURE_TAGS or is_hidden or is_named, name == "article"

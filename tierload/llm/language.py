@@ -40,35 +40,36 @@ Bag = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`logits` has each bucket's embedding already multiplied by the softmax's weights.
+    """Each bucket's embedding, and the softmax's weights. Its size hardly depends on the languages.
 
     The mean over `n` n-grams is scaled by `sharpness * n / (n + softness)`, since a few letters
     deserve less confidence than a page.
     """
 
     languages: tuple[str, ...]
-    logits: np.ndarray
+    embeddings: np.ndarray
+    output: np.ndarray
     sharpness: float = 1.0
     softness: float = 0.0
     reject_below: float = 0.0
 
     def probabilities(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         scale = self.sharpness / np.maximum(counts + self.softness, 1)
-        return _softmax(sums * scale[:, None])
+        return _softmax(sums @ self.output * scale[:, None])
 
     def predict(self, texts: pa.Array) -> list:
+        if not self.languages:
+            return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)]
         letters, bounds = _letters(texts)
-        sums, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        sums, counts = np.zeros((len(texts), len(self.output))), np.zeros(len(texts))
         for start in range(0, bounds[-1], WINDOW_CHARS):
             end = min(start + WINDOW_CHARS, bounds[-1])
             buckets = _buckets(letters[start : end + LONGEST_NGRAM - 1])
             first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end)
             cuts = np.maximum(bounds[first:last] - start, 0)
-            logits = sum(self.logits.take(row, axis=0) for row in buckets)
-            sums[first:last] += np.add.reduceat(logits, cuts, dtype=np.float64)
+            vectors = sum(self.embeddings.take(row, axis=0) for row in buckets)
+            sums[first:last] += np.add.reduceat(vectors, cuts, dtype=np.float64)
             counts[first:last] += np.add.reduceat(np.count_nonzero(buckets, axis=0), cuts)
-        if not self.languages:
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)]
         chances = self.probabilities(sums, counts)
         scores = np.where(counts > 0, chances.max(axis=1), 0.0)
         choices = np.where(counts > 0, chances.argmax(axis=1), len(self.languages))
@@ -123,15 +124,15 @@ def train_language_model(
         part = calibration if place % CALIBRATION_EVERY == CALIBRATION_EVERY - 1 else training
         part += [(bag, languages.index(label)) for bag in map(_bag, (letters, excerpt)) if bag]
     if not training:
-        return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32))
-    model = LanguageModel(languages, _descend(training, len(languages), dimensions, random))
+        return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
+    model = LanguageModel(languages, *_descend(training, len(languages), dimensions, random))
     return _calibrate(model, calibration, precision) if calibration else model
 
 
 def _descend(
     examples: list[tuple[Bag, int]], classes: int, dimensions: int, random: np.random.Generator
-) -> np.ndarray:
-    """Stochastic gradient descent at a falling rate; the logits of each bucket.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The embeddings and the softmax's weights, by stochastic gradient descent at a falling rate.
 
     The step on the embeddings is normalised, so that it moves a long text's mean as far as a short
     text's.
@@ -151,13 +152,16 @@ def _descend(
         rows -= np.outer(shares * (0.5 * rate / (shares @ shares)), output @ error)
         embeddings[buckets] = rows
         output -= 0.01 * rate * np.outer(mean, error)
-    return embeddings @ output
+    if classes < dimensions:
+        # The same model in fewer dimensions, which are quicker to sum.
+        return embeddings @ output, np.eye(classes)
+    return embeddings, output
 
 
 def _calibrate(
     model: LanguageModel, examples: list[tuple[Bag, int]], precision: float
 ) -> LanguageModel:
-    sums = np.array([counts @ model.logits[buckets] for (buckets, counts), _ in examples], float)
+    sums = np.array([counts @ model.embeddings[buckets] for (buckets, counts), _ in examples])
     sizes = np.array([counts.sum() for (_, counts), _ in examples], float)
     labels = np.array([label for _, label in examples])
     # Smoothed targets keep the scale finite when no text is misjudged.

@@ -48,8 +48,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds an item of the benchmark."""
-    benchmark = export(spark, data_dir, "benchmark")
-    return decontamination.flag_contaminated(_documents(spark, data_dir), benchmark)
+    docs, benchmark = export(spark, data_dir, "documents"), export(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("long")
 
     def spans(findings: Column) -> Column:
-        each = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        each = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(each, ",")
 
     return secret_scan.scan_secrets(docs, model, keep=["doc_id"]).select(
@@ -92,8 +92,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = export(spark, data_dir, "labels").where(~held_out)
     model = toxicity.train_toxicity_model(export(spark, data_dir, "documents"), labels)
     scored = toxicity.score_toxicity(_documents(spark, data_dir), model, keep=["doc_id"])
-    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

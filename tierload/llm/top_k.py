@@ -5,8 +5,8 @@ extremes of every term, and holds its vectors as a forward index. For a query, t
 maxima bound every score in a block. Blocks are scored in the order of their bounds, until the next
 bound is below the k-th best score.
 
-Vectors are dealt into shards and queries into batches, both of bounded size, and a task searches one
-shard for one batch. Neither side is broadcast, and only k rows per query leave a task.
+Vectors are dealt into shards and queries into batches, both of bounded size, and a task searches
+one shard for one batch. Neither side is broadcast, and only k rows per query leave a task.
 """
 
 from __future__ import annotations
@@ -173,7 +173,8 @@ def _search_shard(
         index = BlockIndex(*shard)
         for start in range(0, len(queries), QUERIES_AT_ONCE):
             ids = query_ids[start : start + QUERIES_AT_ONCE]
-            scores = index.scores(queries[start : start + len(ids)], k, ids if exclude_self else None)
+            excluded = ids if exclude_self else None
+            scores = index.scores(queries[start : start + len(ids)], k, excluded)
             for query_id, row in zip(ids, scores):
                 level = np.partition(row, -k)[-k] if k <= len(row) else UNSCORED
                 places = np.flatnonzero(row >= max(level, UNSCORED + 1))

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierload.functions.columns import column
-from tierload.llm.pieces import GOLDEN, MIX_FIRST, hash_values, running_total, sorted_set, split_words
+from tierload.llm.pieces import (
+    GOLDEN,
+    MIX_FIRST,
+    hash_values,
+    running_total,
+    sorted_set,
+    split_words,
+)
 from tierload.llm.runtime import add_columns, chunk_bounds
 from tierload.llm.sampling import sample_labelled
 
