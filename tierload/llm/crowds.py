@@ -8,6 +8,8 @@ only their stragglers are compared, in tiles of bounded size.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -17,20 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierload.llm.components import connected_components
-from tierload.llm.runtime import broadcast_if_small
+from tierload.llm.pieces import list_column, running_total
+from tierload.llm.runtime import add_columns, broadcast_if_small, map_batches
 from tierload.storage import Staging
 
 # One side of a tile holds about this many shingles, counting each document as a few more.
 BLOCK_SHINGLES = 250_000
 DOCUMENT_OVERHEAD = 250
 
+# So many shingles are ranked by their count, in a broadcast of 16 bytes each.
+RANKED_SHINGLES = 1_000_000
+
 
 def link_crowds(crowd: DataFrame, similarity: Fraction, staging: Staging) -> DataFrame:
     """Links between components, enough to connect every similar pair of documents in `crowd`.
 
     `crowd` has the columns `id`, `component` and `shingles`.
     """
-    prefixes = staging.keep(_rare_prefixes(crowd, similarity, staging))
+    prefixes = staging.keep(_rare_prefixes(crowd, similarity))
     contested = (
         prefixes.groupBy("shingle")
         .agg(F.min("id").alias("centre"), (F.min("component") < F.max("component")).alias("mixed"))
@@ -55,24 +61,44 @@ def link_crowds(crowd: DataFrame, similarity: Fraction, staging: Staging) -> Dat
     )
 
 
-def _rare_prefixes(crowd: DataFrame, similarity: Fraction, staging: Staging) -> DataFrame:
+def _rare_prefixes(crowd: DataFrame, similarity: Fraction) -> DataFrame:
     """Each document's rarest shingles: so many that a similar document must share one of them.
 
-    Shingles that only one document has come first in that order, and need no row.
+    That holds for any order that all documents agree on. So only the counts of the commonest
+    shingles are broadcast, and the others rank before them, by their hash.
     """
-    occurrences = crowd.select(
-        "id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    shared = occurrences.groupBy("shingle").count().where(F.col("count") > 1)
-    needed = F.ceil(F.col("size").cast("long") * similarity.numerator / similarity.denominator)
-    length = F.size("ranked") - needed + 1
-    return (
-        occurrences.join(broadcast_if_small(staging.keep(shared)), "shingle")
-        .groupBy("id", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
-        .where(length > 0)
-        .select("id", "component", F.explode(F.slice("ranked.shingle", 1, length)).alias("shingle"))
-    )
+    common = crowd.sparkSession.sparkContext.broadcast(_commonest(crowd))
+
+    def prefix(shingles: np.ndarray) -> np.ndarray:
+        known, counts = common.value
+        places = known.searchsorted(shingles).clip(max=len(known) - 1)
+        ranks = np.where(known[places] == shingles, counts[places], 0)
+        length = len(shingles) - math.ceil(similarity * len(shingles)) + 1
+        return shingles[np.lexsort((shingles, ranks))[:length]]
+
+    def compute(sets: pa.Array) -> list:
+        prefixes = [prefix(shingles.values.to_numpy()) for shingles in sets]
+        bounds = running_total(np.array(list(map(len, prefixes))))
+        return [list_column(np.concatenate(prefixes), bounds)]
+
+    found = add_columns(crowd, "shingles", "prefix array<long>", compute, ["id", "component"])
+    return found.select("id", "component", F.explode("prefix").alias("shingle"))
+
+
+def _commonest(crowd: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest shingles in order, and their counts. Tasks count before they shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield np.unique(batch["shingles"].flatten().to_numpy(), return_counts=True)
+
+    counts = map_batches(crowd.select("shingles"), "shingle long, n long", count)
+    totals = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    table = totals.orderBy(F.desc("n"), "shingle").limit(RANKED_SHINGLES).toArrow()
+    table = table.sort_by("shingle")
+    # The last entry stands for all shingles beyond the others.
+    known = np.append(table["shingle"].to_numpy(), np.iinfo(np.int64).max)
+    return known, np.append(table["n"].to_numpy(), 0)
 
 
 def _tiles(members: DataFrame, staging: Staging) -> DataFrame:
