@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, docs, prose, words
 from tests.support import bag, frame
-from tierload.llm import crowds, hyperminhash, runtime
+from tierload.llm import components, crowds, hyperminhash, runtime
 from tierload.llm.components import connected_components
 from tierload.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tierload.llm.pieces import mix
@@ -60,6 +60,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, percent, b
     monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 10_000)
     if not broadcast:
         monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
+        monkeypatch.setattr(crowds, "RANKED_SHINGLES", 50)
     texts = crowded_corpus()
     found = find_near_duplicates(docs(spark, texts), similarity=percent / 100)
     expected = classes_by_brute_force(texts, percent)
@@ -94,7 +96,9 @@ def test_an_empty_table_has_no_classes(spark):
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"] and found.isEmpty()
 
 
-def test_a_long_chain_in_any_order_is_one_component(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_a_long_chain_in_any_order_is_one_component(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     nodes = random.Random(0).sample(range(1, 60), 59)
     links = frame(spark, "a long, b long", [*itertools.pairwise(nodes), (100, 101), (7, 7)])
     with Staging(spark) as staging:

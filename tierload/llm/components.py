@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierload.llm.runtime import broadcast_if_small
+from tierload.llm.runtime import broadcast_if_small, map_batches
 from tierload.storage import Staging
 
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     """`id` and `component`, its least reachable id, for every id that is not itself that one.
 
-    `links` has two id columns and should be cheap to read twice. In each pass every link is moved
-    down to the grandparent of its greater end, so chains halve, and the passes end when only stars
-    are left. No task gathers a node's neighbours, so a component may be of any size.
+    `links` has two id columns and should be cheap to read twice. Each pass deals the links out in
+    even shares, and every task contracts its share to stars. Then each link is moved down to the
+    grandparent of its greater end, so chains across tasks halve. The passes end when only stars are
+    left. No task gathers a node's neighbours, so a component may be of any size.
     """
     edges = _descending(links)
     while True:
+        shares = max(math.ceil(edges.count() / LINKS_PER_TASK), 1)
+        edges = staging.keep(map_batches(edges.repartition(shares), edges.schema, _contract))
+        if shares == 1:
+            return broadcast_if_small(edges.toDF("id", "component"))
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
         parents = broadcast_if_small(staging.keep(parents))
         grandparents = parents.toDF("parent", "grandparent")
@@ -37,3 +50,19 @@ def _descending(links: DataFrame) -> DataFrame:
     return links.select(
         F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     )
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """One share's links, replaced by one from each node to the least that the share leads it to."""
+    ends = [batch.column(side) for batch in batches for side in (0, 1)]
+    if not ends:
+        return
+    ids = pc.unique(pa.concat_arrays(ends)).sort()
+    links = np.stack([pc.index_in(pa.concat_arrays(ends[side::2]), ids) for side in (0, 1)])
+    roots = np.arange(len(ids))
+    while (roots[links[0]] != roots[links[1]]).any():
+        np.minimum.at(roots, roots[links].max(axis=0), roots[links].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    members = np.flatnonzero(roots != np.arange(len(ids)))
+    yield [ids.take(members), ids.take(roots[members])]
