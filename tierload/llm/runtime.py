@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierload.llm.pieces import from_raw_bytes, raw_bytes
 from tierload.storage import Storage, shared_folder
 
 # Tasks work through a partition in chunks of about this size, which bounds their memory.
@@ -143,8 +144,12 @@ def _filled(values: pa.Array) -> pa.Array:
 
 
 def clean_texts(values: pa.Array) -> pa.Array:
-    """Texts with nulls made empty, and bytes that are not UTF-8 replaced by U+FFFD."""
-    return lossy_texts(values.cast(pa.large_string()).fill_null("").view(pa.large_binary()))
+    """Texts with nulls made empty, and bytes that are not UTF-8 replaced by U+FFFD.
+
+    Their offsets start from zero. Those of a slice that was cast do not, and Arrow's `ascii_lower`
+    then returns other bytes than the texts' without any error.
+    """
+    return lossy_texts(from_raw_bytes(*raw_bytes(values.cast(pa.large_string()).fill_null(""))))
 
 
 def lossy_texts(content: pa.Array) -> pa.Array:
