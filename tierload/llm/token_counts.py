@@ -28,7 +28,7 @@ from tierload.llm.pieces import (
     running_total,
     trimmed,
 )
-from tierload.llm.runtime import add_columns, clean_texts
+from tierload.llm.runtime import add_columns, lossy_texts
 from tierload.llm.tokenizer_files import cut_byte_level, parse_byte_level, read_file
 
 CACHE_ENTRIES = 400_000
@@ -58,10 +58,10 @@ def count_tokens(
     """
     spark = docs.sparkSession
     content = read_file(spark, tokenizer)
-    texts = docs.select(column(text).cast("string").alias("text"))
-    warmup = texts.where(F.octet_length("text") <= MAX_WARMUP_TEXT_BYTES).limit(warmup_rows)
+    texts = docs.select(column(text).cast("string").cast("binary").alias("text"))
+    taken = texts.where(F.octet_length("text") <= MAX_WARMUP_TEXT_BYTES).take(warmup_rows)
+    warmup = lossy_texts(pa.array([row.text for row in taken], pa.large_binary()))
     kind = SentencePieces if tokenizer.endswith(".model") else ByteLevelPieces
-    warmup = clean_texts(warmup.toArrow()["text"].combine_chunks())
     table = LengthTable.of_frequent(kind(content), warmup, table_entries)
     counter = spark.sparkContext.broadcast(TokenCounter(kind, content, table))
 
