@@ -117,8 +117,13 @@ def train_language_model(
     languages = tuple(sorted(set(sample.labels)))
     random = np.random.default_rng(0)
     training, calibration = [], []
-    for place, label in enumerate(sample.labels):
-        letters, _ = _letters(sample.texts[place : place + 1])
+    rows = (
+        (texts[row : row + 1], label)
+        for texts, labels in sample.chunks()
+        for row, label in enumerate(labels)
+    )
+    for place, (text_alone, label) in enumerate(rows):
+        letters, _ = _letters(text_alone)
         start = random.integers(max(len(letters) - EXCERPT_CHARS, 1))
         excerpt = np.pad(letters[start : start + random.integers(4, EXCERPT_CHARS)], LONGEST_NGRAM)
         part = calibration if place % CALIBRATION_EVERY == CALIBRATION_EVERY - 1 else training

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierload.llm.runtime import clean_texts
+from tierload.llm.runtime import chunk_bounds, clean_texts
 from tierload.storage import Staging
 
 MAX_CLASSES = 10_000
+CHUNK_BYTES = 1 << 19
 
 # Twice the quota is drawn, so that chance hardly ever leaves a class short of it.
 OVERDRAW = 2
@@ -22,10 +24,16 @@ DRAW_RANGE = 1 << 62
 class Sample(NamedTuple):
     """Texts in a random but repeatable order, their labels, and each label's count in all rows."""
 
-    texts: pa.Array
+    texts: pa.ChunkedArray
     labels: list
     population: dict
 
+    def chunks(self) -> Iterator[tuple[pa.Array, list]]:
+        """The texts, with nulls made empty, and their labels, a few at a time."""
+        sizes = pc.binary_length(self.texts).fill_null(0).to_numpy()
+        for start, end in chunk_bounds(sizes, CHUNK_BYTES):
+            yield clean_texts(self.texts[start:end].combine_chunks()), self.labels[start:end]
+
 
 def sample_labelled(
     docs: DataFrame, labels: DataFrame, *, max_rows: int, max_bytes: int
@@ -42,7 +50,7 @@ def sample_labelled(
         raise ValueError(f"the label has more than {MAX_CLASSES} values; is it the right column?")
     population = dict(sorted(map(tuple, counts)))
     if not population:
-        return Sample(pa.array([], pa.large_string()), [], {})
+        return Sample(pa.chunked_array([], pa.string()), [], {})
 
     rows_each, bytes_each = max(1, max_rows // len(counts)), max_bytes // len(counts)
     shares = {label: OVERDRAW * rows_each / count for label, count in population.items()}
@@ -57,16 +65,13 @@ def sample_labelled(
         sizes = drawn.groupBy("draw", "label").agg(F.max("size")).collect()
         last_draws = _last_draws_within(sorted(map(tuple, sizes)), rows_each, bytes_each)
         if not last_draws:
-            return Sample(pa.array([], pa.large_string()), [], population)
+            return Sample(pa.chunked_array([], pa.string()), [], population)
         last = F.create_map(*(F.lit(item) for pair in last_draws.items() for item in pair))
         chosen = drawn.where(F.col("draw") <= last[F.col("label")])
-        table = chosen.groupBy("draw", "label").agg(F.min("text").alias("text")).toArrow()
-
-    # Each class is spread over the whole order, however few of its rows were drawn.
-    names = table["label"].to_pylist()
-    order = np.argsort(table["draw"].to_numpy() / [last_draws[name] + 1.0 for name in names])
-    texts = clean_texts(table["text"].take(order).combine_chunks())
-    return Sample(texts, [names[place] for place in order], population)
+        chosen = chosen.groupBy("draw", "label").agg(F.min("text").alias("text"))
+        # Each class is spread over the whole order, however few of its rows were drawn.
+        table = chosen.orderBy(F.col("draw") / (last[F.col("label")] + 1), "draw").toArrow()
+    return Sample(table["text"], table["label"].to_pylist(), population)
 
 
 def _last_draws_within(sizes: list[tuple], max_rows: int, max_bytes: int) -> dict:

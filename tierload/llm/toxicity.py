@@ -28,8 +28,8 @@ from tierload.llm.pieces import (
     sorted_set,
     split_words,
 )
-from tierload.llm.runtime import add_columns, chunk_bounds
-from tierload.llm.sampling import sample_labelled
+from tierload.llm.runtime import add_columns
+from tierload.llm.sampling import Sample, sample_labelled
 
 BUCKET_BITS = 22
 THRESHOLD = 0.5
@@ -45,8 +45,6 @@ STEM_LETTERS = 5
 
 MIN_STEPS = 20_000
 
-Features = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -106,13 +104,14 @@ def train_toxicity_model(
     max_rows: int = 12_000,
     max_bytes: int = 48 << 20,
     rate: float = 2.0,
-    l1: float = 0.7,
+    l1: float = 0.015,
     l2: float = 0.01,
 ) -> ToxicityModel:
     """Fit on at most `max_rows` labelled texts of `max_bytes` in all, half for each class.
 
     `labels` has the id and the label, 0 or 1; rows with a null in either are left out. The bias
-    is corrected for the classes' true shares. `l1` and `l2` are penalties per pass over the sample.
+    is corrected for the classes' true shares. `l1` and `l2` are penalties per pass over the sample;
+    like the noise that it must hold back, `l1` grows with the root of the sample's size.
     With one class or none the model is a constant, on that class's side or else below a half.
     """
     ids = column(id_column).alias("id")
@@ -126,29 +125,29 @@ def train_toxicity_model(
     if not toxic or not clean:
         odds = (toxic + 1) / (clean + 1) if toxic else 1 / (clean + 2)
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), math.log(odds))
-    buckets, weights, bias = _follow_the_leader(
-        list(_feature_sets(sample.texts)), sample.labels, rate, l1, l2
-    )
+    penalties = l1 * math.sqrt(toxic + clean), l2
+    buckets, weights, bias = _follow_the_leader(sample, rate, *penalties)
     drawn_odds, true_odds = toxic / clean, sample.population[True] / sample.population[False]
     return ToxicityModel(buckets, weights, bias + math.log(true_odds / drawn_odds))
 
 
 def _follow_the_leader(
-    examples: list[Features], labels: list[bool], rate: float, l1: float, l2: float
+    sample: Sample, rate: float, l1: float, l2: float
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """The non-zero buckets, their weights and the bias after several passes of FTRL-proximal."""
+    """The non-zero buckets, their weights and the bias after several passes of FTRL-proximal.
+
+    Features are several times the size of their texts, so each pass makes them anew, in chunks.
+    """
     bias_bucket = 1 << BUCKET_BITS
     pulls, squares = np.zeros((2, bias_bucket + 1), np.float32)
-    passes = min(max(math.ceil(MIN_STEPS / len(examples)), 3), 30)
-    random = np.random.default_rng(0)
+    passes = min(max(math.ceil(MIN_STEPS / len(sample.labels)), 2), 30)
 
     def weights_of(pull: np.ndarray, root: np.ndarray, age: float) -> np.ndarray:
         shrunk = np.clip(pull, -l1 * age, l1 * age) - pull
         return shrunk / ((1 + root) / rate + l2 * age)
 
     for finished in range(passes):
-        for place in random.permutation(len(examples)).tolist():
-            words, combinations = examples[place]
+        for words, combinations, label in _examples(sample):
             buckets = np.concatenate([words, [bias_bucket], combinations])
             values = np.ones(len(buckets), np.float32)
             values[len(words) + 1 :] = COMBINATION_VALUE
@@ -156,13 +155,13 @@ def _follow_the_leader(
             root = np.sqrt(square)
             weights = weights_of(pull, root, finished + 1)
             margin = min(max(float(weights @ values), -35), 35)
-            gradient = (1 / (1 + math.exp(-margin)) - labels[place]) * values
+            gradient = (1 / (1 + math.exp(-margin)) - label) * values
             square += gradient * gradient
             pulls[buckets] = pull + gradient - (np.sqrt(square) - root) / rate * weights
             squares[buckets] = square
-    weights = weights_of(pulls, np.sqrt(squares), passes)
-    buckets = np.flatnonzero(weights[:-1]).astype(np.int32)
-    return buckets, weights[buckets].astype(np.float64), float(weights[-1])
+    buckets = np.append(np.flatnonzero(np.abs(pulls[:-1]) > l1 * passes), bias_bucket)
+    weights = weights_of(pulls[buckets], np.sqrt(squares[buckets]), passes).astype(np.float64)
+    return buckets[:-1].astype(np.int32), weights[:-1], float(weights[-1])
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -194,15 +193,15 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]
         yield owners[:count][within], bucket(hashes[within]), COMBINATION_VALUE if span else 1.0
 
 
-def _feature_sets(texts: pa.Array) -> Iterator[Features]:
-    """Each text's distinct buckets: those of single words, and those of combinations."""
-    for start, end in chunk_bounds(pc.binary_length(texts).to_numpy()):
-        kinds = list(_features(texts[start:end]))
+def _examples(sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Each text's distinct buckets of single words, those of combinations, and its label."""
+    for texts, labels in sample.chunks():
+        kinds = list(_features(texts))
         halves = []
         for wanted in (1.0, COMBINATION_VALUE):
             pairs = [owners << 32 | buckets for owners, buckets, value in kinds if value == wanted]
             present = sorted_set(np.concatenate(pairs))
-            bounds = np.searchsorted(present >> 32, np.arange(end - start + 1))
-            buckets = present.astype(np.int32)
+            bounds = np.searchsorted(present >> 32, np.arange(len(texts) + 1))
+            buckets = present & 0xFFFFFFFF
             halves.append([buckets[first:last] for first, last in itertools.pairwise(bounds)])
-        yield from zip(*halves)
+        yield from zip(*halves, labels)
