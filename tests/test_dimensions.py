@@ -104,6 +104,31 @@ def test_a_history_that_was_half_written_is_repaired_by_the_same_batch(
     assert bag(history.read(), *VERSION) == bag(row[:4] for row in versions_one_by_one(changes))
 
 
+@pytest.mark.parametrize("kind", ["table", "folder"])
+def test_a_first_load_that_stopped_after_its_log_is_finished_by_the_next(
+    spark, make_target, monkeypatch, kind
+):
+    changes, history = made_up_changes(4), make_target(kind, "valid_to")
+
+    def stop(rows):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(history, "append", stop)
+        scd_type2(frame(spark, COLUMNS, changes[:80]), history, TIERS)
+    scd_type2(frame(spark, COLUMNS, changes[80:]), history, TIERS)
+    assert bag(history.read(), *VERSION) == bag(row[:4] for row in versions_one_by_one(changes))
+
+
+def test_a_dropped_history_is_derived_again_from_its_log(spark, make_target):
+    changes, history = made_up_changes(6), make_target("table", "valid_to")
+    scd_type2(frame(spark, COLUMNS, changes[:150]), history, TIERS)
+    spark.sql(f"DROP TABLE {history.identifier}")
+    scd_type2(frame(spark, COLUMNS, changes[-1:]), history, TIERS)
+    expected = versions_one_by_one(changes[:150] + changes[-1:])
+    assert bag(history.read(), *VERSION) == bag(row[:4] for row in expected)
+
+
 def test_the_latest_state_wins_whenever_it_arrives(spark, make_target):
     changes, target = made_up_changes(5), make_target("table", partition_by=key_buckets(4))
     for batch in [], changes[100:], changes[:100], changes[100:]:

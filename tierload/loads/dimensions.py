@@ -7,7 +7,7 @@ or in any order, and a load that stopped halfway is finished by running it again
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -22,7 +22,7 @@ from tierload.naming import PARTITION_MONTH, quote
 from tierload.operators.audit_columns import period_type
 from tierload.operators.extracts import diff_extracts, extract_dates
 from tierload.operators.latest import latest_per_key
-from tierload.operators.periods import find_period
+from tierload.operators.periods import Period, find_period
 from tierload.operators.skew import fits_broadcast, join_lookup
 from tierload.operators.time_range import within
 from tierload.operators.versions import VALID_FROM, VALID_TO, build_versions
@@ -36,6 +36,8 @@ IS_REMOVED = "is_removed"
 # A note beside the change log tells whether the history has taken in all of it.
 PROGRESS, UNDER_WAY, DONE = "progress", "under way", "done"
 
+KeyFilter = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -94,21 +96,14 @@ def scd_type1(
     n_undated = sizes.pop(None, 0)
     set_aside_undated(changes, dimension.changed_at, n_undated, quarantine, load)
 
-    target.create(arriving.schema)
+    if not target.exists():
+        target.append(_latest_states(arriving, dimension))
+        return
     stored = target.read().where(F.col(bucket_column).isin(list(sizes)))
-    keys, n_changes = arriving.select(*map(quote, as_names(dimension.key))), sum(sizes.values())
-    touched, others = (
-        join_lookup(stored, keys.distinct(), dimension.key, how, at_most=n_changes)
-        for how in ("semi", "anti")
-    )
-    merged = latest_per_key(
-        touched.union(arriving),
-        dimension.key,
-        [dimension.changed_at, *as_names(dimension.tiebreak)],
-        F.min(FIRST_CHANGED).alias("_first"),
-    )
-    merged = merged.withColumn(FIRST_CHANGED, F.col("_first")).drop("_first")
-    _write_beside(others, merged, target, n_changes)
+    n_changes = sum(sizes.values())
+    of_batch_keys = _key_filter(arriving, dimension, n_changes)
+    merged = _latest_states(of_batch_keys(stored).union(arriving), dimension)
+    _write_beside(of_batch_keys(stored, "anti"), merged, target, n_changes)
 
 
 def change_log(history: FileTarget, dimension: Dimension) -> FileTarget:
@@ -140,36 +135,24 @@ def scd_type2(
     dated = log.fit(dimension.dated(changes))
     period = find_period(changes, dimension.changed_at)
     set_aside_undated(changes, dimension.changed_at, period.n_undated, quarantine, load)
-    history.create(history.fit(_versions(dated, dimension)).schema)
     _finish_stopped_load(history, dimension)
     if not period.months:
+        history.create(history.fit(_versions(dated, dimension)).schema)
         return
 
-    keys = dated.select(*map(quote, as_names(dimension.key))).distinct()
-
-    def of_batch_keys(rows: DataFrame, how: str = "semi") -> DataFrame:
-        return join_lookup(rows, keys, dimension.key, how, at_most=period.n_rows)
-
+    of_batch_keys = _key_filter(dated, dimension, period.n_rows)
+    log.create(dated.schema)
     news = dated.distinct()
-    if log.exists():
-        known = of_batch_keys(log.read_months(period.months))
+    if logged_months := log.months().intersection(period.months):
+        known = of_batch_keys(log.read_months(logged_months))
         news = join_lookup(news, known, news.columns, "anti")
-    log.create(dated.schema)
     log.leave_note(PROGRESS, UNDER_WAY)
     log.append(news)
 
-    horizon = period.months[0]
-    months = _months_from(history, horizon)
-    stored = history.read_months(months)
-    opening = _valid_just_before(of_batch_keys(stored), horizon)
-    opening = opening.withColumnRenamed(VALID_FROM, dimension.changed_at)
-    if dimension.removed_flag:
-        opening = opening.withColumn(dimension.removed_flag, F.lit(False))
-    logged = of_batch_keys(log.read_months(_months_from(log, horizon)))
-    timeline = logged.unionByName(opening, allowMissingColumns=True)
-    rows = history.fit(_versions(timeline, dimension))
-    cleared = history.partitions_of(months)
-    _write_beside(of_batch_keys(stored, "anti"), rows, history, period.n_rows, cleared)
+    if history.exists():
+        _revise_history(history, dimension, of_batch_keys, period)
+    else:
+        history.append(history.fit(_versions(dated, dimension)))
     log.leave_note(PROGRESS, DONE)
 
 
@@ -213,10 +196,44 @@ def scd_type2_from_extracts(
         scd_type2(changes, history, dimension)
 
 
+def _key_filter(batch: DataFrame, dimension: Dimension, n_rows: int) -> KeyFilter:
+    """Keeps the rows whose key the batch has, or with "anti" the others.
+
+    Repeats do no harm to such a join. They are only worth removing before a shuffle.
+    """
+    keys = batch.select(*map(quote, as_names(dimension.key)))
+    keys = keys if fits_broadcast(n_rows) else keys.distinct()
+    return lambda rows, how="semi": join_lookup(rows, keys, dimension.key, how, at_most=n_rows)
+
+
+def _latest_states(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    order = [dimension.changed_at, *as_names(dimension.tiebreak)]
+    latest = latest_per_key(rows, dimension.key, order, F.min(FIRST_CHANGED).alias("_first"))
+    return latest.withColumn(FIRST_CHANGED, F.col("_first")).drop("_first")
+
+
+def _revise_history(
+    history: FileTarget, dimension: Dimension, of_batch_keys: KeyFilter, period: Period
+) -> None:
+    """Derive the versions of a logged batch's keys anew, from the batch's first month on."""
+    log, horizon = change_log(history, dimension), period.months[0]
+    months = _months_from(history, horizon)
+    stored = history.read_months(months)
+    opening = _valid_just_before(stored, horizon)
+    opening = opening.withColumnRenamed(VALID_FROM, dimension.changed_at)
+    if dimension.removed_flag:
+        opening = opening.withColumn(dimension.removed_flag, F.lit(False))
+    logged = log.read_months(_months_from(log, horizon))
+    timeline = of_batch_keys(logged.unionByName(opening, allowMissingColumns=True))
+    rows = history.fit(_versions(timeline, dimension))
+    cleared = history.partitions_of(months)
+    _write_beside(of_batch_keys(stored, "anti"), rows, history, period.n_rows, cleared)
+
+
 def _finish_stopped_load(history: FileTarget, dimension: Dimension) -> None:
-    """A half-written history is no starting point, so it is derived anew from the whole log."""
+    """A history that is half written or gone is derived anew from the whole log."""
     log = change_log(history, dimension)
-    if log.exists() and log.note(PROGRESS) != DONE:
+    if log.exists() and (log.note(PROGRESS) != DONE or not history.exists()):
         history.replace_all(history.fit(_versions(log.read(), dimension)))
         log.leave_note(PROGRESS, DONE)
 
