@@ -71,6 +71,24 @@ def test_a_full_cache_changes_no_encoding(monkeypatch):
         assert CODEC.encode(pa.array([text], pa.large_string())).to_pylist() == [library_ids(text)]
 
 
+def test_many_small_tries_give_the_encoding_of_one(monkeypatch):
+    monkeypatch.setattr(bpe, "PIECES_PER_TRIE", 7)
+    texts = [prose(9, 300), "", f"a {'long' * 40} word<|endoftext|>", prose(9, 300)]
+    for _ in "new", "cached":
+        encoded = CODEC.encode(pa.array(texts, pa.large_string()))
+        assert encoded.to_pylist() == list(map(library_ids, texts))
+
+
+def test_the_cache_keeps_its_oldest_short_pieces(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 3)
+    cache, long = bpe.Encodings(), b"x" * (bpe.MAX_CACHED_BYTES + 1)
+    for pieces in [b"a", long, b"b", b"c", b"d"], [b"e"]:
+        pieces = pa.array(pieces, pa.large_binary())
+        cache.add(pieces, pieces)
+    asked = pa.array([b"e", b"d", long, b"b", b"a"], pa.large_binary())
+    assert cache.get(asked).to_pylist() == [b"e", None, None, b"b", b"a"]
+
+
 def test_a_shared_prefix_is_in_the_trie_once():
     trie = bpe.Trie([b"tea", b"to", b"team", b"ten"])
     assert trie.branches == [(0, b"tea"), (3, b"m"), (2, b"n"), (1, b"o")]

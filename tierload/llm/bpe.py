@@ -21,14 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tierload.llm.pieces import (
-    as_list,
-    from_raw_bytes,
-    list_column,
-    raw_bytes,
-    running_total,
-    trimmed,
-)
+from tierload.llm.pieces import as_list, from_raw_bytes, list_column, raw_bytes, running_total
 from tierload.llm.runtime import add_columns, lossy_texts
 from tierload.llm.tokenizer_files import cut_byte_level, parse_byte_level, read_file
 
@@ -45,8 +38,12 @@ PLAIN_PIECE = re.compile(r" [A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+([,.])?")
 # The bytes that a vocabulary file writes as themselves. The others follow from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# What a worker holds at most: encoded pieces, steps of the trie walk, and pieces in one trie.
 CACHE_ENTRIES = 500_000
 MAX_CACHED_BYTES = 64
+STEP_ENTRIES = 250_000
+PIECES_PER_TRIE = 20_000
+
 ID_BYTES = 4
 
 
@@ -138,7 +135,7 @@ class Merges:
 
     def encode(self, trie: Trie) -> Iterator[bytes]:
         """The packed ids of each word of the trie, in its order."""
-        if len(self._steps) + len(self._apart) > CACHE_ENTRIES:
+        if len(self._steps) + len(self._apart) > STEP_ENTRIES:
             self._steps, self._apart = {}, {}
         steps, apart, sizes, width = self._steps, self._apart, self._sizes, self._width
         # For each node on the path from the root: its last token, and its longest open suffix.
@@ -194,6 +191,32 @@ class Merges:
         return False
 
 
+class Encodings:
+    """The packed ids of pieces met before, in two arrays that take a quarter of a dict's memory."""
+
+    def __init__(self) -> None:
+        self._pieces = self._ids = _binary([])
+
+    def get(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece, or null."""
+        asked_at = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(asked_at >= 0)
+        places = np.full(len(distinct), -1)
+        places[asked_at[hits]] = hits
+        return self._ids.take(pa.array(places, mask=places < 0))
+
+    def add(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """An overfull cache keeps its oldest entries: what is frequent was met early."""
+        kept = 2 * CACHE_ENTRIES // 3 if len(self._pieces) > CACHE_ENTRIES else CACHE_ENTRIES
+        is_short = pc.less_equal(pc.binary_length(pieces), MAX_CACHED_BYTES)
+        self._pieces = pa.concat_arrays([self._pieces[:kept], pieces.filter(is_short)])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids.filter(is_short)])
+
+
+def _binary(values: Sequence[bytes]) -> pa.Array:
+    return pa.array(values, pa.large_binary())
+
+
 class Codec:
     """Encodes and decodes chunks of texts. Each worker builds its tables and cache on first use."""
 
@@ -212,12 +235,11 @@ class Codec:
             for name, token in vocabulary.items()
             if name not in self._special
         }
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = Encodings()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         pieces = cut_byte_level(texts, list(self._special))
-        packed = pa.array(self._encode_pieces(as_list(pieces.distinct)), pa.large_binary())
-        data, offsets = raw_bytes(packed.take(pieces.codes))
+        data, offsets = raw_bytes(self._look_up(pieces.distinct).take(pieces.codes))
         return list_column(data.view(np.int32), offsets[pieces.bounds] // ID_BYTES)
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -228,18 +250,27 @@ class Codec:
         bounds = running_total(pc.list_value_length(lists).to_numpy())
         return lossy_texts(from_raw_bytes(data, offsets[bounds]))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        self._cache = trimmed(self._cache, CACHE_ENTRIES)
-        known = list(map(self._cache.get, pieces))
-        unknown = {piece: self._words(piece) for piece, ids in zip(pieces, known) if ids is None}
-        words = {word for parts in unknown.values() for word in parts}
-        encodings = {word: self._cache[word] for word in words if word in self._cache}
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of pieces. New ones are taken in order, so a trie's words begin alike."""
+        known = self._cache.get(distinct)
+        new = distinct.filter(known.is_null()).sort()
+        if len(new) == 0:
+            return known
+        starts = range(0, len(new), PIECES_PER_TRIE)
+        fresh = pa.concat_arrays(
+            [self._encode_pieces(new[start : start + PIECES_PER_TRIE]) for start in starts]
+        )
+        self._cache.add(new, fresh)
+        return pc.coalesce(known, fresh.take(pc.index_in(distinct, new)))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        splits = list(map(self._words, as_list(pieces)))
+        words = list({word for parts in splits for word in parts})
+        encodings = dict(zip(words, as_list(self._cache.get(_binary(words)))))
         encodings |= self._special_encodings
-        trie = Trie(words - encodings.keys())
+        trie = Trie(word for word in words if encodings[word] is None)
         encodings.update(zip(trie.words, self._merges.encode(trie)))
-        fresh = {piece: b"".join(map(encodings.get, parts)) for piece, parts in unknown.items()}
-        self._cache.update(item for item in fresh.items() if len(item[0]) <= MAX_CACHED_BYTES)
-        return [ids or fresh[piece] for piece, ids in zip(pieces, known)]
+        return _binary([b"".join(map(encodings.get, parts)) for parts in splits])
 
     def _words(self, piece: bytes) -> tuple[bytes, ...]:
         """The pre-tokens and special tokens of a piece, which mostly is a space and letters."""
@@ -265,8 +296,7 @@ class Codec:
     def _contents(self) -> pa.Array:
         """The bytes of each id, and last the empty bytes of an unknown one."""
         tokens = self._tokens | {token: name.encode() for name, token in self._special.items()}
-        contents = [tokens.get(token, b"") for token in range(max(tokens) + 2)]
-        return pa.array(contents, pa.large_binary())
+        return _binary([tokens.get(token, b"") for token in range(max(tokens) + 2)])
 
     @cached_property
     def _special_encodings(self) -> dict[bytes, bytes]:
