@@ -59,10 +59,16 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return
     ids = pc.unique(pa.concat_arrays(ends)).sort()
     links = np.stack([pc.index_in(pa.concat_arrays(ends[side::2]), ids) for side in (0, 1)])
-    roots = np.arange(len(ids))
+    roots = least_reachable(links, len(ids))
+    members = np.flatnonzero(roots != np.arange(len(ids)))
+    yield [ids.take(members), ids.take(roots[members])]
+
+
+def least_reachable(links: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` nodes the least that `links`, two rows of nodes, lead it to."""
+    roots = np.arange(count)
     while (roots[links[0]] != roots[links[1]]).any():
         np.minimum.at(roots, roots[links].max(axis=0), roots[links].min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    members = np.flatnonzero(roots != np.arange(len(ids)))
-    yield [ids.take(members), ids.take(roots[members])]
+    return roots
