@@ -26,6 +26,7 @@ def digest(text):
     "query, statement",
     [
         (queries.near_duplicates, queries_sql.NEAR_DUPLICATE_CLASSES),
+        (queries.jaccard_classes, queries_sql.JACCARD_CLASSES),
         (queries.warc_round_trip, queries_sql.ARCHIVED_PAGES),
         (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
     ],

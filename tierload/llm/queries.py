@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierload.llm import bpe, decontamination, language, secret_scan, top_k, toxicity, warc
 from tierload.llm.html_text import extract_main_text
+from tierload.llm.jaccard_join import jaccard_join
 from tierload.llm.near_duplicates import find_near_duplicates
-from tierload.llm.runtime import new_folder, write_and_reread
+from tierload.llm.prefix_trie import Trie
+from tierload.llm.runtime import map_batches, new_folder, write_and_reread
+from tierload.llm.token_alignment import SIZES, align_tokens, count_links, score_links
 from tierload.llm.token_counts import count_tokens
 from tierload.llm.tokenizer_files import tokenizer_path
 from tierload.operators.skew import use_all_cores
@@ -18,6 +26,10 @@ BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 SENTENCEPIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
+# The ids of a node are written out in ranges of this width, and so many digests leave at a time.
+IDS_PER_RANGE = 1 << 16
+DIGESTS_PER_BATCH = 10_000
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, at a similarity of 0.85."""
@@ -121,6 +133,60 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.search_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, 10)
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers align, and how usual their links are."""
+    tokenizers = map(tokenizer_path, (BYTE_LEVEL_TOKENIZER, SENTENCEPIECE_TOKENIZER))
+    aligned = align_tokens(
+        _documents(spark, data_dir), *tokenizers, keep=["doc_id"], forms=["notation", "links"]
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    aligned = aligned.select("doc_id", *SIZES, digest.alias("groups_sha256"), "links")
+    aligned = write_and_reread(aligned, "alignments")
+    scored = score_links(aligned, count_links(aligned))
+    return scored.select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under the exact join at a similarity of 0.8."""
+    return jaccard_join(_documents(spark, data_dir))
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """Each node of a trie with integer ids, and a digest of the conversations that end at it."""
+    own = F.when(F.col("n_children") == 0, F.sha2(F.col("conv_id").cast("string"), 256))
+    alone = trie.nodes.where("n_convs = 1").withColumn("ends_sha256", own)
+    shared = trie.nodes.where("n_convs > 1").join(_digests(trie.ends), ["conv_id", "depth"], "left")
+    nodes = alone.unionByName(shared).withColumnRenamed("saved_chars", "saved_tokens")
+    return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+
+
+def _digests(ends: DataFrame) -> DataFrame:
+    """The SHA-256 of each node's members, in order and joined by commas.
+
+    Such a hash cannot be split. So the ids are sorted and written out range by range, side by
+    side, and only those texts pass through it in turn.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for node, ranges in itertools.groupby(rows, lambda row: row[:2]):
+            digest = hashlib.sha256()
+            for place, (*_, ids) in enumerate(ranges):
+                digest.update((f",{ids}" if place else ids).encode())
+            yield *node, digest.hexdigest()
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        digests = hashed(batches)
+        while some := list(itertools.islice(digests, DIGESTS_PER_BATCH)):
+            yield list(zip(*some))
+
+    ids = F.array_join(F.array_sort(F.collect_list("member")).cast("array<string>"), ",")
+    id_range = F.expr(f"member div {IDS_PER_RANGE}").alias("range")
+    ranges = ends.groupBy("conv_id", "depth", id_range).agg(ids.alias("ids"))
+    in_turn = ranges.repartition("conv_id", "depth").sortWithinPartitions(*ranges.columns[:3])
+    return map_batches(in_turn, "conv_id long, depth long, ends_sha256 string", in_batches)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(export(spark, data_dir, "documents"))
 

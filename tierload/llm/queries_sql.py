@@ -1,6 +1,6 @@
 """What some of the corpus queries return, stated by brute force in DuckDB's SQL."""
 
-NEAR_DUPLICATE_CLASSES = r"""
+_CLASSES_AT_PERCENT = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -22,16 +22,22 @@ WITH RECURSIVE worded AS (
 ), links AS (
     SELECT one, other
     FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * common.n >= 85 * (a.n + b.n - common.n)
+    WHERE 100 * common.n >= {percent} * (a.n + b.n - common.n)
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
+JACCARD_CLASSES = _CLASSES_AT_PERCENT.format(percent=80)
+
+NEAR_DUPLICATE_CLASSES = f"""
+SELECT *, doc_id = component_id AS kept FROM ({_CLASSES_AT_PERCENT.format(percent=85)})
+"""
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
