@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, prose
 from tests.support import frame
-from tierload.llm.html_text import extract_main_text, main_text
+from tierload.llm.html_text import Line, extract_main_text, main_text, strip_markup, surge_to_dive
 
 FIRST, SECOND, NOISE = prose(1, 60), prose(2, 50), prose(3, 200)
 BODY = f"<h1>The title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
@@ -52,6 +52,49 @@ def test_an_article_of_one_word_outweighs_longer_furniture():
     assert text_of(f"<div>{NOISE}</div><article><h1>Hi</h1></article>") == "Hi"
 
 
+def test_short_first_and_last_sections_stay():
+    parts = [prose(4, 35), prose(5, 300), "Thanks.", prose(6, 45)]
+    for tag in "section", "div":
+        sections = "".join(f"<{tag}><p>{part}</p></{tag}>" for part in parts)
+        assert text_of(f"<div>{sections}</div><div><p>Legal words</div>") == "\n".join(parts)
+
+
+def test_names_made_from_the_articles_own_words_are_no_furniture():
+    body = f"<h2 id='share'>Share</h2><p>{FIRST}<section id='related-work'><p>{SECOND}</section>"
+    for page in f"<article>{body}<div id='related-posts'>{NOISE}</div></article>", body:
+        assert text_of(page) == f"Share\n{FIRST}\n{SECOND}"
+
+
+def test_the_name_of_the_site_is_not_put_before_the_article():
+    site = "<div><h1>The site</h1></div>"
+    assert text_of(f"{site}<div><h2>Title</h2><p>{FIRST}</div>") == f"Title\n{FIRST}"
+    for between in f"<nav>{MENU}</nav>", f"<div>{MENU}</div>":
+        assert text_of(f"{site}{between}<div><p>{FIRST}</div>") == FIRST
+    assert text_of(f"{site}<article><p>{FIRST}</article>") == FIRST
+
+
+def test_surge_and_dive_also_cut_a_page_that_marks_its_article():
+    strip = "<div><p>Print this</p></div>"
+    page = f"<div class='ad'>{NOISE}</div><main>{strip}{BODY}{strip}</main><footer>{NOISE}</footer>"
+    lines = [line.text for line in strip_markup(page, 3, 80) if line.weight]
+    assert lines == [NOISE, "Print this", *ARTICLE.split("\n"), "Print this", NOISE]
+    assert text_of(page) == ARTICLE
+
+
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from([0, 0, 0, 0, 5, 40, 100]), min_size=1), st.integers(1, 4))
+def test_the_cut_is_that_of_a_plain_walk_over_line_blocks(weights, window):
+    blocks = [sum(weights[start : start + window]) for start in range(len(weights))]
+    kept, waiting, has_surged = [], [], False
+    for place, block in enumerate(blocks):
+        waiting = [*waiting, place] if block or kept else []
+        has_surged = block > 0 and (has_surged or block >= min(80, max(blocks)))
+        if has_surged:
+            kept, waiting = kept + waiting, []
+    cut = range(*surge_to_dive([Line("", weight, True) for weight in weights], window, 80))
+    assert [it for it in cut if weights[it]] == [it for it in kept if weights[it]]
+
+
 def test_pages_without_an_article_are_empty_and_long_ones_whole(spark):
     long_page = "<article>" + "<div><p>Some words.</p>" * 20_000
     pages = [None, "", f"<nav>{NOISE}</nav>", MENU, long_page]

@@ -1,9 +1,10 @@
 """The main text of a web page, by the distribution of text over blocks of lines.
 
 1. Stripping the markup leaves one line per block of text. The edges of layout containers leave
-   empty lines, and so does page furniture: menus, adverts, forms, comments and the like.
+   several empty lines, and page furniture leaves one: menus, adverts, forms, comments and the like.
 2. The lengths of the lines, not counting links, are summed over a sliding window.
-3. The main text begins where that sum surges, and ends where it dives to nothing.
+3. The main text runs from the first point where that sum surges to the last where it dives to
+   nothing. If the page marks an article, only surges that reach into it count.
 """
 
 from __future__ import annotations
@@ -37,12 +38,11 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # HTML elements by their part in a page's layout.
 CONTAINERS = frozenset(
-    "article aside body center dialog div fieldset footer form header html main menu nav section "
-    "td".split()
+    "article aside body center dialog div fieldset footer form header html main menu nav td".split()
 )
 BLOCKS = CONTAINERS | frozenset(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol "
-    "p pre summary table tbody tfoot th thead tr ul".split()
+    "p pre section summary table tbody tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNNESTED = frozenset("a dd dt li option p td th tr".split())
@@ -58,8 +58,13 @@ FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
-# A second stretch of text belongs to the article if it has this share of the longest one.
-COMPANION_SHARE = 0.4
+# Words that only say where or what a piece of furniture is, as in "site-footer" or "share-buttons".
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content form inline "
+    "item left links list main page panel post posts reader right section site slot stories top "
+    "user wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def extract_main_text(
@@ -74,8 +79,9 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. Text
     surges where `window` lines hold `surge` characters; on a page with less, at its densest point.
-    Of equally long stretches the first wins. Null markup, or a page of furniture only, gives an
-    empty text. Broken markup is read as far as it goes. Nothing is shuffled.
+    Between the first surge and the last dive only furniture is dropped. Null markup, or a page of
+    furniture only, gives an empty text. Broken markup is read as far as it goes. Nothing is
+    shuffled.
     """
 
     def compute(chunk: pa.Array) -> list:
@@ -100,60 +106,86 @@ class Element:
 
 
 class Line(NamedTuple):
-    text: str
-    weight: int
-    element: Element | None
-
+    """`is_marked` says that the line lies in the page's article, or that the page marks none."""
 
-EMPTY_LINE = Line("", 0, None)
+    text: str = ""
+    weight: int = 0
+    is_marked: bool = False
+    is_heading: bool = False
 
 
 def main_text(page: str, window: int, surge: int) -> str:
-    lines = _strip_markup(page, window)
-    weights = [line.weight for line in lines]
-    density = [sum(weights[start : start + window]) for start in range(len(lines))]
-    level = min(surge, max(density, default=0))
-    stretches = []
-    for is_filled, run in itertools.groupby(range(len(lines)), lambda place: density[place] > 0):
-        places = list(run)
-        if is_filled and any(density[place] >= level for place in places):
-            stretches.append((sum(weights[places[0] : places[-1] + 1]), places[0], places[-1] + 1))
-    if not stretches:
-        return ""
-    longest = max(weight for weight, _, _ in stretches)
-    chosen = [stretch for stretch in stretches if stretch[0] >= COMPANION_SHARE * longest]
-    start, end = chosen[0][1], chosen[-1][2]
-    titles = [line for line in lines[:end] if line.weight and line.element.name == "h1"]
-    body = [line for line in lines[start:end] if line.weight]
-    if titles and not any(line is titles[-1] for line in body):
-        body.insert(0, titles[-1])
-    return "\n".join(line.text for line in body)
-
-
-def _strip_markup(page: str, gap: int) -> list[Line]:
-    """The page's lines. Where it marks its article, the lines outside of it are empty."""
+    lines = strip_markup(page, window, surge)
+    start, end = surge_to_dive(lines, window, surge)
+    return "\n".join(line.text for line in lines[start:end] if line.weight)
+
+
+def surge_to_dive(lines: Sequence[Line], window: int, surge: int) -> tuple[int, int]:
+    """From the rise to the first surge, up to the dive after the last."""
+    totals = [0, *itertools.accumulate(line.weight for line in lines)]
+    density = [totals[min(at + window, len(lines))] - totals[at] for at in range(len(lines))]
+    marked = [at for at, line in enumerate(lines) if line.is_marked and line.weight]
+    if not marked:
+        return 0, 0
+    level = min(surge, max(density[at] for at in marked))
+    surges = [at for at in marked if density[at] >= level]
+    start, end = surges[0], surges[-1]
+    while start and density[start - 1]:
+        start -= 1
+    while end < len(lines) and density[end]:
+        end += 1
+    return start, end
+
+
+def strip_markup(page: str, gap: int, title_weight: int) -> list[Line]:
+    """The page's lines, with `gap` empty ones where its layout parts them.
+
+    A heading is not parted from plain text that follows it directly. The title of a marked article
+    weighs at least `title_weight`, however short it is.
+    """
     elements, events = _read(page)
     article = _classify(elements)
     lines: list[Line] = []
     parts: list[str] = []
-    linked, owner = 0, None
+    linked, owner, is_parted = 0, None, False
     for element, text in events:
         if text is not None:
-            if not element.muted and (article is None or element.scope is article):
+            # Outside a marked article, furniture is left to the dive that parts it from the text.
+            if not element.muted or element.scope is not article:
                 parts.append(text)
                 linked += len(text) if element.is_link else 0
                 owner = element
+            elif text.strip() and lines[-1:] != [Line()]:
+                lines.append(Line())
             continue
-        if line := " ".join("".join(parts).split()):
-            is_menu_entry = article is None and 2 * linked > len(line)
-            lines.append(Line(line, 0 if is_menu_entry else max(len(line) - linked, 1), owner))
+        if content := " ".join("".join(parts).split()):
+            line = _weighed(content, linked, owner, article, title_weight)
+            if is_parted and lines and not _heads(lines[-1], line):
+                lines += [Line()] * gap
+            lines.append(line)
+            is_parted = False
         parts, linked = [], 0
-        if article is None and element.name in CONTAINERS and element.has_blocks:
-            if not element.muted and lines[-1:] != [EMPTY_LINE]:
-                lines += [EMPTY_LINE] * gap
+        is_layout = element.name in CONTAINERS and element.has_blocks and not element.muted
+        is_parted |= is_layout or element is article
     return lines
 
 
+def _heads(before: Line, line: Line) -> bool:
+    is_plain = line.weight > 0 and not line.is_heading
+    return before.is_heading and is_plain and before.is_marked == line.is_marked
+
+
+def _weighed(
+    content: str, linked: int, owner: Element, article: Element | None, title_weight: int
+) -> Line:
+    is_inside = article is not None and owner.scope is article
+    if not is_inside and 2 * linked > len(content):
+        return Line()
+    least = title_weight if is_inside and owner.name == "h1" else 1
+    weight = max(len(content) - linked, least)
+    return Line(content, weight, owner.scope is article, owner.name in HEADINGS)
+
+
 def _read(page: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
     """All elements, and in page order their texts and, as `None`, the edges of their blocks."""
     root = current = Element("", None)
@@ -193,7 +225,7 @@ def _read(page: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
             current = close_through("p")
         if name in UNNESTED and current.name == name:
             current = close_through(name)
-        furniture, is_article = _role(name, tag["attributes"])
+        furniture, is_article = _role(name, tag["attributes"], open_names["article"] > 0)
         if name in BLOCKS or name == "a" or furniture:
             if name not in BLOCKS and tag["attributes"].endswith((" /", '"/')):
                 continue
@@ -209,19 +241,29 @@ def _read(page: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
 
 
 @lru_cache(maxsize=4096)
-def _role(name: str, attributes: str) -> tuple[bool, bool]:
+def _role(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element looks like furniture, and whether it is marked as the article."""
     values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
     if name in ("html", "body"):
         return False, False
     if name == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody":
         return False, True
-    naming = LAYOUT_SWITCH.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_named = any(word.lower() in FURNITURE_WORDS for word in NAME_PART.findall(naming))
+    is_named = any(
+        _names_furniture(label, strictly=in_article or key == "id")
+        for key in ("class", "role", *["id"] * (name not in HEADINGS))
+        for label in LAYOUT_SWITCH.sub("", values.get(key, "")).split()
+    )
     return name in FURNITURE_TAGS or is_hidden or is_named, name == "article"
 
 
+def _names_furniture(label: str, *, strictly: bool) -> bool:
+    """Ids, and labels in an article, are often made from its own words, such as "related-work"."""
+    words = {word.lower() for word in NAME_PART.findall(label)}
+    is_all_layout = words - FURNITURE_WORDS <= LAYOUT_WORDS
+    return not words.isdisjoint(FURNITURE_WORDS) and (is_all_layout or not strictly)
+
+
 def _classify(elements: list[Element]) -> Element | None:
     """Mute the furniture, and return the element that is marked as the article, if there is one.
 
