@@ -1,9 +1,12 @@
 """The questions here are made up for the tests."""
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, docs, prose
+from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, docs, prose, words
 from tests.support import bag, frame
 from tierload.llm import decontamination
 
@@ -13,6 +16,8 @@ QUESTION = (
 )
 ASKED = QUESTION.format(a="Ada", b="Ben", c="Ben", d="Ada", n=12, m="3.5", unit="miles")
 PASSAGE = prose(1, 60)
+CHINESE = "中国的首都是哪里，它有多少人口？"
+SUMS = "add {} {} {} {} subtract {} {} {} {} double {} {} {} {} halve {} {} {} {}"
 ITEMS = [
     (1, ASKED),
     (1, ASKED),
@@ -21,6 +26,9 @@ ITEMS = [
     (4, "1 2 3 4 5 6 7 8 9 10"),
     (5, "too short"),
     (6, None),
+    (7, "Who wrote Hamlet?"),
+    (8, CHINESE),
+    (9, SUMS.format(*range(20, 36))),
     (None, prose(2, 20)),
 ]
 
@@ -53,7 +61,14 @@ def test_copied_and_retold_items_are_found_and_nothing_else(
         (inside(" ".join(parts[10:22])), None, False),
         (f"{prose(9, 100_000)} Name the largest ocean here?", 3, False),
         (inside("1 2 3 4 5 6 7 8 9 10"), 4, False),
-        (inside("9 8 7 6 5 4 3 2 1 0 too short"), None, False),
+        (inside("9 8 7 6 5 4 3 2 1 0 too long"), None, False),
+        (inside("too short"), 5, False),
+        (inside("who wrote Hamlet"), 7, False),
+        (inside("Ada wrote Ben"), None, False),
+        (f"请回答{CHINESE}谢谢", 8, False),
+        ("中国的首都很大", None, False),
+        (inside(SUMS.format(*range(100, 116))), 9, True),
+        (inside(SUMS.format(*range(100, 116))[:40]), None, False),
         (f"{PASSAGE} {ASKED}", 1, False),
         *((text, None, False) for text in ODD_TEXTS),
     ]
@@ -62,6 +77,71 @@ def test_copied_and_retold_items_are_found_and_nothing_else(
     assert by_id(flagged, "contaminated", "item_id", "reparameterised") == expected
 
 
+def test_an_instruction_that_all_items_share_identifies_none(spark, monkeypatch):
+    instruction, passages, find = prose(3, 15), [], decontamination._passages
+    items = [(n, f"{instruction} {prose(100 + n, 10)}") for n in range(500)]
+    texts = [f"{prose(n, 9)} {instruction} {prose(-n, 9)}" for n in range(100)] + [items[7][1]]
+
+    def find_and_count(*arguments):
+        passages.append(find(*arguments).count())
+        return find(*arguments)
+
+    monkeypatch.setattr(decontamination, "_passages", find_and_count)
+    benchmark = frame(spark, "item_id long, text string", items)
+    found = decontamination.find_benchmark_items(docs(spark, texts), benchmark)
+    assert bag(found) == bag([(100, 7, 1.0, False)]) and passages[0] < len(texts)
+
+
+def test_the_filter_of_a_large_benchmark_passes_its_keys_and_few_others(spark):
+    windows = spark.range(100_000).select(F.xxhash64("id").alias("key"), "id")
+    passed = decontamination._likely_hits(windows, windows.where("id < 1000"), 1000)
+    assert passed.where("id < 1000").count() == 1000 and passed.count() < 1100
+
+
+def covered_at_any_offset(text, item):
+    """The places of the item that the text covers, by trying every alignment."""
+
+    def shape(word):
+        return "#number" if word.isdigit() else "#name" if word.istitle() else word
+
+    def in_runs(agrees):
+        runs = (list(run) for same, run in itertools.groupby(range(len(item)), agrees) if same)
+        return [at for run in runs if len(run) >= 8 for at in run]
+
+    padded, covered = [""] * len(item) + text + [""] * len(item), set()
+    for offset in range(len(item) + len(text)):
+        seen = padded[offset : offset + len(item)]
+        matched = in_runs(lambda at: shape(seen[at]) == shape(item[at]))
+        slots = [(item[at], seen[at]) for at in matched if shape(item[at]) != item[at]]
+        names = {slot[::-1] for slot in slots if slot[0].istitle()}
+        conflicts = len(set(slots)) - len(dict(slots)) + len(names) - len(dict(names))
+        is_consistent = conflicts <= 1 + len(slots) / 20
+        covered.update(matched if is_consistent else in_runs(lambda at: seen[at] == item[at]))
+    return covered
+
+
+def test_retellings_are_those_of_trying_every_alignment(spark):
+    chance, names = random.Random(0), ["Ada", "Ben", "Kim", "Lin", "Omar", "Eve"]
+    items = [words(seed, 30) for seed in range(4)]
+    for item in items:
+        item[::3] = chance.choices([*names[:3], "5", "12"], k=10)
+    texts = []
+    for seed in range(80):
+        values = dict(zip(names, chance.sample(names, 3))) | {"5": "7", "12": "90"}
+        told = [values.get(word, word) for word in chance.choice(items)]
+        for _ in range(chance.randrange(6)):
+            told[3 * chance.randrange(10)] = chance.choice(names)
+        texts.append(words(100 + seed, seed % 5) + told[chance.choice([0, 0, 4, 12]) :])
+    expected = [
+        (doc_id, item_id, len(covered) / 30)
+        for (doc_id, text), (item_id, item) in itertools.product(enumerate(texts), enumerate(items))
+        if len(covered := covered_at_any_offset(text, item)) >= 13
+    ]
+    benchmark = frame(spark, "item_id long, text string", enumerate(map(" ".join, items)))
+    found = decontamination.find_benchmark_items(docs(spark, list(map(" ".join, texts))), benchmark)
+    assert bag(found.drop("reparameterised")) == bag(expected) and 20 < len(expected) < 75
+
+
 def test_clean_rows_stay_with_all_their_columns(spark, benchmark):
     rows = [(1, ASKED), (1, ASKED), (2, "clean"), (2, "clean"), (None, None), (3, prose(2, 20))]
     given = frame(spark, DOCS, rows).withColumns({"id": F.lit(1), "item_id": F.lit("own")})

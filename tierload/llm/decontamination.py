@@ -1,26 +1,36 @@
 """Benchmark items in documents, also where they were retold with other numbers, names or units.
 
 Documents and items become templates, in which such words are typed placeholders. Windows of
-templates are hash-joined. The windows of one document and item that lie at the same offset form a
-passage, which counts if it fills the item's slots consistently: where the item repeats a value, so
-does the passage. Windows of the words themselves are joined too, which catches copies in any case.
+templates, and of the words themselves, are hash-joined; an item offers only those that tell it from
+the others. Each match is widened to a passage, the whole item's length at that offset. A retold
+passage counts if it fills the item's slots consistently: where the item repeats a value, so does
+the passage.
 
-All of it is DataFrame code. While the benchmark is small enough to broadcast, only matching windows
-are shuffled.
+All of it is DataFrame code. Only matching windows are shuffled, or for a benchmark that is too
+large to broadcast, those that pass its Bloom filter.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierload.functions.columns import column
 from tierload.llm.runtime import broadcast_if_small, write_and_reread
+from tierload.operators.skew import join_lookup
 from tierload.storage import Staging
 
-WORD = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
+# Thai and Lao, Burmese, Khmer, kana, and Chinese characters: scripts that are written unspaced.
+UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
+WORD = (
+    rf"[\p{{L}}&&[^{UNSPACED}]][a-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]*+"
+    r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+"
+)
 CAPITALISED = r"^\p{Lu}\p{Ll}"
 
 # No word begins with "#", so no word is taken for a placeholder.
@@ -46,14 +56,21 @@ UNIT_WORDS = [
 # A window of the benchmark takes about 100 bytes as a broadcast row.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
+# The Bloom filter of a larger benchmark has up to so many words of 64 bits, a broadcast row each.
+MAX_FILTER_WORDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Overlap:
     """When a document counts as holding an item.
 
-    Matching windows of `window` words must cover `min_words` of the item's words, or the share
-    `min_share` of a shorter item. An item shorter than a window must occur whole, and one of fewer
-    than `shortest_item` words identifies nothing.
+    Matching runs of at least `window` words must cover `min_words` of the item's words, or the
+    share `min_share` of a shorter item. An item shorter than a window must occur whole, however
+    short it is. In scripts that have no spaces, each character is a word.
+
+    Words that more than `max_sharing` different items have in common, such as an instruction,
+    identify none of them, so the item's other words must be covered in the same way. An item that
+    has no others must occur whole. A retelling must keep `fixed_words` words that are no slots.
 
     A slot conflicts if it gives an item's value a second replacement, or two names the same one.
     Unrelated quantities are sometimes equal by chance, so a passage may have one conflict, and one
@@ -63,7 +80,8 @@ class Overlap:
     window: int = 8
     min_words: int = 13
     min_share: float = 0.7
-    shortest_item: int = 4
+    max_sharing: int = 2
+    fixed_words: int = 4
     slots_per_conflict: int = 20
 
 
@@ -81,17 +99,23 @@ def find_benchmark_items(
 
     `coverage` is the share of the item's words that the document holds, and `reparameterised` tells
     that some of them have other values there. Case, punctuation and spacing make no difference.
-    Null and empty texts match nothing, and documents with a null id are left out. Repeated items
-    count once, and rows with the same id as one document. Other columns are ignored.
+    Null and empty texts match nothing, and documents with a null id are left out. Items with the
+    same words count once, under their least id, and rows with the same id as one document. Other
+    columns are ignored.
     """
     items = benchmark.select(column(item_id).alias("item_id"), column(item_text).alias("text"))
-    items = _canonical(items.distinct().withColumn("item", F.xxhash64("item_id", "text")))
-    texts = docs.select(column(id_column).alias("id"), column(text).alias("text"))
+    texts = docs.select(column(id_column).alias("id"), column(text).alias("text")).dropna()
     with Staging(docs.sparkSession) as staging:
-        items = staging.keep(items.where(F.size("words") >= overlap.shortest_item))
-        index = staging.keep(_index(items, overlap.window))
-        hits = _probe(_canonical(texts.where(F.col("id").isNotNull())), index, overlap.window)
-        found = _judge(hits, items, overlap).withColumnRenamed("id", id_column)
+        items = staging.keep(_distinct_items(items))
+        lengths = items.select(F.least("length", F.lit(overlap.window))).distinct().collect()
+        widths = sorted(row[0] for row in lengths) or [overlap.window]
+        windows = staging.keep(_item_windows(items, widths, overlap))
+        seeds = staging.keep(_seeds(windows, overlap))
+        passages = staging.keep(_passages(_canonical(texts), seeds, widths))
+        suspects = texts.join(broadcast_if_small(passages.select("id")), "id", "left_semi")
+        items = _with_own_words(items, windows, overlap)
+        found = _judge(passages, _canonical(suspects), items, overlap)
+        found = found.withColumnRenamed("id", id_column)
         return write_and_reread(found, "benchmark-items")
 
 
@@ -100,11 +124,12 @@ def flag_contaminated(
 ) -> DataFrame:
     """For each row its id, `contaminated`, and `n_items` that `find_benchmark_items` finds in it.
 
-    `item_id`, `coverage` and `reparameterised` describe the best covered item, on a tie the one
-    with the least id. For a clean document they are null, 0 and false.
+    `item_id`, `coverage` and `reparameterised` describe the best covered item, on a tie one that is
+    copied rather than retold, and then the one with the least id. For a clean document they are
+    null, 0 and false.
     """
     found = find_benchmark_items(docs, benchmark, id_column=id_column, **options)
-    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "reparameterised"))
+    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "reparameterised", "item_id"))
     found = found.groupBy(column(id_column)).agg(F.count("*").alias("n_items"), best.alias("best"))
     return docs.select(column(id_column)).join(found, id_column, "left").select(
         column(id_column),
@@ -143,6 +168,19 @@ def _canonical(rows: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_items(items: DataFrame) -> DataFrame:
+    """One row for each wording, under the hashes `item` of its words and `form` of its template."""
+    first = F.min(F.struct("item_id", "template"))
+    worded = _canonical(items).groupBy("words").agg(first.alias("it"))
+    return worded.selectExpr(
+        "xxhash64(words) AS item",
+        "xxhash64(it.template) AS form",
+        "size(words) AS length",
+        "words",
+        "it.*",
+    ).where("length > 0")
+
+
 def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each `place` and `key`: the hash of the words from there, or of their template."""
 
@@ -156,93 +194,138 @@ def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
     return places.select("*", F.posexplode_outer(F.array(*keys)).alias("variant", "key"))
 
 
-def _index(items: DataFrame, window: int) -> DataFrame:
-    """The windows of all items. A template that is half placeholders says too little to be one."""
-    lengths = items.select(F.least(F.size("words"), F.lit(window))).distinct().collect()
-    widths = sorted({window, *(row[0] for row in lengths)})
-    width = F.least(F.size("words"), F.lit(window))
-    slots = F.filter(F.slice("template", F.col("place") + 1, width), lambda it: it.startswith("#"))
-    is_verbatim = F.col("variant") % 2 == 0
-    return (
-        _windows(items, widths)
+def _item_windows(items: DataFrame, widths: list[int], overlap: Overlap) -> DataFrame:
+    """The windows by which items can be found, each with the number of forms `sharing` it.
+
+    Of a template these are the windows with enough fixed words. An item that is too full of numbers
+    for any has its wordiest ones, and the passage is widened from there.
+    """
+    width = F.least("length", F.lit(overlap.window))
+
+    def fixed_from(place: Column) -> Column:
+        return _count_fixed(F.slice("template", place + 1, width))
+
+    wordiest = F.array_max(F.transform(F.sequence(F.lit(0), F.col("length") - width), fixed_from))
+    can_be_retold = _count_fixed(F.col("template")) >= overlap.fixed_words
+    needed = F.when(can_be_retold, F.least(wordiest, F.lit(overlap.fixed_words)))
+    windows = (
+        _windows(items.withColumn("needed", needed), widths)
         .where(F.col("key").isNotNull())
-        .where(F.array(*map(F.lit, widths))[F.floor(F.col("variant") / 2).cast("int")] == width)
-        .where(is_verbatim | (2 * F.size(slots) <= width))
-        .select(
-            "key",
-            "item",
-            F.col("place").alias("item_place"),
-            width.alias("width"),
-            is_verbatim.alias("verbatim"),
-        )
+        .where(F.lit(widths)[F.floor(F.col("variant") / 2).cast("int")] == width)
+        .where((F.col("variant") % 2 == 0) | (fixed_from(F.col("place")) >= F.col("needed")))
+        .select("key", "item", "item_id", "form", "length", "place", width.alias("width"))
     )
+    sharing = windows.groupBy("key").agg(F.count_distinct("form").alias("sharing"))
+    return join_lookup(windows, sharing, "key", "inner")
 
 
-def _probe(docs: DataFrame, index: DataFrame, window: int) -> DataFrame:
-    """Each window that a document shares with an item, with the document's words in it."""
-    sizes = dict(index.groupBy("width").count().collect())
-    windows = _windows(docs, sorted(sizes) or [window])
-    seen = F.slice("words", F.col("place") + 1, window).alias("seen")
-    if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
-        hits = windows.join(F.broadcast(index), "key").withColumn("seen", seen)
-    else:
-        hits = windows.select("id", "place", "key", seen).join(index, "key")
-    return hits.select(
-        "id",
-        "item",
-        "verbatim",
-        (F.col("place") - F.col("item_place")).alias("offset"),
-        "item_place",
-        F.slice("seen", 1, F.col("width")).alias("seen"),
+def _seeds(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows that tell an item from the others, or failing those its rarest.
+
+    Items of one form are retellings of each other, and the first stands for all that have a key.
+    """
+    rarest = F.min("sharing").over(Window.partitionBy("item"))
+    telling = windows.withColumn("limit", F.greatest(rarest, F.lit(overlap.max_sharing)))
+    seed = F.min(F.struct("item_id", "item", "length"))
+    seeds = telling.where("sharing <= limit").groupBy("key", "form", "place").agg(seed.alias("it"))
+    return seeds.select("key", "it.item", "it.length", F.col("place").alias("item_place"))
+
+
+def _with_own_words(items: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Add `own`, the places of the words that lie in no window which many items share."""
+    common = (
+        windows.where(F.col("sharing") > overlap.max_sharing)
+        .selectExpr("item", "explode(sequence(place, place + width - 1)) AS at")
+        .groupBy("item")
+        .agg(F.collect_set("at").alias("common"))
     )
+    own = F.expr("array_except(sequence(0, length - 1), coalesce(common, array()))")
+    described = items.join(common, "item", "left").withColumn("own", own)
+    return described.select("item", "item_id", "words", "template", "own")
+
+
+def _passages(docs: DataFrame, seeds: DataFrame, widths: list[int]) -> DataFrame:
+    """Each `offset` in a document at which an item would begin, going by one of its seeds."""
+    windows, n_seeds = _windows(docs, widths).select("id", "place", "key"), seeds.count()
+    if n_seeds <= MAX_BROADCAST_WINDOWS:
+        hits = windows.join(F.broadcast(seeds), "key")
+    else:
+        hits = _likely_hits(windows, seeds, min(n_seeds, MAX_FILTER_WORDS)).join(seeds, "key")
+    return hits.selectExpr("id", "item", "length", "place - item_place AS offset").distinct()
+
 
+def _likely_hits(windows: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
+    """The windows that pass a Bloom filter of the seeds, in which a key sets bits of one word."""
+    word = F.pmod("key", F.lit(n_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {at} & 63))" for at in (40, 46, 52, 58)))
+    words = seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return windows.join(F.broadcast(words), passes, "left_semi")
 
-def _judge(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Align each passage with its item word by word, check its slots, and total the coverage.
+
+def _judge(passages: DataFrame, docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Align each passage with its whole item word by word, check its slots, and total the coverage.
 
     What is gathered in one row is bounded by the length of an item.
     """
-    aligned = hits.select(
-        "id", "item", "offset", "verbatim", "item_place", F.posexplode("seen").alias("step", "word")
-    ).withColumn("at", F.col("item_place") + F.col("step"))
-    passages = aligned.groupBy("id", "item", "offset").agg(
-        F.collect_set(F.struct("at", "word")).alias("cells"),
-        F.collect_set(F.when(F.col("verbatim"), F.col("at"))).alias("copied"),
-    )
 
-    def binding(cell: Column) -> Column:
-        return F.struct(
-            F.get("template", cell["at"]).alias("kind"),
-            F.get("words", cell["at"]).alias("original"),
-            cell["word"].alias("value"),
-        )
+    def beside_item(name: str) -> str:
+        return f"transform(sequence(0, length - 1), at -> get({name}, offset + at)) AS seen_{name}"
+
+    def in_runs(agrees: str) -> Column:
+        """The places that agree in a run of a window's length, or throughout a shorter item."""
+        marks = f"array_join(transform(words, (word, at) -> IF({agrees}, '1', '0')), '')"
+        least = f"least(length, {overlap.window})"
+        erased_if_short = f"run -> IF(len(run) < {least}, repeat('0', len(run)), run)"
+        marks = f"array_join(transform(split({marks}, '0'), {erased_if_short}), '0')"
+        places = f"transform(split({marks}, ''), (mark, at) -> IF(mark = '1', at, NULL))"
+        return F.array_compact(F.expr(places))
+
+    def binding(at: Column) -> Column:
+        names = {"template": "kind", "words": "original", "seen_words": "value"}
+        return F.struct(*(F.get(source, at).alias(name) for source, name in names.items()))
 
     def surplus(bindings: Column, side: str) -> Column:
         """How many more different bindings there are than different values on one side."""
         return F.size(F.array_distinct(bindings)) - F.size(F.array_distinct(bindings[side]))
 
-    slots = F.col("slots")
+    bindings, slots = F.transform("matched", binding), F.col("slots")
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     conflicts = surplus(slots, "original") + surplus(names, "value")
-    is_consistent = conflicts <= 1 + F.size(slots) / overlap.slots_per_conflict
-    is_retold = F.exists(slots, lambda slot: slot["original"] != slot["value"])
+    is_retold = (
+        F.exists(slots, lambda slot: slot["original"] != slot["value"])
+        & (conflicts <= 1 + F.size(slots) / overlap.slots_per_conflict)
+        & (F.size("matched") - F.size(slots) >= overlap.fixed_words)
+    )
     covered = (
-        passages.join(items, "item")
-        .withColumn(
-            "slots", F.filter(F.transform("cells", binding), lambda it: it["kind"].startswith("#"))
+        passages.join(docs, "id")
+        .selectExpr("id", "item", "length", *map(beside_item, ("words", "template")))
+        .join(items, "item")
+        .withColumn("matched", in_runs("word = seen_words[at] OR template[at] = seen_template[at]"))
+        .withColumn("slots", F.filter(bindings, lambda it: _is_slot(it.kind)))
+        .withColumn("retold", is_retold)
+        .withColumn("copied", in_runs("word = seen_words[at]"))
+        .withColumn("at", F.explode(F.expr("IF(retold, matched, copied)")))
+        .withColumn("own_at", F.expr("IF(array_contains(own, at), at, NULL)"))
+        .groupBy("id", "item", "item_id", "length", F.size("own").alias("own_length"))
+        .agg(
+            F.size(F.collect_set("at")).alias("found"),
+            F.size(F.collect_set("own_at")).alias("own_found"),
+            F.bool_or("retold").alias("reparameterised"),
         )
-        .select(
-            "id",
-            "item",
-            "item_id",
-            F.size("words").alias("length"),
-            (is_consistent & is_retold).alias("retold"),
-            F.explode(F.when(is_consistent, F.col("cells.at")).otherwise(F.col("copied"))),
-        )
-        .groupBy("id", "item", "item_id", "length")
-        .agg(F.size(F.collect_set("col")).alias("words"), F.bool_or("retold").alias("retold"))
     )
-    coverage = F.col("words") / F.col("length")
-    return covered.where(
-        (F.col("words") >= overlap.min_words) | (coverage >= overlap.min_share)
-    ).select("id", "item_id", coverage.alias("coverage"), F.col("retold").alias("reparameterised"))
+
+    def is_enough(found: str, length: str) -> str:
+        return f"({found} >= {overlap.min_words} OR {found} >= {overlap.min_share} * {length})"
+
+    is_identified = f"IF(own_length > 0, {is_enough('own_found', 'own_length')}, found = length)"
+    holding = covered.where(is_enough("found", "length")).where(is_identified)
+    return holding.selectExpr("id", "item_id", "found / length AS coverage", "reparameterised")
+
+
+def _is_slot(token: Column) -> Column:
+    return token.startswith("#")
+
+
+def _count_fixed(template: Column) -> Column:
+    return F.size(F.filter(template, lambda token: ~_is_slot(token)))
