@@ -26,7 +26,8 @@ def test_results_are_those_of_scoring_every_vector(spark, spread, k):
     matrix = np.random.default_rng(k).integers(-spread, spread + 1, (600, 6))
     matrix[::3] = matrix[0]
     vectors = [*enumerate(matrix.tolist()), (600, []), (620, [spread]), (621, [1] * 9)]
-    unusable = [(None, [1]), (640, None), (660, [1, None]), (680, [2**40])]
+    vectors.append((681, [2**35 + 1]))
+    unusable = [(None, [1]), (640, None), (660, [1, None])]
     rows = frame(spark, VECTORS, vectors + unusable + vectors[:30]).withColumn("score", F.lit(0))
     queries = rows.where("vec_id % 20 = 0")
     found = top_k.search_top_k(queries, rows, k, shard_rows=250, batch_rows=20)
@@ -34,6 +35,16 @@ def test_results_are_those_of_scoring_every_vector(spark, spread, k):
     assert bag(found) == bag(by_brute_force([v for v in vectors if v[0] % 20 == 0], vectors, k))
 
 
+def test_a_very_long_vector_is_scored_exactly_unless_a_result_overflows(spark):
+    lists = [[1.0, 0.0], [3e6, 0.0], [2.0, 0.0], [-1e15, 0.0]]
+    rows = frame(spark, "vec_id long, x array<double>", enumerate(lists))
+    rows = rows.withColumn("vector", top_k.quantise(F.col("x"), 1024))
+    found = top_k.search_top_k(rows.where("vec_id = 0"), rows, 2)
+    assert bag(found) == bag([(0, 1, 1, 3_000_000 << 20), (0, 2, 2, 2 << 20)])
+    with pytest.raises(Exception, match="overflows"):
+        top_k.search_top_k(rows.where("vec_id = 0"), rows, 3).collect()
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     random = np.random.default_rng(0)
     vectors = np.repeat(random.integers(-999, 999, (64, 16)), 128, axis=0)

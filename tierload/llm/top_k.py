@@ -25,8 +25,8 @@ BLOCK_ROWS = 32
 QUERIES_AT_ONCE = 128
 UNSCORED = np.iinfo(np.int64).min
 
-# If no vector's squared norm reaches this, no inner product overflows 64 bits.
-MAX_SQUARED_NORM = 2.0**62
+# Scores beyond 64 bits are held as these, and are an error only if they belong in the result.
+TOO_LOW, TOO_HIGH = UNSCORED + 1, np.iinfo(np.int64).max
 
 
 def quantise(vector: Column, scale: int) -> Column:
@@ -35,8 +35,11 @@ def quantise(vector: Column, scale: int) -> Column:
     def is_finite(x: Column) -> Column:
         return F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False))
 
-    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return F.when(F.forall(vector, is_finite), scaled)
+    def floored(x: Column) -> Column:
+        scaled, complaint = x.cast("double") * scale, "a scaled component overflows 64 bits"
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(complaint))
+
+    return F.when(F.forall(vector, is_finite), F.transform(vector, floored))
 
 
 def search_top_k(
@@ -55,8 +58,8 @@ def search_top_k(
     Both frames have an integer id and a list of integers; see `quantise`. Ties go to the smaller
     id. With `exclude_self`, the vector with the query's own id is passed over. A shorter vector
     counts as filled up with zeros. Rows take no part if their id, their vector or one of its
-    components is null, or if the vector is so long that scores could overflow. Of rows that repeat
-    an id, the one with the least vector counts. Other columns are ignored.
+    components is null. Of rows that repeat an id, the one with the least vector counts. Other
+    columns are ignored. Scores are exact; the search fails if one of its results overflows 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -112,15 +115,18 @@ class BlockIndex:
         own = None if excluded is None else np.nonzero(excluded[:, None] == self.ids)
         kth = np.full(len(queries), -np.inf)
         # Doubles multiply much faster, and are exact while sums stay below 2 ** 53.
-        reach = np.abs(queries).sum(axis=1, dtype=float).max() * np.abs(self.vectors).max(initial=0)
-        kind = np.float64 if reach < 2.0**53 else np.int64
-        weights, forward = queries.astype(kind), self.vectors.astype(kind)
+        weights, forward = queries.astype(float), self.vectors.astype(float)
+        is_exact = np.abs(weights) @ np.maximum(self.maxima, -self.minima).T < 2.0**52
         done = 0
         while (due := (turns >= done) & (turns <= 2 * done) & (bounds >= kth[:, None])).any():
             for block in np.flatnonzero(due.any(axis=0)).tolist():
                 asking = np.flatnonzero(due[:, block])
                 rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
-                scores[asking, rows] = weights[asking] @ forward[rows].T
+                if is_exact[asking, block].all():
+                    scores[asking, rows] = weights[asking] @ forward[rows].T
+                else:
+                    unbounded = queries[asking].astype(object) @ self.vectors[rows].astype(object).T
+                    scores[asking, rows] = unbounded.clip(TOO_LOW, TOO_HIGH)
             if own is not None:
                 scores[own] = UNSCORED
             if k <= len(self.ids):
@@ -152,9 +158,9 @@ def _matrices(*tables: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
     matrices = []
     for table, lists, sizes in zip(tables, columns, lengths):
         matrix = np.zeros((len(sizes), width), np.int64)
-        too_large = np.iinfo(np.int64).max
-        matrix[np.arange(width) < sizes[:, None]] = lists.flatten().fill_null(too_large).to_numpy()
-        usable = np.square(matrix, dtype=float).sum(axis=1) < MAX_SQUARED_NORM
+        matrix[np.arange(width) < sizes[:, None]] = lists.flatten().fill_null(0).to_numpy()
+        usable = np.ones(len(sizes), bool)
+        usable[pc.list_parent_indices(lists).filter(lists.flatten().is_null()).to_numpy()] = False
         rows = np.unique(np.column_stack([table["id"].to_numpy(), matrix])[usable], axis=0)
         rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
         matrices.append((rows[:, 0], rows[:, 1:]))
@@ -179,5 +185,7 @@ def _search_shard(
                 level = np.partition(row, -k)[-k] if k <= len(row) else UNSCORED
                 places = np.flatnonzero(row >= max(level, UNSCORED + 1))
                 best = places[np.lexsort((index.ids[places], -row[places]))[:k]]
+                if len(best) and (row[best[0]] == TOO_HIGH or row[best[-1]] == TOO_LOW):
+                    raise OverflowError(f"a score of query {query_id} overflows 64 bits")
                 found.append(np.stack([np.full(len(best), query_id), index.ids[best], row[best]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "id", "score"])
