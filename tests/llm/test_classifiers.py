@@ -1,6 +1,9 @@
 """Language and toxicity, by their accuracy on texts that training has not seen."""
 
+import math
 import random
+from collections import defaultdict
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCS, by_id, docs, prose, words
 from tests.support import bag, frame
 from tierload.llm import language, toxicity
-from tierload.llm.sampling import sample_labelled
+from tierload.llm.sampling import Sample, sample_labelled
 
 # Made-up languages, two of which share most of their syllables.
 LANGUAGES = {
@@ -63,6 +66,19 @@ def test_more_languages_than_dimensions_are_told_apart(spark):
     assert model.embeddings.shape[1] == 8 and model.predict(unseen)[0].to_pylist() == [*alphabets]
 
 
+def test_a_tie_goes_to_the_first_language(language_model):
+    undecided = replace(language_model, output=0 * language_model.output)
+    names, scores, _ = undecided.predict(pa.array(["да же"]))
+    assert names.to_pylist() == ["aa"] and scores[0] == pytest.approx(1 / 3)
+
+
+def test_a_dirty_label_column_leaves_the_real_classes_their_rows(spark):
+    label = "IF(id % 4 = 0, string(id % 3), concat('junk', id)) AS label"
+    rows = spark.range(40_000).selectExpr("id", "'text' AS text", label)
+    sample = sample_labelled(rows.drop("label"), rows.drop("text"), max_rows=300, max_bytes=10**6)
+    assert set(sample.labels) == {"0", "1", "2"} and 250 < len(sample.labels) <= 300
+
+
 def test_models_can_be_made_from_nothing(spark):
     nothing = frame(spark, f"{DOCS}, lang string, toxic int", [])
     given = docs(spark, ["words"])
@@ -102,6 +118,40 @@ def test_only_toxic_rows_are_dropped_wherever_the_abuse_stands(spark, toxicity_m
     assert bag(kept) == bag((place, text, "own") for place, text in enumerate(texts[:3]))
 
 
+def test_empty_texts_stay_under_mostly_toxic_labels_and_one_toxic_label_counts(spark):
+    labelled = docs(spark, [prose(seed, 5) for seed in range(40)])
+    verdicts = [(n, 0) for n in range(40)] + [(n, 1) for n in range(36)]
+    labels = frame(spark, "doc_id long, toxic int", verdicts)
+    model = toxicity.train_toxicity_model(labelled, labels)
+    assert model.score(pa.array([""]))[0] > 0.8
+    assert by_id(toxicity.drop_toxic(docs(spark, [None, "", "words"]), model), "doc_id") == [0, 1]
+
+
+def test_the_weights_are_those_of_a_plain_loop_over_the_published_update():
+    texts, labels = zip(*map(remark, range(24)))
+    sample, (rate, l1, l2) = Sample(pa.chunked_array([texts]), list(labels), {}), (0.5, 0.05, 0.01)
+    pulls, squares = defaultdict(float), defaultdict(float)
+
+    def weight(feature, age):
+        age *= feature != "bias"
+        excess = math.copysign(max(abs(pulls[feature]) - l1 * age, 0), pulls[feature])
+        return -excess / ((1 + math.sqrt(squares[feature])) / rate + l2 * age)
+
+    for age in range(1, 31):
+        for singles, combinations, label in toxicity._examples(sample):
+            values = dict.fromkeys([*singles, "bias"], 1) | dict.fromkeys(combinations, 0.25)
+            weights = {feature: weight(feature, age) for feature in values}
+            error = 1 / (1 + math.exp(-sum(weights[it] * values[it] for it in values))) - label
+            for feature, value in values.items():
+                before = math.sqrt(squares[feature])
+                squares[feature] += (error * value) ** 2
+                step = (math.sqrt(squares[feature]) - before) / rate
+                pulls[feature] += error * value - step * weights[feature]
+    buckets, weights, bias = toxicity._follow_the_leader(sample, rate, l1, l2)
+    found = defaultdict(float, zip(buckets, weights), bias=bias)
+    assert [found[it] for it in pulls] == pytest.approx([weight(it, 30) for it in pulls], abs=1e-3)
+
+
 def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     rows = [(n, "x" * (5000 if n % 50 == 1 else 10) + str(n), n % 100 == 0) for n in range(3000)]
     given = frame(spark, "id long, text string, label boolean", rows)

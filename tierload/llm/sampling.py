@@ -7,13 +7,13 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierload.llm.runtime import chunk_bounds, clean_texts
 from tierload.storage import Staging
 
-MAX_CLASSES = 10_000
+FEW_ROWS = 10
 CHUNK_BYTES = 1 << 19
 
 # Twice the quota is drawn, so that chance hardly ever leaves a class short of it.
@@ -40,45 +40,60 @@ def sample_labelled(
 ) -> Sample:
     """At most `max_rows` whole texts of `max_bytes` in all, shared equally among the classes.
 
+    If that would leave each class only a few rows, as with a dirty label column, the classes share
+    by their sizes instead, and the rarest get none.
+
     `docs` has the columns `id` and `text`, and `labels` has `id` and `label`. Rows with a null id
     or label are left out, and repeated rows count once. The draw is by a hash of the id, so it
     does not depend on partitioning. Only drawn ids are broadcast; no text is shuffled.
     """
     labels = labels.dropna().distinct()
-    counts = labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} values; is it the right column?")
-    population = dict(sorted(map(tuple, counts)))
+    counts = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_rows)
+    quotas = _quotas(dict(counts), max_rows)
+    population = {label: count for label, count in sorted(counts) if label in quotas}
     if not population:
         return Sample(pa.chunked_array([], pa.string()), [], {})
 
-    rows_each, bytes_each = max(1, max_rows // len(counts)), max_bytes // len(counts)
-    shares = {label: OVERDRAW * rows_each / count for label, count in population.items()}
-    share = F.create_map(*(F.lit(item) for pair in shares.items() for item in pair))
+    def by_label(values: dict) -> Column:
+        entries = (F.lit(item) for pair in values.items() for item in pair)
+        return F.create_map(*entries)[F.col("label")]
+
+    n_rows = sum(quotas.values())
+    budgets = {label: max_bytes * quota // n_rows for label, quota in quotas.items()}
+    share = by_label({label: OVERDRAW * quotas[label] / n for label, n in population.items()})
     draw = F.pmod(F.xxhash64("id", "label"), F.lit(DRAW_RANGE))
-    ids = labels.withColumn("draw", draw).where(F.col("draw") / DRAW_RANGE < share[F.col("label")])
+    ids = labels.withColumn("draw", draw).where(F.col("draw") / DRAW_RANGE < share)
 
     with Staging(docs.sparkSession) as staging:
         drawn = docs.join(F.broadcast(ids), "id").select("draw", "label", F.col("text"))
         drawn = drawn.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)))
-        drawn = staging.keep(drawn.where(F.col("size") <= bytes_each))
+        drawn = staging.keep(drawn.where(F.col("size") <= by_label(budgets)))
         sizes = drawn.groupBy("draw", "label").agg(F.max("size")).collect()
-        last_draws = _last_draws_within(sorted(map(tuple, sizes)), rows_each, bytes_each)
+        last_draws = _last_draws_within(sorted(map(tuple, sizes)), quotas, budgets)
         if not last_draws:
             return Sample(pa.chunked_array([], pa.string()), [], population)
-        last = F.create_map(*(F.lit(item) for pair in last_draws.items() for item in pair))
-        chosen = drawn.where(F.col("draw") <= last[F.col("label")])
+        last = by_label(last_draws)
+        chosen = drawn.where(F.col("draw") <= last)
         chosen = chosen.groupBy("draw", "label").agg(F.min("text").alias("text"))
         # Each class is spread over the whole order, however few of its rows were drawn.
-        table = chosen.orderBy(F.col("draw") / (last[F.col("label")] + 1), "draw").toArrow()
+        table = chosen.orderBy(F.col("draw") / (last + 1), "draw").toArrow()
     return Sample(table["text"], table["label"].to_pylist(), population)
 
 
-def _last_draws_within(sizes: list[tuple], max_rows: int, max_bytes: int) -> dict:
-    """For each label, the greatest draw up to which its rows fit both bounds."""
+def _quotas(counts: dict, max_rows: int) -> dict:
+    """The rows that each class gets, if any. `counts` begins with the commonest."""
+    if len(counts) <= max(max_rows // FEW_ROWS, 2):
+        return {label: max(max_rows // len(counts), 1) for label in counts}
+    total, commonest = sum(counts.values()), next(iter(counts))
+    quotas = {label: max_rows * count // total for label, count in counts.items()}
+    return {label: quota for label, quota in quotas.items() if quota} or {commonest: 1}
+
+
+def _last_draws_within(sizes: list[tuple], quotas: dict, budgets: dict) -> dict:
+    """For each label, the greatest draw up to which its rows fit its quota and its bytes."""
     rows, used, last = {}, {}, {}
     for draw, label, size in sizes:
         rows[label], used[label] = rows.get(label, 0) + 1, used.get(label, 0) + size
-        if rows[label] <= max_rows and used[label] <= max_bytes:
+        if rows[label] <= quotas[label] and used[label] <= budgets[label]:
             last[label] = draw
     return last

@@ -86,12 +86,16 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, *, text: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, with all their columns."""
+    """The rows of `docs` that score below `threshold`, with all their columns.
+
+    A null or empty text says nothing, and stays whatever the model's bias is.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     positional = docs.toDF(*(f"_{place}" for place in range(len(docs.columns))))
     source = f"_{docs.columns.index(text)}"
     scored = add_columns(positional, source, "score double", lambda it: [shared.value.score(it)])
-    return scored.where(F.col("score") < threshold).drop("score").toDF(*docs.columns)
+    is_empty = F.coalesce(F.col(source) == "", F.lit(True))
+    return scored.where(is_empty | (F.col("score") < threshold)).drop("score").toDF(*docs.columns)
 
 
 def train_toxicity_model(
@@ -104,20 +108,21 @@ def train_toxicity_model(
     max_rows: int = 12_000,
     max_bytes: int = 48 << 20,
     rate: float = 2.0,
-    l1: float = 0.015,
+    l1: float = 0.03,
     l2: float = 0.01,
 ) -> ToxicityModel:
     """Fit on at most `max_rows` labelled texts of `max_bytes` in all, half for each class.
 
-    `labels` has the id and the label, 0 or 1; rows with a null in either are left out. The bias
-    is corrected for the classes' true shares. `l1` and `l2` are penalties per pass over the sample;
-    like the noise that it must hold back, `l1` grows with the root of the sample's size.
+    `labels` has the id and the label, 0 or 1; rows with a null in either are left out, and an id
+    with both labels is toxic. The bias is not penalised, and is corrected for the classes' true
+    shares. `l1` and `l2` are penalties per pass over the sample; like the noise that it must hold
+    back, `l1` grows with the root of the sample's size.
     With one class or none the model is a constant, on that class's side or else below a half.
     """
     ids = column(id_column).alias("id")
     sample = sample_labelled(
         docs.select(ids, column(text).cast("string").alias("text")),
-        labels.select(ids, (column(label).cast("int") != 0).alias("label")),
+        labels.groupBy(ids).agg(F.bool_or(column(label).cast("int") != 0).alias("label")),
         max_rows=max_rows,
         max_bytes=max_bytes,
     )
@@ -143,14 +148,17 @@ def _follow_the_leader(
     passes = min(max(math.ceil(MIN_STEPS / len(sample.labels)), 2), 30)
 
     def weights_of(pull: np.ndarray, root: np.ndarray, age: float) -> np.ndarray:
+        """The last of them is the bias."""
         shrunk = np.clip(pull, -l1 * age, l1 * age) - pull
-        return shrunk / ((1 + root) / rate + l2 * age)
+        weights = shrunk / ((1 + root) / rate + l2 * age)
+        weights[-1] = -pull[-1] * rate / (1 + root[-1])
+        return weights
 
     for finished in range(passes):
         for words, combinations, label in _examples(sample):
-            buckets = np.concatenate([words, [bias_bucket], combinations])
+            buckets = np.concatenate([words, combinations, [bias_bucket]])
             values = np.ones(len(buckets), np.float32)
-            values[len(words) + 1 :] = COMBINATION_VALUE
+            values[len(words) : -1] = COMBINATION_VALUE
             pull, square = pulls.take(buckets), squares.take(buckets)
             root = np.sqrt(square)
             weights = weights_of(pull, root, finished + 1)
