@@ -54,6 +54,7 @@ def test_pages_come_back_whole_and_large_copies_as_revisits(spark, tmp_path):
         return page_id, kind, original, len(content), digest, stored, True
 
     assert bag(found) == bag({expected(page_id, html) for page_id, _, html in pages})
+    warc.name_archives(spark, str(tmp_path / "out"))
     files = list((tmp_path / "out").glob("*.warc.gz"))
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in files)
     assert plain.startswith(b"WARC/1.1\r\n") and plain.count(b"WARC-Record-ID") == 3 * len(pages)

@@ -56,8 +56,8 @@ def write_warc(
     A page with a null id has no `page-id`. Record ids derive from the page, so a repeated row
     repeats its records, and is read back as one capture. Other columns are ignored.
 
-    `folder` must not exist. The `.warc.gz` files pass through Spark's commit protocol, so a retried
-    task leaves nothing twice.
+    `folder` must not exist. The gzipped archives pass through Spark's commit protocol, so a retried
+    task leaves nothing twice. They keep Spark's names until `name_archives` is called.
     """
     content = F.coalesce(column(payload).cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -99,10 +99,17 @@ def write_warc(
         writer = members.write.option("maxRecordsPerFile", CHUNKS_PER_FILE)
         writer.text(folder, compression="none", lineSep="\0")
 
-    storage = Storage(pages.sparkSession)
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Give written archives the ending `.warc.gz`, for tools that go by it.
+
+    Files are renamed one by one, which an object store does by copying them.
+    """
+    storage = Storage(spark)
     for path in storage.glob(f"{folder}/part-*.txt"):
         file_system, location = storage.locate(path)
-        file_system.rename(location, storage.locate(f"{path.removesuffix('.txt')}.warc.gz")[1])
+        if not file_system.rename(location, storage.locate(f"{path[:-4]}.warc.gz")[1]):
+            raise OSError(f"{path} could not be renamed")
 
 
 def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
@@ -111,7 +118,8 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
     `first_line` and `headers` are those of the HTTP message, or a metadata record's fields. The
     length and SHA-1 of the payload are worked out from what is stored, even if `payloads` is false
     and the payload itself is left null. A damaged file gives the records before the damage, and
-    then one of the type `damaged`, with the reason as its first line.
+    then one of the type `damaged`, with the reason as its first line. Files are told by their
+    content, not their names. Spark refuses one of over 2 GB.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
