@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, docs, prose, words
 from tests.support import bag, frame
-from tierload.llm import components, crowds, hyperminhash, runtime
+from tierload.llm import components, crowds, hyperminhash, runtime, tiles
 from tierload.llm.components import connected_components
 from tierload.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tierload.llm.pieces import mix
@@ -57,7 +57,7 @@ def crowded_corpus():
 
 @pytest.mark.parametrize("percent, broadcast", [(85, True), (80, False)])
 def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, percent, broadcast):
-    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 10_000)
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 10_000)
     if not broadcast:
         monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", -1)
         monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
@@ -69,7 +69,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, percent, b
 
 
 def test_the_exact_join_alone_finds_every_link(spark, monkeypatch):
-    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 20_000)
+    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 20_000)
     texts = [text for text in crowded_corpus() if shingles(text)]
     sets = hyperminhash.shingle_sets(pa.array(texts, pa.large_string()), 5)
     rows = [(place, place, own.view(np.int64).tolist()) for place, own in enumerate(sets)]

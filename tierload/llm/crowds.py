@@ -2,8 +2,9 @@
 
 A bucket fills up when many documents share a passage, or are near copies of one text. The first
 kind differ in their rarest shingles, and the prefix filter (Bayardo et al., "Scaling up all pairs
-similarity search") parts them without a comparison. The second kind are mostly linked already, so
-only their stragglers are compared, in tiles of bounded size.
+similarity search") parts them without a comparison. The second kind are mostly linked already. Only
+their stragglers are compared, with the documents that share a prefix shingle early enough for both
+their sizes.
 """
 
 from __future__ import annotations
@@ -14,79 +15,61 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierload.llm.components import connected_components
 from tierload.llm.pieces import list_column, running_total
 from tierload.llm.runtime import add_columns, broadcast_if_small, map_batches
+from tierload.llm.tallies import Tally, commonest
+from tierload.llm.tiles import index_signatures, link_strays
 from tierload.storage import Staging
 
-# One side of a tile holds about this many shingles, counting each document as a few more.
-BLOCK_SHINGLES = 250_000
-DOCUMENT_OVERHEAD = 250
-
 # So many shingles are ranked by their count, in a broadcast of 16 bytes each.
 RANKED_SHINGLES = 1_000_000
 
 
-def link_crowds(crowd: DataFrame, similarity: Fraction, staging: Staging) -> DataFrame:
+def link_crowds(crowd: DataFrame, similarity: Fraction, staging: Staging) -> DataFrame | None:
     """Links between components, enough to connect every similar pair of documents in `crowd`.
 
-    `crowd` has the columns `id`, `component` and `shingles`.
+    `crowd` has the columns `id`, `component` and `shingles`. `None` stands for no candidates.
     """
-    prefixes = staging.keep(_rare_prefixes(crowd, similarity))
-    contested = (
-        prefixes.groupBy("shingle")
-        .agg(F.min("id").alias("centre"), (F.min("component") < F.max("component")).alias("mixed"))
-        .where("mixed")
-        .drop("mixed")
-    )
-    contested = broadcast_if_small(staging.keep(contested))
-    stars = staging.keep(prefixes.join(contested, "shingle").select("id", "centre").distinct())
-    if stars.isEmpty():
-        return stars
-    groups = connected_components(stars, staging).toDF("id", "group")
-    members = (
-        crowd.join(broadcast_if_small(stars.select("id")), "id", "left_semi")
-        .join(groups, "id", "left")
-        .withColumn("group", F.coalesce("group", "id"))
-    )
-    kind = crowd.schema["id"].dataType.simpleString()
-    return (
-        _tiles(staging.keep(members), staging)
-        .groupBy("group", "row", "column")
-        .applyInArrow(lambda tile: _link_tile(tile, similarity), f"one {kind}, other {kind}")
-    )
-
-
-def _rare_prefixes(crowd: DataFrame, similarity: Fraction) -> DataFrame:
+    signed = staging.keep(_rare_prefixes(crowd, _commonest(crowd, staging), similarity))
+    index, anchors = index_signatures(signed, staging)
+    members = staging.keep(anchors.drop("size").join(signed.select("id", "component"), "id"))
+    entries = index.join(broadcast_if_small(members), "id").withColumn("block", F.col("id"))
+    contents = crowd.select("id", F.size("shingles").alias("size"), "shingles")
+    return link_strays(entries, contents, similarity, staging)
+
+
+def _rare_prefixes(crowd: DataFrame, common: Tally, similarity: Fraction) -> DataFrame:
     """Each document's rarest shingles: so many that a similar document must share one of them.
 
     That holds for any order that all documents agree on. So only the counts of the commonest
     shingles are broadcast, and the others rank before them, by their hash.
     """
-    common = crowd.sparkSession.sparkContext.broadcast(_commonest(crowd))
+    shared, ratio = crowd.sparkSession.sparkContext.broadcast(common), (1 + similarity) / similarity
 
-    def prefix(shingles: np.ndarray) -> np.ndarray:
-        known, counts = common.value
-        places = known.searchsorted(shingles).clip(max=len(known) - 1)
-        ranks = np.where(known[places] == shingles, counts[places], 0)
-        length = len(shingles) - math.ceil(similarity * len(shingles)) + 1
-        return shingles[np.lexsort((shingles, ranks))[:length]]
+    def prefix(shingles: np.ndarray) -> tuple:
+        counts, size = shared.value.get(shingles), len(shingles)
+        places = np.arange(size - math.ceil(similarity * size) + 1)
+        max_partners = (size - places) * ratio.numerator // ratio.denominator - size
+        rarest = shingles[np.lexsort((shingles, counts))[places]]
+        return size, np.log1p(counts).mean(), rarest, max_partners
 
     def compute(sets: pa.Array) -> list:
-        prefixes = [prefix(shingles.values.to_numpy()) for shingles in sets]
-        bounds = running_total(np.array(list(map(len, prefixes))))
-        return [list_column(np.concatenate(prefixes), bounds)]
+        sizes, typicality, *parts = zip(*(prefix(shingles.values.to_numpy()) for shingles in sets))
+        columns = list(map(np.concatenate, parts))
+        entries = pa.StructArray.from_arrays(columns, ["signature", "max_partner"])
+        bounds = running_total(np.array(list(map(len, parts[0]))))
+        return [sizes, typicality, list_column(entries, bounds)]
 
-    found = add_columns(crowd, "shingles", "prefix array<long>", compute, ["id", "component"])
-    return found.select("id", "component", F.explode("prefix").alias("shingle"))
+    entry = "struct<signature: long, max_partner: long>"
+    fields = f"size long, typicality double, signatures array<{entry}>"
+    return add_columns(crowd, "shingles", fields, compute, ["id", "component"])
 
 
-def _commonest(crowd: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest shingles in order, and their counts. Tasks count before they shuffle."""
+def _commonest(crowd: DataFrame, staging: Staging) -> Tally:
+    """Tasks count before they shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -94,69 +77,4 @@ def _commonest(crowd: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     counts = map_batches(crowd.select("shingles"), "shingle long, n long", count)
     totals = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
-    table = totals.orderBy(F.desc("n"), "shingle").limit(RANKED_SHINGLES).toArrow()
-    table = table.sort_by("shingle")
-    # The last entry stands for all shingles beyond the others.
-    known = np.append(table["shingle"].to_numpy(), np.iinfo(np.int64).max)
-    return known, np.append(table["n"].to_numpy(), 0)
-
-
-def _tiles(members: DataFrame, staging: Staging) -> DataFrame:
-    """Each member once for every tile that it is needed in.
-
-    A group's largest component need not be compared with itself. So the rows of its grid are
-    blocks of the other members only, and the columns are blocks of all.
-    """
-    weights = members.groupBy("group", "component").agg(
-        F.sum(F.size("shingles") + DOCUMENT_OVERHEAD).alias("weight")
-    )
-    grids = weights.groupBy("group").agg(
-        F.max_by("component", F.struct("weight", "component")).alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("rows"),
-        F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("columns"),
-    )
-    placed = members.join(broadcast_if_small(staging.keep(grids.where("rows > 0"))), "group")
-
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(blocks))
-
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-
-    shared = ["group", "component", "shingles"]
-    probes = placed.where(F.col("component") != F.col("largest")).select(
-        *shared, own("rows").alias("row"), every("columns").alias("column"), F.lit(True)
-    )
-    targets = placed.select(*shared, every("rows"), own("columns"), F.lit(False))
-    return probes.union(targets).toDF(*shared, "row", "column", "probe")
-
-
-def _link_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    """Compare every probe with every target on their full sets, and return a spanning forest."""
-    sets = tile["shingles"].combine_chunks()
-    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    components = tile["component"].combine_chunks().dictionary_encode()
-    roots = components.indices.to_numpy().copy()
-    is_probe = tile["probe"].to_numpy()
-    targets = np.flatnonzero(~is_probe)
-    target_codes = codes[np.repeat(~is_probe, sizes)]
-    target_starts = np.cumsum(sizes[targets]) - sizes[targets]
-
-    ones, others = [], []
-    for probe in np.flatnonzero(is_probe):
-        apart = roots[targets] != roots[probe]
-        if not apart.any():
-            continue
-        held = np.zeros(len(codes), np.uint8)
-        held[codes[bounds[probe] : bounds[probe + 1]]] = 1
-        common = np.add.reduceat(held[target_codes], target_starts, dtype=np.int64)
-        either = sizes[targets] + sizes[probe] - common
-        similar = common * similarity.denominator >= either * similarity.numerator
-        joined = np.unique(roots[targets[similar & apart]])
-        ones += [roots[probe]] * len(joined)
-        others += joined.tolist()
-        roots[np.isin(roots, joined)] = roots[probe]
-    ends = [components.dictionary.take(pa.array(end, pa.int64())) for end in (ones, others)]
-    return pa.table(ends, names=["one", "other"])
+    return commonest(staging.keep(totals), RANKED_SHINGLES)

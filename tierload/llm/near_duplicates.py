@@ -232,8 +232,8 @@ def _settle_crowds(
         return components
     unsettled = placed.join(broadcast_if_small(mixed), "bucket").select("id", "component")
     crowd = sets.join(broadcast_if_small(staging.keep(unsettled.distinct())), "id")
-    links = staging.keep(link_crowds(crowd, threshold, staging))
-    if links.isEmpty():
+    links = link_crowds(crowd, threshold, staging)
+    if links is None or links.isEmpty():
         return components
     merges = connected_components(links, staging)
     moved = components.join(merges.toDF("component", "merged"), "component", "left")

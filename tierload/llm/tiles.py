@@ -27,6 +27,31 @@ DOCUMENT_OVERHEAD = 1_000
 SHINGLES_AT_ONCE = 8_192
 
 
+def index_signatures(sets: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """The entries of the index that can find a partner, and each of their documents' `anchor`.
+
+    `sets` has an `id`, a `size`, a `typicality`, and `signatures` with their `max_partner`. The
+    anchor is the most typical document that shares one.
+    """
+    entries = sets.select("id", "size", "typicality", F.inline("signatures"))
+    lists = entries.groupBy("signature").agg(
+        F.count("*").alias("length"),
+        F.min("size").alias("smallest"),
+        F.max("max_partner").alias("largest_partner"),
+        F.max("typicality").alias("top"),
+        F.max_by("id", "typicality").alias("top_id"),
+    )
+    lists = staging.keep(lists.where("length > 1 AND smallest <= largest_partner"))
+    centre = F.struct(F.col("top").alias("typicality"), F.col("top_id").alias("id"))
+    index = staging.keep(
+        entries.join(broadcast_if_small(lists), "signature")
+        .where("smallest <= max_partner AND size <= largest_partner")
+        .select(*entries.columns, centre.alias("centre"))
+    )
+    anchors = index.groupBy("id", "size").agg(F.max("centre")["id"].alias("anchor"))
+    return index.drop("centre"), anchors
+
+
 def in_blocks(documents: DataFrame, staging: Staging) -> DataFrame:
     """`id`, `anchor` and `block` for documents that have an `id`, a `size` and an `anchor`.
 
