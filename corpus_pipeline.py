@@ -3,7 +3,9 @@
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables
 `documents`, `labels` and `benchmark`. All but the last return the columns of `docs`, extra ones
 included. A null or empty text is clean: it passes every stage as it is and ends with no tokens.
-Of repeated rows one stays. An empty table gives an empty one.
+Of repeated rows one stays. An empty table gives an empty one. Texts are processed whole, however
+long. Extra columns keep their values whatever their names, but for the three that the last stage
+adds, which replace them.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierload.functions.columns import column
 from tierload.llm import bpe, secret_scan, toxicity
 from tierload.llm.decontamination import drop_contaminated
 from tierload.llm.near_duplicates import drop_near_duplicates
@@ -39,8 +42,10 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a mask, and move `n_chars` by as much as the text's length moves."""
+    """Replace each secret with a mask, and move any `n_chars` by as much as the length moves."""
     model = secret_scan.train_secret_model(secret_scan.label_by_rules(docs))
+    if "n_chars" not in docs.columns:
+        return secret_scan.redact_secrets(docs, model)
     length = F.coalesce(F.length("text"), F.lit(0))
     without_length = docs.withColumn("n_chars", F.col("n_chars") - length)
     masked = secret_scan.redact_secrets(without_length, model)
@@ -49,12 +54,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and `round_trip`: whether the ids decode to the text again."""
-    coded = bpe.encode_texts(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER), decoded=True)
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col("decoded") == F.coalesce("text", F.lit("")),
-    }
-    return coded.withColumns(checks).drop("decoded")
+    kept = [it for it in docs.columns if it.lower() not in ("token_ids", "n_tokens", "round_trip")]
+    places = [name if name == "text" else f"_{place}" for place, name in enumerate(kept)]
+    numbered = docs.select(*map(column, kept)).toDF(*places)
+    coded = bpe.encode_texts(numbered, tokenizer_path(BYTE_LEVEL_TOKENIZER), decoded=True)
+    return coded.select(
+        *(F.col(place).alias(name) for place, name in zip(places, kept)),
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
 
 
 STAGES = [
