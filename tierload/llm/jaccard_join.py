@@ -29,7 +29,7 @@ from tierload.llm.components import connected_components
 from tierload.llm.pieces import list_column, running_total
 from tierload.llm.runtime import broadcast_if_small, chunk_bounds, map_batches, write_and_reread
 from tierload.llm.shingle_frequencies import profile_texts, shared_shingles
-from tierload.llm.tiles import in_blocks, link_strays, link_tiles
+from tierload.llm.tiles import in_blocks, index_signatures, link_strays, link_tiles
 from tierload.storage import Staging
 
 
@@ -61,14 +61,9 @@ def jaccard_join(
         texts = _one_per_id(texts, staging)
         profiles = staging.keep(profile_texts(texts, shingle_words))
         classed = _with_first_copy(profiles, staging)
-        sets = (
-            shared_shingles(texts, profiles, shingle_words, staging)
-            .join(classed.where("id = first").select("id", "size"), "id")
-            .where(
-                F.size("shingles").cast("long") * threshold.denominator
-                >= F.col("size") * threshold.numerator
-            )
-        )
+        at_least = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
+        firsts = classed.where("id = first AND size > 0").withColumn("at_least", at_least)
+        sets = shared_shingles(texts, profiles, firsts, shingle_words, staging)
         components = _components(staging.keep(_signed(sets, threshold)), threshold, staging)
         result = classed.join(components.toDF("first", "component"), "first", "left").select(
             F.col("id").alias(id_column),
@@ -132,8 +127,7 @@ def _sign_chunk(sets: pa.RecordBatch, threshold: Fraction) -> list:
 
 
 def _components(sets: DataFrame, threshold: Fraction, staging: Staging) -> DataFrame:
-    index = staging.keep(_shared_entries(sets, staging))
-    anchors = index.groupBy("id", "size").agg(F.max("centre")["id"].alias("anchor"))
+    index, anchors = index_signatures(sets, staging)
     placed = in_blocks(anchors, staging)
 
     # A block meets itself and its anchor, which may belong to another.
@@ -149,26 +143,7 @@ def _components(sets: DataFrame, threshold: Fraction, staging: Staging) -> DataF
         "id", "anchor", "block", F.coalesce("component", "id").alias("component")
     )
     entries = index.join(broadcast_if_small(staging.keep(members)), "id")
-    merges = link_strays(entries.drop("centre"), contents, threshold, staging)
+    merges = link_strays(entries, contents, threshold, staging)
     if merges is None:
         return components
     return connected_components(links.union(merges), staging)
-
-
-def _shared_entries(sets: DataFrame, staging: Staging) -> DataFrame:
-    """The entries of the index that can find a partner, each with its signature's `centre`."""
-    entries = sets.select("id", "size", "typicality", F.inline("signatures"))
-    lists = entries.groupBy("signature").agg(
-        F.count("*").alias("length"),
-        F.min("size").alias("smallest"),
-        F.max("max_partner").alias("largest_partner"),
-        F.max("typicality").alias("top"),
-        F.max_by("id", "typicality").alias("top_id"),
-    )
-    lists = staging.keep(lists.where("length > 1 AND smallest <= largest_partner"))
-    centre = F.struct(F.col("top").alias("typicality"), F.col("top_id").alias("id"))
-    return (
-        entries.join(broadcast_if_small(lists), "signature")
-        .where("smallest <= max_partner AND size <= largest_partner")
-        .select(*entries.columns, centre.alias("centre"))
-    )

@@ -1,6 +1,6 @@
 """In how many documents each shingle of each document occurs.
 
-Shingles travel to shards of bounded size in packed arrays, not as a row each, and only those that
+Shingles travel to shards of bounded size in packed parcels, not as a row each, and only those that
 occur twice travel back. A shingle that many documents hold would crowd its shard. Such shingles
 are found first, and are then dealt out by document instead.
 """
@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierload.llm.hyperminhash import shingle_sets
-from tierload.llm.pieces import from_raw_bytes, list_column, mix, raw_bytes, running_total
+from tierload.llm.pieces import from_raw_bytes, list_column, running_total
 from tierload.llm.runtime import add_columns, chunk_bounds, clean_texts, map_batches
 from tierload.llm.tallies import Tally, commonest
 from tierload.storage import Staging
@@ -30,6 +30,12 @@ SHINGLES_PER_SHARD = 2_000_000
 HOT_REPEATS = 1_000
 MAX_HOT_SHINGLES = 1_000_000
 
+# The modulus and a multiplier of Lehmer's generator, which both Spark and numpy can apply to an id.
+MODULUS, MULTIPLIER = 2**31 - 1, 742_938_285
+
+# A parcel holds runs of shingles, with the document that owns each run and the run's length.
+PARCEL = "shard int, owners binary, runs binary, shingles binary"
+
 
 def profile_texts(texts: DataFrame, width: int) -> DataFrame:
     """For each `id` and `text`, the `size` and the `fingerprint` of its set of shingles.
@@ -54,11 +60,13 @@ def profile_texts(texts: DataFrame, width: int) -> DataFrame:
 
 
 def shared_shingles(
-    texts: DataFrame, profiles: DataFrame, width: int, staging: Staging
+    texts: DataFrame, profiles: DataFrame, wanted: DataFrame, width: int, staging: Staging
 ) -> DataFrame:
-    """For each `id` that has any, the `shingles` that other texts hold too, and `frequencies`.
+    """`id`, `size`, the `shingles` that other texts hold too, and their `frequencies`.
 
-    Ids are distinct integers, and `profiles` is what `profile_texts` found, written down.
+    Ids are distinct integers, and `profiles` is what `profile_texts` found, written down. All texts
+    are counted. Only those come back that `wanted` has, with their `size` and the number that they
+    must share `at_least`.
     """
     repeats = profiles.select(F.inline("repeats")).groupBy("shingle").agg(F.sum("n").alias("n"))
     hot = commonest(staging.keep(repeats.where(F.col("n") >= HOT_REPEATS)), MAX_HOT_SHINGLES)
@@ -71,42 +79,35 @@ def shared_shingles(
         for batch in batches:
             for start, end in chunk_bounds(pc.binary_length(batch["text"]).fill_null(0).to_numpy()):
                 sets = shingle_sets(clean_texts(batch["text"][start:end]), width)
-                yield _parcels(batch["id"][start:end].to_numpy(), sets, shared_hot.value, shards)
+                yield _deal(batch["id"][start:end].to_numpy(), sets, shared_hot.value, shards)
 
     def count(parcels: pa.Table) -> pa.Table:
-        return _count_shard(parcels, shared_hot.value)
-
-    found = (
-        map_batches(texts, "shard long, shingles binary, owners binary, runs binary", deal)
-        .repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(count, "id long, shingles array<long>, frequencies array<int>")
-    )
-    parts = found.groupBy("id").agg(F.collect_list(F.struct("shingles", "frequencies")).alias("it"))
-    return parts.select("id", *(F.flatten(f"it.{name}").alias(name) for name in found.columns[1:]))
-
-
-def _parcels(ids: np.ndarray, sets: list[np.ndarray], hot: Tally, shards: int) -> list:
-    """A row for each shard: its shingles by document, the documents, and their runs' lengths."""
-    shingles = np.concatenate(sets)
-    owners = np.repeat(ids, list(map(len, sets)))
-    is_hot = hot.get(shingles.view(np.int64)) > 0
-    routes = shingles.copy()
-    routes[is_hot] = mix(owners[is_hot].view(np.uint64))
-    routes = (routes % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(routes, kind="stable")
-    shingles, owners, routes = shingles[order], owners[order], routes[order]
-    parcels, runs = _run_bounds(routes), _run_bounds(routes, owners)
-    parcel_runs = runs.searchsorted(parcels)
-    return [
-        routes[parcels[:-1]].astype(np.int64),
-        _packed(shingles, parcels),
-        _packed(owners[runs[:-1]], parcel_runs),
-        _packed(np.diff(runs).astype(np.int32), parcel_runs),
-    ]
+        return _count(parcels, shared_hot.value, shards)
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(shards, "shard").groupBy("shard")
+
+    parcels = map_batches(texts, PARCEL, deal)
+    answers = by_shard(parcels).applyInArrow(count, f"{PARCEL}, frequencies binary")
+    home = _home(F.pmod("id", F.lit(MODULUS)), shards).cast("int")
+    at_home = by_shard(answers).cogroup(by_shard(wanted.withColumn("shard", home)))
+    fields = "id long, size long, shingles array<long>, frequencies array<int>"
+    return at_home.applyInArrow(_gather, fields)
+
 
+def _home(ids, shards: int):
+    """The shard in which a document's shingles are put together again."""
+    return ids % MODULUS * MULTIPLIER % MODULUS % shards
 
-def _count_shard(parcels: pa.Table, hot: Tally) -> pa.Table:
+
+def _deal(ids: np.ndarray, sets: list[np.ndarray], hot: Tally, shards: int) -> list:
+    shingles, owners = np.concatenate(sets).view(np.int64), np.repeat(ids, list(map(len, sets)))
+    routes, is_hot = shingles % shards, hot.get(shingles) > 0
+    routes[is_hot] = _home(owners[is_hot], shards)
+    return _parcels(routes, owners, shingles)
+
+
+def _count(parcels: pa.Table, hot: Tally, shards: int) -> pa.Table:
     shingles = _unpacked(parcels["shingles"], np.int64)
     order = np.argsort(shingles)
     bounds = _run_bounds(shingles[order])
@@ -114,12 +115,43 @@ def _count_shard(parcels: pa.Table, hot: Tally) -> pa.Table:
     counts = np.where(overall > 0, overall, here).clip(max=np.iinfo(np.int32).max)
     frequencies = np.empty(len(shingles), np.int32)
     frequencies[order] = np.repeat(counts, here)
+    shared = frequencies > 1
+    owners = _owners(parcels)[shared]
+    answers = _parcels(_home(owners, shards), owners, shingles[shared], frequencies[shared])
+    return pa.table(answers, names=[*parcels.column_names, "frequencies"])
+
+
+def _gather(parcels: pa.Table, wanted: pa.Table) -> pa.Table:
+    owners, wanted = _owners(parcels), wanted.sort_by("id")
+    order = np.argsort(owners, kind="stable")
+    starts, ends = (owners[order].searchsorted(wanted["id"], side) for side in ("left", "right"))
+    has_enough = ends - starts >= wanted["at_least"].to_numpy()
+    starts, lengths = starts[has_enough], (ends - starts)[has_enough]
+    bounds = running_total(lengths)
+    places = order[np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])]
+    found = wanted.filter(has_enough).select(["id", "size"])
+    for name, kind in ("shingles", np.int64), ("frequencies", np.int32):
+        values = _unpacked(parcels[name], kind)[places]
+        found = found.append_column(name, list_column(values, bounds))
+    return found
+
+
+def _parcels(routes: np.ndarray, owners: np.ndarray, *contents: np.ndarray) -> list[pa.Array]:
+    """One parcel for each shard that `routes` names."""
+    order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
+    routes, owners = routes[order], owners[order]
+    parcels, runs = _run_bounds(routes), _run_bounds(routes, owners)
+    parcel_runs = runs.searchsorted(parcels)
+    return [
+        pa.array(routes[parcels[:-1]], pa.int32()),
+        _packed(owners[runs[:-1]], parcel_runs),
+        _packed(np.diff(runs).astype(np.int32), parcel_runs),
+        *(_packed(values[order], parcels) for values in contents),
+    ]
+
 
-    owners = np.repeat(_unpacked(parcels["owners"], np.int64), _unpacked(parcels["runs"], np.int32))
-    shared = np.flatnonzero(frequencies > 1)
-    runs = _run_bounds(owners[shared])
-    lists = [list_column(values[shared], runs) for values in (shingles, frequencies)]
-    return pa.table([owners[shared[runs[:-1]]], *lists], names=["id", "shingles", "frequencies"])
+def _owners(parcels: pa.Table) -> np.ndarray:
+    return np.repeat(_unpacked(parcels["owners"], np.int64), _unpacked(parcels["runs"], np.int32))
 
 
 def _run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -130,8 +162,8 @@ def _run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return from_raw_bytes(values.view(np.uint8), bounds * values.itemsize)
+    return from_raw_bytes(values.view(np.uint8), bounds * values.itemsize).cast(pa.binary())
 
 
 def _unpacked(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return raw_bytes(packed.cast(pa.large_binary()).combine_chunks())[0].view(kind)
+    return np.frombuffer(b"".join(packed.to_numpy()), kind)
