@@ -8,6 +8,7 @@ Times therefore enter and leave expressions only through this module.
 from __future__ import annotations
 
 from datetime import date, datetime, time, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,20 @@ def as_utc(value: TimeLike, *, end_of_day: bool = False) -> datetime:
     raise TypeError(f"expected a date, a datetime or ISO text, got {value!r}")
 
 
+def shift_clock(moment: datetime, source_zone: str, target_zone: str) -> datetime:
+    """What a clock in one zone shows when one in another shows `moment`.
+
+    The calendar's first and last year stand for no bound at all, and stay as they are.
+    """
+    if source_zone == target_zone or moment.year in (date.min.year, date.max.year):
+        return moment
+    source, target = (
+        datetime.strptime(zone, "%z").tzinfo if zone[0] in "+-" else ZoneInfo(zone)
+        for zone in (it.replace("UTC", "+00:00") for it in (source_zone, target_zone))
+    )
+    return moment.replace(tzinfo=source).astimezone(target).replace(tzinfo=None)
+
+
 def time_literal(value: TimeLike, data_type: DataType = TimestampNTZType()) -> Column:
     """A constant of the given type, so that a comparison with it reaches the scan."""
     moment = as_utc(value)

@@ -63,7 +63,8 @@ def load_backlog(
     ledger = _Ledger(target.companion("batches"), batches.schema[batch_column])
     finished, decided = ledger.entries(batches.agg(F.min(column(batch_column))).first()[0])
     pending = stamped.where(~one_of(column(batch_column), finished))
-    periods = find_periods(pending, target.table.period_column, batch_column)
+    table = target.table
+    periods = find_periods(pending, table.period_column, batch_column, table.month_zone)
     target.create(layout)
 
     for group in in_groups(periods):

@@ -84,7 +84,7 @@ class BatchSizes:
         )
         counts = (
             count_copies(rows, "_copies")
-            .groupBy(origin, period_month(rows, period_column), covered_by)
+            .groupBy(origin, period_month(rows, period_column, target.table.month_zone), covered_by)
             .agg(F.sum("_copies"), F.count("*"))
         )
         stretches = defaultdict(list)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tierload.functions.columns import as_names
 from tierload.loads.basic import prepare
 from tierload.loads.carry_over import settle
-from tierload.naming import quote
+from tierload.naming import Table, quote
 from tierload.operators.audit_columns import Stamp, period_month, period_type
 from tierload.operators.latest import latest_per_key
 from tierload.operators.skew import fits_broadcast, join_lookup
@@ -39,7 +39,7 @@ def upsert_by_key(
     target.create(winners.schema)
     with Staging(target.spark) as staging:
         winners = staging.keep(winners)
-        arriving = _rows_by_month(winners, period_column)
+        arriving = _rows_by_month(winners, target.table)
         keys, n_keys = winners.select(*map(quote, key)), sum(arriving.values())
         months = set(arriving)
         if period_column not in key:
@@ -62,13 +62,14 @@ def erase_by_key(keys: DataFrame, target: Target) -> set[Month]:
     return months
 
 
-def _rows_by_month(rows: DataFrame, period_column: str) -> dict[Month, int]:
-    return dict(rows.groupBy(period_month(rows, period_column)).count().collect())
+def _rows_by_month(rows: DataFrame, table: Table) -> dict[Month, int]:
+    month = period_month(rows, table.period_column, table.month_zone)
+    return dict(rows.groupBy(month).count().collect())
 
 
 def _months_holding(target: Target, keys: DataFrame, n_keys: int) -> set[Month]:
     hits = join_lookup(target.read(), keys, keys.columns, "semi", at_most=n_keys)
-    return set(_rows_by_month(hits, target.table.period_column))
+    return set(_rows_by_month(hits, target.table))
 
 
 def _rewrite(

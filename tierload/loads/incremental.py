@@ -75,6 +75,7 @@ def reload_late_months(
     """
     period_column = target.table.period_column
     arrivals = filter_time_range(source, since, time_column=arrival_column)
-    months = find_period(arrivals, period_column).months
-    load_period(filter_months(source, period_column, months), target, loaded_at)
+    zone = target.table.month_zone
+    months = find_period(arrivals, period_column, zone).months
+    load_period(filter_months(source, period_column, months, zone), target, loaded_at)
     return months

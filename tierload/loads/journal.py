@@ -53,7 +53,8 @@ class Journal:
         target, batch = self.target, column(self.batch_column)
         noted, withdrawn = self._read_spans()
         stamped = stamp_load_time(batches, loaded_at).where(~one_of(batch, withdrawn))
-        periods = find_periods(stamped, target.table.period_column, self.batch_column)
+        table = target.table
+        periods = find_periods(stamped, table.period_column, self.batch_column, table.month_zone)
         target.create(prepare(stamped.drop(self.batch_column), target).schema)
         first = min(periods, default=None)
         if periods and any(name > first and name not in {*periods, *withdrawn} for name in noted):
@@ -117,7 +118,10 @@ class Journal:
         months = defaultdict(set)
         for row in rows:
             months[row[0], row.lo, row.hi].add(row.month)
-        spans = {name: Period(*ends, tuple(sorted(own))) for (name, *ends), own in months.items()}
+        spans = {
+            name: Period(*ends, tuple(sorted(own)), zone=self.target.table.month_zone)
+            for (name, *ends), own in months.items()
+        }
         return spans, {row[0] for row in rows if row.is_withdrawn}
 
     def _note(self, periods: Mapping[object, Period], is_withdrawn: bool) -> None:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierload.errors import LoadRefused
 from tierload.loads.carry_over import settle
-from tierload.naming import PARTITION_MONTH, quote
+from tierload.naming import PARTITION_MONTH, UTC, quote
 from tierload.operators.audit_columns import period_month
 from tierload.sources.files import JSON_OPTIONS
 from tierload.targets.base import Month, Target
 
 
-def month_fingerprints(rows: DataFrame, period_column: str) -> DataFrame:
+def month_fingerprints(rows: DataFrame, period_column: str, zone: str = UTC) -> DataFrame:
     """Each month's `n_rows` and a `fingerprint` of its rows, whatever their order.
 
     The fingerprint is the sum of the rows' 64-bit hashes, so every task sends one number per
@@ -21,7 +22,7 @@ def month_fingerprints(rows: DataFrame, period_column: str) -> DataFrame:
     """
     values = sorted(name for name in rows.columns if name != PARTITION_MONTH)
     digest = F.xxhash64(F.to_json(F.struct(*map(quote, values)), JSON_OPTIONS))
-    return rows.groupBy(period_month(rows, period_column).alias(PARTITION_MONTH)).agg(
+    return rows.groupBy(period_month(rows, period_column, zone).alias(PARTITION_MONTH)).agg(
         F.count("*").alias("n_rows"), F.sum(digest.cast("decimal(20,0)")).alias("fingerprint")
     )
 
@@ -32,13 +33,15 @@ def mirror_changed_months(source: Target, mirror: Target) -> set[Month]:
     No record of earlier runs is needed, so this also repairs a mirror that was changed by hand.
     Both sides are read once in full, and only the differing months are written.
     """
-    period_column = mirror.table.period_column
+    period_column, zone = mirror.table.period_column, mirror.table.month_zone
+    if source.table.month_zone != zone:
+        raise LoadRefused(f"{source.table} and its mirror must count months in the same zone")
 
     def fitted(rows: DataFrame) -> DataFrame:
         return mirror.fit(rows.drop(PARTITION_MONTH))
 
     def fingerprints(rows: DataFrame) -> set[tuple]:
-        return set(map(tuple, month_fingerprints(rows, period_column).collect()))
+        return set(map(tuple, month_fingerprints(rows, period_column, zone).collect()))
 
     settle(mirror)
     wanted = fitted(source.read())

@@ -62,7 +62,7 @@ def load_period(
     period_column = target.table.period_column
     period_type(batch, period_column)
     rows = prepare(batch, target, loaded_at)
-    period = find_period(rows, period_column)
+    period = find_period(rows, period_column, target.table.month_zone)
     name = batch_name or period.months and (period.lo, period.hi)
     load = load_id(loaded_at, name) if name else None
     set_aside_undated(batch, period_column, period.n_undated, quarantine, load)
@@ -103,7 +103,7 @@ def load_periods(
     `loaded_at` may be a column derived from `batch_column`, which gives each batch its own stamp.
     """
     period_column = target.table.period_column
-    periods = find_periods(batches, period_column, batch_column)
+    periods = find_periods(batches, period_column, batch_column, target.table.month_zone)
     n_undated = sum(period.n_undated for period in periods.values())
     batch_name = column(batch_column).cast("string")
     set_aside_undated(batches, period_column, n_undated, quarantine, batch_name)

@@ -9,6 +9,9 @@ from enum import Enum
 CREATED_AT = "utc_created_dttm"
 LOAD_STAMP = "utc_upload_dttm"
 PARTITION_MONTH = "partition_month"
+SOURCE_FILE, LINE_ID = "source_file", "line_id"
+
+UTC = "UTC"
 
 # Begins the comment of a stored month column, which goes on to name the period column.
 MONTH_OF = "month of "
@@ -28,6 +31,7 @@ class Table:
 
     A table with a `period_column` is partitioned by that column's month and can be loaded by
     period. `partition_by` names further partition columns, below the month if there is one.
+    Months begin at midnight in `month_zone`, an offset such as `+08:00` or a zone's name.
     """
 
     layer: Layer
@@ -35,6 +39,7 @@ class Table:
     name: str
     period_column: str | None = None
     partition_by: tuple[str, ...] = ()
+    month_zone: str = UTC
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "layer", Layer(self.layer))
@@ -62,6 +67,11 @@ class Table:
         return f"{self.database}.{self.layered_name}"
 
 
+def catalog_place(database: str, name: str) -> str:
+    """What a catalog table is known by among the places that loads read and write."""
+    return f"table:{database}.{name}".lower()
+
+
 def quote(*parts: str) -> str:
     """A Spark identifier that stands for exactly these names, dots and backticks included."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

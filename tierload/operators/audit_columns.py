@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType
 
 from tierload.errors import InvalidPeriodColumn
 from tierload.functions.columns import column
 from tierload.functions.dates import month_start, utc_now
 from tierload.functions.times import TIME_TYPES, TimeLike, time_literal, utc_clock
-from tierload.naming import LOAD_STAMP, PARTITION_MONTH
+from tierload.naming import LOAD_STAMP, PARTITION_MONTH, UTC
 
 Stamp = TimeLike | Column | None
 
@@ -42,10 +43,16 @@ def period_clock(rows: DataFrame, period_column: str) -> Column:
     return utc_clock(column(period_column), period_type(rows, period_column))
 
 
-def period_month(rows: DataFrame, period_column: str) -> Column:
-    """The first day of the period column's month in UTC; null for undated rows."""
-    return month_start(period_clock(rows, period_column))
+def period_month(rows: DataFrame, period_column: str, zone: str = UTC) -> Column:
+    """The first day of the period column's month in `zone`; null for undated rows.
+
+    A date is the same in every zone.
+    """
+    clock = period_clock(rows, period_column)
+    if zone != UTC and period_type(rows, period_column) != DateType():
+        clock = F.convert_timezone(F.lit(UTC), F.lit(zone), clock)
+    return month_start(clock)
 
 
-def add_partition_month(rows: DataFrame, period_column: str) -> DataFrame:
-    return rows.withColumn(PARTITION_MONTH, period_month(rows, period_column))
+def add_partition_month(rows: DataFrame, period_column: str, zone: str = UTC) -> DataFrame:
+    return rows.withColumn(PARTITION_MONTH, period_month(rows, period_column, zone))

@@ -20,6 +20,7 @@ from tierload.functions.dates import (
     shift_month,
 )
 from tierload.functions.times import time_literal
+from tierload.naming import UTC
 from tierload.operators.audit_columns import period_clock, period_month, period_type
 from tierload.operators.time_range import filter_months
 
@@ -29,7 +30,7 @@ class Period:
     """What a load needs to know of a batch.
 
     `lo` and `hi` are its least and greatest time in UTC, or `None` if no row is dated, and
-    `months` are the first days of the months in which it has rows, in order.
+    `months` are the first days of the months of `zone` in which it has rows, in order.
     """
 
     lo: date | None = None
@@ -37,6 +38,7 @@ class Period:
     months: tuple[date, ...] = ()
     n_rows: int = 0
     n_undated: int = 0
+    zone: str = UTC
 
     @property
     def boundary_months(self) -> set[date]:
@@ -46,7 +48,7 @@ class Period:
     @property
     def gap_months(self) -> list[date]:
         """The months inside the span in which the batch has no rows."""
-        span = months_from_to(self.lo, self.hi) if self.months else []
+        span = months_from_to(self.months[0], self.months[-1]) if self.months else []
         return sorted(set(span) - set(self.months))
 
     def replaces(self, rows: DataFrame, period_column: str) -> Column:
@@ -56,25 +58,27 @@ class Period:
         value, data_type = column(period_column), period_type(rows, period_column)
         inside = value.between(time_literal(self.lo, data_type), time_literal(self.hi, data_type))
         if shift_month(self.months[-1], 1 - len(self.months)) != self.months[0]:
-            inside &= one_of(period_month(rows, period_column), self.months)
+            inside &= one_of(period_month(rows, period_column, self.zone), self.months)
         return value.isNotNull() & inside
 
 
-def find_period(batch: DataFrame, period_column: str) -> Period:
+def find_period(batch: DataFrame, period_column: str, zone: str = UTC) -> Period:
     """Measure a batch in one pass over its period column. One row per month is collected."""
-    return _period_of(_month_spans(batch, period_column).collect())
+    return _period_of(_month_spans(batch, period_column, zone=zone).collect(), zone)
 
 
-def find_periods(batches: DataFrame, period_column: str, batch_column: str) -> dict[object, Period]:
+def find_periods(
+    batches: DataFrame, period_column: str, batch_column: str, zone: str = UTC
+) -> dict[object, Period]:
     """Measure many batches in one pass; the result is ordered by batch."""
     if isinstance(batches.schema[batch_column].dataType, TimestampType):
         raise TypeError(f"{batch_column} names the batch and must not depend on a time zone")
     by_batch = defaultdict(list)
-    for span in _month_spans(batches, period_column, batch_column).collect():
+    for span in _month_spans(batches, period_column, batch_column, zone=zone).collect():
         by_batch[span[batch_column]].append(span)
     if None in by_batch:
         raise ValueError(f"{batch_column} names the batch and must not be null")
-    return {batch: _period_of(by_batch[batch]) for batch in sorted(by_batch)}
+    return {batch: _period_of(by_batch[batch], zone) for batch in sorted(by_batch)}
 
 
 def period_bounds(batches: DataFrame, period_column: str, batch_column: str) -> DataFrame:
@@ -100,18 +104,18 @@ def period_bounds(batches: DataFrame, period_column: str, batch_column: str) ->
 
 def retain_outside_period(stored: DataFrame, period: Period, period_column: str) -> DataFrame:
     """The stored rows of the span's first and last month that lie before or after the span."""
-    edges = filter_months(stored, period_column, period.boundary_months)
+    edges = filter_months(stored, period_column, period.boundary_months, period.zone)
     return edges.where(~period.replaces(edges, period_column))
 
 
-def _month_spans(rows: DataFrame, period_column: str, *groups: str) -> DataFrame:
-    clock = period_clock(rows, period_column)
-    return rows.groupBy(*map(column, groups), month_start(clock).alias("month")).agg(
+def _month_spans(rows: DataFrame, period_column: str, *groups: str, zone: str = UTC) -> DataFrame:
+    clock, month = period_clock(rows, period_column), period_month(rows, period_column, zone)
+    return rows.groupBy(*map(column, groups), month.alias("month")).agg(
         F.min(clock).alias("lo"), F.max(clock).alias("hi"), F.count("*").alias("n_rows")
     )
 
 
-def _period_of(spans: Iterable[Row]) -> Period:
+def _period_of(spans: Iterable[Row], zone: str) -> Period:
     spans = list(spans)
     dated = sorted((span for span in spans if span.month), key=lambda span: span.month)
     return Period(
@@ -120,4 +124,5 @@ def _period_of(spans: Iterable[Row]) -> Period:
         months=tuple(span.month for span in dated),
         n_rows=sum(span.n_rows for span in spans),
         n_undated=sum(span.n_rows for span in spans if span.month is None),
+        zone=zone,
     )

@@ -36,6 +36,19 @@ def new_fields(offered: T.StructType, stored: T.StructType) -> list[T.StructFiel
     return [field for field in offered if field.name.lower() not in known]
 
 
+def only_adds_fields(stored: T.DataType, wider: T.DataType) -> bool:
+    """Whether files of the type `stored` can be read as `wider`, with nulls for what they lack."""
+    if isinstance(stored, T.StructType) and isinstance(wider, T.StructType):
+        types = {field.name: field.dataType for field in wider}
+        return all(only_adds_fields(field.dataType, types.get(field.name)) for field in stored)
+    if isinstance(stored, T.ArrayType) and isinstance(wider, T.ArrayType):
+        return only_adds_fields(stored.elementType, wider.elementType)
+    if isinstance(stored, T.MapType) and isinstance(wider, T.MapType):
+        same_keys = stored.keyType == wider.keyType
+        return same_keys and only_adds_fields(stored.valueType, wider.valueType)
+    return stored == wider
+
+
 def _convert(given: T.StructField, wanted: T.StructField) -> Column:
     value, source, target = column(given.name), given.dataType, wanted.dataType
     if source.simpleString() == target.simpleString():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable
 from datetime import date, time
 
@@ -11,8 +12,15 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 
 from tierload.functions.columns import all_of, any_of, column, one_of
 from tierload.functions.dates import first_day_of_month, last_day_of_month, shift_month
-from tierload.functions.times import TIME_TYPES, TimeLike, as_utc, time_literal, utc_clock
-from tierload.naming import CREATED_AT, MONTH_OF, PARTITION_MONTH
+from tierload.functions.times import (
+    TIME_TYPES,
+    TimeLike,
+    as_utc,
+    shift_clock,
+    time_literal,
+    utc_clock,
+)
+from tierload.naming import CREATED_AT, MONTH_OF, PARTITION_MONTH, UTC
 
 
 def within(
@@ -56,17 +64,27 @@ def filter_time_range(
     return rows.where(within(value, data_type, start, end))
 
 
-def is_kept_by_month_of(rows: DataFrame, time_column: str) -> bool:
-    """Whether `rows` come from a table that is partitioned by the month of `time_column`."""
+def month_zone_of(rows: DataFrame, time_column: str) -> str | None:
+    """If the table of `rows` notes that it is kept by the month of `time_column`, in which zone."""
     if PARTITION_MONTH not in rows.columns:
-        return False
-    return rows.schema[PARTITION_MONTH].metadata.get("comment") == MONTH_OF + time_column
+        return None
+    note = rows.schema[PARTITION_MONTH].metadata.get("comment", "")
+    named = re.fullmatch(rf"{re.escape(MONTH_OF + time_column)}(?: in (\S+))?", note)
+    return named and (named[1] or UTC)
 
 
-def months_between(start: TimeLike | None, end: TimeLike | None) -> Column:
-    """Whether a row's partition can hold a time between the bounds. Spark cannot derive this."""
-    first = None if start is None else first_day_of_month(as_utc(start))
-    return within(F.col(PARTITION_MONTH).cast("date"), DateType(), first, end)
+def prune_months(
+    rows: DataFrame, time_column: str, start: TimeLike | None, end: TimeLike | None, zone: str = UTC
+) -> DataFrame:
+    """Keep the partitions that can hold a time between the bounds. Spark cannot derive this."""
+    zone = _zone_of_months(rows.schema[time_column].dataType, zone)
+    first = start and first_day_of_month(shift_clock(as_utc(start), UTC, zone))
+    last = end and shift_clock(as_utc(end, end_of_day=True), UTC, zone)
+    return rows.where(within(F.col(PARTITION_MONTH).cast("date"), DateType(), first, last))
+
+
+def _zone_of_months(data_type: DataType, zone: str) -> str:
+    return UTC if isinstance(data_type, DateType) else zone
 
 
 def month_ranges(months: Iterable[date | None]) -> list[tuple[date, date]]:
@@ -79,16 +97,21 @@ def month_ranges(months: Iterable[date | None]) -> list[tuple[date, date]]:
     return ranges
 
 
-def filter_months(rows: DataFrame, time_column: str, months: Collection[date | None]) -> DataFrame:
+def filter_months(
+    rows: DataFrame, time_column: str, months: Collection[date | None], zone: str = UTC
+) -> DataFrame:
     """Keep whole calendar months, stated as time ranges so that any source can skip the rest.
 
     `None` among the months stands for the undated rows. Of a table that is kept by these months,
     only their partitions are opened; so drop its month column if you change the times.
     """
-    if is_kept_by_month_of(rows, time_column):
+    if month_zone_of(rows, time_column) == zone:
         rows = rows.where(one_of(F.col(PARTITION_MONTH).cast("date"), months))
     value, data_type = column(time_column), rows.schema[time_column].dataType
-    conditions = [within(value, data_type, *days) for days in month_ranges(months)]
+    zone, conditions = _zone_of_months(data_type, zone), []
+    for first, last in month_ranges(months):
+        edges = as_utc(first), as_utc(last, end_of_day=True)
+        conditions.append(within(value, data_type, *(shift_clock(it, zone, UTC) for it in edges)))
     return rows.where(any_of([*conditions, value.isNull()] if None in months else conditions))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierload.functions.times import TimeLike
 from tierload.naming import CREATED_AT, quote
-from tierload.operators.time_range import filter_time_range, is_kept_by_month_of, months_between
+from tierload.operators.time_range import filter_time_range, month_zone_of, prune_months
 
 
 def scan_table(
@@ -17,12 +17,15 @@ def scan_table(
     end: TimeLike | None = None,
     *,
     time_column: str = CREATED_AT,
+    month_zone: str | None = None,
 ) -> DataFrame:
     """Any catalog table by its stored name, such as `ods_payments`.
 
-    Bounds on the column that the table is kept by open only the months between them.
+    Bounds on the column that the table is kept by open only the months between them. A table
+    from this library says which column that is. For another tool's, `month_zone` promises that
+    `partition_month` is the month of `time_column` in that zone.
     """
     rows = spark.table(quote(database, name))
-    if is_kept_by_month_of(rows, time_column):
-        rows = rows.where(months_between(start, end))
+    if zone := month_zone_of(rows, time_column) or month_zone:
+        rows = prune_months(rows, time_column, start, end, zone)
     return filter_time_range(rows, start, end, time_column=time_column)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -14,7 +16,7 @@ from tierload.functions.columns import as_names
 from tierload.functions.times import TIME_TYPES, TimeLike, as_utc
 from tierload.naming import CREATED_AT
 from tierload.operators.time_range import filter_time_range
-from tierload.sources.jdbc_parts import balanced_parts
+from tierload.sources.jdbc_parts import balanced_parts, quantile_parts
 
 TRANSFER_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
@@ -40,6 +42,13 @@ class SqlSession:
         answer.next()
         return answer.getLong(1)
 
+    def first_value(self, statement: str) -> str | None:
+        """The first value that a query returns, as a literal in the database's dialect."""
+        with closing(self._connection.createStatement()) as query:
+            answer = query.executeQuery(statement)
+            dialect = self._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+            return str(dialect.compileValue(answer.getObject(1))) if answer.next() else None
+
     def is_empty(self, table: str) -> bool:
         with closing(self._connection.createStatement()) as statement:
             statement.setMaxRows(1)
@@ -81,6 +90,11 @@ class SqlDatabase:
     def properties(self) -> dict[str, str]:
         return {**TRANSFER_OPTIONS, **self.options}
 
+    def place(self, table: str) -> str:
+        """What a table is known by, however it is quoted. The address may hold a password."""
+        name = re.sub(r"[^\w.]", "", table).lower()
+        return f"sql:{hashlib.sha256(self.url.encode()).hexdigest()[:8]}:{name}"
+
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         return spark.read.load(format="jdbc", url=self.url, query=statement, **self.properties)
 
@@ -168,24 +182,28 @@ def scan_jdbc(
 ) -> DataFrame:
     """A table of an SQL database, with the bounds and `where` applied by the database.
 
-    With integer columns in `split_by`, the table is read over several connections at once, in
-    ranges of the first that hold about as many rows each. A value that holds the rows of several
-    such ranges is divided by the next column.
+    With columns in `split_by`, the table is read over several connections at once, in ranges of the
+    first that hold about as many rows each. A value that holds the rows of several such ranges is
+    divided by the next column. They may be of any type that the database can order.
     """
     properties = database.properties
     if database.shifts_times(spark):
         properties["pushDownPredicate"] = "false"
+    schema = spark.read.jdbc(database.url, table, properties=properties).schema
     if start is not None or end is not None:
-        time_field = spark.read.jdbc(database.url, table, properties=properties).schema[time_column]
-        if isinstance(time_field.dataType, TIME_TYPES):
-            where = f"({where}) AND {database.within(spark, time_field, start, end)}"
-    keys = [database.quote(spark, name) for name in as_names(split_by)]
-    parts = balanced_parts(
-        lambda statement: database.query(spark, statement).collect(),
-        table,
-        keys,
-        where,
-        database.connections,
-    )
+        if isinstance(schema[time_column].dataType, TIME_TYPES):
+            where = f"({where}) AND {database.within(spark, schema[time_column], start, end)}"
+    parts = _parts(spark, database, table, [schema[name] for name in as_names(split_by)], where)
     rows = spark.read.jdbc(database.url, table, predicates=parts, properties=properties)
     return filter_time_range(rows, start, end, time_column=time_column)
+
+
+def _parts(
+    spark: SparkSession, database: SqlDatabase, table: str, keys: list[StructField], where: str
+) -> list[str]:
+    """Integers are divided by counting ranges of them, which needs no sort. Others by quantiles."""
+    division = table, [database.quote(spark, key.name) for key in keys], where, database.connections
+    if all(key.dataType.simpleString().endswith(("int", ",0)")) for key in keys):
+        return balanced_parts(lambda sql: database.query(spark, sql).collect(), *division)
+    with database.connect(spark) as session:
+        return quantile_parts(session.first_value, *division)

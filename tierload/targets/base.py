@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tierload.errors import InvalidPeriodColumn, LoadRefused
 from tierload.functions.columns import one_of
-from tierload.functions.times import TimeLike, as_utc
-from tierload.naming import CREATED_AT, MONTH_OF, PARTITION_MONTH, Table, quote
+from tierload.functions.times import TimeLike
+from tierload.naming import CREATED_AT, MONTH_OF, PARTITION_MONTH, UTC, Table, quote
 from tierload.operators.audit_columns import add_partition_month
 from tierload.operators.schemas import conform
-from tierload.operators.time_range import filter_time_range, months_between
+from tierload.operators.time_range import filter_time_range, prune_months
 from tierload.storage import Storage
 
 # The first day of a month, or None for the undated rows.
@@ -40,6 +41,11 @@ class Target(ABC):
         self.spark = spark
         self.table = table
 
+    @property
+    @abstractmethod
+    def place(self) -> str:
+        """What a source that reads this table is known by."""
+
     @abstractmethod
     def exists(self) -> bool: ...
 
@@ -136,13 +142,17 @@ class FileTarget(Target):
 
     def fit(self, rows: DataFrame) -> DataFrame:
         if self.table.period_column:
-            rows = add_partition_month(rows, self.table.period_column)
+            rows = add_partition_month(rows, self.table.period_column, self.table.month_zone)
         partition_columns = list(self.table.partition_columns)
         if missing := [name for name in partition_columns if name not in rows.columns]:
             raise LoadRefused(f"the batch lacks the partition columns {missing} of {self.table}")
         if self.exists():
             stored = self.schema()
             self._check_period(stored)
+            if self.table.period_column and PARTITION_MONTH in stored.names:
+                month_type = stored[PARTITION_MONTH].dataType
+                if month_type != DateType():
+                    rows = rows.withColumn(PARTITION_MONTH, self._month_as_text().cast(month_type))
             return conform(rows, stored)
         layout = [name for name in rows.columns if name not in partition_columns]
         layout += partition_columns
@@ -163,7 +173,7 @@ class FileTarget(Target):
         if time_column != self.table.period_column:
             return rows
         self._check_period(self.schema())
-        return rows.where(months_between(start, end))
+        return prune_months(rows, time_column, start, end, self.table.month_zone)
 
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         self.create(rows.schema)
@@ -233,7 +243,15 @@ class FileTarget(Target):
 
     @property
     def _month_note(self) -> str:
-        return f"{MONTH_OF}{self.table.period_column}"
+        zone = "" if self.table.month_zone == UTC else f" in {self.table.month_zone}"
+        return f"{MONTH_OF}{self.table.period_column}{zone}"
+
+    def _month_as_text(self) -> Column:
+        """A row's month as the stored partitions spell theirs, so that none gets a second name."""
+        endings = {month[len("yyyy-mm") :] for month, *_ in self.partitions() if month} or {"-01"}
+        if len(endings) > 1 or not re.fullmatch(r"(-01([ T]00:00:00(\.0+)?)?)?", *endings):
+            raise LoadRefused(f"the months of {self.table} are not spelled in one known way")
+        return F.concat(F.substring(F.col(PARTITION_MONTH).cast("string"), 1, 7), F.lit(*endings))
 
     def _any_file(self, storage: Storage, partition: Partition, folder: str) -> str | None:
         return storage.any_data_file(folder)
@@ -253,4 +271,4 @@ def parse_partition(relative_path: str) -> Partition:
 
 
 def month_of(partition: Partition) -> Month:
-    return None if partition[0] is None else as_utc(partition[0]).date()
+    return None if partition[0] is None else date.fromisoformat(f"{partition[0][:7]}-01")

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tierload.errors import LoadRefused
-from tierload.naming import Layer, Table, quote, sql_text
+from tierload.naming import UTC, Layer, Table, catalog_place, quote, sql_text
 from tierload.session import session_settings
 from tierload.storage import Staging, Storage
 from tierload.targets.base import FileTarget, Partition, parse_partition
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
+# Endings of the folders between which refreshes alternate. No table's own folder has a dot.
+SPARES = (".a", ".b")
+
 
 class CatalogTable(FileTarget):
     """The table `<database>.<layer>_<name>`."""
@@ -24,6 +27,10 @@ class CatalogTable(FileTarget):
     def identifier(self) -> str:
         return quote(self.table.database, self.table.layered_name)
 
+    @property
+    def place(self) -> str:
+        return catalog_place(self.table.database, self.table.layered_name)
+
     def with_table(self, table: Table) -> CatalogTable:
         return CatalogTable(self.spark, table)
 
@@ -55,14 +62,23 @@ class CatalogTable(FileTarget):
         self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({columns})")
 
     def replace_all(self, rows: DataFrame) -> None:
+        """Without partitions, the rows are written to a spare folder and the table is moved there.
+
+        So they are written once, and the old rows stay readable through any failure. Their folder
+        is the spare of the next refresh. A table whose place or layout is another tool's business
+        stays where it is, and is overwritten from a staged copy.
+        """
         if self.table.partition_columns:
             self.replace_partitions(rows, also_clear=self.partitions() if self.exists() else ())
             return
-        if not self.exists():
-            self.create(rows.schema)
-            rows.write.insertInto(self.identifier)
+        self.create(rows.schema)
+        entry = self._describe()
+        is_plain = entry.get("provider", "").lower() == "parquet" and "num_buckets" not in entry
+        if is_plain and entry["type"] == "MANAGED":
+            spare = self._spare_folder(entry["location"])
+            rows.write.parquet(spare, mode="overwrite")
+            self._move_to(spare)
             return
-        self._describe()
         # Spark empties the table before it computes a single row.
         with Staging(self.spark) as staging:
             staging.keep_sole_copy(rows).write.insertInto(self.identifier, overwrite=True)
@@ -100,6 +116,16 @@ class CatalogTable(FileTarget):
         with session_settings(rows.sparkSession, settings):
             rows.write.insertInto(self.identifier, overwrite=overwrite_partitions)
 
+    def _spare_folder(self, location: str) -> str:
+        """The folder with the rows before the present ones, so that two copies are the most."""
+        home = location[: location.rindex(".")] if location.endswith(SPARES) else location
+        others = [home + ending for ending in (*SPARES, "") if home + ending != location]
+        return next(filter(Storage(self.spark).any_data_file, others), others[0])
+
+    def _move_to(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {sql_text(folder)}")
+        self.spark.catalog.refreshTable(self.identifier)
+
     def _any_file(self, storage: Storage, partition: Partition, folder: str) -> str | None:
         """A partition that is not in its usual folder was given a location of its own."""
         return storage.any_data_file(folder) or storage.any_data_file(
@@ -138,6 +164,8 @@ class Warehouse:
         name: str,
         period_column: str | None = None,
         partition_by: Sequence[str] = (),
+        month_zone: str = UTC,
     ) -> CatalogTable:
-        table = Table(Layer(layer), self.database, name, period_column, tuple(partition_by))
+        """The table of this name, which may be absent or have been made by another tool."""
+        table = Table(layer, self.database, name, period_column, partition_by, month_zone)
         return CatalogTable(self.spark, table)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, NumericType, StructField, StructType
 from tierload.errors import SchemaMismatch
 from tierload.functions.columns import empty_frame
 from tierload.naming import Table
-from tierload.operators.schemas import conform
+from tierload.operators.schemas import conform, only_adds_fields
 from tierload.storage import Staging, Storage
 from tierload.targets.base import FileTarget, Month, Partition, month_of, parse_partition
 
@@ -23,6 +23,9 @@ class Folder(FileTarget):
     The columns are noted in `_schema.json`, which Spark and other readers skip. It keeps an empty
     folder readable and the types of partition columns exact. A folder that was written elsewhere
     has none, and its columns are taken from its files.
+
+    Any Parquet reader can read it, and for that it is changed in place. Where loads must become
+    visible at once, or on an object store, use a `PublishedFolder`.
     """
 
     def __init__(self, spark: SparkSession, table: Table, root: str) -> None:
@@ -32,6 +35,10 @@ class Folder(FileTarget):
         self._schema_file = f"{self.path}/_schema.json"
         self._storage = Storage(spark)
 
+    @property
+    def place(self) -> str:
+        return self.path
+
     def with_table(self, table: Table) -> Folder:
         return Folder(self.spark, table, self.root)
 
@@ -65,6 +72,16 @@ class Folder(FileTarget):
         width = len(stored) - len(self.table.partition_columns)
         self._note_schema(StructType([*stored[:width], *fields, *stored[width:]]))
 
+    def add_nested_fields(self, wider: StructType) -> None:
+        """Take on a schema with all stored fields, and more at any depth. No file is touched."""
+        stored = self.schema()
+        if not only_adds_fields(stored, wider):
+            raise SchemaMismatch(f"the new columns of {self.table} would drop or retype a field")
+        last = [stored[name] for name in self.table.partition_columns]
+        wider = StructType([field for field in wider if field not in last] + last)
+        if wider != stored:
+            self._note_schema(wider)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Spark empties the folder before it computes a row, so new rows are staged first."""
         with Staging(self.spark) as staging:

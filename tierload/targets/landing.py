@@ -189,6 +189,10 @@ class DatedKey:
     table: Table
     day_offset: int = 0
 
+    @property
+    def place(self) -> str:
+        return f"{self.zone.root}/{self.table.relative_path}_[0-9]*.json"
+
 
 def _days_in(lines: DataFrame) -> list[date]:
     days = [row.day for row in lines.select("day").distinct().collect()]
