@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from tests.support import local_session
-from tierload import Folder, JdbcTable, Layer, SqlDatabase, Table, Warehouse
+from tierload import Folder, JdbcTable, Layer, PublishedFolder, SqlDatabase, Table, Warehouse
 from tierload.operators import skew
 from tierload.session import session_settings
 
@@ -41,13 +41,15 @@ def sql_database():
 
 @pytest.fixture
 def make_target(spark, warehouse, sql_database, tmp_path):
-    """Makes new, absent targets of the kinds 'table', 'folder' and 'sql'."""
+    """Makes new, absent targets of the kinds 'table', 'folder', 'published' and 'sql'."""
 
     def make(kind, period_column=None, partition_by=()):
         name = f"t{uuid.uuid4().hex[:12]}"
         table = Table(Layer.ODS, warehouse.database, name, period_column, partition_by)
         if kind == "folder":
             return Folder(spark, table, str(tmp_path / "files"))
+        if kind == "published":
+            return PublishedFolder(spark, table, str(tmp_path / "files"))
         if kind == "sql":
             return JdbcTable(spark, table, sql_database, split_by="id")
         return warehouse.table(table.layer, name, period_column, partition_by)

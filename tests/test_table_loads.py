@@ -32,8 +32,9 @@ from tierload.loads import (
 from tierload.loads.compaction import file_layout
 from tierload.sources import SqlDatabase
 from tierload.storage import shared_folder
+from tierload.targets import jdbc
 
-KINDS = ["table", "folder", "sql"]
+KINDS = ["table", "folder", "published", "sql"]
 COLUMNS = "id bigint, ts timestamp_ntz"
 JANUARY, FEBRUARY, MARCH = at("2024-01-10"), at("2024-02-10"), at("2024-03-10")
 STORED = [(1, JANUARY), (1, JANUARY), (2, FEBRUARY), (3, MARCH), (4, None)]
@@ -125,7 +126,7 @@ def test_a_dropped_month_of_an_external_table_does_not_come_back(spark, make_tar
     assert values(target.read(), "id") == [5, 6, 7]
 
 
-@pytest.mark.parametrize("kind", ["table", "folder"])
+@pytest.mark.parametrize("kind", ["table", "folder", "published"])
 def test_only_the_partitions_of_the_batch_are_replaced(spark, make_target, kind):
     target, columns = make_target(kind, partition_by=["channel"]), "channel string, id int"
     channels = ["web", "Web", " web ", "a/b=c%20'", "007", None]
@@ -178,7 +179,7 @@ def test_stored_rows_are_shuffled_only_if_the_keys_are_many(
     assert ("ShuffleQueryStage" in plans[0]) == (either_join == "shuffle")
 
 
-@pytest.mark.parametrize("kind", ["table", "folder"])
+@pytest.mark.parametrize("kind", ["table", "folder", "published"])
 def test_compaction_merges_scattered_months_and_changes_no_row(spark, seeded, kind):
     target = seeded(kind)
     for _ in range(2):
@@ -223,6 +224,34 @@ def test_rows_that_a_retried_task_sent_twice_never_reach_the_sql_table(spark, se
         assert not session.table_exists(sent[0])
 
 
+def test_a_retried_task_costs_only_its_own_rows(spark, make_target, monkeypatch):
+    monkeypatch.setattr(jdbc, "MAX_DIRECT_ROWS", 100)
+    target, sent, send = make_target("sql"), [], SqlDatabase.writer
+    ensure_table(spark.range(0), target)
+
+    def run_one_task_twice(database, rows, table):
+        sent.append(rows.count())
+        return send(database, rows.union(rows.where("id < 250")) if len(sent) == 1 else rows, table)
+
+    monkeypatch.setattr(SqlDatabase, "writer", run_one_task_twice)
+    load_snapshot(spark.range(1000, numPartitions=4), target)
+    assert sent == [1000, 250] and values(target.read(), "id") == list(range(1000))
+
+
+@pytest.mark.parametrize("split_by", ["ts", ["name", "ts"]])
+def test_a_table_without_integers_is_read_in_even_parts(spark, sql_database, make_target, split_by):
+    """Times are bunched, and half of the rows have one name."""
+    rows = spark.range(800).selectExpr(
+        "timestampadd(MICROSECOND, id * id * id * id, TIMESTAMP_NTZ '2024-01-01') AS ts",
+        """CASE WHEN id % 2 = 0 THEN "O'Neil" ELSE md5(string(id)) END AS name""",
+    )
+    table, database = make_target("sql").identifier, replace(sql_database, connections=8)
+    database.writer(rows, table).option("createTableColumnTypes", "name VARCHAR(40)").save()
+    scanned = scan_jdbc(spark, database, table, split_by=split_by)
+    assert bag(scanned) == bag(rows)
+    assert max(bag(scanned.select(F.spark_partition_id())).values()) <= 150
+
+
 def test_months_of_an_sql_table_keep_their_edges_in_a_jvm_outside_utc(spark, make_target):
     zones = spark._jvm.java.util.TimeZone
     own_zone = zones.getDefault()

@@ -31,7 +31,15 @@ from tierload.sources import (
     scan_json,
     scan_table,
 )
-from tierload.targets import CatalogTable, Folder, JdbcTable, LandingZone, Warehouse
+from tierload.targets import (
+    CatalogTable,
+    Folder,
+    JdbcTable,
+    LandingZone,
+    PatchedTable,
+    PublishedFolder,
+    Warehouse,
+)
 
 __all__ = [
     "Bucket",
@@ -44,6 +52,8 @@ __all__ = [
     "LandingZone",
     "Layer",
     "LoadRefused",
+    "PatchedTable",
+    "PublishedFolder",
     "Quarantine",
     "SchemaMismatch",
     "SqlDatabase",

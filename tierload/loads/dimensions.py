@@ -2,6 +2,9 @@
 
 The stored result depends only on the set of changes loaded so far. Batches may come late, twice
 or in any order, and a load that stopped halfway is finished by running it again.
+
+Given a `PatchedTable`, a load writes only the rows that it changes. Given a plain target, it also
+folds them in at once, which rewrites their partitions but lets any reader see them.
 """
 
 from __future__ import annotations
@@ -22,12 +25,13 @@ from tierload.naming import PARTITION_MONTH, quote
 from tierload.operators.audit_columns import period_type
 from tierload.operators.extracts import diff_extracts, extract_dates
 from tierload.operators.latest import latest_per_key
-from tierload.operators.periods import Period, find_period
-from tierload.operators.skew import fits_broadcast, join_lookup
+from tierload.operators.periods import find_period
+from tierload.operators.skew import join_lookup
 from tierload.operators.time_range import within
 from tierload.operators.versions import VALID_FROM, VALID_TO, build_versions
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget
+from tierload.targets.patched import PatchedTable
 
 FIRST_CHANGED = "first_changed_dttm"
 IS_CURRENT = "is_current"
@@ -36,7 +40,8 @@ IS_REMOVED = "is_removed"
 # A note beside the change log tells whether the history has taken in all of it.
 PROGRESS, UNDER_WAY, DONE = "progress", "under way", "done"
 
-KeyFilter = Callable[..., DataFrame]
+# The time of a key's earliest change in a batch.
+START = "_start"
 
 
 @dataclass(frozen=True)
@@ -74,20 +79,21 @@ def key_buckets(count: int = 16) -> tuple[str]:
 
 def scd_type1(
     changes: DataFrame,
-    target: FileTarget,
+    target: FileTarget | PatchedTable,
     dimension: Dimension,
     quarantine: Quarantine | None = None,
     load: str | None = None,
 ) -> None:
     """Keep one row per key: its latest change, whole, and the time of its first.
 
-    The target is partitioned by `key_buckets`. A key never leaves its bucket, so each bucket can
-    be replaced on its own, and buckets without a change are not read. Only the batch's keys are
-    shuffled, unless they are too many to broadcast. `load` names the batch in the quarantine.
+    The target is partitioned by `key_buckets`. A key never leaves its bucket, so buckets without a
+    change are not read. Only the batch's keys are shuffled, unless they are too many to broadcast.
+    `load` names the batch in the quarantine.
     """
-    bucket_column, bucket = _bucket(target, dimension)
+    table = PatchedTable.around(target)
+    bucket_column, bucket = _bucket(table.base, dimension)
     is_dated = column(dimension.changed_at).isNotNull()
-    arriving = target.fit(
+    arriving = table.base.fit(
         dimension.dated(changes).withColumns(
             {FIRST_CHANGED: column(dimension.changed_at), bucket_column: bucket}
         )
@@ -96,14 +102,20 @@ def scd_type1(
     n_undated = sizes.pop(None, 0)
     set_aside_undated(changes, dimension.changed_at, n_undated, quarantine, load)
 
-    if not target.exists():
-        target.append(_latest_states(arriving, dimension))
+    if not table.exists():
+        table.discard_patches()
+        table.base.append(_latest_states(arriving, dimension))
         return
-    stored = target.read().where(F.col(bucket_column).isin(list(sizes)))
-    n_changes = sum(sizes.values())
-    of_batch_keys = _key_filter(arriving, dimension, n_changes)
-    merged = _latest_states(of_batch_keys(stored).union(arriving), dimension)
-    _write_beside(of_batch_keys(stored, "anti"), merged, target, n_changes)
+    key, n_changes = as_names(dimension.key), sum(sizes.values())
+    with Staging(table.spark) as staging:
+        arriving = staging.keep(_latest_states(arriving, dimension))
+
+        def of_batch_keys(rows: DataFrame) -> DataFrame:
+            rows = rows.where(F.col(bucket_column).isin(list(sizes)))
+            return join_lookup(rows, arriving.select(*map(quote, key)), key, "semi", n_changes)
+
+        stored = table.look_up(of_batch_keys)
+        table.patch(stored, _latest_states(stored.union(arriving), dimension), key)
 
 
 def change_log(history: FileTarget, dimension: Dimension) -> FileTarget:
@@ -115,7 +127,7 @@ def change_log(history: FileTarget, dimension: Dimension) -> FileTarget:
 
 def scd_type2(
     changes: DataFrame,
-    history: FileTarget,
+    history: FileTarget | PatchedTable,
     dimension: Dimension,
     quarantine: Quarantine | None = None,
     load: str | None = None,
@@ -123,42 +135,22 @@ def scd_type2(
     """Keep one row per version, valid from `valid_from` up to but excluding `valid_to`.
 
     Every change is kept in a log, once, because one that altered nothing when it came opens a
-    version as soon as a late change precedes it. The versions of the batch's keys are derived anew
-    from the month of its earliest change on, starting from the version that was valid then.
+    version as soon as a late change precedes it. Each key of the batch has its versions derived
+    anew from its own earliest change on, and only those that then differ are written.
 
-    The history's period column is `valid_to`. Earlier months of the history and of the log cannot
-    matter, and are neither read nor rewritten.
+    The history's period column is `valid_to`. Months of the history and of the log before the
+    batch's first cannot matter, and are not read.
     """
     if history.table.period_column != VALID_TO:
         raise LoadRefused(f"the period column of {history.table} must be {VALID_TO}")
-    log = change_log(history, dimension)
-    dated = log.fit(dimension.dated(changes))
-    period = find_period(changes, dimension.changed_at)
-    set_aside_undated(changes, dimension.changed_at, period.n_undated, quarantine, load)
-    _finish_stopped_load(history, dimension)
-    if not period.months:
-        history.create(history.fit(_versions(dated, dimension)).schema)
-        return
-
-    of_batch_keys = _key_filter(dated, dimension, period.n_rows)
-    log.create(dated.schema)
-    news = dated.distinct()
-    if logged_months := log.months().intersection(period.months):
-        known = of_batch_keys(log.read_months(logged_months))
-        news = join_lookup(news, known, news.columns, "anti")
-    log.leave_note(PROGRESS, UNDER_WAY)
-    log.append(news)
-
-    if history.exists():
-        _revise_history(history, dimension, of_batch_keys, period)
-    else:
-        history.append(history.fit(_versions(dated, dimension)))
-    log.leave_note(PROGRESS, DONE)
+    with Staging(history.spark) as staging:
+        changes = staging.keep(changes)
+        _load_history(changes, PatchedTable.around(history), dimension, quarantine, load)
 
 
 def scd_type2_from_extracts(
     extracts: DataFrame,
-    history: FileTarget,
+    history: FileTarget | PatchedTable,
     key: str | Sequence[str],
     date_column: str,
     attributes: Sequence[str],
@@ -170,9 +162,10 @@ def scd_type2_from_extracts(
     may be loaded again; if its contents would take back a logged change, it is refused.
     """
     dimension = Dimension(key, date_column, (), attributes, removed_flag=IS_REMOVED)
+    history = PatchedTable.around(history)
     keys, day = list(map(quote, as_names(key))), column(date_column)
     states = extracts.select(*keys, day, *map(quote, attributes))
-    dates, log = extract_dates(extracts, date_column), change_log(history, dimension)
+    dates, log = extract_dates(extracts, date_column), change_log(history.base, dimension)
     has_past = bool(dates) and log.exists()
     if has_past:
         _finish_stopped_load(history, dimension)
@@ -180,7 +173,7 @@ def scd_type2_from_extracts(
         # What was known before the first extract takes part as one more extract, on its eve.
         eve = dates[0] - timedelta(days=1)
         if has_past:
-            stored = history.read_months(_months_from(history, dates[0].replace(day=1)))
+            stored = history.read(_months_from(history.base, dates[0].replace(day=1)))
             known = _valid_just_before(stored, dates[0]).drop(VALID_FROM)
             states = states.unionByName(known.withColumn(date_column, literal(eve)))
         dates = [eve, *dates]
@@ -196,45 +189,78 @@ def scd_type2_from_extracts(
         scd_type2(changes, history, dimension)
 
 
-def _key_filter(batch: DataFrame, dimension: Dimension, n_rows: int) -> KeyFilter:
-    """Keeps the rows whose key the batch has, or with "anti" the others.
-
-    Repeats do no harm to such a join. They are only worth removing before a shuffle.
-    """
-    keys = batch.select(*map(quote, as_names(dimension.key)))
-    keys = keys if fits_broadcast(n_rows) else keys.distinct()
-    return lambda rows, how="semi": join_lookup(rows, keys, dimension.key, how, at_most=n_rows)
-
-
 def _latest_states(rows: DataFrame, dimension: Dimension) -> DataFrame:
     order = [dimension.changed_at, *as_names(dimension.tiebreak)]
     latest = latest_per_key(rows, dimension.key, order, F.min(FIRST_CHANGED).alias("_first"))
     return latest.withColumn(FIRST_CHANGED, F.col("_first")).drop("_first")
 
 
+def _load_history(
+    changes: DataFrame,
+    history: PatchedTable,
+    dimension: Dimension,
+    quarantine: Quarantine | None,
+    load: str | None,
+) -> None:
+    base, log = history.base, change_log(history.base, dimension)
+    dated = log.fit(dimension.dated(changes))
+    period = find_period(changes, dimension.changed_at, log.table.month_zone)
+    set_aside_undated(changes, dimension.changed_at, period.n_undated, quarantine, load)
+    _finish_stopped_load(history, dimension)
+    if not period.months:
+        base.create(base.fit(_versions(dated, dimension)).schema)
+        return
+
+    keys = map(quote, as_names(dimension.key))
+    starts = dated.groupBy(*keys).agg(F.min(column(dimension.changed_at)).alias(START))
+
+    def since_start(rows: DataFrame, time: str) -> DataFrame:
+        """The rows of the batch's keys, but for those before their key's earliest change."""
+        rows = join_lookup(rows, starts, dimension.key, "inner", period.n_rows)
+        return rows.where(column(time).isNull() | (column(time) >= F.col(START)))
+
+    log.create(dated.schema)
+    news = dated.distinct()
+    if logged_months := log.months().intersection(period.months):
+        known = since_start(log.read_months(logged_months), dimension.changed_at).drop(START)
+        news = join_lookup(news, known, news.columns, "anti")
+    log.leave_note(PROGRESS, UNDER_WAY)
+    log.append(news)
+
+    if history.exists():
+        _revise_history(history, dimension, since_start, period.months[0])
+    else:
+        history.discard_patches()
+        base.append(base.fit(_versions(dated, dimension)))
+    log.leave_note(PROGRESS, DONE)
+
+
 def _revise_history(
-    history: FileTarget, dimension: Dimension, of_batch_keys: KeyFilter, period: Period
+    history: PatchedTable,
+    dimension: Dimension,
+    since_start: Callable[[DataFrame, str], DataFrame],
+    first_month: date,
 ) -> None:
-    """Derive the versions of a logged batch's keys anew, from the batch's first month on."""
-    log, horizon = change_log(history, dimension), period.months[0]
-    months = _months_from(history, horizon)
-    stored = history.read_months(months)
-    opening = _valid_just_before(stored, horizon)
+    """Derive a logged batch's versions anew, each key's from the one in which its changes begin."""
+    log = change_log(history.base, dimension)
+    months = _months_from(history.base, first_month)
+    stored = history.look_up(lambda rows: since_start(rows, VALID_TO), months)
+    opening = stored.where(F.col(VALID_FROM) < F.col(START)).drop(VALID_TO, IS_CURRENT)
     opening = opening.withColumnRenamed(VALID_FROM, dimension.changed_at)
     if dimension.removed_flag:
         opening = opening.withColumn(dimension.removed_flag, F.lit(False))
-    logged = log.read_months(_months_from(log, horizon))
-    timeline = of_batch_keys(logged.unionByName(opening, allowMissingColumns=True))
-    rows = history.fit(_versions(timeline, dimension))
-    cleared = history.partitions_of(months)
-    _write_beside(of_batch_keys(stored, "anti"), rows, history, period.n_rows, cleared)
+    logged = since_start(log.read_months(_months_from(log, first_month)), dimension.changed_at)
+    versions = _versions(logged.unionByName(opening, allowMissingColumns=True), dimension)
+    history.patch(stored, history.base.fit(versions), [*as_names(dimension.key), VALID_TO])
 
 
-def _finish_stopped_load(history: FileTarget, dimension: Dimension) -> None:
+def _finish_stopped_load(history: PatchedTable, dimension: Dimension) -> None:
     """A history that is half written or gone is derived anew from the whole log."""
-    log = change_log(history, dimension)
+    log = change_log(history.base, dimension)
     if log.exists() and (log.note(PROGRESS) != DONE or not history.exists()):
-        history.replace_all(history.fit(_versions(log.read(), dimension)))
+        log.leave_note(PROGRESS, UNDER_WAY)
+        history.base.replace_all(history.base.fit(_versions(log.read(), dimension)))
+        history.discard_patches()
         log.leave_note(PROGRESS, DONE)
 
 
@@ -250,18 +276,6 @@ def _valid_just_before(versions: DataFrame, moment: date) -> DataFrame:
     return valid.drop(VALID_TO, IS_CURRENT, PARTITION_MONTH)
 
 
-def _write_beside(
-    others: DataFrame, rows: DataFrame, target: FileTarget, n_keys: int, cleared: Sequence = ()
-) -> None:
-    """After a broadcast join the other keys' rows still lie by partition, and need no shuffle."""
-    in_place = fits_broadcast(n_keys)
-    target.replace_partitions(
-        others.union(target.regrouped(rows) if in_place else rows),
-        also_clear=cleared,
-        regroup=not in_place,
-    )
-
-
 def _versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
     versions = build_versions(
         changes, dimension.key, dimension.changed_at, dimension.tiebreak, dimension.tracked

@@ -32,6 +32,12 @@ class Storage:
         file_system, location = self.locate(pattern)
         return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the match that sorts last."""
+        file_system, location = self.locate(pattern)
+        matches = file_system.globStatus(location)
+        return matches[-1].getPath().getName() if matches else None
+
     def any_data_file(self, folder: str) -> str | None:
         """One file directly in `folder` that Spark would read, if there is any."""
         file_system, location = self.locate(folder)
@@ -64,6 +70,15 @@ class Storage:
         finally:
             stream.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Let a new file appear with all its text at once. An existing one is never replaced."""
+        draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        file_system, location = self.locate(path)
+        if file_system.exists(location) or not file_system.rename(self._new_path(draft), location):
+            file_system.delete(self._new_path(draft), False)
+            raise FileExistsError(f"another writer has published {path} meanwhile")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.

@@ -25,6 +25,7 @@ from tierload.operators.skew import fits_broadcast, join_lookup
 from tierload.sources.lines import ParsedLines, parse_json_lines
 from tierload.streaming.runtime import Progress, watch_files
 from tierload.targets.base import FileTarget, Target
+from tierload.targets.patched import PatchedTable
 
 MICRO_BATCH = "micro_batch"
 
@@ -127,7 +128,7 @@ def stream_distinct_rows(
 def _possibly_seen(batch: DataFrame, target: Target, compared: Sequence[str]) -> DataFrame:
     """A superset of the stored rows that equal a batch row, small enough to compare exactly."""
     period_column, names = target.table.period_column, list(map(quote, compared))
-    period = find_period(batch, period_column)
+    period = find_period(batch, period_column, target.table.month_zone)
     stored = target.read_months([*period.months, None] if period.n_undated else period.months)
     in_span = period.replaces(stored, period_column) | column(period_column).isNull()
     stored = stored.where(in_span).select(*names)
@@ -155,7 +156,7 @@ def stream_totals(
 
 
 def stream_scd_type1(
-    changes: DataFrame, target: FileTarget, dimension: Dimension, progress: Progress
+    changes: DataFrame, target: FileTarget | PatchedTable, dimension: Dimension, progress: Progress
 ) -> StreamingQuery:
     """Keep a dimension at each key's latest state; undated changes are quarantined."""
 
@@ -166,7 +167,7 @@ def stream_scd_type1(
 
 
 def stream_scd_type2(
-    changes: DataFrame, history: FileTarget, dimension: Dimension, progress: Progress
+    changes: DataFrame, history: FileTarget | PatchedTable, dimension: Dimension, progress: Progress
 ) -> StreamingQuery:
     """Keep a dimension's versions current; undated changes are quarantined."""
 

@@ -5,6 +5,8 @@ from tierload.targets.catalog import CatalogTable, Warehouse
 from tierload.targets.folder import Folder
 from tierload.targets.jdbc import JdbcTable
 from tierload.targets.landing import DatedKey, LandingZone
+from tierload.targets.patched import PatchedTable
+from tierload.targets.published import PublishedFolder
 
 __all__ = [
     "CatalogTable",
@@ -13,6 +15,8 @@ __all__ = [
     "Folder",
     "JdbcTable",
     "LandingZone",
+    "PatchedTable",
+    "PublishedFolder",
     "Target",
     "Warehouse",
 ]
