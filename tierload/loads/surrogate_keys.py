@@ -45,13 +45,17 @@ class Star:
         A new member gets a key above all earlier ones, which it keeps for good. One that only facts
         name is a placeholder without attributes until an extract describes it. The facts go into a
         partition of their run, so any run can be repeated without changing anything.
+
+        Keys are given out in a table of their own that is only ever appended to, before anything
+        bears them. So no failure can change one.
         """
         if self.facts.table.partition_columns != (RUN_DAY,):
             raise LoadRefused(f"{self.facts.table} must be partitioned by {RUN_DAY} alone")
         facts = filter_time_range(source, *self._window(day), time_column=arrival_column)
-        n_members = self._update_members(day, extract, facts)
-        keys = self.dimension.read().select(column(self.natural_key), column(self.surrogate_key))
-        keyed = join_lookup(facts, keys, self.natural_key, at_most=n_members)
+        key_map = self._give_keys(day, extract, facts)
+        self._describe_members(day, extract, key_map)
+        keys = key_map.drop(KEYED_ON)
+        keyed = join_lookup(facts, keys, self.natural_key, at_most=keys.count())
         rows = self.facts.fit(keyed.withColumn(RUN_DAY, literal(day)))
         self.facts.replace_partitions(rows, regroup=False)
 
@@ -64,37 +68,40 @@ class Star:
         earlier = [other + timedelta(days=1) for other in days if other < day]
         return max(earlier, default=None), day
 
-    def _update_members(self, day: date, extract: DataFrame, facts: DataFrame) -> int:
-        """Merge, number the new members, and return a bound on the number of all."""
-        natural, key, today = column(self.natural_key), column(self.surrogate_key), literal(day)
-        attributes = list(map(quote, self.attributes))
-        described = extract.select(
-            natural,
-            F.lit(None).cast("bigint").alias(self.surrogate_key),
-            *(today.alias(name) for name in (KEYED_ON, FIRST_DESCRIBED, LAST_DESCRIBED)),
-            *attributes,
-        )
-        self.dimension.create(described.schema)
-        stored = self.dimension.read()
-        last_key = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-        named = facts.select(natural, today.alias(KEYED_ON))
-        merged = (
-            stored.unionByName(described)
-            .unionByName(named, allowMissingColumns=True)
-            .where(natural.isNotNull())
-            .groupBy(natural)
-            .agg(
-                F.max(key).alias(self.surrogate_key),
-                F.max(F.struct(key, KEYED_ON))[KEYED_ON].alias(KEYED_ON),
-                F.min(FIRST_DESCRIBED).alias(FIRST_DESCRIBED),
-                F.max(F.struct(LAST_DESCRIBED, *attributes)).alias("_latest"),
-            )
-            .select(natural, key, KEYED_ON, FIRST_DESCRIBED, "_latest.*")
+    def _give_keys(self, day: date, extract: DataFrame, facts: DataFrame) -> DataFrame:
+        """Append a key for each new member to `<name>_keys`, and return all of that table."""
+        natural, key = column(self.natural_key), column(self.surrogate_key)
+        named = extract.select(natural).union(facts.select(natural)).dropna().distinct()
+
+        def numbered(members: DataFrame, last_key: int) -> DataFrame:
+            sequence = F.pmod(F.hash(natural), F.lit(SEQUENCES))
+            turn = F.row_number().over(Window.partitionBy(sequence).orderBy(natural)).cast("bigint")
+            fresh = (last_key + 1 + (turn - 1) * SEQUENCES + sequence).alias(self.surrogate_key)
+            return members.select(natural, fresh, literal(day).alias(KEYED_ON))
+
+        key_map = self.dimension.companion("keys")
+        key_map.create(numbered(named, 0).schema)
+        totals = F.count("*"), F.coalesce(F.max(key), F.lit(0))
+        n_keys, last_key = key_map.read().agg(*totals).first()
+        if n_keys == 0 and self.dimension.exists():
+            # A dimension that was keyed without this table keeps the keys that it has.
+            key_map.replace_all(key_map.fit(self.dimension.read().select(natural, key, KEYED_ON)))
+            n_keys, last_key = key_map.read().agg(*totals).first()
+        new = join_lookup(named, key_map.read().select(natural), self.natural_key, "anti", n_keys)
+        key_map.append(key_map.fit(numbered(new, last_key)))
+        return key_map.read()
+
+    def _describe_members(self, day: date, extract: DataFrame, key_map: DataFrame) -> None:
+        """Give every keyed member its first and last description. An extract holds them all."""
+        natural, attributes = column(self.natural_key), list(map(quote, self.attributes))
+        days = [FIRST_DESCRIBED, LAST_DESCRIBED]
+        described = extract.select(natural, *(literal(day).alias(it) for it in days), *attributes)
+        if self.dimension.exists():
+            described = described.union(self.dimension.read().select(natural, *days, *attributes))
+        descriptions = described.groupBy(natural).agg(
+            F.min(FIRST_DESCRIBED).alias(FIRST_DESCRIBED),
+            F.max(F.struct(LAST_DESCRIBED, *attributes)).alias("_latest"),
         )
-        sequence = F.pmod(F.hash(natural), F.lit(SEQUENCES))
-        turn = F.row_number().over(Window.partitionBy(sequence).orderBy(natural)).cast("bigint")
-        fresh = last_key + 1 + (turn - 1) * SEQUENCES + sequence
-        numbered = merged.where(key.isNull()).withColumn(self.surrogate_key, fresh)
-        members = merged.where(key.isNotNull()).union(numbered)
+        descriptions = descriptions.select(natural, FIRST_DESCRIBED, "_latest.*")
+        members = join_lookup(key_map, descriptions, self.natural_key)
         self.dimension.replace_all(self.dimension.fit(members))
-        return self.dimension.read().count()
