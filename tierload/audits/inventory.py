@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tierload.functions.columns import column, empty_frame
 from tierload.functions.dates import month_end
@@ -47,7 +47,8 @@ def inferred_columns(stored: DataFrame) -> DataFrame:
 def nested_columns(stored: DataFrame) -> DataFrame:
     """Every column and nested field by its path, with its type and the rows in which it is filled.
 
-    A field within a list, such as `terminals[].model`, is filled if it is in any element.
+    A field within a list or a map, such as `terminals[].model` or `campaigns{}.clicks`, is filled
+    if it is in any element or value.
     """
     entries = [
         (path, kind, is_filled(column(field.name)))
@@ -59,11 +60,14 @@ def nested_columns(stored: DataFrame) -> DataFrame:
 
 def _paths(path: str, data_type: DataType) -> Iterator[tuple[str, str, _Test]]:
     """The path, type and test for being filled of a value and of everything within it."""
-    is_nested = isinstance(data_type, (StructType, ArrayType))
+    is_nested = isinstance(data_type, (StructType, ArrayType, MapType))
     yield path, data_type.typeName() if is_nested else data_type.simpleString(), F.isnotnull
     if isinstance(data_type, ArrayType):
         for inner, kind, test in _paths(f"{path}[]", data_type.elementType):
             yield inner, kind, _in_any_element(test)
+    if isinstance(data_type, MapType):
+        for inner, kind, test in _paths(f"{path}{{}}", data_type.valueType):
+            yield inner, kind, _in_any_value(test)
     if isinstance(data_type, StructType):
         for field in data_type:
             for inner, kind, test in _paths(f"{path}.{field.name}", field.dataType):
@@ -74,6 +78,10 @@ def _in_any_element(test: _Test) -> _Test:
     return lambda values: F.exists(values, lambda element: test(element))
 
 
+def _in_any_value(test: _Test) -> _Test:
+    return lambda entries: _in_any_element(test)(F.map_values(entries))
+
+
 def _in_member(name: str, test: _Test) -> _Test:
     return lambda struct: test(struct[name])
 

@@ -14,16 +14,16 @@ from tierload.errors import UndatedRows
 from tierload.functions.columns import column
 from tierload.functions.dates import utc_now
 from tierload.functions.times import TimeLike, as_utc
-from tierload.naming import quote
+from tierload.naming import LINE_ID, SOURCE_FILE, quote
 from tierload.sources.files import JSON_OPTIONS
 from tierload.targets.base import FileTarget
 
 UNDATED = "undated"
 
 LINE, ROW = "line", "row"
-LINE_ID = "line_id"
+LOAD_ID = "load_id"
 
-PARTITION_COLUMNS = ("kind", "load_id")
+PARTITION_COLUMNS = ("kind", LOAD_ID)
 
 
 def load_id(loaded_at: TimeLike | Column | None, batch: object = None) -> str:
@@ -46,6 +46,16 @@ def content_id(rows: DataFrame) -> str:
     return short_digest(tuple(rows.agg(F.count("*"), F.sum(digest.cast("decimal(20,0)"))).first()))
 
 
+def line_entries(rejects: DataFrame, load: str) -> DataFrame:
+    """Malformed lines in the columns of a quarantine."""
+    origin = [
+        (F.col(name) if name in rejects.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in ((SOURCE_FILE, "string"), (LINE_ID, "bigint"))
+    ]
+    entries = rejects.select(*origin, "body", "reason", "field_name")
+    return entries.withColumns({"kind": F.lit(LINE), LOAD_ID: F.lit(load)})
+
+
 @dataclass(frozen=True)
 class Quarantine:
     """A table of `source_file`, `line_id`, `body`, `reason` and `field_name`, by kind and load.
@@ -63,12 +73,7 @@ class Quarantine:
 
     def put_lines(self, rejects: DataFrame, load: str) -> None:
         """Keep lines that have a `body`, `reason` and `field_name`, and perhaps a file or id."""
-        origin = [
-            (F.col(name) if name in rejects.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in (("source_file", "string"), (LINE_ID, "bigint"))
-        ]
-        entries = rejects.select(*origin, "body", "reason", "field_name")
-        entries = entries.withColumns({"kind": F.lit(LINE), "load_id": F.lit(load)})
+        entries = line_entries(rejects, load)
         if entries.isEmpty():
             self.target.create(entries.schema)
             self.clear(LINE, [load])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from contextlib import suppress
 from dataclasses import dataclass, field
 from enum import Enum
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tierload.functions.columns import small_frame
 from tierload.functions.dates import utc_now
 from tierload.functions.times import TimeLike, as_utc
 from tierload.loads.basic import append_rows, load_partitions, load_snapshot
+from tierload.loads.dependencies import RunLog, upstream_loads
 from tierload.loads.period import load_period
 from tierload.loads.quarantine import Quarantine, load_id
 from tierload.naming import PARTITION_MONTH
@@ -27,8 +29,7 @@ from tierload.targets.landing import DatedKey
 
 logger = logging.getLogger(__name__)
 
-LOADED = "loaded"
-FAILED = "failed"
+PENDING, LOADED, FAILED, SKIPPED, KEPT = "pending", "loaded", "failed", "skipped", "kept"
 
 
 class Strategy(str, Enum):
@@ -45,6 +46,9 @@ class TableLoad:
 
     `options` go to the load, such as `safeguard` or `clear_gap_months` for a period load. Malformed
     lines and undated rows go to `quarantine`, which for a file target lies beside it by default.
+
+    `reads` has the paths that the source reads, and the `place` of each such table. The load waits
+    for those that write there, and for those whose `name` is in `after`.
     """
 
     extract: Callable[[], DataFrame] | LineSource
@@ -52,8 +56,12 @@ class TableLoad:
     strategy: Strategy
     options: Mapping[str, object] = field(default_factory=dict)
     quarantine: Quarantine | None = None
+    reads: Collection[str] = ()
+    after: Collection[str] = ()
+    name: str = ""
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "name", self.name or self.target.table.layered_name)
         if isinstance(self.target, DatedKey) != (self.strategy == Strategy.LANDING):
             raise ValueError(f"{self.target.table}: a landing takes the strategy 'landing' alone")
         if self.quarantine is None and isinstance(self.target, FileTarget):
@@ -83,23 +91,57 @@ def run_loads(
     loads: Sequence[TableLoad],
     loaded_at: TimeLike | None = None,
     max_parallel: int = 4,
+    *,
+    log: RunLog | None = None,
+    resume: TimeLike | None = None,
 ) -> DataFrame:
-    """Run independent loads under one stamp, and report each. A failure stops no other load.
+    """Run loads under one stamp, each after those that feed it, and report each.
+
+    Everything downstream of a failed load is skipped, and all others still run. Up to
+    `max_parallel` run at once, so that small tables fill the gaps that large ones leave.
 
-    Up to `max_parallel` run at once, so that small tables fill the gaps that large ones leave on
-    the cluster. Set it to 1 if a load reads what an earlier one writes.
+    `resume` is the stamp of an earlier run in `log`. What that run finished is kept as it is,
+    unless something that feeds it is loaded now.
     """
-    names = [(type(load.target), str(load.target.table)) for load in loads]
-    if len(set(names)) < len(names):
-        raise LoadRefused("two loads of one run have the same target")
+    upstream, outcomes = upstream_loads(loads), {}
+    if resume is not None and log is None:
+        raise LoadRefused("only a run with a log can be resumed")
+    before = {} if resume is None else log.outcomes(resume)
     loaded_at = utc_now() if loaded_at is None else loaded_at
+
+    def settle(position: int, outcome: Outcome) -> None:
+        outcomes[position] = outcome
+        if log:
+            log.record(loaded_at, loads[position].target.place, outcome._asdict())
+
+    def feeding(position: int) -> set[str]:
+        return {outcomes[other].outcome for other in upstream[position]}
+
+    for position in TopologicalSorter(upstream).static_order():
+        load = loads[position]
+        is_kept = before.get(load.target.place) in (LOADED, KEPT) and feeding(position) <= {KEPT}
+        settle(position, Outcome(load.name, KEPT if is_kept else PENDING))
+
+    order, running = TopologicalSorter(upstream), {}
+    order.prepare()
     with ThreadPoolExecutor(max_parallel) as pool:
-        outcomes = list(pool.map(lambda load: _attempt(load, loaded_at), loads))
-    return small_frame(spark, outcomes, _OUTCOME_COLUMNS)
+        while order.is_active():
+            for position in sorted(order.get_ready()):
+                if feeding(position) & {FAILED, SKIPPED}:
+                    settle(position, Outcome(loads[position].name, SKIPPED))
+                if outcomes[position].outcome == PENDING:
+                    future = pool.submit(_attempt, loads[position], loaded_at)
+                else:
+                    (future := Future()).set_result(outcomes[position])
+                running[future] = position
+            for future in wait(running, return_when=FIRST_COMPLETED).done:
+                settle(running[future], future.result())
+                order.done(running.pop(future))
+    return small_frame(spark, [outcomes[it] for it in range(len(loads))], _OUTCOME_COLUMNS)
 
 
 def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
-    name, batch = load.target.table.layered_name, None
+    name, batch = load.name, None
     try:
         if isinstance(load.extract, LineSource):
             return Outcome(name, LOADED, *_apply_lines(load, load.extract, loaded_at))
@@ -119,7 +161,7 @@ def _apply_lines(
 ) -> tuple[int, int, int, int]:
     """As `_apply`, with the lines parsed once and the malformed ones set aside first."""
     with Staging(source.spark) as staging:
-        parsed = source.parse().staged(staging)
+        parsed = source.parse(staging).staged(staging)
         load.quarantine.put_lines(parsed.rejects(), load_id(loaded_at, source.paths))
         n_malformed = parsed.rejects().count()
         n_read, n_rejected, *stored = _apply(load, parsed.records(), loaded_at)

@@ -55,9 +55,9 @@ def scan_files(
 
     An unreadable row fails the job; to set such rows aside instead, see `scan_lines`. `options`
     go to Spark's reader and override the defaults. A CSV field may hold line breaks, so each CSV
-    file is one task; for a huge file without any, set `multiLine` to false.
+    file is one task; for huge files, see `scan_large_csv`.
     """
-    options = {**_read_options(file_format), **(options or {})}
+    options = {**read_options(file_format), **(options or {})}
     reader = spark.read.format(file_format).options(**options)
     paths = paths if isinstance(paths, str) else list(paths)
     if schema is None:
@@ -85,7 +85,7 @@ def scan_json(
     )
 
 
-def _read_options(file_format: str) -> dict[str, str]:
+def read_options(file_format: str) -> dict[str, str]:
     if file_format == "csv":
         # Spark reads an unquoted empty field as null whatever the marker for null is. A marker
         # that occurs nowhere keeps every text, the quoted empty one included.

@@ -1,35 +1,34 @@
 """Deriving a table's columns from JSON that comes with no schema.
 
-Every line takes part, so a single line is enough to add or widen a column. The kinds of values are
-aggregated by their path, one level of nesting after the other, and only one row per path leaves the
-executors: no more than the table's own schema.
+Every line takes part, so a single line is enough to add or widen a column.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierload.functions.json_values import ELEMENTS, FIELDS, is_filled, json_kind, respell_numbers
+from tierload.functions.json_values import is_filled, respell_numbers
 from tierload.naming import LOAD_STAMP
+from tierload.sources.json_paths import (
+    ELEMENT,
+    MAP_VALUE,
+    OVERLONG_STAND_IN,
+    Path,
+    PathKinds,
+    find_kinds,
+)
 from tierload.sources.lines import json_objects
 
-# The steps of a path: ".name" into a field, and these into a list's elements and a map's values.
-ELEMENT, MAP_VALUE = "[]", "{}"
-Path = tuple[str, ...]
-
 # Begins the comment of a column that holds, as text, integers beyond any of Spark's number types.
 DIGITS_OF = "digits of "
 
-_OPEN_OBJECT = T.MapType(T.StringType(), T.StringType())
-_WHOLE = {"integer", "huge", "overlong"}
+_WHOLE = {"integer", "wide", "huge", "overlong"}
 _HUGE_FRACTION = r"-?[1-9]\d{18,}+\.\d++"
 _OVERLONG = r"-?[1-9]\d{38,}+"
-_OVERLONG_STAND_IN = "9" * 38
 
 
 def objects_to_infer(lines: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def objects_to_infer(lines: DataFrame) -> DataFrame:
     spelled = respell_numbers(body, body.rlike(r"\d{19}"), _HUGE_FRACTION, "$2e0")
     is_long = body.rlike(r"\d{39}")
     exact, stand_in = (
-        respell_numbers(spelled, is_long, _OVERLONG, new) for new in ('"$2"', _OVERLONG_STAND_IN)
+        respell_numbers(spelled, is_long, _OVERLONG, new) for new in ('"$2"', OVERLONG_STAND_IN)
     )
     texts = {"_exact": exact, "_marked": F.when(is_long, stand_in)}
     marked = json_objects(lines.withColumns(texts), "_marked")
@@ -58,28 +57,26 @@ def infer_json_schema(
     if they are other numbers. Booleans, objects and lists keep their kind. Text, mixed kinds and
     fields that are always null become strings.
 
-    `maps` names the objects whose names are data, such as `attrs` or `items[].labels`. They become
-    maps rather than structs with a field for every name.
+    Nested objects whose names are data become maps of typed values, rather than structs with a
+    field for every name. `find_kinds` tells them by their names; `maps` can name more.
 
     Catalogs ignore case, so of names that differ only in case all but one get a numbered suffix.
-    Such a column has the field's own name as its comment. A nested object with such names becomes
-    a map of texts.
+    Such a column has the field's own name as its comment. A nested object with such names is a map.
 
     The columns of a `stored` schema that was inferred earlier keep their names, and their types
     wherever the values found now are sure to fit them.
     """
-    kinds = _kinds_by_path(objects, maps)
-    steps = defaultdict(list)
-    for path in sorted(kinds):
-        steps[path[:-1]].append(path[-1])
-
     known = {source_name(field): field for field in stored or () if field.name != LOAD_STAMP}
+    settled = dict(_settled((f".{name}", field.dataType) for name, field in known.items()))
+    objects = objects.select(F.coalesce("stand_ins", "fields").alias("fields"))
+    paths = find_kinds(objects, maps, settled)
+
     taken = {LOAD_STAMP, *(field.name.lower() for field in known.values())}
     fields = dict(known)
-    for step in sorted(steps[()], key=lambda step: not step.islower()):
-        name, found, data_type = step[1:], kinds[step,], _type_at((step,), kinds, steps)
+    for step in sorted(paths.steps(()), key=lambda step: not step.islower()):
+        name, found, data_type = step[1:], paths.kinds((step,)), _type_at((step,), paths)
         if name not in known:
-            stored_as = _unused(name, taken)
+            stored_as = unused_name(name, taken)
             comment = DIGITS_OF + name if "overlong" in found and found <= _WHOLE else name
             metadata = {} if comment == stored_as else {"comment": comment}
             fields[name] = T.StructField(stored_as, data_type, metadata=metadata)
@@ -88,63 +85,35 @@ def infer_json_schema(
     return T.StructType([fields[name] for name in sorted(fields)])
 
 
-def _kinds_by_path(objects: DataFrame, maps: Collection[str]) -> dict[Path, set[str]]:
-    """The kinds, other than null, that occur at each path."""
-    value = F.col("value")
-    written_as = F.schema_of_variant(value)
-    # A variant drops the ".0" of a whole number, but beyond 64 bits such numbers were respelled.
-    is_huge = written_as.endswith(",0)") & value.try_cast("bigint").isNull()
-    is_overlong = value.cast("string") == _OVERLONG_STAND_IN
-    kind = (
-        F.when(written_as == "BIGINT", "integer")
-        .when(is_huge, F.when(is_overlong, "overlong").otherwise("huge"))
-        .otherwise(json_kind(value))
-    )
-    is_map = F.array_join("path", "").isin([f".{name}" for name in maps])
-
-    def members(fields: Column) -> Column:
-        def member(entry: Column) -> Column:
-            step = F.when(is_map, MAP_VALUE).otherwise(F.concat(F.lit("."), entry["key"]))
-            return F.struct(step.alias("step"), entry["value"].alias("value"))
-
-        return F.transform(F.map_entries(fields), member)
-
-    def element(item: Column) -> Column:
-        return F.struct(F.lit(ELEMENT).alias("step"), item.alias("value"))
-
-    level = objects.withColumn("path", F.array().cast("array<string>"))
-    inner = members(F.coalesce("stand_ins", "fields"))
-    kinds, has_inner = defaultdict(set), True
-    while has_inner:
-        level = level.select("path", F.inline(inner))
-        level = level.select(F.array_append("path", F.col("step")).alias("path"), "value")
-        found = level.where(value.isNotNull()).select("path", kind).distinct().collect()
-        for path, name in found:
-            kinds[tuple(path)] |= {name} - {"null"}
-        has_inner = any(kinds[tuple(path)] in ({"object"}, {"array"}) for path, _ in found)
-        elements = F.transform(value.try_cast(ELEMENTS), element)
-        inner = F.coalesce(members(value.try_cast(FIELDS)), elements)
-    return kinds
-
-
-def _type_at(path: Path, kinds: dict[Path, set[str]], steps: dict[Path, list[str]]) -> T.DataType:
-    found, inner = kinds.get(path, set()), steps.get(path, [])
+def _settled(fields: Iterable[tuple[str, T.DataType]], path: Path = ()) -> Iterator[tuple]:
+    """The path of each stored object, and whether it is a map."""
+    for step, data_type in fields:
+        if isinstance(data_type, T.StructType):
+            yield (*path, step), False
+            yield from _settled(((f".{it.name}", it.dataType) for it in data_type), (*path, step))
+        elif isinstance(data_type, T.MapType):
+            yield (*path, step), True
+            yield from _settled([(MAP_VALUE, data_type.valueType)], (*path, step))
+        elif isinstance(data_type, T.ArrayType):
+            yield from _settled([(ELEMENT, data_type.elementType)], (*path, step))
+
+
+def _type_at(path: Path, paths: PathKinds) -> T.DataType:
+    found, inner = paths.kinds(path), paths.steps(path)
     if found == {"array"}:
-        return T.ArrayType(_type_at((*path, ELEMENT), kinds, steps))
+        return T.ArrayType(_type_at((*path, ELEMENT), paths))
     if found == {"object"}:
-        if inner == [MAP_VALUE]:
-            return T.MapType(T.StringType(), _type_at((*path, MAP_VALUE), kinds, steps))
-        if not inner or len({step.lower() for step in inner}) < len(inner):
-            return _OPEN_OBJECT
-        members = [(step[1:], _type_at((*path, step), kinds, steps)) for step in inner]
+        if inner in ([], [MAP_VALUE]):
+            return T.MapType(T.StringType(), _type_at((*path, MAP_VALUE), paths))
+        members = [(step[1:], _type_at((*path, step), paths)) for step in inner]
         return T.StructType([T.StructField(*member) for member in members])
     if found == {"boolean"}:
         return T.BooleanType()
-    if found == {"integer"}:
+    if found and found <= {"integer", "wide"}:
         return T.LongType()
     if "number" in found and found <= {"number", *_WHOLE}:
         return T.DoubleType()
-    if "huge" in found and found <= {"integer", "huge"}:
+    if "huge" in found and found <= {"integer", "wide", "huge"}:
         return T.DecimalType(38, 0)
     return T.StringType()
 
@@ -196,7 +165,8 @@ def _read_field(field: T.StructField) -> Column:
     return typed.alias(field.name, metadata=field.metadata)
 
 
-def _unused(name: str, taken: set[str]) -> str:
+def unused_name(name: str, taken: set[str]) -> str:
+    """`name`, numbered if need be. It joins `taken`, which holds names in lower case."""
     candidate, number = name or "unnamed", 1
     while candidate.lower() in taken:
         number += 1

@@ -19,6 +19,8 @@ from tierload.naming import CREATED_AT, quote, sql_text
 from tierload.operators.skew import use_all_cores
 from tierload.operators.time_range import within
 from tierload.sources.files import scan_files
+from tierload.sources.large_csv import locate_csv_records
+from tierload.sources.positions import AS_LINES, locate_lines
 from tierload.storage import Staging
 
 # Why a line is rejected.
@@ -29,8 +31,6 @@ BAD_FIELD = "bad_field"
 
 LAST_VALUE_WINS = "spark.sql.variant.allowDuplicateKeys"
 
-AS_LINES = {"recursiveFileLookup": "true", "lineSep": "\n"}
-
 
 @dataclass(frozen=True)
 class ParsedLines:
@@ -72,11 +72,16 @@ class LineSource:
     start: TimeLike | None = None
     end: TimeLike | None = None
     time_column: str = CREATED_AT
+    quoted_line_breaks: bool = False
+
+    def parse(self, staging: Staging) -> ParsedLines:
+        """All malformed lines, and the well-formed ones within the bounds.
 
-    def parse(self) -> ParsedLines:
-        """All malformed lines, and the well-formed ones within the bounds."""
+        With `quoted_line_breaks`, a record of CSV may span several lines.
+        """
         parse = {"json": parse_json_lines, "csv": parse_csv_lines}[self.file_format]
-        lines = parse(scan_lines(self.spark, self.paths), self.schema).lines
+        locate = locate_csv_records if self.quoted_line_breaks else locate_lines
+        lines = parse(locate(self.spark, self.paths, staging), self.schema).lines
         if self.start is not None or self.end is not None:
             time, kind = F.col("record")[self.time_column], self.schema[self.time_column].dataType
             lines = lines.where(F.isnotnull("reason") | within(time, kind, self.start, self.end))
@@ -86,7 +91,10 @@ class LineSource:
 def scan_lines(
     spark: SparkSession, paths: str | Sequence[str], line_separator: str = "\n"
 ) -> DataFrame:
-    """Every line of the files at or below `paths`, as `source_file` and `body`."""
+    """Every line of the files at or below `paths`, as `source_file` and `body`.
+
+    Lines that may go to a quarantine should also have an id; see `locate_lines`.
+    """
     options = {**AS_LINES, "lineSep": line_separator}
     text = scan_files(spark, paths, "text", "value string", options=options)
     return use_all_cores(name_lines(text))
