@@ -1,7 +1,7 @@
 """Load strategies. Each takes a batch and a target, and can be run again after any failure.
 
-The one exception is `append_rows`, which adds its batch every time. A table has one writer at a
-time.
+The exceptions are `append_rows` and `append_documents`, which add their batch every time. A table
+has one writer at a time.
 """
 
 from tierload.loads.archive import archive_months, copy_to_archive
@@ -16,6 +16,7 @@ from tierload.loads.basic import (
 )
 from tierload.loads.by_key import erase_by_key, upsert_by_key
 from tierload.loads.compaction import compact_partitions
+from tierload.loads.dependencies import RunLog
 from tierload.loads.dimensions import (
     Dimension,
     key_buckets,
@@ -25,8 +26,9 @@ from tierload.loads.dimensions import (
 )
 from tierload.loads.exports import land_yesterday
 from tierload.loads.incremental import extract_increment, reload_late_months
-from tierload.loads.inferred import load_inferred
+from tierload.loads.inferred import append_documents, load_inferred
 from tierload.loads.journal import Journal
+from tierload.loads.landed_files import sync_landed_files
 from tierload.loads.mirror import mirror_changed_months
 from tierload.loads.period import load_period, load_period_widening, load_periods
 from tierload.loads.quarantine import Quarantine
@@ -39,10 +41,12 @@ __all__ = [
     "Dimension",
     "Journal",
     "Quarantine",
+    "RunLog",
     "Star",
     "Strategy",
     "TableLoad",
     "add_new_columns",
+    "append_documents",
     "append_rows",
     "archive_months",
     "compact_partitions",
@@ -69,5 +73,6 @@ __all__ = [
     "scd_type2",
     "scd_type2_from_extracts",
     "screened_extract",
+    "sync_landed_files",
     "upsert_by_key",
 ]

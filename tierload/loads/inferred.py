@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierload.errors import LoadRefused
+from tierload.functions.columns import column
 from tierload.functions.times import TimeLike
-from tierload.loads.basic import add_new_columns, load_snapshot
+from tierload.loads.basic import add_new_columns, append_rows, ensure_table, load_snapshot
 from tierload.loads.quarantine import Quarantine, load_id
+from tierload.sources.evolving import evolve_schema, typed_fields
 from tierload.sources.inference import infer_json_schema, objects_to_infer, read_inferred
-from tierload.sources.lines import NOT_OBJECT
+from tierload.sources.lines import NOT_OBJECT, json_objects
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget
+from tierload.targets.folder import Folder
 
 
 def load_inferred(
@@ -27,18 +31,51 @@ def load_inferred(
 
     A new table gets its columns from all the objects. An existing one gains the new fields and
     keeps, as nulls, those that have gone; a field that no longer fits its column is refused.
-    Lines that are neither blank nor an object go to the target's quarantine. `maps` names the
-    objects whose names are data, as for `infer_json_schema`.
+    Lines that are neither blank nor an object go to the target's quarantine. Objects whose names
+    are data are found and become maps; `maps` can name more, as for `infer_json_schema`.
     """
     objects = objects_to_infer(lines.where(F.trim("body") != ""))
-    is_object = F.col("fields").isNotNull()
     with Staging(target.spark) as staging:
-        parsed = staging.keep(objects.withColumn("body", F.when(~is_object, F.col("body"))))
-        rejects = parsed.where(~is_object).withColumns(
-            {"reason": F.lit(NOT_OBJECT), "field_name": F.lit(None).cast("string")}
-        )
-        Quarantine.beside(target).put_lines(rejects, load_id(loaded_at))
+        parsed = _screened(objects, target, load_id(loaded_at), staging)
         stored = target.schema() if target.exists() else None
         batch = read_inferred(parsed, infer_json_schema(parsed, stored, maps))
         add_new_columns(batch, target)
         load_snapshot(batch, target, loaded_at)
+
+
+def append_documents(
+    documents: DataFrame,
+    target: Folder,
+    loaded_at: TimeLike | None = None,
+    *,
+    keep: Sequence[str] = (),
+    maps: Collection[str] = (),
+    batch_name: str | None = None,
+) -> None:
+    """Append the JSON objects in `body` in typed columns, beside the columns `keep`.
+
+    The target gains whatever fields this batch needs, at any depth, as `sources.evolving` lays them
+    out. No batch is refused for its kinds, and no stored row is rewritten. That takes a folder,
+    since Spark cannot add a nested field to a catalog table. Other bodies go to the quarantine,
+    where batches under one stamp need a `batch_name` each.
+    """
+    if not isinstance(target, Folder):
+        raise LoadRefused(f"{target.table} must be a folder, so that it can gain nested fields")
+    with Staging(target.spark) as staging:
+        parsed = _screened(json_objects(documents), target, load_id(loaded_at, batch_name), staging)
+        kept = list(map(column, keep))
+        ensure_table(parsed.select(*kept), target)
+        schema = evolve_schema(parsed, target.schema(), maps)
+        target.add_nested_fields(schema)
+        append_rows(parsed.select(*kept, *typed_fields(schema)), target, loaded_at)
+
+
+def _screened(objects: DataFrame, target: FileTarget, load: str, staging: Staging) -> DataFrame:
+    """The lines that are objects, parsed once. The others go to the target's quarantine."""
+    is_object = F.col("fields").isNotNull()
+    parsed = staging.keep(objects.withColumn("body", F.when(~is_object, F.col("body"))))
+    rejects = parsed.where(~is_object).withColumns(
+        {"reason": F.lit(NOT_OBJECT), "field_name": F.lit(None).cast("string")}
+    )
+    Quarantine.beside(target).put_lines(rejects, load)
+    return parsed.where(is_object)

@@ -1,6 +1,6 @@
 """Getting lines out of the quarantine again, once they are mended or the schema has room for them.
 
-Lines and stored rows carry a `line_id`, by which a replay knows what it has already loaded.
+A line is known by its `source_file` and `line_id`, which for a landed file is its byte offset.
 """
 
 from __future__ import annotations
@@ -11,23 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierload.functions.dates import utc_now
+from tierload.functions.times import TimeLike, as_utc, time_literal
 from tierload.loads.basic import append_rows
-from tierload.loads.quarantine import LINE, LINE_ID, Quarantine
-from tierload.naming import quote
-from tierload.operators.audit_columns import Stamp
+from tierload.loads.quarantine import LINE, LOAD_ID, Quarantine
+from tierload.naming import LINE_ID, LOAD_STAMP, SOURCE_FILE, quote
 from tierload.operators.skew import join_lookup
 from tierload.sources.lines import parse_json_lines
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget
 
+IDENTITY = [SOURCE_FILE, LINE_ID]
+
+# A note beside the quarantine holds the stamps of replays that have not finished.
+UNFINISHED = "unfinished_replays"
+
 
 def mend_lines(quarantine: Quarantine, repairs: DataFrame) -> None:
-    """Give each quarantined line the `body` that `repairs` has for its `line_id`, if any.
+    """Give each quarantined line the `body` that `repairs` has for it, if any.
 
-    `repairs` has one row per line. Repairs of lines that are not in the quarantine are ignored.
+    `repairs` has one row per line, with its `line_id`, and its `source_file` unless ids are unique
+    across files. Repairs of lines that are not in the quarantine are ignored.
     """
-    bodies = repairs.select(LINE_ID, F.col("body").alias("_mended"))
-    entries = quarantine.entries(LINE).join(bodies, LINE_ID, "left")
+    names = [name for name in IDENTITY if name in repairs.columns]
+    bodies = repairs.select(*names, F.col("body").alias("_mended"))
+    entries = quarantine.entries(LINE).join(bodies, names, "left")
     mended = entries.withColumn("body", F.coalesce("_mended", "body")).drop("_mended")
     quarantine.target.replace_partitions(quarantine.target.fit(mended))
 
@@ -37,26 +45,49 @@ def replay_lines(
     schema: StructType,
     target: FileTarget,
     columns: Sequence[str],
-    loaded_at: Stamp = None,
+    loaded_at: TimeLike | None = None,
 ) -> int:
     """Append the quarantined JSON lines that are well-formed by now, then clear exactly those.
 
-    The target gets their `line_id` and `columns`; a line without an id stays where it is. A line
-    that a stopped replay has already stored is only cleared. Returns the number of lines cleared.
+    The target gets their `columns`, and their file, id and load if it has columns for those. A line
+    that several loads set aside is stored once. Returns the number of lines cleared.
+
+    The target is read only after a replay that stopped, and only at that replay's stamp; what is
+    found there is not stored again. So unless it keeps ids, give a replay a stamp of its own.
     """
-    entries = quarantine.entries(LINE)
-    lines = entries.where(F.col(LINE_ID).isNotNull()).select(LINE_ID, "body").distinct()
-    records = parse_json_lines(lines, schema).records(LINE_ID)
+    loaded_at = utc_now() if loaded_at is None else as_utc(loaded_at)
+    entries = quarantine.entries(LINE).withColumn("_digest", F.xxhash64("body"))
+    entry = [*IDENTITY, "_digest"]
+    last_load = F.max(LOAD_ID).alias(LOAD_ID)
+    known = entries.dropna(subset=LINE_ID).groupBy(*entry, "body").agg(last_load)
+    lines = known.union(entries.where(F.isnull(LINE_ID)).select(known.columns))
     with Staging(target.spark) as staging:
-        records = staging.keep(records.select(LINE_ID, *map(quote, columns)))
-        ids, n_lines = records.select(LINE_ID), records.count()
-        if n_lines == 0:
-            return 0
-        if target.exists():
-            stored = join_lookup(target.read().select(LINE_ID), ids, LINE_ID, "semi", n_lines)
-            records = join_lookup(records, staging.keep(stored), LINE_ID, "anti", n_lines)
-        append_rows(records, target, loaded_at)
-        remaining = join_lookup(entries, ids, LINE_ID, "anti", n_lines)
-        loads = [partition for partition in quarantine.target.partitions() if partition[0] == LINE]
-        quarantine.target.replace_partitions(remaining, also_clear=loads)
+        records = staging.keep(parse_json_lines(lines, schema).records(*entry, LOAD_ID))
+        n_lines, n_from_files = records.agg(F.count("*"), F.count(SOURCE_FILE)).first()
+        if n_lines:
+            offered = [SOURCE_FILE] * bool(n_from_files) + [LINE_ID, *target.table.partition_by]
+            stored = target.schema().names if target.exists() else offered
+            origin = [name for name in (*IDENTITY, LOAD_ID) if name in stored]
+            rows = records.select(*origin, *map(quote, columns))
+
+            stamps = (quarantine.target.note(UNFINISHED) or "").splitlines()
+            if stamps and target.exists():
+                rows = staging.keep(_not_yet_stored(rows, target, stamps))
+            quarantine.target.leave_note(UNFINISHED, "\n".join([*stamps, str(loaded_at)]))
+            append_rows(rows, target, loaded_at)
+
+            remaining = join_lookup(entries, records.select(entry), entry, "anti", n_lines)
+            loads = [it for it in quarantine.target.partitions() if it[0] == LINE]
+            quarantine.target.replace_partitions(remaining.drop("_digest"), also_clear=loads)
+    quarantine.target.leave_note(UNFINISHED, "")
     return n_lines
+
+
+def _not_yet_stored(rows: DataFrame, target: FileTarget, stamps: list[str]) -> DataFrame:
+    stored = target.read()
+    moments = [time_literal(stamp, stored.schema[LOAD_STAMP].dataType) for stamp in stamps]
+    stored = stored.where(F.col(LOAD_STAMP).isin(moments))
+    if LINE_ID not in rows.columns:
+        return rows.exceptAll(stored.select(*map(quote, rows.columns)))
+    names = [name for name in IDENTITY if name in rows.columns]
+    return join_lookup(rows, stored.select(names), names, "anti")

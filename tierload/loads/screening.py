@@ -1,32 +1,31 @@
 """Extracting landed lines by time without reading all that has ever landed.
 
 The name of a file proves nothing about the times in it: keys may be stray, and records late. So
-each file is read once when it is new, and its least and greatest time are noted in the table
-`<name>_files`. From then on it is opened only for bounds that overlap them.
+each version of a file is read once when it is new, and its least and greatest time are noted in
+the file ledger. From then on it is opened only for bounds that overlap them.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from tierload.functions.columns import empty_frame, small_frame
-from tierload.functions.times import TimeLike
-from tierload.loads.quarantine import Quarantine, short_digest
-from tierload.naming import CREATED_AT
+from tierload.functions.columns import empty_frame
+from tierload.functions.times import TimeLike, convert_time
+from tierload.loads.file_ledger import FileLedger, in_lots, paths_of
+from tierload.loads.quarantine import Quarantine, line_entries
+from tierload.naming import CREATED_AT, SOURCE_FILE
 from tierload.operators.time_range import within
-from tierload.session import listing_settings, session_settings
+from tierload.operators.unions import union_many
 from tierload.sources.lines import ParsedLines, scan_lines
+from tierload.sources.positions import locate_lines
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget
 
-# A file that is written again counts as a new one.
-FILE_VERSION = ["source_file", "n_bytes", "modified_micros"]
-
 
 @contextmanager
 def screened_extract(
@@ -40,61 +39,29 @@ def screened_extract(
 ) -> Iterator[DataFrame]:
     """The well-formed records within the bounds, for a `with` block.
 
-    `parse` turns lines into records. Malformed lines go to the target's quarantine once, when their
-    file is new. Of a known file, only the records within the bounds are staged.
+    `parse` turns lines into records. Malformed lines go to the target's quarantine when their file
+    is new, and are replaced when it lands again. Only records within the bounds are staged.
     """
-    spark, known = target.spark, target.companion("files")
-    no_lines = small_frame(spark, [], "source_file string, body string")
-    layout = parse(no_lines).records().schema
-    time_type = layout[time_column].dataType
-    files = _list_files(target, landing)
-    spans = [F.lit(None).cast(time_type).alias(name) for name in ("lo", "hi")]
-    known.create(files.select(*FILE_VERSION, *spans).schema)
-
-    lo, hi = F.col("lo"), F.col("hi")
-    overlaps = within(hi, time_type, start, None) & within(lo, time_type, None, end)
-    due = (
-        files.join(known.read().withColumn("is_known", F.lit(True)), FILE_VERSION, "left")
-        .select(*files.columns, F.isnull("is_known").alias("is_new"), overlaps.alias("needed"))
-        .where("is_new OR needed")
-        .collect()
-    )
-    if not due:
-        yield empty_frame(spark, layout)
-        return
-
-    def judged(is_new: bool) -> DataFrame:
-        paths = [_escaped(file.path) for file in due if file.is_new == is_new]
-        lines = parse(scan_lines(spark, paths) if paths else no_lines).lines
-        seen = F.col("record")[time_column]
-        wanted = F.when(within(seen, time_type, start, end), F.col("record"))
-        lines = lines.withColumns({"seen": seen, "record": wanted})
-        return lines if is_new else lines.where("record IS NOT NULL")
-
-    new = sorted(tuple(file[name] for name in FILE_VERSION) for file in due if file.is_new)
+    spark, ledger, clock = target.spark, FileLedger(target), TimestampNTZType()
     with Staging(spark) as staging:
-        lines = staging.keep(judged(True).union(judged(False)))
-        if new:
-            Quarantine.beside(target).put_lines(ParsedLines(lines).rejects(), short_digest(new))
+        layout = parse(locate_lines(spark, [], staging)).records().schema
+        seen = convert_time(F.col("record")[time_column], layout[time_column].dataType, clock)
+        wanted = F.when(within(seen, clock, start, end), F.col("record"))
+        files, parts = staging.keep(ledger.compare(landing)), []
+
+        for intake in ledger.intakes(files):
+            with Staging(spark) as unparsed:
+                lines = parse(locate_lines(spark, paths_of(intake.files), unparsed)).lines
+                lines = staging.keep(lines.withColumns({"seen": seen, "record": wanted}))
+            rejects = line_entries(ParsedLines(lines).rejects(), intake.name)
+            intake.write(rejects, Quarantine.beside(target).target)
             span = F.min("seen").alias("lo"), F.max("seen").alias("hi")
-            found = lines.groupBy("source_file").agg(*span)
-            versions = small_frame(spark, new, files.select(FILE_VERSION).schema)
-            known.append(versions.join(found, "source_file", "left").coalesce(1))
-        yield lines.where("record IS NOT NULL").select("record.*")
-
-
-def _list_files(target: FileTarget, landing: str) -> DataFrame:
-    """The files below `landing`, none of which is opened."""
-    reader = target.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    with session_settings(target.spark, listing_settings(target.spark)):
-        return reader.load(landing).selectExpr(
-            "path",
-            "_metadata.file_path AS source_file",
-            "length AS n_bytes",
-            "unix_micros(modificationTime) AS modified_micros",
-        )
-
-
-def _escaped(path: str) -> str:
-    """Spark takes every path for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+            ledger.record(intake, lines.groupBy(SOURCE_FILE).agg(*span))
+            parts.append(lines)
+
+        overlaps = within(F.col("hi"), clock, start, None) & within(F.col("lo"), clock, None, end)
+        for lot in in_lots(files.where("path IS NOT NULL AND NOT is_due").where(overlaps)):
+            lines = parse(scan_lines(spark, paths_of(lot))).lines
+            parts.append(staging.keep(lines.select(wanted.alias("record")).dropna()))
+        records = [part.where("record IS NOT NULL").select("record.*") for part in parts]
+        yield union_many([empty_frame(spark, layout), *records])

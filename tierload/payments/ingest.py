@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tierload.functions.dates import today, utc_now
 from tierload.functions.times import TimeLike, as_utc
-from tierload.loads import Quarantine, erase_by_key, load_period, load_snapshot, screened_extract
-from tierload.loads.quarantine import load_id
+from tierload.loads import (
+    Quarantine,
+    erase_by_key,
+    load_period,
+    load_snapshot,
+    screened_extract,
+    sync_landed_files,
+)
+from tierload.loads.quarantine import LOAD_ID, load_id
 from tierload.naming import CREATED_AT, Layer
 from tierload.operators.latest import latest_per_key
 from tierload.operators.periods import Period
 from tierload.operators.skew import join_lookup
 from tierload.payments.marts import monthly_currency_totals
 from tierload.payments.schemas import LANDED_PAYMENT, PAID_AT, PAYMENT_COLUMNS, SETTLEMENT
-from tierload.sources import ParsedLines, parse_csv_lines, parse_json_lines, scan_lines
+from tierload.sources import ParsedLines, locate_lines, parse_csv_lines, parse_json_lines
 from tierload.storage import Staging
 from tierload.targets import CatalogTable, FileTarget, Warehouse
 
@@ -26,11 +34,13 @@ VERSION_ORDER = [CREATED_AT, PAID_AT, "amount", "currency"]
 
 
 @contextmanager
-def screened(parsed: ParsedLines, target: FileTarget, load: str) -> Iterator[DataFrame]:
+def screened(
+    landing: str, parse: Callable[[DataFrame], ParsedLines], target: FileTarget, run_time: TimeLike
+) -> Iterator[DataFrame]:
     """Parse the lines once, put the malformed ones into the target's quarantine, yield the rest."""
     with Staging(target.spark) as staging:
-        parsed = parsed.staged(staging)
-        Quarantine.beside(target).put_lines(parsed.rejects(), load)
+        parsed = parse(locate_lines(target.spark, landing, staging)).staged(staging)
+        Quarantine.beside(target).put_lines(parsed.rejects(), load_id(run_time, landing))
         yield parsed.records()
 
 
@@ -42,12 +52,20 @@ def parse_payments(lines: DataFrame) -> ParsedLines:
 def refresh_raw_payments(warehouse: Warehouse, landing: str, run_time: TimeLike) -> CatalogTable:
     """Fully refresh `raw_payments` with every well-formed landed record, repeats included."""
     raw = warehouse.table(Layer.RAW, "payments")
-    parsed = parse_payments(scan_lines(warehouse.spark, landing))
-    with screened(parsed, raw, load_id(run_time, landing)) as records:
+    with screened(landing, parse_payments, raw, run_time) as records:
         load_snapshot(records, raw, run_time)
     return raw
 
 
+def sync_landed_payments(
+    warehouse: Warehouse, landing: str, run_time: TimeLike | None = None
+) -> CatalogTable:
+    """Bring `raw_landed_payments` in step with the files that are new or have landed again."""
+    raw = warehouse.table(Layer.RAW, "landed_payments", partition_by=[LOAD_ID])
+    sync_landed_files(raw, landing, parse_payments, run_time)
+    return raw
+
+
 def layered_flow(
     warehouse: Warehouse, landing: str, run_time: TimeLike | None = None
 ) -> CatalogTable:
@@ -106,7 +124,6 @@ def load_today(target: FileTarget, landing: str, run_time: TimeLike | None = Non
 def load_settlements(warehouse: Warehouse, landing: str, run_time: TimeLike) -> CatalogTable:
     """Period-load the bank's CSV files into `raw_settlements`, by the day of settlement."""
     raw = warehouse.table(Layer.RAW, "settlements", "settled_dt")
-    parsed = parse_csv_lines(scan_lines(warehouse.spark, landing), SETTLEMENT)
-    with screened(parsed, raw, load_id(run_time, landing)) as records:
+    with screened(landing, partial(parse_csv_lines, schema=SETTLEMENT), raw, run_time) as records:
         load_period(records, raw, run_time)
     return raw
