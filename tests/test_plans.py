@@ -9,6 +9,8 @@ from tierload.plans import (
     audits_sql,
     building_blocks,
     building_blocks_sql,
+    configured,
+    configured_sql,
     corrections,
     corrections_sql,
     databases,
@@ -37,6 +39,7 @@ EXPECTED = {
     table_loads.erase_by_key: table_loads_sql.PAYMENTS_OF_UNMERGED_ACCOUNTS,
     table_loads.archive_old_months: table_loads_sql.MONTHS_BY_PLACE,
     table_loads.multi_table_run: table_loads_sql.LOAD_OUTCOMES,
+    configured.dependent_loads_run: configured_sql.OUTCOMES_OF_DEPENDENT_LOADS,
     period_loads.load_period: period_loads_sql.RESTATED_PAYMENTS,
     period_loads.period_load_clear_gaps: period_loads_sql.PAYMENTS_RESTATED_WITHOUT_GAPS,
     period_loads.files_period: period_loads_sql.PAYMENTS_RESTATED_TWICE,

@@ -15,7 +15,7 @@ from tierload.functions.times import as_utc
 from tierload.loads import land_yesterday
 from tierload.loads.runner import FAILED
 from tierload.naming import CREATED_AT, Layer, Table
-from tierload.payments.ingest import layered_flow, load_today
+from tierload.payments.ingest import layered_flow, load_today, sync_landed_payments
 from tierload.plans import all_plans
 from tierload.session import build_session
 from tierload.targets import CatalogTable, LandingZone, Warehouse
@@ -40,9 +40,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     config = read_config(options.config)
-    report = run_config(
-        spark, config, options.start, options.end, options.run_time, options.parallel
-    )
+    bounds = options.start, options.end
+    report = run_config(spark, config, *bounds, options.run_time, options.parallel, options.resume)
     report.show(len(config["loads"]), truncate=False)
     return 0 if report.where(report.outcome == FAILED).isEmpty() else 1
 
@@ -58,6 +57,11 @@ def _load_today(spark: SparkSession, options: argparse.Namespace) -> None:
     load_today(target, options.landing, options.run_time)
 
 
+def _sync_landed(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.database, options.location)
+    sync_landed_payments(warehouse, options.landing, options.run_time)
+
+
 def _land_yesterday(spark: SparkSession, options: argparse.Namespace) -> None:
     table = Table(options.layer, options.database, options.name, options.period_column)
     zone = LandingZone(spark, options.landing)
@@ -106,15 +110,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--start", type=date_or_time, help="first date or time to extract, inclusive")
     run.add_argument("--end", type=date_or_time, help="last date or time to extract, inclusive")
     run.add_argument("--parallel", type=int, help="loads to run at once; by default as configured")
+    run.add_argument("--resume", type=date_or_time, help="the run time of a run to finish")
 
     flow = job("layered-flow", _layered_flow, "Carry landed payments through raw, ods and mart.")
     intraday = job("load-today", _load_today, "Refresh the landed payments created so far today.")
     intraday.add_argument("--name", default="payments_by_arrival", help="the raw table's name")
-    for command in flow, intraday:
+    sync = job("sync-landed", _sync_landed, "Load the payment files that are new or landed again.")
+    for command in flow, intraday, sync:
         command.add_argument("--landing", required=True, help="folder of landed JSON files")
         command.add_argument("--database", required=True)
         command.add_argument("--location", help="where to put the database if it is new")
-    for command in run, flow, intraday:
+    for command in run, flow, intraday, sync:
         command.add_argument("--run-time", type=date_or_time, help="in UTC; by default now")
 
     nightly = job("land-yesterday", _land_yesterday, "Export the rows created yesterday as JSON.")
@@ -124,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--period-column", help="the table's period column, if it has one")
     nightly.add_argument("--landing", required=True, help="root of the landing zone")
     nightly.add_argument("--run-day", type=date.fromisoformat, help="by default today in UTC")
-    for command in flow, intraday, nightly:
+    for command in flow, intraday, sync, nightly:
         command.add_argument("--buckets", help="a TOML file whose [buckets] give access to stores")
 
     jobs.add_parser("plans", help="List the ready-made plans.")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Callable, Mapping
+from copy import deepcopy
 from dataclasses import fields
 from functools import partial
 from string import Template
@@ -13,9 +14,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
+from tierload.functions.columns import as_names
 from tierload.functions.times import TimeLike
-from tierload.loads import Quarantine, Strategy, TableLoad, run_loads
-from tierload.naming import Table
+from tierload.loads import Quarantine, RunLog, Strategy, TableLoad, run_loads
+from tierload.naming import Table, catalog_place
 from tierload.sources import (
     Bucket,
     Collection,
@@ -26,7 +28,15 @@ from tierload.sources import (
     scan_jdbc,
     scan_table,
 )
-from tierload.targets import DatedKey, Folder, JdbcTable, LandingZone, Target, Warehouse
+from tierload.targets import (
+    DatedKey,
+    Folder,
+    JdbcTable,
+    LandingZone,
+    PublishedFolder,
+    Target,
+    Warehouse,
+)
 
 Settings = Mapping[str, Any]
 
@@ -46,10 +56,16 @@ def run_config(
     end: TimeLike | None = None,
     run_time: TimeLike | None = None,
     parallel: int | None = None,
+    resume: TimeLike | None = None,
 ) -> DataFrame:
-    """Run the configured loads, in their order if `parallel` is 1, and report each."""
+    """Run the configured loads, each after those that write what it reads, and report each.
+
+    With a `run_log` in the configuration, `resume` finishes the run of that time.
+    """
     loads = describe_loads(spark, config, start, end)
-    return run_loads(spark, loads, run_time, parallel or config.get("parallel", DEFAULT_PARALLEL))
+    log = RunLog(spark, config["run_log"]) if "run_log" in config else None
+    parallel = parallel or config.get("parallel", DEFAULT_PARALLEL)
+    return run_loads(spark, loads, run_time, parallel, log=log, resume=resume)
 
 
 def connect_buckets(spark: SparkSession, config: Settings) -> None:
@@ -73,23 +89,46 @@ def describe_loads(
     loads = []
     for entry in config["loads"]:
         entry = {**config.get("defaults", {}), **entry}
-        source, storage = dict(entry.pop("source")), dict(entry.pop("target", {}))
+        source, storage = deepcopy(entry.pop("source")), dict(entry.pop("target", {}))
         strategy, options = Strategy(entry.pop("strategy")), entry.pop("options", {})
         aside = entry.pop("quarantine", None)
-        if "time_column" in source:
-            if strategy == Strategy.SNAPSHOT and start is not None:
-                raise ValueError(f"a start bound would cut the full refresh of {entry['name']}")
-            source.update(bounds)
+        after, label = as_names(entry.pop("after", ())), entry.pop("label", "")
+        for scan in _scans(source):
+            if "time_column" in scan:
+                if strategy == Strategy.SNAPSHOT and start is not None:
+                    raise ValueError(f"a start bound would cut the full refresh of {entry['name']}")
+                scan.update(bounds)
         table = Table(**entry)
         target = _target(spark, table, databases, **storage)
         quarantine = None if aside is None else _quarantine(spark, table, aside)
         extract = _source(spark, databases, **source)
-        loads.append(TableLoad(extract, target, strategy, options, quarantine))
+        reads = [place for scan in _scans(source) for place in _places(scan, databases)]
+        loads.append(TableLoad(extract, target, strategy, options, quarantine, reads, after, label))
     return loads
 
 
+def _scans(source: dict) -> list[dict]:
+    """The source itself, or for a query all that its inputs read."""
+    if source["kind"] != "query":
+        return [source]
+    return [scan for inner in source["inputs"].values() for scan in _scans(inner)]
+
+
+def _places(scan: Settings, databases: Mapping[str, SqlDatabase]) -> list[str]:
+    match scan["kind"]:
+        case "table":
+            return [catalog_place(scan["database"], scan["name"])]
+        case "sql":
+            return [databases[scan["connection"]].place(scan["table"])]
+        case "collection":
+            return [scan["uri"]]
+        case "published":
+            return [f"{scan['root']}/{Table(**scan['table']).relative_path}"]
+    return as_names(scan["paths"])
+
+
 def _quarantine(spark: SparkSession, table: Table, storage: Settings) -> Quarantine:
-    if storage.get("kind", "table") not in ("table", "folder"):
+    if storage.get("kind", "table") not in ("table", "folder", "published"):
         raise ValueError(f"the quarantine of {table} must be a table or a folder")
     return Quarantine.beside(_target(spark, table, {}, **storage))
 
@@ -102,6 +141,14 @@ def _source(
         if not settings.pop("null_elements", True):
             schema = _without_null_elements(schema)
         return LineSource(spark, schema=schema, **settings)
+    if kind == "query":
+        inputs = {name: _source(spark, databases, **it) for name, it in settings["inputs"].items()}
+        if any(isinstance(source, LineSource) for source in inputs.values()):
+            raise ValueError("load lines into a table of their own before a query reads them")
+        return lambda: spark.sql(settings["sql"], **{name: scan() for name, scan in inputs.items()})
+    if kind == "published":
+        folder = PublishedFolder(spark, Table(**settings.pop("table")), settings.pop("root"))
+        return partial(folder.extract, **settings)
     if kind == "files":
         return partial(scan_files, spark, **settings)
     if kind == "table":
@@ -125,10 +172,13 @@ def _target(
     if kind == "landing":
         return DatedKey(LandingZone(spark, settings.pop("root")), table, **settings)
     if kind == "table":
-        warehouse = Warehouse(spark, table.database, **settings)
-        return warehouse.table(table.layer, table.name, table.period_column, table.partition_by)
+        return Warehouse(spark, table.database, **settings).table(
+            table.layer, table.name, table.period_column, table.partition_by, table.month_zone
+        )
     if kind == "folder":
         return Folder(spark, table, **settings)
+    if kind == "published":
+        return PublishedFolder(spark, table, **settings)
     if kind == "sql":
         return JdbcTable(spark, table, databases[settings.pop("connection")], **settings)
     raise ValueError(f"unknown kind of target: {kind!r}")

@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tierload import loads
 from tierload.functions.times import time_literal
-from tierload.loads.quarantine import LINE_ID, load_id
-from tierload.naming import LOAD_STAMP, Layer
+from tierload.loads.quarantine import load_id
+from tierload.naming import LINE_ID, LOAD_STAMP, Layer
 from tierload.operators.latest import latest_per_key
 from tierload.payments.schemas import LANDED_PAYMENT, PAID_AT, PAYMENT_COLUMNS
 from tierload.plans.sandbox import RUN_TIME, Sandbox, delivery_stamp, landed_lines

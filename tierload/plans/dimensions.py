@@ -24,6 +24,7 @@ from tierload.payments import accounts
 from tierload.payments.accounts import CHANGED_AT, account_dimension
 from tierload.payments.schemas import PAID_AT
 from tierload.plans.sandbox import RUN_TIME, Sandbox, export
+from tierload.targets import PatchedTable
 
 TARIFF = ["plan_code", "fee_rate"]
 
@@ -31,7 +32,7 @@ TARIFF = ["plan_code", "fee_rate"]
 def scd_type1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the account changes that arrived before 2024, then the rest, into the latest states."""
     sandbox = Sandbox(spark, data_dir)
-    table = sandbox.table(Layer.ODS, "accounts", partition_by=loads.key_buckets())
+    table = PatchedTable(sandbox.table(Layer.ODS, "accounts", partition_by=loads.key_buckets()))
     dimension = account_dimension("tier", "city", "email")
     for batch in _split_at_2024(sandbox.export("account_changes"), CREATED_AT):
         loads.scd_type1(batch, table, dimension, loads.Quarantine.beside(table))
@@ -41,7 +42,7 @@ def scd_type1(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd_type2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the accounts' tier and city from the changes before 2024, then from the rest."""
     sandbox = Sandbox(spark, data_dir)
-    history = sandbox.table(Layer.ODS, "account_history", VALID_TO)
+    history = PatchedTable(sandbox.table(Layer.ODS, "account_history", VALID_TO))
     dimension = account_dimension("tier", "city")
     for batch in _split_at_2024(sandbox.export("account_changes"), CHANGED_AT):
         loads.scd_type2(batch, history, dimension, loads.Quarantine.beside(history))
@@ -51,7 +52,7 @@ def scd_type2(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd_type2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the accounts' tier quarter by quarter as changes arrived, late ones among them."""
     sandbox = Sandbox(spark, data_dir)
-    history = sandbox.table(Layer.ODS, "tier_history", VALID_TO)
+    history = PatchedTable(sandbox.table(Layer.ODS, "tier_history", VALID_TO))
     for batch in _by_quarter_of_arrival(sandbox.export("account_changes")):
         loads.scd_type2(batch, history, account_dimension("tier"), loads.Quarantine.beside(history))
     return number_versions(history.read(), "account_id").select(
@@ -62,7 +63,7 @@ def scd_type2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd_type2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the tariffs from all monthly extracts; loading the last again changes nothing."""
     sandbox = Sandbox(spark, data_dir)
-    history = sandbox.table(Layer.ODS, "tariff_history", VALID_TO)
+    history = PatchedTable(sandbox.table(Layer.ODS, "tariff_history", VALID_TO))
     extracts = sandbox.export("tariff_snapshots")
     last = extracts.agg(F.max("snapshot_dt")).first()[0]
     for batch in extracts, extracts.where(F.col("snapshot_dt") == literal(last)):

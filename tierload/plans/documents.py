@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tierload import loads
 from tierload.audits.inventory import nested_columns
 from tierload.functions.columns import list_length
-from tierload.loads.quarantine import LINE_ID
-from tierload.naming import CREATED_AT, LOAD_STAMP, PARTITION_MONTH, Layer
+from tierload.functions.json_values import typed_value
+from tierload.naming import CREATED_AT, LINE_ID, LOAD_STAMP, PARTITION_MONTH, Layer
 from tierload.operators.skew import use_all_cores
 from tierload.payments import merchants
 from tierload.plans.sandbox import PREVIOUS_RUN_TIME, RUN_TIME, Sandbox, merchant_documents
+from tierload.sources import leaf_values
+from tierload.sources.lines import json_objects
 
 
 def collection_to_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +79,17 @@ def profiles_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = sandbox.export("profile_docs").withColumnRenamed("profile_id", LINE_ID)
     loads.load_inferred(use_all_cores(profiles), raw, RUN_TIME)
     return nested_columns(raw.read().drop(LOAD_STAMP))
+
+
+def collection_evolving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the profiles in three extracts by age, and read every value back from the columns."""
+    sandbox = Sandbox(spark, data_dir)
+    raw = sandbox.published(Layer.RAW, "profiles")
+    profiles = json_objects(use_all_cores(sandbox.export("profile_docs")))
+    created = typed_value(F.try_element_at("fields", F.lit(CREATED_AT)), StringType())
+    age = F.when(created < "2023-04", 0).when(created < "2024", 1).otherwise(2)
+    for number in range(3):
+        extract = profiles.where(age == number).drop("fields")
+        extract = extract.withColumn(LINE_ID, F.col("profile_id"))
+        loads.append_documents(extract, raw, RUN_TIME + timedelta(days=number), keep=["profile_id"])
+    return leaf_values(raw.read(), "profile_id")

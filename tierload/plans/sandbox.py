@@ -18,7 +18,7 @@ from tierload.operators.skew import use_all_cores
 from tierload.payments.schemas import MERCHANT_DOCUMENT, PAID_AT
 from tierload.sources import Collection, SqlDatabase, scan_collection
 from tierload.storage import Storage, runs_in_one_process, shared_folder
-from tierload.targets import CatalogTable, Folder, LandingZone, Warehouse
+from tierload.targets import CatalogTable, Folder, LandingZone, PublishedFolder, Warehouse
 
 # The exports end with June 2024; plans run as the first nightly load after them.
 RUN_TIME = datetime(2024, 7, 1, 3)
@@ -104,6 +104,12 @@ class Sandbox:
         table = Table(layer, "billing", name, period_column)
         return Folder(self.spark, table, f"{self.root}/files")
 
+    def published(
+        self, layer: Layer, name: str, period_column: str | None = None
+    ) -> PublishedFolder:
+        table = Table(layer, "billing", name, period_column)
+        return PublishedFolder(self.spark, table, f"{self.root}/files")
+
     def stored_payments(
         self, period_column: str = PAID_AT, partition_by: Sequence[str] = ()
     ) -> CatalogTable:

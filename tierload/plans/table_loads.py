@@ -52,7 +52,7 @@ def files_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a monthly folder with all legacy charges, then refresh it with those since July 2023."""
     sandbox = Sandbox(spark, data_dir)
     charges = sandbox.export("legacy_charges")
-    folder = sandbox.folder(Layer.RAW, "charges", "charged_dttm")
+    folder = sandbox.published(Layer.RAW, "charges", "charged_dttm")
     loads.load_snapshot(charges, folder, PREVIOUS_RUN_TIME)
     loads.load_snapshot(filter_time_range(charges, start="2023-07-01"), folder, RUN_TIME)
     return folder.read()
