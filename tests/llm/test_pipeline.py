@@ -26,7 +26,8 @@ def data_dir(spark, tmp_path_factory):
         "my password = hunter2hunter2 is here",
         *(f"{prose(n, 20)}{' blockhead' * (n % 2)}" for n in range(7, 207)),
     ]
-    clashing = {name: F.lit("own") for name in ("score", "id", "kept", "masked", "n_tokens")}
+    names = "score", "id", "kept", "masked", "decoded", "n_tokens"
+    clashing = {name: F.lit("own") for name in names}
     rows = [(n, text, None, None, length(text)) for n, text in enumerate(texts)]
     tables = {
         "documents": frame(spark, DOCUMENTS, rows + rows[2:3]).withColumns(clashing),
@@ -45,12 +46,12 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
     expected = [(text, length(text), bool(text)) for text in texts]
     first = result.where("doc_id < 7").select("text", "n_chars", F.col("n_tokens") > 0)
     assert bag(first) == bag(expected)
-    assert set(bag(result, "score", "id", "kept", "masked")) == {("own",) * 4}
+    assert set(bag(result, "score", "id", "kept", "masked", "decoded")) == {("own",) * 5}
     assert result.where("NOT round_trip").isEmpty()
 
 
 def test_an_empty_table_passes_every_stage_with_its_columns(spark, data_dir):
-    nothing = frame(spark, DOCUMENTS, [])
+    nothing = frame(spark, DOCUMENTS, []).drop("n_chars")
     for _, stage in corpus_pipeline.STAGES:
         result = stage(spark, nothing, data_dir)
         is_last = stage is corpus_pipeline.tokenise
