@@ -6,7 +6,9 @@ A tokenizer's own library encodes each distinct word once, and a worker remember
 from __future__ import annotations
 
 import itertools
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -31,6 +33,10 @@ from tierload.llm.tokenizer_files import WHITE_SPACE_STARTS, parse_byte_level, r
 # The libraries need a few hundred bytes for each token, so they get this many words at a time.
 WORDS_PER_CALL = 2_000
 
+STOPS = b",."
+_STOP_AFTER_LETTER = re.compile(rb"[A-Za-z][,.]")
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 def load_speller(spark: SparkSession, path: str) -> Speller:
     """The tokenizer in a file. One that normalises text or merges across words is refused."""
@@ -42,10 +48,11 @@ def load_speller(spark: SparkSession, path: str) -> Speller:
     return ByteLevelSpeller(content)
 
 
-def cut_before_words(texts: pa.Array) -> Pieces:
-    """Put a space before each text that is not empty, and cut where both kinds of tokenizer do.
+def cut_into_words(texts: pa.Array, spellers: Sequence[Speller]) -> Pieces:
+    """Put a space before each text that is not empty, and cut where all the spellers do.
 
-    That is before each single space that a word follows.
+    That is before each single space that a word follows, and mostly between a word and a comma or
+    full stop that ends it.
     """
     space, nothing = (pa.scalar(value, pa.large_string()) for value in (" ", ""))
     prefix = pc.if_else(pc.equal(texts, nothing), nothing, space)
@@ -55,6 +62,9 @@ def cut_before_words(texts: pa.Array) -> Pieces:
     is_start = data == SPACE
     is_start[1:] &= data[:-1] != SPACE
     is_start &= np.append(starts_word[data[1:]], False)
+    if all(speller.stop_ids for speller in spellers):
+        lasts = np.flatnonzero(is_start[2:]) + 1
+        is_start[lasts[np.isin(data[lasts], list(STOPS)) & _IS_LETTER[data[lasts - 1]]]] = True
     return cut_at(data, offsets, is_start)
 
 
@@ -63,7 +73,6 @@ class Speller(ABC):
 
     def __init__(self, content: bytes) -> None:
         self._content = content
-        self._cache = Encodings()
 
     @cached_property
     def spellings(self) -> pa.Array:
@@ -74,6 +83,22 @@ class Speller(ABC):
     def sizes(self) -> np.ndarray:
         return pc.binary_length(self.spellings).to_numpy()
 
+    @cached_property
+    def stop_ids(self) -> dict[bytes, int]:
+        """The id of each stop that ends a word; nothing if a token joins a stop to a letter."""
+        if any(map(_STOP_AFTER_LETTER.search, as_list(self.spellings))):
+            return {}
+        probes = pa.array([f" a{stop}" for stop in STOPS.decode()], pa.large_string())
+        ids, bounds = self._encode_words(probes)
+        return {bytes([stop]): ids[end - 1] for stop, end in zip(STOPS, bounds[1:])}
+
+    @cached_property
+    def _cache(self) -> Encodings:
+        """The stops go in first, and so stay for good."""
+        cache, packed = Encodings(), [token.tobytes() for token in self.stop_ids.values()]
+        cache.add(*(pa.array(values, pa.large_binary()) for values in ([*self.stop_ids], packed)))
+        return cache
+
     def encode(self, pieces: Pieces) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids, and whether they spell it exactly."""
         packed = self._cache.get(pieces.distinct)
@@ -90,7 +115,7 @@ class Speller(ABC):
 
     def _pack(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes; none for a word that they do not spell."""
-        ids, bounds = self._encode_words(as_list(words.view(pa.large_string())))
+        ids, bounds = self._encode_words(words.view(pa.large_string()))
         data, offsets = raw_bytes(self.spellings.take(ids))
         is_exact = pc.equal(from_raw_bytes(data, offsets[bounds]), words)
         packed = from_raw_bytes(ids.view(np.uint8), bounds * ID_BYTES)
@@ -100,7 +125,7 @@ class Speller(ABC):
     def _spell_vocabulary(self) -> list[bytes]: ...
 
     @abstractmethod
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and the bounds between words. Each has its space."""
 
 
@@ -126,10 +151,12 @@ class ByteLevelSpeller(Speller):
         spellings |= {token: entry.content.encode() for token, entry in added.items()}
         return [spellings.get(token, b"") for token in range(max(spellings) + 1)]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return np.array(encoded.ids, np.int32), bounds
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Every byte gets a token, so the words' lengths tell where their ids end."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        (encoded,) = self._library.encode_batch_fast([as_list(words)], **options)
+        ids = np.array(encoded.ids, np.int32)
+        return ids, running_total(self.sizes[ids]).searchsorted(raw_bytes(words)[1])
 
 
 class PieceSpeller(Speller):
@@ -148,8 +175,8 @@ class PieceSpeller(Speller):
             for token, name in enumerate(names)
         ]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The model itself supplies each word's first space."""
-        lists = self._library.encode([word[1:] for word in words], num_threads=1)
+        lists = self._library.encode(as_list(pc.utf8_slice_codeunits(words, 1)), num_threads=1)
         bounds = running_total(np.fromiter(map(len, lists), np.int64, len(lists)))
         return np.fromiter(itertools.chain.from_iterable(lists), np.int32, bounds[-1]), bounds

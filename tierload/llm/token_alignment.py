@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tierload.functions.columns import column
 from tierload.llm.pieces import from_raw_bytes, list_column, raw_bytes, running_total
 from tierload.llm.runtime import add_columns, chunk_bounds, map_batches, write_and_reread
-from tierload.llm.spelling import Speller, cut_before_words, load_speller
+from tierload.llm.spelling import Speller, cut_into_words, load_speller
 from tierload.llm.tallies import Tally, commonest
 
 # Texts are aligned in slices of this size, so that the join's hash table stays in the CPU's cache.
@@ -205,7 +205,7 @@ class Alignment:
 
 
 def _align(texts: pa.Array, a: Speller, b: Speller) -> Iterator[Alignment]:
-    pieces = cut_before_words(texts)
+    pieces = cut_into_words(texts, [a, b])
     (a_ids, a_exact), (b_ids, b_exact) = a.encode(pieces), b.encode(pieces)
     if not (is_exact := a_exact & b_exact).all():
         a_ids, b_ids = (pc.if_else(is_exact, it, pa.scalar([], it.type)) for it in (a_ids, b_ids))
