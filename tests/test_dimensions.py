@@ -140,6 +140,8 @@ def test_the_latest_state_wins_whenever_it_arrives(spark, make_target):
 
     before = data_files(target.read())
     scd_type1(frame(spark, COLUMNS, changes[:1]), target, TIERS)
+    assert data_files(target.read()) == before
+    scd_type1(frame(spark, COLUMNS, [(0, 999, at("2025-01-01"), "new")]), target, TIERS)
     assert len({file.rsplit("/", 1)[0] for file in before - data_files(target.read())}) == 1
 
 
