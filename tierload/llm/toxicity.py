@@ -108,7 +108,7 @@ def train_toxicity_model(
     max_rows: int = 12_000,
     max_bytes: int = 48 << 20,
     rate: float = 2.0,
-    l1: float = 0.03,
+    l1: float = 0.008,
     l2: float = 0.01,
 ) -> ToxicityModel:
     """Fit on at most `max_rows` labelled texts of `max_bytes` in all, half for each class.
