@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from tierload.errors import LoadRefused
 from tierload.functions.columns import as_names, column
 from tierload.functions.times import literal, time_literal
-from tierload.loads.quarantine import Quarantine, set_aside_undated
+from tierload.loads.quarantine import Quarantine, setting_aside_undated
 from tierload.naming import PARTITION_MONTH, quote
 from tierload.operators.audit_columns import period_type
 from tierload.operators.extracts import diff_extracts, extract_dates
 from tierload.operators.latest import latest_per_key
-from tierload.operators.periods import find_period
+from tierload.operators.periods import Period, find_period
 from tierload.operators.skew import join_lookup
 from tierload.operators.time_range import within
 from tierload.operators.versions import VALID_FROM, VALID_TO, build_versions
+from tierload.session import meanwhile
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget
 from tierload.targets.patched import PatchedTable
@@ -100,14 +101,15 @@ def scd_type1(
     )
     sizes = dict(changes.groupBy(F.when(is_dated, bucket)).count().collect())
     n_undated = sizes.pop(None, 0)
-    set_aside_undated(changes, dimension.changed_at, n_undated, quarantine, load)
-
-    if not table.exists():
-        table.discard_patches()
-        table.base.append(_latest_states(arriving, dimension))
-        return
     key, n_changes = as_names(dimension.key), sum(sizes.values())
-    with Staging(table.spark) as staging:
+    with (
+        setting_aside_undated(changes, dimension.changed_at, n_undated, quarantine, load),
+        Staging(table.spark) as staging,
+    ):
+        if not table.exists():
+            table.discard_patches()
+            table.base.append(_latest_states(arriving, dimension))
+            return
         arriving = staging.keep(_latest_states(arriving, dimension))
 
         def of_batch_keys(rows: DataFrame) -> DataFrame:
@@ -139,13 +141,19 @@ def scd_type2(
     anew from its own earliest change on, and only those that then differ are written.
 
     The history's period column is `valid_to`. Months of the history and of the log before the
-    batch's first cannot matter, and are not read.
+    batch's first cannot matter, and are not read. The log, the history and the quarantine are
+    written side by side.
     """
     if history.table.period_column != VALID_TO:
         raise LoadRefused(f"the period column of {history.table} must be {VALID_TO}")
     with Staging(history.spark) as staging:
         changes = staging.keep(changes)
-        _load_history(changes, PatchedTable.around(history), dimension, quarantine, load)
+        time = dimension.changed_at
+        period = find_period(changes, time, history.table.month_zone)
+        history = PatchedTable.around(history)
+        dated = change_log(history.base, dimension).fit(dimension.dated(changes))
+        with setting_aside_undated(changes, time, period.n_undated, quarantine, load):
+            _load_history(dated, period, history, dimension)
 
 
 def scd_type2_from_extracts(
@@ -196,16 +204,10 @@ def _latest_states(rows: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def _load_history(
-    changes: DataFrame,
-    history: PatchedTable,
-    dimension: Dimension,
-    quarantine: Quarantine | None,
-    load: str | None,
+    dated: DataFrame, period: Period, history: PatchedTable, dimension: Dimension
 ) -> None:
+    """Log a batch and take it into the history. If either stops, the next load goes by the log."""
     base, log = history.base, change_log(history.base, dimension)
-    dated = log.fit(dimension.dated(changes))
-    period = find_period(changes, dimension.changed_at, log.table.month_zone)
-    set_aside_undated(changes, dimension.changed_at, period.n_undated, quarantine, load)
     _finish_stopped_load(history, dimension)
     if not period.months:
         base.create(base.fit(_versions(dated, dimension)).schema)
@@ -220,37 +222,44 @@ def _load_history(
         return rows.where(column(time).isNull() | (column(time) >= F.col(START)))
 
     log.create(dated.schema)
-    news = dated.distinct()
-    if logged_months := log.months().intersection(period.months):
-        known = since_start(log.read_months(logged_months), dimension.changed_at).drop(START)
-        news = join_lookup(news, known, news.columns, "anti")
-    log.leave_note(PROGRESS, UNDER_WAY)
-    log.append(news)
+    logged_months = _months_from(log, period.months[0])
+    logged = log.read_months(logged_months)
 
-    if history.exists():
-        _revise_history(history, dimension, since_start, period.months[0])
-    else:
-        history.discard_patches()
-        base.append(base.fit(_versions(dated, dimension)))
+    def log_news() -> None:
+        news = dated.distinct()
+        if shared_months := logged_months.intersection(period.months):
+            known = since_start(log.read_months(shared_months), dimension.changed_at).drop(START)
+            news = join_lookup(news, known, news.columns, "anti")
+        log.append(news)
+
+    log.leave_note(PROGRESS, UNDER_WAY)
+    with meanwhile(history.spark, log_news):
+        if history.exists():
+            # A change counts once, so it does not matter how much of the batch the log shows yet.
+            changes = logged.unionByName(dated)
+            _revise_history(history, dimension, changes, since_start, period.months[0])
+        else:
+            history.discard_patches()
+            base.append(base.fit(_versions(dated, dimension)))
     log.leave_note(PROGRESS, DONE)
 
 
 def _revise_history(
     history: PatchedTable,
     dimension: Dimension,
+    changes: DataFrame,
     since_start: Callable[[DataFrame, str], DataFrame],
     first_month: date,
 ) -> None:
-    """Derive a logged batch's versions anew, each key's from the one in which its changes begin."""
-    log = change_log(history.base, dimension)
+    """Derive a batch's versions anew, each key's from the one in which its changes begin."""
     months = _months_from(history.base, first_month)
     stored = history.look_up(lambda rows: since_start(rows, VALID_TO), months)
     opening = stored.where(F.col(VALID_FROM) < F.col(START)).drop(VALID_TO, IS_CURRENT)
     opening = opening.withColumnRenamed(VALID_FROM, dimension.changed_at)
     if dimension.removed_flag:
         opening = opening.withColumn(dimension.removed_flag, F.lit(False))
-    logged = since_start(log.read_months(_months_from(log, first_month)), dimension.changed_at)
-    versions = _versions(logged.unionByName(opening, allowMissingColumns=True), dimension)
+    changes = since_start(changes, dimension.changed_at)
+    versions = _versions(changes.unionByName(opening, allowMissingColumns=True), dimension)
     history.patch(stored, history.base.fit(versions), [*as_names(dimension.key), VALID_TO])
 
 

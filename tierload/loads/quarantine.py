@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tierload.functions.columns import column
 from tierload.functions.dates import utc_now
 from tierload.functions.times import TimeLike, as_utc
 from tierload.naming import LINE_ID, SOURCE_FILE, quote
+from tierload.session import meanwhile
 from tierload.sources.files import JSON_OPTIONS
 from tierload.targets.base import FileTarget
 
@@ -135,3 +137,17 @@ def set_aside_undated(
         raise UndatedRows(f"{count} rows have no {time_column}, and no quarantine was given")
     undated = rows.where(column(time_column).isNull())
     quarantine.put_rows(undated, UNDATED, content_id(undated) if load is None else load)
+
+
+def setting_aside_undated(
+    rows: DataFrame, time_column: str, count: int, quarantine: Quarantine | None, load: str | None
+) -> AbstractContextManager[None]:
+    """`set_aside_undated` while a block loads the other rows. A refusal comes before the block."""
+
+    def step() -> None:
+        set_aside_undated(rows, time_column, count, quarantine, load)
+
+    if count and quarantine is not None:
+        return meanwhile(rows.sparkSession, step)
+    step()
+    return nullcontext()

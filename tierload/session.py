@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -57,3 +59,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 undo.callback(spark.conf.set, key, before)
             spark.conf.set(key, str(value))
         yield
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+    """Run the jobs of `step` beside those of a block, in the caller's job group and pool.
+
+    The block ends only when the step has, even if either fails. It then raises its own error, or
+    else the step's.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(step))
+        yield
+    outcome.result()
