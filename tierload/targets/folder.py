@@ -83,9 +83,17 @@ class Folder(FileTarget):
             self._note_schema(wider)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Spark empties the folder before it computes a row, so new rows are staged first."""
+        """Partitions are written once, and replace the old ones only when all of them are ready.
+
+        Without partitions, or with other columns than before, the whole folder is overwritten.
+        Spark empties it for that before it computes a row, so the new rows are staged first.
+        """
+        exists = self.exists()
+        if exists and self.table.partition_columns and self._has_layout(rows.schema):
+            self.replace_partitions(rows, also_clear=self.partitions())
+            return
         with Staging(self.spark) as staging:
-            if self.exists():
+            if exists:
                 rows = staging.keep_sole_copy(rows)
             self._save(self._arrange(rows), "overwrite", "static")
         self._note_schema(rows.schema)
@@ -125,6 +133,18 @@ class Folder(FileTarget):
             raise SchemaMismatch(f"{name} cannot be read as {data_type.simpleString()} in place")
         self._note_schema(wider)
 
+    def _has_layout(self, schema: StructType) -> bool:
+        """Whether these are the noted columns, and all files lie in this table's partitions."""
+        storage, pattern = self._storage, self.path
+        if not storage.exists(self._schema_file) or self.schema() != self._annotated(schema):
+            return False
+        for name in self.table.partition_columns:
+            pattern += "/[^_.]*"
+            entries = (path.rsplit("/", 1)[1] for path in storage.glob(pattern))
+            if not all(entry.startswith(f"{name}=") for entry in entries):
+                return False
+        return not storage.glob(f"{pattern}/*=*")
+
     def _write(self, rows: DataFrame, *, overwrite_partitions: bool) -> None:
         self._save(rows, "overwrite" if overwrite_partitions else "append", "dynamic")
 
