@@ -1,10 +1,11 @@
-"""Language and toxicity, by their accuracy on texts that training has not seen."""
+"""Language and toxicity, by their accuracy on unseen texts and against plain loops."""
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,59 @@ def test_a_tie_goes_to_the_first_language(language_model):
     assert names.to_pylist() == ["aa"] and scores[0] == pytest.approx(1 / 3)
 
 
+def subword_buckets(text):
+    """The bucket of every n-gram of every word, with a gap before and after it, one by one."""
+    for word in "".join(it if it.isalpha() else " " for it in text.lower()).split():
+        points = [0, *map(ord, word), 0]
+        for size in range(1, language.LONGEST_NGRAM + 1):
+            for gram in filter(any, zip(*(points[shift:] for shift in range(size)))):
+                hashed = 1
+                for point in gram:
+                    hashed = ((hashed ^ hashed >> 15) + point) * int(language.HASH_MULTIPLIER)
+                    hashed %= 2**32
+                yield max(hashed >> (32 - language.BUCKET_BITS), 1)
+
+
+def chances_of(logits):
+    raised = [math.exp(logit - max(logits)) for logit in logits]
+    return np.array(raised) / sum(raised)
+
+
+def test_languages_are_those_of_a_plain_loop_over_subwords(language_model, monkeypatch):
+    monkeypatch.setattr(language, "WINDOW_CHARS", 37)
+    mixed, model = [syllable for known in LANGUAGES.values() for syllable in known], language_model
+    texts = [prose(seed, 1 + seed % 12, mixed) for seed in range(40)] + ["A", "BA-de 7fi,GO", "你好"]
+    names, scores, _ = model.predict(pa.array(texts))
+    for text, name, score in zip(texts, names.to_pylist(), scores):
+        vectors = [model.embeddings[bucket] for bucket in subword_buckets(text)]
+        mean = sum(vectors) * model.sharpness / (len(vectors) + model.softness)
+        chances = chances_of(mean @ model.output)
+        assert name == model.languages[chances.argmax()]
+        assert score == pytest.approx(chances.max(), abs=1e-5)
+
+
+def test_embeddings_are_those_of_a_plain_loop_of_gradient_steps():
+    texts = [(prose(n, 4, known), n % 3) for n, known in enumerate([*LANGUAGES.values()] * 2)]
+    bags = [(language._bag(language._letters(pa.array([text]))[0]), label) for text, label in texts]
+    embeddings, weights = language._descend(bags, 3, 3, np.random.default_rng(5))
+
+    chance, vectors = np.random.default_rng(5), defaultdict(lambda: np.zeros(3))
+    output = chance.normal(0, 3**-0.5, (3, 3))
+    steps = [texts[place] for _ in range(20) for place in chance.permutation(len(texts))]
+    for step, (text, label) in enumerate(steps):
+        counts, rate = Counter(subword_buckets(text)), 1 - step / len(steps)
+        shares = {bucket: count / counts.total() for bucket, count in counts.items()}
+        mean = sum(share * vectors[bucket] for bucket, share in shares.items())
+        error = chances_of(mean @ output) - np.eye(3)[label]
+        pull = 0.5 * rate * (output @ error) / sum(share**2 for share in shares.values())
+        for bucket, share in shares.items():
+            vectors[bucket] -= share * pull
+        output -= 0.01 * rate * np.outer(mean, error)
+    assert weights == pytest.approx(output, abs=1e-4)
+    assert embeddings[list(vectors)] == pytest.approx(np.array(list(vectors.values())), abs=1e-4)
+    assert embeddings.any(axis=1).sum() == len(vectors)
+
+
 def test_a_dirty_label_column_leaves_the_real_classes_their_rows(spark):
     label = "IF(id % 4 = 0, string(id % 3), concat('junk', id)) AS label"
     rows = spark.range(40_000).selectExpr("id", "'text' AS text", label)
