@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,43 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     assert (np.sort(scores)[:, -10:] == np.sort(vectors[::500] @ vectors.T)[:, -10:]).all()
 
 
+def test_a_stored_index_serves_many_searches_also_when_stacked_or_out_of_order(spark, tmp_path):
+    vectors = list(enumerate(np.random.default_rng(1).integers(-9, 10, (400, 5)).tolist()))
+    rows = frame(spark, VECTORS, vectors)
+    for half in "vec_id < 150", "vec_id >= 150":
+        top_k.build_index(rows.where(half)).write.parquet(str(tmp_path), mode="append")
+    index, queries = spark.read.parquet(str(tmp_path)), rows.where("vec_id % 20 = 0")
+    assert max(bag(index, "block").values()) == top_k.BLOCK_ROWS
+    for stored, k in (index, 3), (index.repartition(3), 8):
+        found = top_k.search_index(queries, stored, k, shard_rows=50)
+        assert bag(found) == bag(by_brute_force(vectors[::20], vectors, k))
+
+
+def test_a_task_skips_shards_below_its_kth_scores_and_sends_on_k_rows_per_query():
+    random, centres = np.random.default_rng(2), 1000 * np.eye(16, dtype=np.int64)
+    vectors = np.repeat(centres, 100, axis=0) + random.integers(-20, 20, (1600, 16))
+    ids = np.arange(1600)
+    best = top_k.RunningBest((ids[:5], vectors[:5]), 10, exclude_self=True)
+    served = [best.take_in(top_k.BlockIndex(part, vectors[part])) for part in np.split(ids, 16)]
+    assert served == [5] + [0] * 15
+    listed = list(enumerate(vectors.tolist()))
+    expected = [(query, *hit) for query, _, *hit in by_brute_force(listed[:5], listed, 10)]
+    assert list(zip(*best.columns())) == expected
+
+
+def test_wide_vectors_come_in_fewer_rows_at_a_time(monkeypatch):
+    monkeypatch.setattr(top_k, "MAX_CELLS", 100)
+    batches = [pa.record_batch({"vector": [[1] * width] * 8}) for width in (0, 25, 500)]
+    assert [len(part) for part in top_k._slices(batches, 9)] == [8, 4, 4, *[1] * 8]
+
+
+def test_scattered_queries_share_a_batch_as_far_as_its_bounds_allow(monkeypatch):
+    monkeypatch.setattr(top_k, "MAX_CELLS", 1000)
+    assert top_k._packed([(piece, 1, 4) for piece in range(200)], 200) == [list(range(200))]
+    shapes = [(0, 6, 1), (1, 5, 1), (2, 5, 1), (3, 1, 900), (4, 1, 1), (5, 1, 2)]
+    assert top_k._packed(shapes, 10) == [[0], [1, 2], [3], [4, 5]]
+
+
 def test_vectors_are_floored_or_left_out(spark):
     lists = [[0.5, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = frame(spark, "n int, x array<float>", enumerate(lists)).orderBy("n")

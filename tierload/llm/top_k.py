@@ -5,21 +5,27 @@ extremes of every term, and holds its vectors as a forward index. For a query, t
 maxima bound every score in a block. Blocks are scored in the order of their bounds, until the next
 bound is below the k-th best score.
 
-Vectors are dealt into shards and queries into batches, both of bounded size, and a task searches
-one shard for one batch. Neither side is broadcast, and only k rows per query leave a task.
+The blocks are built once and stored. Queries pass over them in broadcast batches of bounded size,
+so a search shuffles no vector. A task carries each query's k-th score from shard to shard, skips
+the shards that cannot reach it, and sends on k rows per query however many shards it has read.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierload.llm.runtime import ship_library
+from tierload.functions.columns import column, empty_frame
+from tierload.llm.runtime import map_batches, new_folder
+from tierload.storage import Staging
 
 BLOCK_ROWS = 32
 QUERIES_AT_ONCE = 128
@@ -28,6 +34,15 @@ UNSCORED = np.iinfo(np.int64).min
 # Scores beyond 64 bits are held as these, and are an error only if they belong in the result.
 TOO_LOW, TOO_HIGH = UNSCORED + 1, np.iinfo(np.int64).max
 
+# A shard or a batch of queries has at most so many components (32 MB), or else a single vector.
+MAX_CELLS = 1 << 22
+
+# A pass has so many tasks for each core, so what they send on does not grow with the index.
+TASKS_PER_CORE = 2
+
+# Ids, and their vectors as the rows of a matrix.
+Vectors = tuple[np.ndarray, np.ndarray]
+
 
 def quantise(vector: Column, scale: int) -> Column:
     """Each component `x` as `floor(scale * x)`; null for a vector with a null or non-finite one."""
@@ -63,79 +78,219 @@ def search_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    batches = max(math.ceil(queries.count() / batch_rows), 1)
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        weights = rows[f"`{vector}`"].cast("array<long>")
-        rows = rows.select(rows[f"`{id_column}`"].cast("long").alias("id"), weights.alias("vector"))
-        rows = rows.dropna().withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return rows.groupBy("shard", "batch")
-
-    def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(*_matrices(batch, shard), k, exclude_self)
-
-    ship_library(vectors.sparkSession)
-    best = (
-        dealt(queries, "batch", batches, "shard", shards)
-        .cogroup(dealt(vectors, "shard", shards, "batch", batches))
-        .applyInArrow(search, "query_id long, id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = best.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
-    return ranked.where(F.col("rank") <= k)
+    names = {"id_column": id_column, "vector": vector, "shard_rows": shard_rows}
+    with Staging(vectors.sparkSession) as staging:
+        index = staging.keep(build_index(vectors, **names))
+        return search_index(
+            queries, index, k, exclude_self=exclude_self, batch_rows=batch_rows, **names
+        )
+
+
+def build_index(
+    vectors: DataFrame,
+    *,
+    id_column: str = "vec_id",
+    vector: str = "vector",
+    shard_rows: int = 16_384,
+) -> DataFrame:
+    """`block`, `id` and `vector` of the rows that take part, to be stored for `search_index`.
+
+    Vectors with the same greatest and least term lie together, in ranges that the id keeps even.
+    Within a shard of `shard_rows` they are then ordered into blocks of neighbours.
+    """
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for shard in _slices(batches, shard_rows):
+            ids, matrix = _unpacked(shard)
+            order = _neighbouring_order(matrix)
+            blocks = np.repeat(ids[order[::BLOCK_ROWS]], BLOCK_ROWS)[: len(ids)]
+            yield [blocks, *shard.take(order).columns]
+
+    terms = [F.expr(f"array_position(vector, array_{end}(vector))") for end in ("max", "min")]
+    ranges = _usable(vectors, id_column, vector).repartitionByRange(*terms, "id")
+    schema = "block long, id long, vector array<long>"
+    return map_batches(ranges.sortWithinPartitions(*terms, "id"), schema, in_blocks)
+
+
+def search_index(
+    queries: DataFrame,
+    index: DataFrame,
+    k: int,
+    *,
+    id_column: str = "vec_id",
+    vector: str = "vector",
+    exclude_self: bool = True,
+    shard_rows: int = 16_384,
+    batch_rows: int = 8_192,
+) -> DataFrame:
+    """As `search_top_k`, over the stored rows of `build_index`. They are read once per batch.
+
+    Indexes of different ids may be stacked. If their rows lose their order, only pruning suffers.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    spark, batch_rows = index.sparkSession, max(min(batch_rows, MAX_CELLS // k), 1)
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for piece in _slices(batches, batch_rows):
+            yield [pa.repeat(piece["id"][0], len(piece)), *piece.columns]
+
+    queries = _usable(queries, id_column, vector)
+    queries = map_batches(queries, "piece long, id long, vector array<long>", in_pieces)
+    index = index.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    folder = new_folder(spark, "nearest")
+    with Staging(spark) as staging:
+        queries = staging.keep(queries)
+        shapes = queries.groupBy("piece").agg(F.count("*"), F.max(F.size("vector"))).collect()
+        batches = _packed(sorted(shapes), batch_rows)
+        for pieces in batches:
+            batch = queries.where(F.col("piece").isin(pieces)).toArrow().combine_chunks()
+            shared = spark.sparkContext.broadcast(_unpacked(*batch.to_batches()))
+            try:
+                best = _pass_over(index, shared, k, exclude_self, shard_rows)
+                best.write.parquet(folder, mode="append")
+            finally:
+                shared.destroy()
+    schema = StructType.fromDDL("query_id long, rank int, id long, score long")
+    found = spark.read.schema(schema).parquet(folder) if batches else empty_frame(spark, schema)
+    return found.withColumnRenamed("id", id_column)
 
 
 class BlockIndex:
-    """Vectors in blocks, with each block's greatest and least value of every term."""
+    """Vectors in blocks, with each block's greatest and least value of every term.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        order = _neighbouring_order(vectors)
-        self.ids, self.vectors = ids[order], vectors[order]
-        starts = np.arange(0, len(ids), BLOCK_ROWS)
-        self.maxima = np.maximum.reduceat(self.vectors, starts).astype(float)
-        self.minima = np.minimum.reduceat(self.vectors, starts).astype(float)
+    `blocks` names the block of each vector, for vectors that have been ordered already.
+    """
+
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, blocks: np.ndarray | None = None
+    ) -> None:
+        if blocks is None:
+            order = _neighbouring_order(vectors)
+            ids, vectors, blocks = ids[order], vectors[order], np.arange(len(ids)) // BLOCK_ROWS
+        self.ids, self.vectors, self.forward = ids, vectors, vectors.astype(float)
+        starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+        self.edges = [*starts.tolist(), len(ids)]
+        self.maxima = np.maximum.reduceat(self.forward, starts)
+        self.minima = np.minimum.reduceat(self.forward, starts)
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and block, a number that no score exceeds, rounding allowed for."""
-        weights = queries.astype(float)
-        bounds = np.maximum(weights, 0) @ self.maxima.T + np.minimum(weights, 0) @ self.minima.T
-        return bounds + 1e-9 * (np.abs(weights) @ np.maximum(self.maxima, -self.minima).T)
+        """For each query and block, a number that no score exceeds."""
+        return _summed_maxima(queries, self.maxima, self.minima)
 
-    def scores(self, queries: np.ndarray, k: int, excluded: np.ndarray | None) -> np.ndarray:
+    def bound(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a number that no score in any block exceeds."""
+        return _summed_maxima(queries, self.maxima.max(axis=0), self.minima.min(axis=0))
+
+    def scores(
+        self,
+        queries: np.ndarray,
+        k: int,
+        excluded: np.ndarray | None,
+        reached: np.ndarray | float = -np.inf,
+    ) -> np.ndarray:
         """Each query's scores, left as `UNSCORED` in the blocks that cannot hold one of its best.
 
         All queries advance together, each through its own order, twice as far in every step. A
         block whose bound equals the k-th score is still scored, since it may win the tie.
+        `reached` is the k-th score that each query has from other shards.
         """
         bounds = self.bounds(queries)
         turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
         scores = np.full((len(queries), len(self.ids)), UNSCORED)
         own = None if excluded is None else np.nonzero(excluded[:, None] == self.ids)
-        kth = np.full(len(queries), -np.inf)
+        kth = np.full(len(queries), reached)
         # Doubles multiply much faster, and are exact while sums stay below 2 ** 53.
-        weights, forward = queries.astype(float), self.vectors.astype(float)
+        weights = queries.astype(float)
         is_exact = np.abs(weights) @ np.maximum(self.maxima, -self.minima).T < 2.0**52
         done = 0
         while (due := (turns >= done) & (turns <= 2 * done) & (bounds >= kth[:, None])).any():
             for block in np.flatnonzero(due.any(axis=0)).tolist():
                 asking = np.flatnonzero(due[:, block])
-                rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
+                rows = slice(self.edges[block], self.edges[block + 1])
                 if is_exact[asking, block].all():
-                    scores[asking, rows] = weights[asking] @ forward[rows].T
+                    scores[asking, rows] = weights[asking] @ self.forward[rows].T
                 else:
                     unbounded = queries[asking].astype(object) @ self.vectors[rows].astype(object).T
                     scores[asking, rows] = unbounded.clip(TOO_LOW, TOO_HIGH)
             if own is not None:
                 scores[own] = UNSCORED
             if k <= len(self.ids):
-                best = np.partition(scores, -k, axis=1)[:, -k]
-                kth = np.where(best == UNSCORED, -np.inf, best)
+                kth = np.maximum(kth, _as_level(np.partition(scores, -k, axis=1)[:, -k]))
             done = 2 * done + 1
         return scores
 
 
+class RunningBest:
+    """The `k` best ids and scores of each query over the shards seen so far, best first."""
+
+    def __init__(self, queries: Vectors, k: int, exclude_self: bool) -> None:
+        self.query_ids, self.queries = queries
+        self.k, self.exclude_self = k, exclude_self
+        self.ids = np.zeros((len(self.queries), k), np.int64)
+        self.scores = np.full((len(self.queries), k), UNSCORED)
+
+    def take_in(self, shard: BlockIndex) -> int:
+        """Search a shard for the queries that it could serve, and return how many those were."""
+        queries = _resized(self.queries, shard.vectors.shape[1])
+        reached = _as_level(self.scores[:, -1])
+        hopeful = np.flatnonzero(shard.bound(queries) >= reached)
+        for start in range(0, len(hopeful), QUERIES_AT_ONCE):
+            asking = hopeful[start : start + QUERIES_AT_ONCE]
+            excluded = self.query_ids[asking] if self.exclude_self else None
+            scores = shard.scores(queries[asking], self.k, excluded, reached[asking])
+            self._merge(asking, shard.ids, scores)
+        return len(hopeful)
+
+    def columns(self) -> list[np.ndarray]:
+        rows, places = np.nonzero(self.scores != UNSCORED)
+        return [self.query_ids[rows], self.ids[rows, places], self.scores[rows, places]]
+
+    def _merge(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        k, level = self.k, np.maximum(self.scores[asking, -1], TOO_LOW)
+        if k <= len(ids):
+            level = np.maximum(level, np.partition(scores, -k, axis=1)[:, -k])
+        rows, places = np.nonzero(scores >= level[:, None])
+        ids = np.append(self.ids[asking], ids[places])
+        scores = np.append(self.scores[asking], scores[rows, places])
+        rows = np.append(np.repeat(np.arange(len(asking)), k), rows)
+        # The complement reverses the order as a minus would, and cannot overflow.
+        order = np.lexsort((ids, ~scores, rows))
+        best = order[np.searchsorted(rows[order], np.arange(len(asking)))[:, None] + np.arange(k)]
+        self.ids[asking], self.scores[asking] = ids[best], scores[best]
+
+
+def _pass_over(
+    index: DataFrame, batch: Broadcast, k: int, exclude_self: bool, shard_rows: int
+) -> DataFrame:
+    """The final result for one batch of queries."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        best = RunningBest(batch.value, k, exclude_self)
+        for shard in _slices(batches, shard_rows):
+            best.take_in(BlockIndex(*_unpacked(shard), shard["block"].to_numpy()))
+        yield best.columns()
+
+    found = map_batches(index, "query_id long, id long, score long", search)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    complaint = F.format_string("a score of query %d overflows 64 bits", "query_id")
+    score = F.when(F.col("score").isin(int(TOO_LOW), int(TOO_HIGH)), F.raise_error(complaint))
+    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "id", score.otherwise(F.col("score")).alias("score"))
+
+
+def _summed_maxima(queries: np.ndarray, maxima: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """The greatest score that terms between these extremes allow, rounding included."""
+    weights = queries.astype(float)
+    bounds = np.maximum(weights, 0) @ maxima.T + np.minimum(weights, 0) @ minima.T
+    return bounds + 1e-9 * (np.abs(weights) @ np.maximum(maxima, -minima).T)
+
+
+def _as_level(kth_scores: np.ndarray) -> np.ndarray:
+    """What a bound must reach to matter. A score that is missing or too low sets no level."""
+    return np.where(kth_scores <= TOO_LOW, -np.inf, kth_scores)
+
+
 def _neighbouring_order(vectors: np.ndarray) -> np.ndarray:
     """Halve along the most varied term again and again, so that blocks have tight extremes."""
     order = np.arange(len(vectors))
@@ -150,42 +305,48 @@ def _neighbouring_order(vectors: np.ndarray) -> np.ndarray:
     return order
 
 
-def _matrices(*tables: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each table, the ids and vectors that take part, in matrices of one width."""
-    columns = [table["vector"].combine_chunks() for table in tables]
-    lengths = [pc.list_value_length(lists).to_numpy() for lists in columns]
-    width = max(sizes.max(initial=0) for sizes in lengths)
-    matrices = []
-    for table, lists, sizes in zip(tables, columns, lengths):
-        matrix = np.zeros((len(sizes), width), np.int64)
-        matrix[np.arange(width) < sizes[:, None]] = lists.flatten().fill_null(0).to_numpy()
-        usable = np.ones(len(sizes), bool)
-        usable[pc.list_parent_indices(lists).filter(lists.flatten().is_null()).to_numpy()] = False
-        rows = np.unique(np.column_stack([table["id"].to_numpy(), matrix])[usable], axis=0)
-        rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
-        matrices.append((rows[:, 0], rows[:, 1:]))
-    return matrices
-
-
-def _search_shard(
-    batch: tuple[np.ndarray, np.ndarray],
-    shard: tuple[np.ndarray, np.ndarray],
-    k: int,
-    exclude_self: bool,
-) -> pa.Table:
-    query_ids, queries = batch
-    found = [np.zeros((3, 0), np.int64)]
-    if len(query_ids) and len(shard[0]):
-        index = BlockIndex(*shard)
-        for start in range(0, len(queries), QUERIES_AT_ONCE):
-            ids = query_ids[start : start + QUERIES_AT_ONCE]
-            excluded = ids if exclude_self else None
-            scores = index.scores(queries[start : start + len(ids)], k, excluded)
-            for query_id, row in zip(ids, scores):
-                level = np.partition(row, -k)[-k] if k <= len(row) else UNSCORED
-                places = np.flatnonzero(row >= max(level, UNSCORED + 1))
-                best = places[np.lexsort((index.ids[places], -row[places]))[:k]]
-                if len(best) and (row[best[0]] == TOO_HIGH or row[best[-1]] == TOO_LOW):
-                    raise OverflowError(f"a score of query {query_id} overflows 64 bits")
-                found.append(np.stack([np.full(len(best), query_id), index.ids[best], row[best]]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "id", "score"])
+def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
+    """`id` and `vector`: for each id, the least of its vectors that hold no null."""
+    rows = rows.select(
+        column(id_column).cast("long").alias("id"),
+        column(vector).cast("array<long>").alias("vector"),
+    )
+    least = F.min(F.when(F.forall("vector", F.isnotnull), F.col("vector")))
+    return rows.groupBy("id").agg(least.alias("vector")).dropna()
+
+
+def _slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Each batch in even pieces of at most `max_rows` rows and `MAX_CELLS` components."""
+    for batch in filter(len, batches):
+        width = pc.max(pc.list_value_length(batch["vector"])).as_py()
+        most = max(min(max_rows, MAX_CELLS // max(width, 1)), 1)
+        step = math.ceil(len(batch) / math.ceil(len(batch) / most))
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
+def _packed(shapes: Iterable[tuple[int, int, int]], max_rows: int) -> list[list[int]]:
+    """Pieces, given with their rows and width, in batches within the bounds of `_slices`.
+
+    Each batch costs a pass, so queries that lie in many small partitions must not make many.
+    """
+    batches, n_rows, widest = [], 0, 0
+    for piece, size, width in shapes:
+        n_rows, widest = n_rows + size, max(widest, width)
+        if not batches or n_rows > max_rows or n_rows * widest > MAX_CELLS:
+            batches.append([])
+            n_rows, widest = size, width
+        batches[-1].append(piece)
+    return batches
+
+
+def _unpacked(rows: pa.RecordBatch) -> Vectors:
+    sizes = pc.list_value_length(rows["vector"]).to_numpy()
+    matrix = np.zeros((len(sizes), sizes.max()), np.int64)
+    matrix[np.arange(sizes.max()) < sizes[:, None]] = rows["vector"].flatten().to_numpy()
+    return rows["id"].to_numpy(), matrix
+
+
+def _resized(queries: np.ndarray, width: int) -> np.ndarray:
+    """Terms that only one side has add nothing to a score, so they are cut off or filled up."""
+    return np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
