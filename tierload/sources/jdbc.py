@@ -16,7 +16,7 @@ from tierload.functions.columns import as_names
 from tierload.functions.times import TIME_TYPES, TimeLike, as_utc
 from tierload.naming import CREATED_AT
 from tierload.operators.time_range import filter_time_range
-from tierload.sources.jdbc_parts import balanced_parts, quantile_parts
+from tierload.sources.jdbc_parts import balanced_parts, offset_clause, quantile_parts
 
 TRANSFER_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
@@ -206,4 +206,4 @@ def _parts(
     if all(key.dataType.simpleString().endswith(("int", ",0)")) for key in keys):
         return balanced_parts(lambda sql: database.query(spark, sql).collect(), *division)
     with database.connect(spark) as session:
-        return quantile_parts(session.first_value, *division)
+        return quantile_parts(session.first_value, *division, offset_clause(database.url))
