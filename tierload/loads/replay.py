@@ -15,7 +15,7 @@ from tierload.functions.dates import utc_now
 from tierload.functions.times import TimeLike, as_utc, time_literal
 from tierload.loads.basic import append_rows
 from tierload.loads.quarantine import LINE, LOAD_ID, Quarantine
-from tierload.naming import LINE_ID, LOAD_STAMP, SOURCE_FILE, quote
+from tierload.naming import LINE_ID, LOAD_STAMP, MICRO_BATCH, SOURCE_FILE, quote
 from tierload.operators.skew import join_lookup
 from tierload.sources.lines import parse_json_lines
 from tierload.storage import Staging
@@ -50,7 +50,8 @@ def replay_lines(
     """Append the quarantined JSON lines that are well-formed by now, then clear exactly those.
 
     The target gets their `columns`, and their file, id and load if it has columns for those. A line
-    that several loads set aside is stored once. Returns the number of lines cleared.
+    that several loads set aside is stored once. In a stream's table a line joins the micro-batch
+    that set it aside. Returns the number of lines cleared.
 
     The target is read only after a replay that stopped, and only at that replay's stamp; what is
     found there is not stored again. So unless it keeps ids, give a replay a stamp of its own.
@@ -67,8 +68,9 @@ def replay_lines(
         if n_lines:
             offered = [SOURCE_FILE] * bool(n_from_files) + [LINE_ID, *target.table.partition_by]
             stored = target.schema().names if target.exists() else offered
-            origin = [name for name in (*IDENTITY, LOAD_ID) if name in stored]
-            rows = records.select(*origin, *map(quote, columns))
+            origin = [name for name in (*IDENTITY, LOAD_ID, MICRO_BATCH) if name in stored]
+            rows = records.withColumn(MICRO_BATCH, F.col(LOAD_ID))
+            rows = rows.select(*origin, *map(quote, columns))
 
             stamps = (quarantine.target.note(UNFINISHED) or "").splitlines()
             if stamps and target.exists():

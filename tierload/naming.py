@@ -11,6 +11,9 @@ LOAD_STAMP = "utc_upload_dttm"
 PARTITION_MONTH = "partition_month"
 SOURCE_FILE, LINE_ID = "source_file", "line_id"
 
+# The micro-batch in which a stream stored a row.
+MICRO_BATCH = "micro_batch"
+
 UTC = "UTC"
 
 # Begins the comment of a stored month column, which goes on to name the period column.

@@ -8,6 +8,7 @@ dropped for being late.
 from tierload.streaming.loads import (
     stream_distinct_rows,
     stream_json_lines,
+    stream_landed_files,
     stream_period_loads,
     stream_scd_type1,
     stream_scd_type2,
@@ -19,6 +20,7 @@ __all__ = [
     "Progress",
     "stream_distinct_rows",
     "stream_json_lines",
+    "stream_landed_files",
     "stream_period_loads",
     "stream_scd_type1",
     "stream_scd_type2",

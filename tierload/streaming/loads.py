@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierload.errors import LoadRefused
-from tierload.functions.columns import all_of, any_of, column
+from tierload.functions.columns import all_of, any_of, column, small_frame
 from tierload.functions.times import literal
 from tierload.loads.basic import append_rows, ensure_table, load_snapshot, prepare
 from tierload.loads.by_key import upsert_by_key
 from tierload.loads.dimensions import Dimension, scd_type1, scd_type2
+from tierload.loads.file_ledger import FILES_PER_INTAKE, paths_of
 from tierload.loads.period import load_periods
 from tierload.loads.quarantine import Quarantine
-from tierload.naming import quote
+from tierload.naming import MICRO_BATCH, quote
 from tierload.operators.audit_columns import Stamp
 from tierload.operators.periods import find_period
 from tierload.operators.schemas import conform
 from tierload.operators.skew import fits_broadcast, join_lookup
 from tierload.sources.lines import ParsedLines, parse_json_lines
-from tierload.streaming.runtime import Progress, watch_files
+from tierload.sources.positions import locate_lines
+from tierload.storage import Staging
+from tierload.streaming.runtime import Progress, watch_files, watch_paths
 from tierload.targets.base import FileTarget, Target
 from tierload.targets.patched import PatchedTable
 
-MICRO_BATCH = "micro_batch"
-
 
 def stream_json_lines(
     lines: DataFrame,
@@ -40,22 +41,58 @@ def stream_json_lines(
     """Append the well-formed records among arriving lines, and quarantine the malformed ones.
 
     The target is partitioned, usually by month, and each row notes its `micro_batch`. `columns`
-    narrows what is stored to some of the declared fields.
+    narrows what is stored to some of the declared fields. Quarantined lines have no id by which
+    to mend them; for that, see `stream_landed_files`.
     """
+    store = _line_store(schema, target, columns)
+    parsed = parse_json_lines(lines, schema).lines
+    return progress.start(parsed, lambda batch, name: store(ParsedLines(batch), name))
+
+
+def stream_landed_files(
+    landing: str,
+    schema: StructType,
+    target: FileTarget,
+    progress: Progress,
+    columns: Sequence[str] | None = None,
+    max_files: int = FILES_PER_INTAKE,
+) -> StreamingQuery:
+    """As `stream_json_lines` for the files below `landing`, with each bad line's byte offset.
+
+    So `mend_lines` and `replay_lines` work on the quarantine between runs of the stream. The stream
+    itself carries only paths, at most `max_files` at a time, and each micro-batch reads its files.
+    """
+    if max_files < 1:
+        raise ValueError("a micro-batch must take at least one file")
+    spark, store = target.spark, _line_store(schema, target, columns)
+
+    def apply(files: DataFrame, name: str) -> None:
+        with Staging(spark) as staging:
+            lines = locate_lines(spark, paths_of(files.collect()), staging)
+            store(parse_json_lines(lines, schema).staged(staging), name)
+
+    return progress.start(watch_paths(spark, landing, max_files), apply)
+
+
+def _line_store(
+    schema: StructType, target: FileTarget, columns: Sequence[str] | None
+) -> Callable[[ParsedLines, str], None]:
+    """Create the target, and return the step that stores one named micro-batch of lines."""
     if not target.table.partition_columns:
         raise LoadRefused(f"{target.table} must be partitioned, so that a replay can repair it")
-    quarantine, parsed = Quarantine.beside(target), parse_json_lines(lines, schema)
+    quarantine = Quarantine.beside(target)
 
     def stored(batch: ParsedLines, name: str) -> DataFrame:
         records = batch.records().select(*map(quote, columns or schema.names))
         return records.withColumn(MICRO_BATCH, F.lit(name))
 
-    def apply(batch: DataFrame, name: str) -> None:
-        quarantine.put_lines(ParsedLines(batch).rejects(), name)
-        _append_once(prepare(stored(ParsedLines(batch), name), target), target, name)
+    def store(batch: ParsedLines, name: str) -> None:
+        quarantine.put_lines(batch.rejects(), name)
+        _append_once(prepare(stored(batch, name), target), target, name)
 
-    ensure_table(stored(parsed, ""), target)
-    return progress.start(parsed.lines, apply)
+    no_lines = parse_json_lines(small_frame(target.spark, [], "body string"), schema)
+    ensure_table(stored(no_lines, ""), target)
+    return store
 
 
 def _append_once(rows: DataFrame, target: FileTarget, name: str) -> None:

@@ -28,6 +28,14 @@ def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None)
         return name_lines(reader.load(folder))
 
 
+def watch_paths(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """The `path` of each file with any content as it appears below `folder`. None is opened."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns).options(**_pace(max_files))
+    with session_settings(spark, listing_settings(spark)):
+        return reader.load(folder, recursiveFileLookup="true").select("path")
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a stream saves how far it has come, and how it runs.
