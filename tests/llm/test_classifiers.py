@@ -165,6 +165,28 @@ def test_words_and_skip_grams_give_unseen_abuse_away(spark, toxicity_model):
     assert len(toxicity_model.buckets) < 1000
 
 
+def test_a_word_is_worth_the_logarithm_of_its_count_in_training_and_scoring_alike():
+    texts = ["", "ab AB ab, cd", "cd"]
+    examples = list(toxicity._examples(Sample(pa.chunked_array([texts]), [0, 1, 0], {})))
+    assert sorted(examples[1][1]) == pytest.approx([*[0.25] * 7, 1, 1 + math.log(3)])
+    weights = {bucket: 0.1 * place for place, bucket in enumerate(sorted(examples[1][0]))}
+    model = toxicity.ToxicityModel(np.array([*weights]), np.array([*weights.values()]), -1.0)
+    for score, (buckets, values, _) in zip(model.score(pa.array(texts)), examples, strict=True):
+        margin = sum(weights[bucket] * value for bucket, value in zip(buckets, values)) - 1
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_a_word_that_is_harmless_once_can_be_abuse_when_it_is_repeated(spark):
+    def made_up(seed):
+        text = words(seed, 30) + ["donkey"] * (6 if seed % 2 else 1)
+        return " ".join(random.Random(seed).sample(text, len(text)))
+
+    labelled = frame(spark, f"{DOCS}, toxic int", [(n, made_up(n), n % 2) for n in range(300)])
+    model = toxicity.train_toxicity_model(labelled, labelled)
+    scores = model.score(pa.array([made_up(seed) for seed in range(1000, 1100)]))
+    assert (scores >= 0.5).tolist() == [False, True] * 50
+
+
 def test_only_toxic_rows_are_dropped_wherever_the_abuse_stands(spark, toxicity_model):
     texts = [None, "", prose(5, 30), f"{'plain ' * 500_000} BLOCKHEAD"]
     given = docs(spark, texts).withColumn("score", F.lit("own"))
@@ -192,8 +214,8 @@ def test_the_weights_are_those_of_a_plain_loop_over_the_published_update():
         return -excess / ((1 + math.sqrt(squares[feature])) / rate + l2 * age)
 
     for age in range(1, 31):
-        for singles, combinations, label in toxicity._examples(sample):
-            values = dict.fromkeys([*singles, "bias"], 1) | dict.fromkeys(combinations, 0.25)
+        for *features, label in toxicity._examples(sample):
+            values = dict(zip(*(part.tolist() for part in features)), bias=1)
             weights = {feature: weight(feature, age) for feature in values}
             error = 1 / (1 + math.exp(-sum(weights[it] * values[it] for it in values))) - label
             for feature, value in values.items():

@@ -90,5 +90,5 @@ def test_held_out_toxic_documents_are_caught(spark):
     truth = dict(run_sql(data, "SELECT doc_id, toxic FROM labels")[1])
     held_out = queries.toxicity_scores(spark, data).where("held_out").collect()
     outcomes = bag((truth[row.doc_id], row.predicted) for row in held_out if row.doc_id in truth)
-    assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]

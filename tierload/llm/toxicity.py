@@ -1,13 +1,12 @@
 """Toxicity by FTRL-proximal logistic regression (McMahan et al., "Ad click prediction").
 
-A text is the set of its hashed words, word pairs and triples, and skip-grams. Each weight has its
-own learning rate, and the L1 penalty holds nearly all of them at exactly zero, so the model that is
-broadcast is a short list.
+A text is its hashed words, each worth 1 plus the logarithm of its count, and the set of its word
+pairs, triples and skip-grams. Each weight has its own learning rate, and the L1 penalty holds
+nearly all of them at exactly zero, so the model that is broadcast is a short list.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,14 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierload.functions.columns import column
-from tierload.llm.pieces import (
-    GOLDEN,
-    MIX_FIRST,
-    hash_values,
-    running_total,
-    sorted_set,
-    split_words,
-)
+from tierload.llm.pieces import GOLDEN, MIX_FIRST, hash_values, running_total, split_words
 from tierload.llm.runtime import add_columns
 from tierload.llm.sampling import Sample, sample_labelled
 
@@ -66,8 +58,8 @@ class ToxicityModel:
         for owners, buckets, value in _features(texts):
             places = self._places.take(buckets)
             hits = np.flatnonzero(places)
-            present = sorted_set(owners[hits] << 32 | places[hits] - 1)
-            weights = value * self.weights[present & 0xFFFFFFFF]
+            present, values = _valued(owners[hits] << 32 | places[hits] - 1, value)
+            weights = values * self.weights[present & 0xFFFFFFFF]
             margins += np.bincount(present >> 32, weights, len(texts))
         return 1 / (1 + np.exp(-np.clip(margins, -35, 35)))
 
@@ -107,8 +99,8 @@ def train_toxicity_model(
     label: str = "toxic",
     max_rows: int = 12_000,
     max_bytes: int = 48 << 20,
-    rate: float = 2.0,
-    l1: float = 0.008,
+    rate: float = 0.5,
+    l1: float = 0.03,
     l2: float = 0.01,
 ) -> ToxicityModel:
     """Fit on at most `max_rows` labelled texts of `max_bytes` in all, half for each class.
@@ -155,10 +147,8 @@ def _follow_the_leader(
         return weights
 
     for finished in range(passes):
-        for words, combinations, label in _examples(sample):
-            buckets = np.concatenate([words, combinations, [bias_bucket]])
-            values = np.ones(len(buckets), np.float32)
-            values[len(words) : -1] = COMBINATION_VALUE
+        for buckets, values, label in _examples(sample):
+            buckets, values = np.append(buckets, bias_bucket), np.append(values, np.float32(1))
             pull, square = pulls.take(buckets), squares.take(buckets)
             root = np.sqrt(square)
             weights = weights_of(pull, root, finished + 1)
@@ -201,15 +191,27 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]
         yield owners[:count][within], bucket(hashes[within]), COMBINATION_VALUE if span else 1.0
 
 
+def _valued(occurrences: np.ndarray, value: float) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features, and what each is worth.
+
+    A word that keeps coming back says more than one used in passing, but not in proportion.
+    """
+    present, counts = np.unique(occurrences, return_counts=True)
+    if value == COMBINATION_VALUE:
+        return present, np.full(len(present), value, np.float32)
+    return present, 1 + np.log(counts, dtype=np.float32)
+
+
 def _examples(sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Each text's distinct buckets of single words, those of combinations, and its label."""
+    """Each text's buckets of words and of combinations, their values, and its label."""
     for texts, labels in sample.chunks():
         kinds = list(_features(texts))
         halves = []
         for wanted in (1.0, COMBINATION_VALUE):
             pairs = [owners << 32 | buckets for owners, buckets, value in kinds if value == wanted]
-            present = sorted_set(np.concatenate(pairs))
-            bounds = np.searchsorted(present >> 32, np.arange(len(texts) + 1))
-            buckets = present & 0xFFFFFFFF
-            halves.append([buckets[first:last] for first, last in itertools.pairwise(bounds)])
-        yield from zip(*halves, labels)
+            present, values = _valued(np.concatenate(pairs), wanted)
+            cuts = np.searchsorted(present >> 32, np.arange(1, len(texts)))
+            halves.append(zip(np.split(present & 0xFFFFFFFF, cuts), np.split(values, cuts)))
+        for words, combinations, label in zip(*halves, labels):
+            buckets, values = map(np.concatenate, zip(words, combinations))
+            yield buckets, values, label
