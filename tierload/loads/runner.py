@@ -22,6 +22,7 @@ from tierload.loads.dependencies import RunLog, upstream_loads
 from tierload.loads.period import load_period
 from tierload.loads.quarantine import Quarantine, load_id
 from tierload.naming import PARTITION_MONTH
+from tierload.sources.large_csv import LargeCsv
 from tierload.sources.lines import LineSource
 from tierload.storage import Staging
 from tierload.targets.base import FileTarget, Target
@@ -51,7 +52,7 @@ class TableLoad:
     for those that write there, and for those whose `name` is in `after`.
     """
 
-    extract: Callable[[], DataFrame] | LineSource
+    extract: Callable[[], DataFrame] | LineSource | LargeCsv
     target: Target | DatedKey
     strategy: Strategy
     options: Mapping[str, object] = field(default_factory=dict)
@@ -145,6 +146,9 @@ def _attempt(load: TableLoad, loaded_at: TimeLike) -> Outcome:
     try:
         if isinstance(load.extract, LineSource):
             return Outcome(name, LOADED, *_apply_lines(load, load.extract, loaded_at))
+        if isinstance(load.extract, LargeCsv):
+            with Staging(load.extract.spark) as staging:
+                return Outcome(name, LOADED, *_apply(load, load.extract.scan(staging), loaded_at))
         batch = load.extract()
         return Outcome(name, LOADED, *_apply(load, batch, loaded_at))
     except Exception as error:

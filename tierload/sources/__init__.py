@@ -10,7 +10,7 @@ from tierload.sources.evolving import leaf_values
 from tierload.sources.files import scan_files, scan_json, write_files
 from tierload.sources.inference import infer_json_schema, objects_to_infer, read_inferred
 from tierload.sources.jdbc import SqlDatabase, scan_jdbc
-from tierload.sources.large_csv import locate_csv_records, scan_large_csv
+from tierload.sources.large_csv import LargeCsv, locate_csv_records, scan_large_csv
 from tierload.sources.lines import (
     LineSource,
     ParsedLines,
@@ -24,6 +24,7 @@ from tierload.sources.positions import locate_lines
 __all__ = [
     "Bucket",
     "Collection",
+    "LargeCsv",
     "LineSource",
     "ParsedLines",
     "SqlDatabase",

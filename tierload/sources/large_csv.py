@@ -9,6 +9,7 @@ lines of such records are shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,22 @@ from tierload.storage import Staging
 MAX_RECORD_BYTES = 64 * 2**20
 
 
+@dataclass(frozen=True)
+class LargeCsv:
+    """What `scan_large_csv` reads, as the source of a load that provides the staging."""
+
+    spark: SparkSession
+    paths: str | Sequence[str]
+    schema: StructType | str
+    start: TimeLike | None = None
+    end: TimeLike | None = None
+    time_column: str = CREATED_AT
+    header: bool = True
+
+    def scan(self, staging: Staging) -> DataFrame:
+        return scan_large_csv(staging=staging, **vars(self))
+
+
 def locate_csv_records(
     spark: SparkSession, paths: str | Sequence[str], staging: Staging
 ) -> DataFrame:
