@@ -9,6 +9,7 @@ from tests.support import local_session
 from tierload import Folder, JdbcTable, Layer, PublishedFolder, SqlDatabase, Table, Warehouse
 from tierload.operators import skew
 from tierload.session import session_settings
+from tierload.targets import PublishedTable
 
 # Each example runs Spark jobs, so there are few, the same on every run, and none is shrunk.
 settings.register_profile(
@@ -41,7 +42,7 @@ def sql_database():
 
 @pytest.fixture
 def make_target(spark, warehouse, sql_database, tmp_path):
-    """Makes new, absent targets of the kinds 'table', 'folder', 'published' and 'sql'."""
+    """Makes new, absent targets: 'table', 'folder', 'published', 'published_table' or 'sql'."""
 
     def make(kind, period_column=None, partition_by=()):
         name = f"t{uuid.uuid4().hex[:12]}"
@@ -50,6 +51,8 @@ def make_target(spark, warehouse, sql_database, tmp_path):
             return Folder(spark, table, str(tmp_path / "files"))
         if kind == "published":
             return PublishedFolder(spark, table, str(tmp_path / "files"))
+        if kind == "published_table":
+            return PublishedTable(spark, table, str(tmp_path / "files"))
         if kind == "sql":
             return JdbcTable(spark, table, sql_database, split_by="id")
         return warehouse.table(table.layer, name, period_column, partition_by)

@@ -42,6 +42,7 @@ EXPECTED = {
     configured.dependent_loads_run: configured_sql.OUTCOMES_OF_DEPENDENT_LOADS,
     period_loads.load_period: period_loads_sql.RESTATED_PAYMENTS,
     period_loads.period_load_clear_gaps: period_loads_sql.PAYMENTS_RESTATED_WITHOUT_GAPS,
+    period_loads.published_table_period_load: period_loads_sql.PAYMENTS_RESTATED_WITHOUT_GAPS,
     period_loads.files_period: period_loads_sql.PAYMENTS_RESTATED_TWICE,
     period_loads.union_sources_period_load: period_loads_sql.CONSOLIDATED_MONTHS,
     period_loads.backfill_deliveries: period_loads_sql.BACKFILLED_PAYMENTS,

@@ -38,6 +38,7 @@ from tierload.targets import (
     LandingZone,
     PatchedTable,
     PublishedFolder,
+    PublishedTable,
     Warehouse,
 )
 
@@ -54,6 +55,7 @@ __all__ = [
     "LoadRefused",
     "PatchedTable",
     "PublishedFolder",
+    "PublishedTable",
     "Quarantine",
     "SchemaMismatch",
     "SqlDatabase",

@@ -21,6 +21,7 @@ from tierload.naming import Table, catalog_place
 from tierload.sources import (
     Bucket,
     Collection,
+    LargeCsv,
     LineSource,
     SqlDatabase,
     scan_collection,
@@ -34,6 +35,7 @@ from tierload.targets import (
     JdbcTable,
     LandingZone,
     PublishedFolder,
+    PublishedTable,
     Target,
     Warehouse,
 )
@@ -128,14 +130,16 @@ def _places(scan: Settings, databases: Mapping[str, SqlDatabase]) -> list[str]:
 
 
 def _quarantine(spark: SparkSession, table: Table, storage: Settings) -> Quarantine:
-    if storage.get("kind", "table") not in ("table", "folder", "published"):
+    if storage.get("kind", "table") not in ("table", "folder", "published", "published_table"):
         raise ValueError(f"the quarantine of {table} must be a table or a folder")
     return Quarantine.beside(_target(spark, table, {}, **storage))
 
 
 def _source(
     spark: SparkSession, databases: Mapping[str, SqlDatabase], kind: str, **settings: Any
-) -> Callable[[], DataFrame] | LineSource:
+) -> Callable[[], DataFrame] | LineSource | LargeCsv:
+    if kind == "large_csv":
+        return LargeCsv(spark, **settings)
     if kind == "lines":
         schema = StructType.fromDDL(settings.pop("schema"))
         if not settings.pop("null_elements", True):
@@ -143,7 +147,7 @@ def _source(
         return LineSource(spark, schema=schema, **settings)
     if kind == "query":
         inputs = {name: _source(spark, databases, **it) for name, it in settings["inputs"].items()}
-        if any(isinstance(source, LineSource) for source in inputs.values()):
+        if any(isinstance(source, LineSource | LargeCsv) for source in inputs.values()):
             raise ValueError("load lines into a table of their own before a query reads them")
         return lambda: spark.sql(settings["sql"], **{name: scan() for name, scan in inputs.items()})
     if kind == "published":
@@ -179,6 +183,8 @@ def _target(
         return Folder(spark, table, **settings)
     if kind == "published":
         return PublishedFolder(spark, table, **settings)
+    if kind == "published_table":
+        return PublishedTable(spark, table, **settings)
     if kind == "sql":
         return JdbcTable(spark, table, databases[settings.pop("connection")], **settings)
     raise ValueError(f"unknown kind of target: {kind!r}")

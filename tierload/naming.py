@@ -81,7 +81,7 @@ def quote(*parts: str) -> str:
 
 
 def sql_text(value: str | None) -> str:
-    """A Spark SQL literal for this text."""
+    """A Spark SQL literal for this text, in which Spark finds no `${variable}` to substitute."""
     if value is None:
         return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -21,8 +21,9 @@ from tierload.plans.sandbox import (
     delivery_stamp,
     landed_lines,
 )
-from tierload.sources import parse_json_lines
+from tierload.sources import parse_json_lines, scan_table
 from tierload.storage import Staging
+from tierload.targets import PublishedTable
 
 # A delivery must bring at least this percentage of the rows that it replaces.
 MIN_DELIVERY_PERCENT = 80
@@ -47,6 +48,21 @@ def period_load_clear_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restate(Sandbox(spark, data_dir), clear_gap_months=True)
 
 
+def published_table_period_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll back a refresh that was meant as a period load, load the period, and read it by name."""
+    sandbox = Sandbox(spark, data_dir)
+    batch, payments = sandbox.export("payment_batch"), sandbox.table(Layer.ODS, "payments", PAID_AT)
+    table = PublishedTable(spark, payments.table, f"{sandbox.root}/files")
+    loads.copy_rows(sandbox.export("ods_payments"), table)
+    before = table.version().number
+    loads.load_snapshot(batch, table, RUN_TIME)
+    table.restore(before)
+    quarantine = loads.Quarantine.beside(table)
+    loads.load_period(batch, table, RUN_TIME, quarantine=quarantine, clear_gap_months=True)
+    table.clear_unused()
+    return scan_table(spark, sandbox.name, table.table.layered_name)
+
+
 def files_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a restatement into a monthly folder on two nights running; only its stamp changes."""
     sandbox = Sandbox(spark, data_dir)

@@ -7,6 +7,7 @@ from tierload.targets.jdbc import JdbcTable
 from tierload.targets.landing import DatedKey, LandingZone
 from tierload.targets.patched import PatchedTable
 from tierload.targets.published import PublishedFolder
+from tierload.targets.published_table import PublishedTable
 
 __all__ = [
     "CatalogTable",
@@ -17,6 +18,7 @@ __all__ = [
     "LandingZone",
     "PatchedTable",
     "PublishedFolder",
+    "PublishedTable",
     "Target",
     "Warehouse",
 ]

@@ -36,7 +36,8 @@ class PublishedFolder(Folder):
     was before a load or every one as after, a reader that has begun can finish, and a load that
     fails needs no repair. No partition is overwritten, which the S3A committers cannot do.
 
-    Read it through this class. Other readers skip both folders, and so see no rows at all.
+    Read it through this class. Other readers skip both folders, and so see no rows at all. For
+    readers who use SQL, see `PublishedTable`.
     """
 
     def __init__(self, spark: SparkSession, table: Table, root: str) -> None:
@@ -95,16 +96,22 @@ class PublishedFolder(Folder):
         if (kept := _without(before.folders, set(partitions))) != before.folders:
             self._publish(replace(before, folders=kept))
 
+    def restore(self, number: int) -> None:
+        """Publish an earlier version's rows and columns again, as a new version. No row is written.
+
+        Tables beside this one, such as its quarantine, have versions of their own and stay.
+        """
+        latest, earlier = self._to_change(), self._existing(number)
+        if not all(self._storage.any_data_file(f"{self._runs}/{it}") for it in earlier.folders):
+            raise LoadRefused(f"files of version {number} of {self.table} have been cleared")
+        self._publish(replace(earlier, number=latest.number))
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """What failed and superseded runs left, that none of the last `keep_versions` names.
 
         Ask only while no load is under way, since its folder is not named yet either.
         """
-        if keep_versions < 1:
-            raise ValueError("the latest version must be kept")
-        latest = self.version().number
-        numbers = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        used = {folder for number in numbers for folder in self.version(number).folders}
+        used = self._used_folders(keep_versions)
         used_runs, unused = {folder.split("/")[0] for folder in used}, set()
         for path in self._storage.glob(f"{self._runs}/{RUN}=*"):
             run = path.rsplit("/", 1)[1]
@@ -126,6 +133,13 @@ class PublishedFolder(Folder):
                 others.append(path)
         return others
 
+    def _used_folders(self, keep_versions: int) -> set[str]:
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self.version().number
+        numbers = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        return {folder for number in numbers for folder in self.version(number).folders}
+
     def _write(
         self, rows: DataFrame, *, overwrite_partitions: bool, also_clear: Iterable[Partition] = ()
     ) -> None:
