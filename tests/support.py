@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from tierload.session import build_session
 
 
-def local_session(folder: Path) -> SparkSession:
-    """A session that keeps all its files in `folder`."""
+def local_session(folder: Path, hive: bool = False) -> SparkSession:
+    """A session that keeps all its files in `folder`, and any metastore in its own memory."""
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
@@ -27,11 +27,13 @@ def local_session(folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.checkpoint.dir": f"{folder}/shared",
+        "spark.hadoop.javax.jdo.option.ConnectionURL": "jdbc:derby:memory:metastore;create=true",
+        "spark.hadoop.hive.exec.scratchdir": f"{folder}/hive",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
     }
-    return build_session("tierload tests", settings=settings)
+    return build_session("tierload tests", hive=hive, settings=settings)
 
 
 def exports(scale: str) -> str:
