@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tests.llm.corpus import by_id, docs
 from tests.llm.test_secret_scan import spans_by_plain_rules
 from tests.llm.test_tokens import PIECE_LIBRARY, library_ids
 from tests.support import assert_matches_sql, bag, exports, run_sql
@@ -59,7 +60,7 @@ def test_tokens_are_the_libraries(spark):
 
 def test_secrets_are_those_of_the_rules(spark):
     def expected(text):
-        found = spans_by_plain_rules(text)
+        found = spans_by_plain_rules(text, whole_matches=True)
         counts = (sum(span[0] == kind for span in found) for kind in ("assign", "access", "hex"))
         joined = ",".join(":".join(map(str, span)) for span in found)
         return *counts, digest(joined), joined
@@ -68,6 +69,20 @@ def test_secrets_are_those_of_the_rules(spark):
     assert bag(queries.secret_findings(spark, DATA)) == bag((id_, *expected(t)) for id_, t in texts)
 
 
+def test_the_span_of_an_assignment_begins_with_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        "é👩 Password: hunter2hunter2": "assign:3:27",
+        f'token = "{"f" * 32}"': "assign:0:41,hex:9:41",
+        f"token=short apikey=AKIA{'Z' * 12}": "assign:12:35,access:19:35",
+        "secret=short": "",
+        None: "",
+    }
+    docs(spark, list(spans)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_findings(spark, str(tmp_path)), "base_sha256", "spans")
+    assert found == [(digest(joined), joined) for joined in spans.values()]
+
+
 def test_contaminated_documents_are_those_that_hold_an_item(spark):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])

@@ -27,11 +27,11 @@ def key(seed, alphabet, length):
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def spans_by_plain_rules(text):
+def spans_by_plain_rules(text, whole_matches=False):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"({names})[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, flags, group, least) in enumerate(
             [
                 ("assign", assign, re.I | re.A, 2, 8),

@@ -78,7 +78,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the rules' findings, and all spans."""
+    """Each document's secrets: counts and a digest of the rules' whole matches, and all spans."""
     docs = _documents(spark, data_dir)
     model = secret_scan.train_secret_model(secret_scan.label_by_rules(docs))
     by_rules = F.filter("findings", lambda found: found["kind"] != secret_scan.MODEL_KIND)
@@ -87,7 +87,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("long")
 
     def spans(findings: Column) -> Column:
-        each = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        each = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.match_start, it.end))
         return F.array_join(each, ",")
 
     return secret_scan.scan_secrets(docs, model, keep=["doc_id"]).select(
