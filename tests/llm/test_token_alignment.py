@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, docs, prose
 from tests.support import bag, exports, final_plan, run_sql
-from tierload.llm import queries, token_alignment
+from tierload.llm import queries, runtime, token_alignment
 from tierload.llm.token_alignment import SIZES, align_tokens, count_links, score_links
 from tierload.llm.tokenizer_files import tokenizer_path
 
@@ -84,6 +84,28 @@ def test_links_are_scored_by_their_counts_in_all_rows(spark, monkeypatch, broadc
     assert found == [(*row, "own", "own") for row in expected_rows(TEXTS)]
 
 
+def test_links_reach_python_in_batches_of_bounded_size(spark, monkeypatch):
+    small, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_batches, limit = runtime.map_batches, 2 * runtime.CHUNK_BYTES
+
+    def watched(rows, schema, work):
+        def counted(batch):
+            (large if batch.nbytes > limit else small).add(batch.nbytes)
+            return batch
+
+        return map_batches(rows, schema, lambda batches: work(map(counted, batches)))
+
+    for module in runtime, token_alignment:
+        monkeypatch.setattr(module, "map_batches", watched)
+    before = spark.conf.getAll
+    links = F.sequence(F.lit(1).cast("long"), F.lit(1_000)).alias("links")
+    aligned = runtime.write_and_reread(spark.range(0, 2_000, 1, 1).select("id", links), "links")
+    scored = score_links(aligned, count_links(aligned))
+    assert bag(scored, "n_best", "count_sum") == {(1_000, 2_000_000): 2_000}
+    assert large.value == 0 and small.value >= 2 * 16_000_000
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_tokens_has_no_pairs(spark, texts):
     aligned = align_tokens(docs(spark, texts), *FILES, forms=list(token_alignment.FORMS))

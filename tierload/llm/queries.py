@@ -15,7 +15,7 @@ from tierload.llm.html_text import extract_main_text
 from tierload.llm.jaccard_join import jaccard_join
 from tierload.llm.near_duplicates import find_near_duplicates
 from tierload.llm.prefix_trie import Trie
-from tierload.llm.runtime import map_batches, new_folder, write_and_reread
+from tierload.llm.runtime import map_batches, new_folder, small_batches, write_and_reread
 from tierload.llm.token_alignment import SIZES, align_tokens, count_links, score_links
 from tierload.llm.token_counts import count_tokens
 from tierload.llm.tokenizer_files import tokenizer_path
@@ -141,7 +141,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
     aligned = aligned.select("doc_id", *SIZES, digest.alias("groups_sha256"), "links")
-    aligned = write_and_reread(aligned, "alignments")
+    with small_batches(spark):
+        aligned = write_and_reread(aligned, "alignments")
     scored = score_links(aligned, count_links(aligned))
     return scored.select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
 

@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 
 from tierload.functions.columns import column
 from tierload.llm.pieces import from_raw_bytes, list_column, raw_bytes, running_total
-from tierload.llm.runtime import add_columns, chunk_bounds, map_batches, write_and_reread
+from tierload.llm.runtime import (
+    add_columns,
+    chunk_bounds,
+    map_batches,
+    small_batches,
+    write_and_reread,
+)
 from tierload.llm.spelling import Speller, cut_into_words, load_speller
 from tierload.llm.tallies import Tally, commonest
 
@@ -104,20 +110,25 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     0. Write `aligned` down first, since counting and scoring both read it.
 
     The commonest pairs are broadcast. Only if there are more is the rest joined, and none of those
-    is a hot key.
+    is a hot key. The links are read in small batches, and the scores are written down.
     """
+    spark = aligned.sparkSession
     pair = F.shiftleft(F.col("a_id").cast("long"), ID_BITS) + F.col("b_id")
     # The lowest bit of a worth tells whether the pair is best, and the others hold its count.
     worth = 2 * F.col("n_links") + F.col("is_best").cast("long")
-    worths = write_and_reread(counts.select(pair.alias("pair"), worth.alias("worth")), "pairs")
+    with small_batches(spark):
+        worths = write_and_reread(counts.select(pair.alias("pair"), worth.alias("worth")), "pairs")
     common = commonest(worths, MAX_BROADCAST_PAIRS)
-    shared = aligned.sparkSession.sparkContext.broadcast(common)
+    shared = spark.sparkContext.broadcast(common)
 
     carried = [it for it in aligned.columns if it.lower() not in ("links", "n_best", "count_sum")]
     places = [f"carried_{place}" for place in range(len(carried))]
     narrow = aligned.select(*map(column, carried), "links").toDF(*places, "links")
     fields = "n_best long, count_sum long, rare array<long>"
     scored = add_columns(narrow, "links", fields, lambda it: _look_up(it, shared.value), places)
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    with small_batches(spark):
+        scored = write_and_reread(scored, "scores")
     if len(common.keys) < worths.count():
         scored = _add_rare_links(scored, worths)
     return scored.select(*places, "n_best", "count_sum").toDF(*carried, "n_best", "count_sum")
@@ -252,7 +263,6 @@ def _look_up(links: pa.Array, worths: Tally) -> list:
 
 
 def _add_rare_links(scored: DataFrame, worths: DataFrame) -> DataFrame:
-    scored = write_and_reread(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     sums = (
         scored.select("row", F.explode("rare").alias("pair"))
         .join(worths, "pair")
