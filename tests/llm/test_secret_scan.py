@@ -115,6 +115,29 @@ def test_a_model_of_the_scanned_corpus_itself_finds_keys_of_unknown_kinds(spark)
     assert caught >= 180 and sum(map(len, found[400:])) <= 4
 
 
+def test_every_finding_counts_however_many_there_are(spark):
+    rows = [("use ", key(n, LETTERS_AND_DIGITS, 30), " here", True) for n in range(300)]
+    rows += [("see ", f"report_{n}.pdf", " there", False) for n in range(24_000)]
+    findings = frame(spark, "before string, value string, after string, is_secret boolean", rows)
+    hashed = F.xxhash64("value")
+    last_first = findings.where("NOT is_secret").orderBy(hashed.desc())
+    is_held_out = F.pmod(hashed, F.lit(secret_scan.HELD_OUT_EVERY)) == 0
+    held, learnt = (last_first.where(it).first().value for it in (is_held_out, ~is_held_out))
+    whole, less_held, less_learnt = (
+        secret_scan.train_secret_model(given)
+        for given in (
+            findings,
+            findings.where(F.col("value") != held).repartition(3),
+            findings.where(F.col("value") != learnt),
+        )
+    )
+    assert not np.array_equal(less_learnt.network.kernel, whole.network.kernel)
+    assert np.array_equal(less_held.network.kernel, whole.network.kernel)
+    assert less_held.intercept != whole.intercept
+    is_found = whole.score([row[:3] for row in rows[:600]]) >= whole.threshold
+    assert is_found[:300].sum() >= 294 and not is_found[300:].any()
+
+
 def test_gradients_agree_with_finite_differences():
     network = char_cnn.Network.random(np.random.default_rng(1))
     network = char_cnn.Network(*(parameter.astype(float) + 0.01 for parameter in network))

@@ -6,6 +6,7 @@ over each of the three parts, and a linear layer turns the pools into one logit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ FILTERS = 32
 PARTS = 3
 
 BATCH = 48
-STEPS = 400
+MIN_STEPS = 400
 LEARNING_RATE = 0.01
 MOMENTUM, VARIANCE_MOMENTUM = 0.9, 0.999
 WEIGHT_DECAY = 1e-4
@@ -42,6 +43,14 @@ class Network(NamedTuple):
         draws = (random.normal(0, spread, shape) for spread, shape in zip(spreads, shapes))
         return cls(*(draw.astype(np.float32) for draw in draws))
 
+    def flattened(self) -> np.ndarray:
+        return np.concatenate([parameter.ravel() for parameter in self])
+
+    def with_values(self, values: np.ndarray) -> Network:
+        """A network of this shape, from a copy of `values` as `flattened` gives them."""
+        parts = np.split(values.astype(np.float32), np.cumsum([it.size for it in self])[:-1])
+        return Network(*(part.reshape(it.shape) for part, it in zip(parts, self)))
+
     def logits(self, examples: Sequence[Example]) -> np.ndarray:
         starts = range(0, len(examples), 4 * BATCH)
         passes = (_Pass(self, examples[start : start + 4 * BATCH]) for start in starts)
@@ -94,21 +103,31 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def train(positives: list[Example], negatives: list[Example]) -> Network:
-    """Minimise the logistic loss with Adam, on batches that hold both classes equally."""
-    random = np.random.default_rng(0)
-    network = Network.random(random)
+def train(
+    network: Network,
+    positives: list[Example],
+    negatives: list[Example],
+    random: np.random.Generator,
+    turn: int,
+    turns: int,
+) -> Network:
+    """A copy of `network` after one of so many turns, over which the learning rate falls to zero.
+
+    Adam minimises the logistic loss, on batches that hold both classes equally. Every example is
+    in at least one of them.
+    """
+    network = network.with_values(network.flattened())
     moments = [np.zeros((2, *parameter.shape)) for parameter in network]
-    targets = np.repeat(np.float32([1, 0]), BATCH // 2)
-    for step in range(1, STEPS + 1):
-        batch = [
-            examples[place]
-            for examples in (positives, negatives)
-            for place in random.integers(len(examples), size=BATCH // 2)
-        ]
+    classes, half = (positives, negatives), BATCH // 2
+    targets = np.repeat(np.float32([1, 0]), half)
+    steps = math.ceil(max(MIN_STEPS / turns, *(len(examples) / half for examples in classes)))
+    orders = [np.resize(random.permutation(len(examples)), (steps, half)) for examples in classes]
+    for step, places in enumerate(zip(*orders), 1):
+        batch = [examples[place] for examples, own in zip(classes, places) for place in own]
         forward = _Pass(network, batch)
         gradients = forward.gradients((sigmoid(forward.logits) - targets) / BATCH)
-        rate = LEARNING_RATE * (1 - step / (STEPS + 1)) * (1 - VARIANCE_MOMENTUM**step) ** 0.5
+        progress = (turn + step / (steps + 1)) / turns
+        rate = LEARNING_RATE * (1 - progress) * (1 - VARIANCE_MOMENTUM**step) ** 0.5
         for parameter, gradient, (mean, variance) in zip(network, gradients, moments):
             gradient = gradient + WEIGHT_DECAY * parameter
             mean += (1 - MOMENTUM) * (gradient - mean)
@@ -117,14 +136,18 @@ def train(positives: list[Example], negatives: list[Example]) -> Network:
     return network
 
 
-def fit_platt(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn logits into calibrated ones (Platt's method)."""
-    positives, negatives = labels.sum(), (~labels).sum()
+def fit_platt(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """The slope and intercept that turn logits into calibrated ones (Platt's method).
+
+    Each logit stands for `counts` examples. Both classes weigh the same, as in training.
+    """
+    positives, negatives = counts[labels].sum(), counts[~labels].sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    weights = counts / np.where(labels, positives, negatives) * counts.sum() / 2
     inputs = np.stack([logits, np.ones(len(logits))], axis=1)
     line = np.zeros(2)
     for _ in range(50):
         chances = sigmoid(inputs @ line)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-3 * np.eye(2)
-        line -= 0.5 * np.linalg.solve(curvature, inputs.T @ (chances - targets))
+        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-3 * np.eye(2)
+        line -= 0.5 * np.linalg.solve(curvature, inputs.T @ (weights * (chances - targets)))
     return float(line[0]), float(line[1])

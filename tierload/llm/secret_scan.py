@@ -23,7 +23,7 @@ from tierload.llm import char_cnn
 from tierload.llm.char_cnn import Example, Network
 from tierload.llm.pieces import as_list
 from tierload.llm.runtime import add_columns
-from tierload.llm.secret_variants import with_variants
+from tierload.llm.secret_training import count_logits, fit_network
 from tierload.storage import Staging
 
 # Each rule's kind, its pattern, and the least length of the pattern's last group.
@@ -136,14 +136,13 @@ def label_by_rules(docs: DataFrame, *, text: str = "text") -> DataFrame:
     return add_columns(docs, text, fields, compute, keep=[]).select(F.inline("found"))
 
 
-def train_secret_model(
-    findings: DataFrame, *, max_rows: int = 8_000, recall: float = 0.98
-) -> SecretModel:
-    """Fit on at most `max_rows` findings, labelled as by `label_by_rules`, half for each class.
+def train_secret_model(findings: DataFrame, *, recall: float = 0.98) -> SecretModel:
+    """Fit on all findings, labelled as by `label_by_rules`.
 
-    A quarter of them is held out. It calibrates the scores, and the threshold is lowered from even
-    odds until it finds the share `recall` of its secrets. Null labels and values are left out, and
-    repeats count once. Both classes get variants, so there is a model even without any findings.
+    A quarter of the values is held out. All their findings calibrate the scores, and the threshold
+    is lowered from even odds until it finds the share `recall` of their secrets. Null labels and
+    values are left out, and repeats count once. Both classes get variants, so there is a model even
+    without any findings.
     """
     parts = [
         F.right(F.coalesce("before", F.lit("")), F.lit(CONTEXT_CHARS)).alias("before"),
@@ -151,22 +150,16 @@ def train_secret_model(
         F.left(F.coalesce("after", F.lit("")), F.lit(CONTEXT_CHARS)).alias("after"),
     ]
     usable = findings.select(*parts, column("is_secret").cast("boolean")).dropna()
+    is_held_out = F.pmod(F.xxhash64("value"), F.lit(HELD_OUT_EVERY)) == 0
     with Staging(findings.sparkSession) as staging:
         usable = staging.keep(usable.distinct())
-        order = F.xxhash64("value"), F.xxhash64("before", "after")
-        secrets, harmless = (
-            [row[:3] for row in usable.where(wanted).orderBy(*order).take(max_rows // 2)]
-            for wanted in ("is_secret", "NOT is_secret")
-        )
-
-    random = np.random.default_rng(0)
-    held, held_harmless = len(secrets) // HELD_OUT_EVERY, len(harmless) // HELD_OUT_EVERY
-    network = char_cnn.train(*with_variants(secrets[held:], harmless[held_harmless:], random))
-    positives, negatives = with_variants(secrets[:held], harmless[:held_harmless], random)
-    logits = network.logits(positives + negatives)
-    slope, intercept = char_cnn.fit_platt(logits, np.arange(len(logits)) < len(positives))
-    scores = np.sort(char_cnn.sigmoid(slope * logits[: len(positives)] + intercept))
-    threshold = scores[len(scores) - max(math.ceil(recall * len(scores)), 1)]
+        network = fit_network(usable.where(~is_held_out))
+        logits, is_secret, counts = count_logits(usable.where(is_held_out), network)
+
+    slope, intercept = char_cnn.fit_platt(logits, is_secret, counts)
+    found = np.cumsum(counts[is_secret])
+    lowest = logits[is_secret][found.searchsorted(math.ceil(recall * found[-1]))]
+    threshold = char_cnn.sigmoid(slope * lowest + intercept)
     return SecretModel(network, slope, intercept, min(float(threshold), 0.5))
 
 
